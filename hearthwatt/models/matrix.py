@@ -1,0 +1,95 @@
+"""Passes over the numeric columns of a DataFrame, with NumPy inside the tasks."""
+
+from __future__ import annotations
+
+import operator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthwatt.functions.values import as_column
+from hearthwatt.session import materialize
+
+Summary = TypeVar("Summary")
+
+# With more partitions than this, their summaries are first merged on the cluster.
+MAX_COLLECTED_SUMMARIES = 32
+
+
+def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Arrow columns as a matrix of doubles with one row per record."""
+    return np.column_stack([np.asarray(column, dtype=np.float64) for column in columns])
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances between the rows of two matrices; exactly 0 for equal rows."""
+    scale = np.einsum("ij,ij->i", points, points)[:, None]
+    squares = (-2.0 * points) @ others.T
+    squares += scale
+    squares += np.einsum("ij,ij->i", others, others)
+    squares[squares < 1e-13 * scale] = 0.0
+    return squares
+
+
+def _unpack(batch: pa.RecordBatch) -> list[np.ndarray]:
+    if pa.types.is_floating(batch.schema.field(0).type):
+        return [as_matrix(batch.columns)]
+    return [pickle.loads(block.as_buffer()) for block in batch.column(0)]
+
+
+class RowMatrix:
+    """A distributed matrix of points, each of which may carry a few numeric tags such as a group code."""
+
+    def __init__(self, rows: DataFrame, n_tags: int):
+        self._rows = rows
+        self._n_tags = n_tags
+        self._n_partitions = rows.rdd.getNumPartitions()
+        self.spark = rows.sparkSession
+
+    @classmethod
+    def of(cls, df: DataFrame, coordinates: Sequence[Column | str], tags: Sequence[Column | str] = ()) -> RowMatrix:
+        """A view of columns of a materialized DataFrame, read anew in every pass."""
+        columns = [as_column(column).cast("double") for column in (*tags, *coordinates)]
+        return cls(df.select(*[column.alias(f"c{index}") for index, column in enumerate(columns)]), len(tags))
+
+    def packed(self) -> RowMatrix:
+        """The same matrix materialized as ready-made blocks, which makes many passes cheaper."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"block": [pickle.dumps(block) for block in _unpack(batch)]})
+
+        return RowMatrix(materialize(self._rows.mapInArrow(pack, "block binary")), self._n_tags)
+
+    def summarize(
+        self, of_block: Callable[..., Summary], merge: Callable[[Summary, Summary], Summary] = operator.add
+    ) -> Summary | None:
+        """Call `of_block(points, *tags)` on every block and merge the results; None without rows.
+
+        A summary must have a bounded size, whatever the number of rows.
+        """
+        n_tags = self._n_tags
+
+        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for block in (block for batch in batches for block in _unpack(batch)):
+                part = of_block(np.ascontiguousarray(block[:, n_tags:]), *block[:, :n_tags].T)
+                total = part if total is None else merge(total, part)
+            if total is not None:
+                yield pa.record_batch({"summary": [pickle.dumps(total)]})
+
+        def merge_group(group: pa.Table) -> pa.Table:
+            return pa.table({"summary": [pickle.dumps(reduce(merge, map(pickle.loads, group["summary"].to_pylist())))]})
+
+        summaries = self._rows.mapInArrow(summarize_partition, "summary binary")
+        if self._n_partitions > MAX_COLLECTED_SUMMARIES:
+            teams = summaries.withColumn("team", F.spark_partition_id() % MAX_COLLECTED_SUMMARIES)
+            summaries = teams.groupBy("team").applyInArrow(merge_group, "summary binary")
+        parts = [pickle.loads(row.summary) for row in summaries.collect()]
+        return reduce(merge, parts) if parts else None
