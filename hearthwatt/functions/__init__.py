@@ -1 +1,6 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Building blocks for expressions. All of them run inside the JVM.
+
+They take column names or Spark SQL text and return Spark SQL text, for `selectExpr`, `where`,
+`expr` and the helpers in `functions.sql`. A formula written that way reaches the JVM in one call,
+whereas each operator on a `Column` costs about a dozen, which adds up to seconds for wide tables.
+"""

@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from hearthwatt.domain import SUMMER_MONTHS, WINTER_MONTHS
 
 
-def is_weekend(date: Column | str) -> Column:
+def is_weekend(date: str) -> str:
     """True on Saturday and Sunday."""
-    return F.weekday(date) >= 5
+    return f"(weekday({date}) >= 5)"
 
 
-def season(date: Column | str) -> Column:
+def season(date: str) -> str:
     """'winter', 'summer' or 'mid'."""
-    month = F.month(date)
-    return F.when(month.isin(*WINTER_MONTHS), "winter").when(month.isin(*SUMMER_MONTHS), "summer").otherwise("mid")
+    month = f"month({date})"
+    return f"IF({month} IN {WINTER_MONTHS}, 'winter', IF({month} IN {SUMMER_MONTHS}, 'summer', 'mid'))"
 
 
-def cyclic_columns(date: Column | str) -> dict[str, Column]:
+def cyclic_columns(date: str) -> dict[str, str]:
     """Weekday and month as points on a circle, so that Sunday lies next to Monday."""
-    week_angle = F.weekday(date) * math.tau / 7
-    year_angle = F.month(date) * math.tau / 12
+    week_angle = f"2 * pi() * weekday({date}) / 7"
+    year_angle = f"2 * pi() * month({date}) / 12"
     return {
-        "dow_sin": F.sin(week_angle),
-        "dow_cos": F.cos(week_angle),
-        "month_sin": F.sin(year_angle),
-        "month_cos": F.cos(year_angle),
+        "dow_sin": f"sin({week_angle})",
+        "dow_cos": f"cos({week_angle})",
+        "month_sin": f"sin({year_angle})",
+        "month_cos": f"cos({year_angle})",
     }

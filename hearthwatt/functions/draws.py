@@ -2,31 +2,25 @@
 
 A draw is a hash of the row's key, not the next number of a generator. It is therefore
 the same whatever the row order, the partitioning or the number of task attempts.
-`purpose` keeps different uses of one key independent of each other.
 """
 
 from __future__ import annotations
 
-import math
+from hearthwatt.functions.sql import literal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from hearthwatt.functions.values import as_column
+def random_bits(purpose: str, seed: str | int, *keys: str) -> str:
+    """64 random bits for the keys. `purpose` keeps different uses of the same keys independent."""
+    return f"xxhash64({literal(purpose)}, bigint({seed}), {', '.join(keys)})"
 
 
-def random_bits(purpose: str, seed: Column | int, *keys: Column | str) -> Column:
-    """64 random bits for the keys."""
-    return F.xxhash64(F.lit(purpose), F.lit(seed).cast("long"), *keys)
-
-
-def uniform(bits: Column | str) -> Column:
+def uniform(bits: str) -> str:
     """A uniform draw from [0, 1), made of `random_bits`."""
-    return F.shiftrightunsigned(bits, 11) / 2.0**53
+    return f"(shiftrightunsigned({bits}, 11) / pow(2, 53))"
 
 
-def standard_normal(bits: Column | str) -> Column:
+def standard_normal(bits: str) -> str:
     """A standard normal draw, made of the two halves of `random_bits` by the Box-Muller transform."""
-    radius = (F.shiftrightunsigned(bits, 32) + 0.5) / 2.0**32
-    angle = as_column(bits).bitwiseAND(0xFFFFFFFF) * (math.tau / 2.0**32)
-    return F.sqrt(-2.0 * F.log(radius)) * F.cos(angle)
+    radius = f"(shiftrightunsigned({bits}, 32) + 0.5D) / pow(2, 32)"
+    angle = f"({bits} & {2**32 - 1}) * (2 * pi() / pow(2, 32))"
+    return f"(sqrt(-2 * ln({radius})) * cos({angle}))"

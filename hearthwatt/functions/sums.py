@@ -2,34 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from hearthwatt.domain import SLOTS_PER_DAY
+from hearthwatt.functions.sql import array_of
 
-_GRID = 2.0**20
+_GRID = 2**20
 
 
-def sum_per_slot(value: str, slot: str = "slot") -> Column:
+def sum_per_slot(value: str, slot: str = "slot") -> str:
     """An aggregate: the 48 sums of `value` in slot order, null for a slot without values.
 
     Its state has a fixed size, unlike a list of the group's rows.
     """
-    sums = (f"sum(`{value}`) FILTER (WHERE `{slot}` = {number})" for number in range(SLOTS_PER_DAY))
-    return F.expr(f"array({', '.join(sums)})")
+    return array_of(f"sum({value}) FILTER (WHERE {slot} = {number})" for number in range(SLOTS_PER_DAY))
 
 
-def split_for_summing(value: Column) -> tuple[Column, Column]:
+def split_for_summing(value: str) -> tuple[str, str]:
     """A coarse and a fine part that add up to the value, to be summed separately.
 
     Coarse parts lie on a binary grid, where sums are exact, and fine parts are so small that
     their rounding is negligible. A term can therefore be taken out of a running sum again
     without leaving a trace, and the order of the terms hardly matters.
     """
-    coarse = F.rint(value * _GRID) / _GRID
-    return coarse, value - coarse
+    coarse = f"(rint(({value}) * {_GRID}) / {_GRID})"
+    return coarse, f"(({value}) - {coarse})"
 
 
-def array_total(values: Column | str) -> Column:
+def array_total(values: str) -> str:
     """The sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return f"aggregate({values}, 0D, (so_far, term) -> so_far + term)"

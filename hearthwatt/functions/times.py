@@ -2,98 +2,110 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from hearthwatt.domain import LATE_AFTER_HOURS, LOCAL_ZONE
-from hearthwatt.functions.values import as_column
+from hearthwatt.functions.sql import literal
 
 SLOT_SECONDS = 1800
 DAY_SECONDS = 86_400
 MICROS = 1_000_000
 
-# Date, "T" or a space, time of day, optional fraction, optional offset.
-_INSTANT_FORMAT = r"\A\d\d\d\d-\d\d-\d\d[T ]\d\d:[0-5]\d:[0-5]\d(?:\.\d++)?+(?:[+-]\d\d:[0-5]\d|Z)?+\z"
+# Date, "T" or a space, time of day, optional fraction, optional offset. There is no year 0.
+_OFFSET = r"(Z|[+-]\d\d:\d\d)"
+_INSTANT = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d++)?{_OFFSET}?\z"
+
+# How nearly all times end after their minute, and the offset in seconds that this means.
+_COMMON_ENDINGS = {":00+02:00": 7200, ":00+01:00": 3600, ":00Z": 0, ":00": 0}
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: str) -> str:
     """The instant that ISO 8601 text names, cut to microseconds, or null if the text is invalid.
 
-    Text without an offset means UTC. Spark's own cast would read it in the session's
-    zone, accept many looser spellings and build a zone object for every row, so the
-    fixed-width fields are read directly.
+    Text without an offset means UTC. A plain cast would read it in the session's zone, and would
+    accept many looser spellings.
     """
-    text = as_column(text)
-    raw = text.cast("binary")
-
-    def number(position: int) -> Column:
-        return F.substring(raw, position, 2).cast("string").cast("int")
-
-    day = F.unix_date(text.try_cast("date")).cast("long")
-    hour = number(12)
-    sign = F.substring(raw, -6, 1).cast("string")
-    distance = F.when(number(-5) < 24, number(-5) * 3600 + number(-2) * 60)
-    offset = F.when(sign == "+", distance).when(sign == "-", -distance).otherwise(0)
-    fraction = F.when(
-        F.substring(raw, 20, 1).cast("string") == ".",
-        F.rpad(F.regexp_extract(text, r"\.(\d+)", 1), 6, "0").cast("int"),
-    ).otherwise(0)
-    seconds = day * DAY_SECONDS + hour * 3600 + number(15) * 60 + number(18) - offset
-    is_valid = text.rlike(_INSTANT_FORMAT) & (hour < 24) & ~text.startswith("0000")
-    return F.when(is_valid, F.timestamp_micros(seconds * MICROS + fraction))
-
-
-def wall_clock_seconds(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    zoned = f"IF({text} RLIKE r'{_OFFSET}\\z', {text}, concat({text}, 'Z'))"
+    in_general = f"IF({text} RLIKE r'{_INSTANT}', try_cast({zoned} AS timestamp_ltz), NULL)"
+    return f"coalesce({_parse_common_spelling(text)}, {in_general})"
+
+
+def _parse_common_spelling(text: str) -> str:
+    """Read whole minutes with a common ending from fixed byte positions; null for any other text.
+
+    Parsing is most of the cost of a scan, and this is several times faster than matching and casting.
+    """
+
+    def piece(position: int, length: int) -> str:
+        return f"string(substr(binary({text}), {position}, {length}))"
+
+    def is_two_digits(value: str, below: int) -> str:
+        return f"{value} IN ({', '.join(literal(f'{number:02}') for number in range(below))})"
+
+    day, hour, minute = piece(9, 2), piece(12, 2), piece(15, 2)
+    separators = [f"{piece(position, 1)} = '{mark}'" for position, mark in ((5, "-"), (8, "-"), (11, "T"), (14, ":"))]
+    digits = [is_two_digits(day, 32), is_two_digits(hour, 24), is_two_digits(minute, 60)]
+    fits = " AND ".join([f"startswith({text}, '2')", *separators, *digits])
+    endings = " ".join(f"WHEN {literal(ending)} THEN {offset}" for ending, offset in _COMMON_ENDINGS.items())
+    midnight = f"unix_date(try_cast({text} AS date)) * {DAY_SECONDS}L"
+    seconds = f"{midnight} + int({hour}) * 3600 + int({minute}) * 60 - CASE {piece(17, 10)} {endings} END"
+    return f"IF({fits}, timestamp_seconds({seconds}), NULL)"
+
+
+def wall_clock_seconds(instant: str, zone: str = LOCAL_ZONE) -> str:
     """Seconds from 1970-01-01 00:00 to the time that the clocks of `zone` show at that instant."""
-    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return f"unix_seconds(from_utc_timestamp({instant}, {literal(zone)}))"
 
 
-def wall_clock_time(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def wall_clock_time(instant: str, zone: str = LOCAL_ZONE) -> str:
     """The time that the clocks of `zone` show at that instant, as a timestamp without zone."""
-    micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
-    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+    micros = f"unix_micros(from_utc_timestamp({instant}, {literal(zone)}))"
+    return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')"
 
 
-def date_of(wall_seconds: Column | str) -> Column:
+def date_of(wall_seconds: str) -> str:
     """The date of a `wall_clock_seconds` value."""
-    return F.date_from_unix_date(F.floor(as_column(wall_seconds) / DAY_SECONDS).cast("int"))
+    return f"date_from_unix_date(int(floor({wall_seconds} / {DAY_SECONDS})))"
 
 
-def slot_of(wall_seconds: Column | str) -> Column:
+def slot_of(wall_seconds: str) -> str:
     """The half hour of the day, from 0 to 47, of a `wall_clock_seconds` value."""
-    return (F.pmod(wall_seconds, F.lit(DAY_SECONDS)) / SLOT_SECONDS).cast("int")
+    return f"int(pmod({wall_seconds}, {DAY_SECONDS}) DIV {SLOT_SECONDS})"
+
+
+def local_date(instant: str, zone: str = LOCAL_ZONE) -> str:
+    """The date in `zone` at that instant."""
+    return date_of(wall_clock_seconds(instant, zone))
 
 
-def slot_start(date: Column | str, slot: Column | str) -> Column:
+def slot_start(date: str, slot: str) -> str:
     """The wall-clock time at which a slot of a date begins, as a timestamp without zone."""
-    return F.timestamp_add("SECOND", as_column(slot) * SLOT_SECONDS, as_column(date).cast("timestamp_ntz"))
+    return f"timestampadd(SECOND, {slot} * {SLOT_SECONDS}, CAST({date} AS timestamp_ntz))"
 
 
-def half_hour_number(instant: Column | str) -> Column:
+def half_hour_number(instant: str) -> str:
     """Whole half hours of real time since the epoch. Unlike slots, these never repeat."""
-    return F.floor(F.unix_seconds(instant) / SLOT_SECONDS)
+    return f"floor(unix_seconds({instant}) / {SLOT_SECONDS})"
 
 
-def half_hour_start(number: Column | str) -> Column:
+def half_hour_start(number: str) -> str:
     """The instant at which a `half_hour_number` begins."""
-    return F.timestamp_seconds(as_column(number) * SLOT_SECONDS)
+    return f"timestamp_seconds(({number}) * {SLOT_SECONDS})"
 
 
-def is_on_half_hour(instant: Column | str) -> Column:
+def is_on_half_hour(instant: str) -> str:
     """True if the instant is exactly a full or half hour."""
-    return F.unix_micros(instant) % (SLOT_SECONDS * MICROS) == 0
+    return f"(unix_micros({instant}) % {SLOT_SECONDS * MICROS} = 0)"
 
 
-def half_hours_in_day(date: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def half_hours_in_day(date: str, zone: str = LOCAL_ZONE) -> str:
     """48, or 46 and 50 on the days on which the clocks change."""
 
-    def midnight(day: Column) -> Column:
-        return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(day * DAY_SECONDS), zone))
+    def midnight(days_later: int) -> str:
+        wall_clock = f"timestamp_seconds((unix_date({date}) + {days_later}L) * {DAY_SECONDS})"
+        return f"unix_seconds(to_utc_timestamp({wall_clock}, {literal(zone)}))"
 
-    day = F.unix_date(date).cast("long")
-    return ((midnight(day + 1) - midnight(day)) / SLOT_SECONDS).cast("int")
+    return f"int(({midnight(1)} - {midnight(0)}) DIV {SLOT_SECONDS})"
 
 
-def is_late(received_at: Column | str, instant: Column | str, hours: int = LATE_AFTER_HOURS) -> Column:
+def is_late(received_at: str, instant: str, hours: int = LATE_AFTER_HOURS) -> str:
     """True if the delivery came more than `hours` of real time after the instant."""
-    return F.unix_micros(received_at) - F.unix_micros(instant) > hours * 3600 * MICROS
+    return f"(unix_micros({received_at}) - unix_micros({instant}) > {hours * 3600 * MICROS})"

@@ -2,55 +2,31 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from hearthwatt.domain import LABEL_NAMES, PRIMARY, SECONDARY, WATTS_PER_KWH
+from hearthwatt.functions.sql import literal
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def finite_or_null(value: Column | str) -> Column:
-    """The value, or null for NaN and both infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, as_column(value))
-
+def finite_or(value: str, fallback: str = "NULL") -> str:
+    """The value, or `fallback` for null, NaN and both infinities. Spark orders NaN above infinity."""
+    return f"IF(abs({value}) < double('Infinity'), {value}, {fallback})"
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 for null."""
-    return F.coalesce(value, F.lit(0))
 
-
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio_or_zero(numerator: str, denominator: str) -> str:
     """The quotient, or 0 where it is undefined."""
-    return or_zero(F.try_divide(numerator, denominator))
+    return f"coalesce(try_divide({numerator}, {denominator}), 0)"
 
 
-def to_kwh(watts: Column | str) -> Column:
+def to_kwh(watts: str) -> str:
     """Energy of half-hourly mean power. Add watts up first: sums of whole watts are exact."""
-    return as_column(watts) / WATTS_PER_KWH
+    return f"(({watts}) / {literal(WATTS_PER_KWH)})"
 
 
-def label_name(code: Column | str, default: str | None = None) -> Column:
+def label_name(code: str, default: str | None = None) -> str:
     """'RP' for a primary residence, 'RS' for a secondary one, else `default`."""
-    code = as_column(code)
-    names = F.when(code == PRIMARY, LABEL_NAMES[PRIMARY]).when(code == SECONDARY, LABEL_NAMES[SECONDARY])
-    return names.otherwise(default)
+    cases = " ".join(f"WHEN {known} THEN {literal(name)}" for known, name in LABEL_NAMES.items())
+    return f"CASE {code} {cases} ELSE {literal(default)} END"
 
 
-def is_known_label(code: Column | str) -> Column:
+def is_known_label(code: str) -> str:
     """True for the codes of primary and secondary residences, false for any other and for null."""
-    return F.coalesce(as_column(code).isin(PRIMARY, SECONDARY), F.lit(False))
-
-
-def evaluated_once(value: Column) -> Column:
-    """The value as a top-level column that Spark computes only once per row.
-
-    A filter on an ordinary derived column is pushed below its definition, which
-    repeats the expression. Filters cannot pass a generator, even one of a single row.
-    """
-    return F.explode(F.array(value))
+    return f"coalesce({code} IN ({PRIMARY}, {SECONDARY}), false)"

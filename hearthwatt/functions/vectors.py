@@ -2,35 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
+from hearthwatt.functions.sql import literal
 from hearthwatt.functions.sums import array_total
-from hearthwatt.functions.values import as_column
 
 
-def weighted_sum(columns: Sequence[Column | str], weights: Iterable[float], offset: float = 0.0) -> Column:
+def weighted_sum(columns: Iterable[str], weights: Iterable[float], offset: float = 0.0) -> str:
     """`offset` plus the dot product of columns and weights."""
-    terms = (as_column(column) * float(weight) for column, weight in zip(columns, weights, strict=True))
-    return sum(terms, F.lit(float(offset)))
-
-
-def constant_matrix(rows: Iterable[Iterable[float]]) -> Column:
-    """A literal array of arrays of finite doubles."""
-    arrays = (f"array({', '.join(f'{float(value)!r}D' for value in row)})" for row in rows)
-    return F.expr(f"array({', '.join(arrays)})")
+    terms = [f"({column}) * {literal(weight)}" for column, weight in zip(columns, weights, strict=True)]
+    return f"({' + '.join([literal(offset), *terms])})"
 
 
-def euclidean_distance(point: Column | str, other: Column | str) -> Column:
+def euclidean_distance(point: str, other: str) -> str:
     """The distance between two arrays of equal length."""
-    return F.sqrt(array_total(F.zip_with(point, other, lambda left, right: (left - right) * (left - right))))
+    return f"sqrt({array_total(f'zip_with({point}, {other}, (x, y) -> (x - y) * (x - y))')})"
 
 
-def nearest_row(point: Column | str, matrix: Column) -> Column:
+def nearest_row(point: str, matrix: Iterable[Iterable[float]]) -> str:
     """The zero-based index of the row of `matrix` nearest to the point; the first of equally near ones."""
-    candidates = F.transform(
-        matrix, lambda row, index: F.struct(euclidean_distance(point, row).alias("distance"), index.alias("index"))
-    )
-    return F.array_min(candidates)["index"]
+    candidate = f"named_struct('distance', {euclidean_distance(point, 'centre')}, 'index', centre_no)"
+    return f"array_min(transform({literal(matrix)}, (centre, centre_no) -> {candidate})).index"

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassifier
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.domain import DEFAULT_SEED, METER_FEATURES, PRIMARY
+from hearthwatt.functions.sql import aliased, literal, with_columns
 from hearthwatt.functions.values import is_known_label, label_name
 from hearthwatt.models.forest import Forest, ForestSettings, fit_forest
 from hearthwatt.models.linear import LinearModel
@@ -42,8 +42,8 @@ class Trainer:
         self.class_sizes = class_sizes(train, target)
         parallelism = train.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(1, min(parallelism, sum(self.class_sizes.values()) // _MIN_TASK_ROWS))
-        weight = class_weight(target, self.class_sizes).alias("weight")
-        rows = train.select("id", *METER_FEATURES, F.col(target).cast("double").alias("label"), weight)
+        answers = aliased(label=f"double({target})", weight=class_weight(target, self.class_sizes))
+        rows = train.selectExpr("id", *METER_FEATURES, *answers)
         # A fixed layout makes the iterative fits repeatable.
         self._rows = materialize(rows.repartition(n_tasks, "id").sortWithinPartitions("id"))
         self._scaler = Scaler.fit(self._rows)
@@ -67,7 +67,7 @@ class Trainer:
         if len(self.class_sizes) < 2:
             return self._only_class()
         settings = ForestSettings(n_trees, max_depth, math.isqrt(len(METER_FEATURES)), self._seed)
-        return fit_forest(self._rows, METER_FEATURES, "label", ["id"], settings, F.col("weight"))
+        return fit_forest(self._rows, METER_FEATURES, "label", ["id"], settings, "weight")
 
     def network(self, hidden_layers: Sequence[int] = (32, 16), max_iterations: int = 1500) -> Predictor:
         """A small neural network on scaled features, without class weights."""
@@ -89,14 +89,14 @@ class Trainer:
         return LinearModel(intercept=float(next(iter(self.class_sizes), PRIMARY)), coefficients={})
 
 
-def predicted_class(probability: str) -> Column:
-    """1 if the probability of a second home exceeds one half, else 0."""
-    return (F.col(probability) > 0.5).cast("int")
+def predicted_class(probability: str) -> str:
+    """An expression that is 1 if the probability of a second home exceeds one half, else 0."""
+    return f"int({probability} > 0.5D)"
 
 
 def classify(classifier: Predictor, features: DataFrame) -> DataFrame:
     """Add the `probability` of a second home and the `prediction` that follows from it."""
-    return classifier.predict(features, "probability").withColumn("prediction", predicted_class("probability"))
+    return with_columns(classifier.predict(features, "probability"), prediction=predicted_class("probability"))
 
 
 def compare_classifiers(classifiers: Mapping[str, Predictor], test: DataFrame) -> DataFrame:
@@ -110,21 +110,18 @@ def compare_classifiers(classifiers: Mapping[str, Predictor], test: DataFrame) -
         answer = predicted_class(f"_probability_{index}")
         against_target = metrics.confusion_counts("cluster_label", answer)
         counts[name] = {
-            "n_test": F.count("*"),
+            "n_test": "count(*)",
             **{f"target_{cell}": count for cell, count in against_target.items()},
             **metrics.confusion_counts("reference_label", answer),
         }
     cells = list(metrics.CONFUSION_CELLS)
-    target_scores = metrics.scores_of(*[F.col(f"target_{cell}") for cell in cells])
-    reference_scores = metrics.scores_of(*map(F.col, cells))
-    table = metrics.aggregate_per_model(test, counts).select(
-        "model",
-        "n_test",
-        *[score.alias(f"target_{name}") for name, score in target_scores.items()],
-        *[score.alias(f"reference_{name}") for name, score in reference_scores.items()],
-        *cells,
-    )
-    return metrics.rank_models(table, -F.col("reference_f1"), list(classifiers))
+    scores = {
+        f"{truth}_{name}": score
+        for truth, prefix in (("target", "target_"), ("reference", ""))
+        for name, score in metrics.scores_of(*[prefix + cell for cell in cells]).items()
+    }
+    table = metrics.aggregate_per_model(test, counts).selectExpr("model", "n_test", *aliased(**scores), *cells)
+    return metrics.rank_models(table, "-reference_f1", list(classifiers))
 
 
 def _importances(classifier: Predictor) -> Sequence[float]:
@@ -146,24 +143,24 @@ def feature_importance(spark: SparkSession, classifiers: Mapping[str, Predictor]
         if name != NETWORK
         for feature, importance in zip(METER_FEATURES, _importances(classifier), strict=True)
     ]
-    position = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("importance"), "feature"))
+    position = "row_number() OVER (PARTITION BY model ORDER BY importance DESC, feature)"
     table = small_table(spark, rows, "model string, feature string, importance double")
-    return table.withColumn("position", position).withColumn("is_top", F.col("position") <= N_TOP_FEATURES)
+    return with_columns(table, position=position, is_top=f"{position} <= {N_TOP_FEATURES}")
 
 
 def top_features(importances: DataFrame, model: str, k: int = N_TOP_FEATURES) -> DataFrame:
     """The k most important features of one model of `feature_importance`, in order."""
-    return importances.where(F.col("model") == model).orderBy(F.desc("importance"), "feature").limit(k)
+    return importances.where(f"model = {literal(model)} AND position <= {k}").orderBy("position")
 
 
 def rule_metrics(labelled: DataFrame, max_active_rate: float = 0.6, min_gap_days: int = 14) -> DataFrame:
     """Score two rules of thumb for second homes against the supplied labels."""
     rules = {
-        "low_activity": (F.col("active_day_rate") < max_active_rate).cast("int"),
-        "long_gap": (F.col("max_gap_len") >= min_gap_days).cast("int"),
+        "low_activity": f"int(active_day_rate < {literal(max_active_rate)})",
+        "long_gap": f"int(max_gap_len >= {min_gap_days})",
     }
     scores = metrics.classification_metrics(labelled, "reference_label", rules)
-    return metrics.rank_models(scores, -F.col("f1"), list(rules)).drop("position")
+    return metrics.rank_models(scores, "-f1", list(rules)).drop("position")
 
 
 def label_unlabelled(labelled: DataFrame) -> DataFrame:
@@ -171,5 +168,5 @@ def label_unlabelled(labelled: DataFrame) -> DataFrame:
     labelled = materialize(labelled)
     is_labelled = is_known_label("reference_label")
     trainer = Trainer(labelled.where(is_labelled), "reference_label")
-    others = labelled.where(~is_labelled & F.lit(len(trainer.class_sizes) == 2))
-    return classify(trainer.logistic(), others).withColumn("predicted_name", label_name("prediction"))
+    others = labelled.where(f"NOT {is_labelled}" if len(trainer.class_sizes) == 2 else "false")
+    return with_columns(classify(trainer.logistic(), others), predicted_name=label_name("prediction"))

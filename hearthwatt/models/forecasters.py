@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import operator
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import DEFAULT_SEED, FORECAST_FEATURES, HISTORY_DAYS, SERIES_FEATURES
+from hearthwatt.functions.sql import array_of, literal, with_columns
 from hearthwatt.models.forest import ForestSettings, fit_forest
 from hearthwatt.models.linear import LinearModel
 from hearthwatt.models.moments import moments_by_group
 from hearthwatt.models.predictors import Baseline, Predictor
 from hearthwatt.operators import history, metrics
-from hearthwatt.session import materialize, run_concurrently
+from hearthwatt.session import materialize, run_concurrently, small_table
 
 # Display names and prediction columns, in the order in which they win ties.
 NAIVE = "Seasonal naive"
@@ -63,7 +62,7 @@ def leaderboard(predictions: DataFrame) -> DataFrame:
     """Rank the forecasters by their root mean square error over all rows of `forecast_predictions`."""
     errors = metrics.forecast_metrics(predictions, FORECASTERS, by=["cutoff_date"])
     table = errors.select("model", "n_rows", "cutoff_date", "mae", "rmse")
-    return metrics.rank_models(table, F.col("rmse"), list(FORECASTERS))
+    return metrics.rank_models(table, "rmse", list(FORECASTERS))
 
 
 def metrics_by_type(predictions: DataFrame) -> DataFrame:
@@ -73,14 +72,9 @@ def metrics_by_type(predictions: DataFrame) -> DataFrame:
 
 def baseline_metrics(test: DataFrame) -> DataFrame:
     """Rank three forecasts that need no training, per `type_name` and for 'all' rows."""
-    scoped = test.withColumn("type_name", F.explode(F.array("type_name", F.lit("all"))))
+    scoped = with_columns(test, type_name="explode(array(type_name, 'all'))")
     errors = metrics.forecast_metrics(scoped, {name: name for name in BASELINES}, by=["type_name"])
-    return metrics.rank_models(errors, F.col("rmse"), BASELINES, by=["type_name"], tolerance=1e-9).drop("is_best")
-
-
-def period_number(cutoffs: Sequence[dt.date | None]) -> Column:
-    """How many of the ascending cutoffs lie before the row's `date`."""
-    return sum((F.col("date") > F.lit(cutoff).cast("date")).cast("int") for cutoff in cutoffs)
+    return metrics.rank_models(errors, "rmse", BASELINES, by=["type_name"], tolerance=1e-9).drop("is_best")
 
 
 def rolling_origin_backtest(series: DataFrame, fractions: Sequence[Fraction] = ROLLING_FRACTIONS) -> DataFrame:
@@ -90,19 +84,27 @@ def rolling_origin_backtest(series: DataFrame, fractions: Sequence[Fraction] = R
     """
     series = materialize(series)
     dates = history.distinct_dates(series)
-    cutoffs = [history.cutoff_date(dates, fraction) for fraction in fractions]
-    periods = moments_by_group(series, [*SERIES_FEATURES, "daily_kwh"], period_number(cutoffs))
-
-    of_fold = {"cutoff_date": F.lit(None).cast("date"), "n_train": F.lit(None).cast("long"), "linear": F.lit(None)}
-    for fold, cutoff in enumerate(cutoffs if dates else [], 1):
-        train = reduce(operator.add, [periods[period] for period in sorted(periods) if period < fold])
-        values = (cutoff, train.n, LinearModel.from_moments(train, SERIES_FEATURES).value())
-        for name, value in zip(of_fold, values, strict=True):
-            of_fold[name] = F.when(F.col("fold") == fold, value).otherwise(of_fold[name])
+    if not dates:
+        schema = "fold int, model string, cutoff_date date, n_train bigint, n_test bigint, mae double, rmse double"
+        return small_table(series.sparkSession, [], schema)
 
-    test = series.withColumn("fold", period_number(cutoffs)).where(F.col("fold") > 0).withColumns(of_fold)
+    cutoffs = [history.cutoff_date(dates, fraction) for fraction in fractions]
+    # A row is tested in the fold whose number is the number of cutoffs before it, and trains all later folds.
+    fold = " + ".join(f"int(date > {literal(cutoff)})" for cutoff in cutoffs)
+    periods = sorted(moments_by_group(series, [*SERIES_FEATURES, "daily_kwh"], fold).items())
+    trained_on = [
+        reduce(operator.add, [moments for period, moments in periods if period <= index])
+        for index in range(len(cutoffs))
+    ]
+    per_fold = {
+        "cutoff_date": literal(cutoffs),
+        "n_train": array_of(f"{moments.n}L" for moments in trained_on),
+        "linear": array_of(LinearModel.from_moments(moments, SERIES_FEATURES).value() for moments in trained_on),
+    }
+    test = with_columns(series, fold=fold).where("fold > 0")
+    test = with_columns(test, **{name: f"element_at({values}, fold)" for name, values in per_fold.items()})
     errors = metrics.forecast_metrics(test, {NAIVE: "lag_7", LINEAR: "linear"}, by=["fold", "cutoff_date", "n_train"])
-    return errors.select("fold", "model", "cutoff_date", "n_train", F.col("n_rows").alias("n_test"), "mae", "rmse")
+    return errors.selectExpr("fold", "model", "cutoff_date", "n_train", "n_rows AS n_test", "mae", "rmse")
 
 
 def recursive_forecast(daily: DataFrame, model: LinearModel, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -110,17 +112,13 @@ def recursive_forecast(daily: DataFrame, model: LinearModel, horizon: int = HORI
 
     The recursion is a fold over a short array within the meter's row, so it needs no job per day.
     """
-
-    def step(past: Column, days_ahead: Column) -> Column:
-        latest_first = [past[index] for index in range(HISTORY_DAYS)]
-        inputs = history.series_columns(latest_first, F.date_add("last_date", days_ahead))
-        return F.array_prepend(past, model.value(inputs))
-
-    meters = history.recent_days(daily).where(F.size("recent") == HISTORY_DAYS)
-    extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.col("recent.daily_kwh"), step)
-    days_ahead = F.col("index") + 1
+    inputs = history.series_columns([f"past[{index}]" for index in range(HISTORY_DAYS)], "date_add(last_date, ahead)")
+    step = f"(past, ahead) -> concat(array({model.value(inputs)}), past)"
+    extended = f"aggregate(sequence(1, {horizon}), observed, {step})"
     return (
-        meters.withColumn("last_date", F.col("recent")[0]["date"])
-        .select("id", "last_date", F.posexplode(F.reverse(F.slice(extended, 1, horizon))).alias("index", "prediction"))
-        .select("id", days_ahead.alias("horizon"), F.date_add("last_date", days_ahead).alias("date"), "prediction")
+        history.recent_days(daily)
+        .where(f"size(recent) = {HISTORY_DAYS}")
+        .selectExpr("id", "recent[0].date AS last_date", "transform(recent, day -> day.daily_kwh) AS observed")
+        .selectExpr("id", "last_date", f"posexplode(reverse(slice({extended}, 1, {horizon}))) AS (index, prediction)")
+        .selectExpr("id", "index + 1 AS horizon", "date_add(last_date, index + 1) AS date", "prediction")
     )

@@ -18,15 +18,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.functions import draws
-from hearthwatt.functions.values import evaluated_once
+from hearthwatt.functions.sql import aliased, literal, named, with_columns
 from hearthwatt.models import trees
 from hearthwatt.models.matrix import as_matrix
-from hearthwatt.session import materialize
+from hearthwatt.session import materialize, only_row
 
 NODE_SCHEMA = "tree int, node int, feature int, value double, gain double"
 
@@ -102,10 +102,10 @@ def fit_forest(
     target: str,
     keys: Sequence[str],
     settings: ForestSettings,
-    weight: Column | float = 1.0,
+    weight: str = "1",
 ) -> Forest:
     """Fit a forest on all rows of `train`, which must not be empty. `keys` identify a row."""
-    n_rows, mean, variance = train.agg(F.count("*"), F.avg(target), F.var_pop(target)).first()
+    n_rows, mean, variance = only_row(train, "count(*)", f"float(avg({target}))", f"float(var_pop({target}))")
     if not n_rows:
         raise ValueError("A forest needs at least one training row.")
     n_shards = min(settings.n_trees, max(1, n_rows // settings.min_shard_rows))
@@ -115,19 +115,22 @@ def fit_forest(
 
     # Rows with an extreme target go to several shards at a lower weight each, so that no tree is
     # blind to a rare class or an outlying meter. Squared z-scores average 1: rows at most double.
-    extremeness = (F.col(target) - float(np.float32(mean))) ** 2 / (float(np.float32(variance)) or math.inf)
-    rows = train.select(
+    extremeness = f"try_divide(pow({target} - {literal(mean)}, 2), {literal(variance)})"
+    rows = train.selectExpr(
         *features,
-        F.col(target).cast("double").alias("_target"),
-        F.lit(weight).alias("_weight"),
-        draws.random_bits("forest", settings.seed, *keys).alias("_bits"),
-        F.greatest(F.lit(1), F.least(extremeness, F.lit(n_shards))).cast("int").alias("_copies"),
-    )
-    shard = (F.pmod("_bits", n_shards) + F.col("_copy") % F.col("_copies")) % n_shards
-    team = shard + n_shards * F.floor(F.col("_copy") / F.col("_copies"))
-    dealt = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") * teams_per_shard - 1))).select(
-        team.cast("int").alias("team"), "_bits", "_target", (F.col("_weight") / F.col("_copies")).alias("_weight"), *features
+        *aliased(
+            _target=f"double({target})",
+            _weight=weight,
+            _bits=draws.random_bits("forest", settings.seed, *keys),
+            _copies=f"int(least(greatest({extremeness}, 1), {n_shards}))",
+        ),
     )
+    shard = f"(pmod(_bits, {n_shards}) + _copy % _copies) % {n_shards}"
+    dealt = with_columns(
+        with_columns(rows, _copy=f"explode(sequence(0, _copies * {teams_per_shard} - 1))"),
+        team=f"int({shard} + {n_shards} * (_copy DIV _copies))",
+        _weight="_weight / _copies",
+    ).drop("_copy", "_copies")
 
     if 2 * n_rows / n_shards <= settings.max_task_rows or n_shards < settings.n_trees:
         nodes = _grow_whole(dealt, features, settings, n_shards, n_shards * teams_per_shard)
@@ -192,10 +195,10 @@ def _grow_in_stages(dealt: DataFrame, features: Sequence[str], settings: ForestS
     nodes["tree"], nodes["feature"] = np.arange(settings.n_trees), _UNFINISHED
     while (nodes["feature"] == _UNFINISHED).any():
         dealt = materialize(_rows_in_unfinished_nodes(dealt, features, nodes))
-        mean = F.sum(F.col("_weight") * F.col("_target")) / F.sum("_weight")
         # One row per unfinished node, which the settings bound.
-        per_node = dealt.groupBy("team", "node").agg(F.count("*").alias("_n"), mean.alias("_mean"))
-        is_taken = draws.uniform(F.xxhash64("_bits", "node")) * F.col("_n") < settings.max_task_rows
+        mean = "sum(_weight * _target) / sum(_weight)"
+        per_node = dealt.groupBy("team", "node").agg(*named(_n="count(*)", _mean=mean))
+        is_taken = f"{draws.uniform('xxhash64(_bits, node)')} * _n < {settings.max_task_rows}"
         taken = dealt.join(F.broadcast(per_node), ["team", "node"]).where(is_taken)
         grown = taken.repartition(n_tasks, "team", "node").groupBy("team", "node").applyInArrow(grow, NODE_SCHEMA)
         nodes = _to_nodes(pa.concat_tables([_to_table(nodes[nodes["feature"] != _UNFINISHED]), grown.toArrow()]))
@@ -215,4 +218,5 @@ def _rows_in_unfinished_nodes(dealt: DataFrame, features: Sequence[str], nodes:
         routes, node_numbers = shared.value
         return pa.array(node_numbers[trees.descend(routes, as_matrix(columns), team.to_numpy())])
 
-    return dealt.withColumn("node", evaluated_once(unfinished_node("team", *features))).where(F.col("node") >= 0)
+    # Marked so that Spark does not call it a second time for the filter.
+    return dealt.withColumn("node", unfinished_node.asNondeterministic()("team", *features)).where("node >= 0")

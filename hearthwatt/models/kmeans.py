@@ -13,16 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.functions import draws
+from hearthwatt.functions.sql import array_of
 from hearthwatt.models.matrix import RowMatrix, squared_distances
 
 MAX_STEPS = 300
 SAMPLE_ROWS = 4096
 
+# Starts on the sample are worth another task for each this many point-to-centre distances per step.
+_DISTANCES_PER_TASK = 150_000
+
 # A start has converged when moving its centres lowers its cost by less than this part.
 CONVERGED = 1e-4
 
@@ -143,7 +146,8 @@ def _distinct_starts(
             found = [_one_start(points, weights, k, np.random.default_rng([seed, k, start])) for k, start in jobs]
             yield pa.record_batch({"centres": [centres.tobytes() for centres in found]})
 
-    found = spark.range(len(ks) * n_starts).mapInArrow(run, "centres binary").collect()
+    n_tasks = min(spark.sparkContext.defaultParallelism, 1 + len(points) * sum(ks) * n_starts // _DISTANCES_PER_TASK)
+    found = spark.range(len(ks) * n_starts, numPartitions=n_tasks).mapInArrow(run, "centres binary").collect()
     distinct = dict.fromkeys(bytes(row.centres) for row in found)
     return [np.frombuffer(centres).reshape(-1, points.shape[1]) for centres in distinct]
 
@@ -154,13 +158,13 @@ class KMeans:
     def __init__(
         self,
         df: DataFrame,
-        coordinates: Sequence[Column | str],
+        coordinates: Sequence[str],
         keys: Sequence[str],
         seed: int = DEFAULT_SEED,
         sample_rows: int = SAMPLE_ROWS,
     ):
         self.matrix = RowMatrix.of(df, coordinates, [draws.uniform(draws.random_bits("kmeans", seed, *keys))]).packed()
-        self._points = df.select(F.array(*coordinates).alias("point"))
+        self._points = df.selectExpr(f"{array_of(coordinates)} AS point")
         self._sample = _weighted_sample(self.matrix, len(coordinates), sample_rows)
         self._seed = seed
 

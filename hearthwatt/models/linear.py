@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from hearthwatt.functions.sql import with_columns
 from hearthwatt.functions.vectors import weighted_sum
 from hearthwatt.models.moments import Moments, moments_of
 
@@ -44,13 +45,13 @@ class LinearModel:
         intercept = moments.mean[-1] - slopes @ moments.mean[:-1]
         return cls(float(intercept), dict(zip(features, slopes.tolist(), strict=True)))
 
-    def value(self, inputs: Mapping[str, Column] | None = None) -> Column:
-        """The prediction from the columns named like the features, or from the expressions in `inputs`."""
+    def value(self, inputs: Mapping[str, str] | None = None) -> str:
+        """An expression for the prediction from the columns named like the features, or from `inputs`."""
         columns = [inputs[name] if inputs else name for name in self.coefficients]
         return weighted_sum(columns, self.coefficients.values(), self.intercept)
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
-        return df.withColumn(output, self.value())
+        return with_columns(df, **{output: self.value()})
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         return asdict(self)

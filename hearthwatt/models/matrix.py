@@ -10,10 +10,9 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.values import as_column
 from hearthwatt.session import materialize
 
 Summary = TypeVar("Summary")
@@ -53,10 +52,10 @@ class RowMatrix:
         self.spark = rows.sparkSession
 
     @classmethod
-    def of(cls, df: DataFrame, coordinates: Sequence[Column | str], tags: Sequence[Column | str] = ()) -> RowMatrix:
-        """A view of columns of a materialized DataFrame, read anew in every pass."""
-        columns = [as_column(column).cast("double") for column in (*tags, *coordinates)]
-        return cls(df.select(*[column.alias(f"c{index}") for index, column in enumerate(columns)]), len(tags))
+    def of(cls, df: DataFrame, coordinates: Sequence[str], tags: Sequence[str] = ()) -> RowMatrix:
+        """A view of expressions over a materialized DataFrame, read anew in every pass."""
+        columns = [f"double({value}) AS c{index}" for index, value in enumerate([*tags, *coordinates])]
+        return cls(df.selectExpr(*columns), len(tags))
 
     def packed(self) -> RowMatrix:
         """The same matrix materialized as ready-made blocks, which makes many passes cheaper."""

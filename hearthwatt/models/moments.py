@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.models.matrix import RowMatrix
 
@@ -36,8 +35,8 @@ class Moments:
         return Moments(n, self.mean + shift * (other.n / n), scatter)
 
 
-def moments_by_group(df: DataFrame, columns: Sequence[str], group: Column) -> dict[int, Moments]:
-    """The moments of `columns` for each of a few integer groups."""
+def moments_by_group(df: DataFrame, columns: Sequence[str], group: str) -> dict[int, Moments]:
+    """The moments of `columns` for each of the few integer values of the expression `group`."""
 
     def of_block(points: np.ndarray, groups: np.ndarray) -> dict[int, dict]:
         return {int(code): vars(Moments.of_block(points[groups == code])) for code in np.unique(groups)}
@@ -52,4 +51,4 @@ def moments_by_group(df: DataFrame, columns: Sequence[str], group: Column) -> di
 
 def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of `columns` over all rows; None without rows."""
-    return moments_by_group(df, columns, F.lit(0)).get(0)
+    return moments_by_group(df, columns, "0").get(0)

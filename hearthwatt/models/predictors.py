@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwatt.functions.sql import array_of
 from hearthwatt.models.forest import Forest
 from hearthwatt.models.linear import LinearModel
 from hearthwatt.models.scaling import Scaler
@@ -60,11 +61,11 @@ class ScaledClassifier:
 
     @staticmethod
     def _with_vector(df: DataFrame, scaler: Scaler) -> DataFrame:
-        return df.withColumn("_features", array_to_vector(F.array(*scaler.scaled_columns().values())))
+        return df.withColumn("_features", array_to_vector(F.expr(array_of(scaler.z_scores().values()))))
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
         scored = self.model.transform(self._with_vector(df, self.scaler))
-        return scored.select(*df.columns, vector_to_array(F.col("_probabilities"))[1].alias(output))
+        return scored.withColumn(output, vector_to_array(F.col("_probabilities"))[1]).selectExpr(*df.columns, output)
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         self.model.write().overwrite().save(f"{folder}/mllib")

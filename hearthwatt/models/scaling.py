@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.domain import METER_FEATURES
+from hearthwatt.functions.sql import array_of, literal, with_columns
 from hearthwatt.functions.vectors import weighted_sum
 from hearthwatt.models.moments import moments_of
+from hearthwatt.session import only_row
 from hearthwatt.sources import files
 
 # A deviation this small beside the mean is rounding, and the column counts as constant.
@@ -30,22 +31,19 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str] = METER_FEATURES) -> Scaler:
-        means, deviations = df.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))).first()
-        return cls(
-            means={name: value or 0.0 for name, value in zip(columns, means, strict=True)},
-            deviations={name: value or 0.0 for name, value in zip(columns, deviations, strict=True)},
-        )
-
-    def scaled_columns(self) -> dict[str, Column]:
-        """The z-score of each column; 0 for a column that was constant."""
+        statistics = [array_of(f"coalesce({kind}({name}), 0)" for name in columns) for kind in ("avg", "stddev_pop")]
+        return cls(*[dict(zip(columns, values, strict=True)) for values in only_row(df, *statistics)])
+
+    def z_scores(self) -> dict[str, str]:
+        """An expression for the z-score of each column; 0 for a column that was constant."""
         return {
-            name: (F.col(name) - mean) / deviation if deviation > _CONSTANT * abs(mean) else F.lit(0.0)
+            name: f"({name} - {literal(mean)}) / {literal(deviation)}" if deviation > _CONSTANT * abs(mean) else "0D"
             for (name, mean), deviation in zip(self.means.items(), self.deviations.values(), strict=True)
         }
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the columns by their z-scores."""
-        return df.withColumns(self.scaled_columns())
+        return with_columns(df, **self.z_scores())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, f"{folder}/scaler.json", asdict(self))
@@ -63,4 +61,4 @@ def pca_projection(scaled: DataFrame, columns: Sequence[str] = METER_FEATURES, n
     moments = moments_of(scaled, columns)
     _, vectors = np.linalg.eigh(moments.scatter if moments else np.eye(len(columns)))
     axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in vectors.T[::-1][:n_components]]
-    return scaled.withColumns({f"pc{number}": weighted_sum(columns, axis) for number, axis in enumerate(axes, 1)})
+    return with_columns(scaled, **{f"pc{number}": weighted_sum(columns, axis) for number, axis in enumerate(axes, 1)})

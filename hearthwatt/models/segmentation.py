@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED, METER_FEATURES, PRIMARY, SECONDARY, SLOTS_PER_DAY
+from hearthwatt.functions.sql import aliased, array_of, literal, named, with_columns
 from hearthwatt.functions.values import is_known_label, label_name
-from hearthwatt.functions.vectors import constant_matrix, euclidean_distance, nearest_row
+from hearthwatt.functions.vectors import euclidean_distance, nearest_row
 from hearthwatt.models import kmeans
 from hearthwatt.models.matrix import RowMatrix
 from hearthwatt.models.scaling import Scaler
 from hearthwatt.models.silhouette import Grouping, estimate_silhouettes
-from hearthwatt.session import materialize, small_table
+from hearthwatt.session import materialize, only_row, small_table
 from hearthwatt.sources import files
 
 SEGMENT_STARTS = 50
@@ -56,12 +59,9 @@ class SegmentModel:
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add the nearest `cluster`, its `cluster_label` and `cluster_label_name` to unscaled features."""
-        point = F.array(*self.scaler.scaled_columns().values())
-        return (
-            features.withColumn("cluster", nearest_row(point, constant_matrix(self.centres)))
-            .withColumn("cluster_label", F.lit(self.cluster_labels)[F.col("cluster")])
-            .withColumn("cluster_label_name", label_name("cluster_label"))
-        )
+        clustered = with_columns(features, cluster=nearest_row(array_of(self.scaler.z_scores().values()), self.centres))
+        label = f"{literal(self.cluster_labels)}[cluster]"
+        return with_columns(clustered, cluster_label=label, cluster_label_name=label_name(label))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.scaler.save(spark, folder)
@@ -76,10 +76,10 @@ class SegmentModel:
 def name_clusters(centres: DataFrame, cluster: str) -> DataFrame:
     """Label the one row of `mean_features` that looks most like second homes 'RS', and all others 'RP'."""
     centres = materialize(centres)
-    signs = [F.col(name) * sign for name, sign in _SECOND_HOME_SIGNS.items()]
-    second_homes = centres.orderBy(*signs, cluster).select(cluster).limit(1).scalar()
-    label = F.when(F.col(cluster) == second_homes, SECONDARY).otherwise(PRIMARY)
-    return centres.withColumn("cluster_label", label).withColumn("cluster_label_name", label_name("cluster_label"))
+    order = ", ".join(f"{name} * {sign}" for name, sign in _SECOND_HOME_SIGNS.items())
+    (second_homes,) = only_row(centres, f"min_by({cluster}, struct({order}, {cluster}))")
+    label = f"IF({cluster} = {literal(second_homes)}, {SECONDARY}, {PRIMARY})"
+    return with_columns(centres, cluster_label=label, cluster_label_name=label_name(label))
 
 
 def silhouette_sweep(
@@ -91,7 +91,7 @@ def silhouette_sweep(
     clusterings = points.best_per_k(usable_ks, n_starts)
 
     def grouping(clustering: kmeans.Clustering) -> Grouping:
-        return Grouping(lambda block: kmeans.nearest_centre(block, clustering.centres), clustering.sizes, clustering.means)
+        return Grouping(partial(kmeans.nearest_centre, centres=clustering.centres), clustering.sizes, clustering.means)
 
     group_scores = estimate_silhouettes(points.matrix, [grouping(clustering) for clustering in clusterings.values()])
     rows = []
@@ -108,8 +108,8 @@ def refine_labels(scaled: DataFrame, max_steps: int = kmeans.MAX_STEPS) -> DataF
     Gives each meter a `refined_label`, its `distance` to that centre, and whether this contradicts its
     `reference_label`. There are no rows unless both kinds of home occur.
     """
-    labelled = scaled.where(is_known_label("reference_label"))
-    class_means = dict(labelled.groupBy("reference_label").agg(F.array(*map(F.avg, METER_FEATURES))).collect())
+    mean = named(mean=array_of(f"avg({name})" for name in METER_FEATURES))
+    class_means = dict(scaled.where(is_known_label("reference_label")).groupBy("reference_label").agg(*mean).collect())
     if len(class_means) < 2:
         schema = "id bigint, reference_label int, refined_label int, distance double, is_changed boolean, n_rounds int"
         return small_table(scaled.sparkSession, [], schema)
@@ -117,15 +117,14 @@ def refine_labels(scaled: DataFrame, max_steps: int = kmeans.MAX_STEPS) -> DataF
     matrix = RowMatrix.of(scaled, METER_FEATURES)
     (first,) = kmeans.lloyd_step(matrix, [np.array([class_means[PRIMARY], class_means[SECONDARY]])])
     last, further_steps = kmeans.settle(matrix, first, max_steps - 1)
-    point, refined = F.array(*METER_FEATURES), F.col("refined_label")
-    return scaled.withColumn("refined_label", nearest_row(point, constant_matrix(last.centres))).select(
-        "id",
-        "reference_label",
-        refined,
-        euclidean_distance(point, constant_matrix(last.means)[refined]).alias("distance"),
-        (is_known_label("reference_label") & (F.col("reference_label") != refined)).alias("is_changed"),
-        F.lit(1 + further_steps).alias("n_rounds"),
+    point = array_of(METER_FEATURES)
+    outcome = aliased(
+        distance=euclidean_distance(point, f"{literal(last.means)}[refined_label]"),
+        is_changed=f"{is_known_label('reference_label')} AND reference_label != refined_label",
+        n_rounds=literal(1 + further_steps),
     )
+    refined = with_columns(scaled, refined_label=nearest_row(point, last.centres))
+    return refined.selectExpr("id", "reference_label", "refined_label", *outcome)
 
 
 def cluster_day_shapes(
@@ -136,13 +135,19 @@ def cluster_day_shapes(
     Returns the days with their `shape_cluster` and `distance` to its mean, and those means by slot.
     """
     shapes = materialize(shapes)
-    slots = [F.col("shares")[slot] for slot in range(SLOTS_PER_DAY)]
+    slots = [f"shares[{slot}]" for slot in range(SLOTS_PER_DAY)]
     clustering = kmeans.KMeans(shapes, slots, ["id", "date"], seed).best(k, n_starts)
     flat = np.zeros((1, SLOTS_PER_DAY))
     centres, means, sizes = (clustering.centres, clustering.means, clustering.sizes) if clustering else (flat, flat, [])
 
-    assigned = shapes.withColumn("shape_cluster", nearest_row("shares", constant_matrix(centres)))
-    distance = euclidean_distance("shares", constant_matrix(means)[F.col("shape_cluster")])
+    @F.arrow_udf("shape_cluster int, distance double")
+    def place(shares: pa.Array) -> pa.Array:
+        points = shares.flatten().to_numpy().reshape(-1, SLOTS_PER_DAY)
+        nearest = kmeans.nearest_centre(points, centres).astype(np.int32)
+        distance = np.linalg.norm(points - means[nearest], axis=1)
+        return pa.StructArray.from_arrays([nearest, distance], ["shape_cluster", "distance"])
+
     rows = [(cluster, size, *slot) for cluster, size in enumerate(sizes) for slot in enumerate(means[cluster])]
     typical = small_table(shapes.sparkSession, rows, "shape_cluster int, n_days bigint, slot int, share double")
-    return assigned.withColumn("distance", distance).drop("shares"), typical
+    days = shapes.withColumn("place", place("shares")).select("id", "date", "daily_kwh", "peak_slot", "place.*")
+    return days, typical

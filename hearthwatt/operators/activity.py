@@ -7,100 +7,90 @@ counts as empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from hearthwatt.functions.values import or_zero, ratio_or_zero
+from hearthwatt.functions.sql import aliased, literal, named, with_columns
+from hearthwatt.functions.values import ratio_or_zero
 
 # A home looks occupied on days that reach this quantile of its own positive days.
 ACTIVITY_QUANTILE = 0.2
 
+IN_DATE_ORDER = "PARTITION BY id ORDER BY date"
 
-def _threshold(quantile: float) -> Column:
-    return F.percentile(F.when(F.col("daily_kwh") > 0, F.col("daily_kwh")), quantile)
+# Aggregates over a meter's rows of `active_days`.
+ACTIVITY_AGGREGATES = {
+    "n_days": "count(*)",
+    "n_active_days": "count_if(is_active_day)",
+    "active_day_rate": "count_if(is_active_day) / count(*)",
+}
+
+# Aggregates over a meter's rows of `with_streaks`. Runs are active streaks and gaps inactive ones.
+STREAK_AGGREGATES = {
+    "n_runs": "double(count_if(is_active_day AND streak_day = 1))",
+    "mean_run_len": ratio_or_zero("count_if(is_active_day)", "count_if(is_active_day AND streak_day = 1)"),
+    "max_run_len": "double(max(IF(is_active_day, streak_day, 0)))",
+    "mean_gap_len": ratio_or_zero("count_if(NOT is_active_day)", "count_if(NOT is_active_day AND streak_day = 1)"),
+    "max_gap_len": "double(max(IF(is_active_day, 0, streak_day)))",
+}
+
+
+def _threshold(quantile: float) -> str:
+    return f"percentile(IF(daily_kwh > 0, daily_kwh, NULL), {literal(quantile)})"
 
 
 def activity_threshold(daily: DataFrame, quantile: float = ACTIVITY_QUANTILE) -> DataFrame:
     """Per meter, `th_pdl`: the exact quantile of its positive days, or null without any."""
-    return daily.groupBy("id").agg(_threshold(quantile).alias("th_pdl"))
+    return daily.groupBy("id").agg(*named(th_pdl=_threshold(quantile)))
 
 
 def active_days(daily: DataFrame, quantile: float = ACTIVITY_QUANTILE) -> DataFrame:
     """Add the meter's threshold `th_pdl` and `is_active_day`, true if the day reaches it."""
-    with_threshold = daily.withColumn("th_pdl", _threshold(quantile).over(Window.partitionBy("id")))
-    return with_threshold.withColumn("is_active_day", F.coalesce(F.col("daily_kwh") >= F.col("th_pdl"), F.lit(False)))
+    with_threshold = with_columns(daily, th_pdl=f"{_threshold(quantile)} OVER (PARTITION BY id)")
+    return with_columns(with_threshold, is_active_day="coalesce(daily_kwh >= th_pdl, false)")
 
 
 def with_streaks(flagged: DataFrame) -> DataFrame:
     """Add `streak_start` (a date), `streak_day` (counted from 1) and `is_last_day` to `active_days`."""
-    in_order = Window.partitionBy("id").orderBy("date")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def at_streak_start(column: str) -> Column:
-        return F.max(F.when(F.col("_starts_streak"), F.col(column))).over(so_far)
-
-    marked = flagged.withColumns(
-        {
-            "_day_no": F.row_number().over(in_order).cast("long"),
-            "_starts_streak": ~F.col("is_active_day").eqNullSafe(F.lag("is_active_day").over(in_order)),
-            "is_last_day": F.lead("date").over(in_order).isNull(),
-        }
-    )
-    streaks = {"streak_start": at_streak_start("date"), "streak_day": F.col("_day_no") - at_streak_start("_day_no") + 1}
-    return marked.withColumns(streaks).drop("_day_no", "_starts_streak")
-
 
-def activity_aggregates() -> list[Column]:
-    """Observed days, active days and their ratio, over rows of `active_days`."""
-    n_days, n_active = F.count("*"), F.count_if("is_active_day")
-    return [n_days.alias("n_days"), n_active.alias("n_active_days"), (n_active / n_days).alias("active_day_rate")]
+    def at_streak_start(column: str) -> str:
+        return f"max(IF(_starts_streak, {column}, NULL)) OVER ({IN_DATE_ORDER} ROWS UNBOUNDED PRECEDING)"
 
-
-def streak_aggregates() -> list[Column]:
-    """Number of runs, and mean and greatest length of runs and gaps, over rows of `with_streaks`."""
-    is_active, is_first = F.col("is_active_day"), F.col("streak_day") == 1
-    aggregates = [F.count_if(is_active & is_first).cast("double").alias("n_runs")]
-    for kind, belongs in (("run", is_active), ("gap", ~is_active)):
-        aggregates += [
-            ratio_or_zero(F.count_if(belongs), F.count_if(belongs & is_first)).alias(f"mean_{kind}_len"),
-            or_zero(F.max(F.when(belongs, F.col("streak_day")))).cast("double").alias(f"max_{kind}_len"),
-        ]
-    return aggregates
+    marked = with_columns(
+        flagged,
+        _day_no=f"bigint(row_number() OVER ({IN_DATE_ORDER}))",
+        _starts_streak=f"is_active_day IS DISTINCT FROM lag(is_active_day) OVER ({IN_DATE_ORDER})",
+        is_last_day=f"lead(date) OVER ({IN_DATE_ORDER}) IS NULL",
+    )
+    streak_day = f"_day_no - {at_streak_start('_day_no')} + 1"
+    streaks = with_columns(marked, streak_start=at_streak_start("date"), streak_day=streak_day)
+    return streaks.drop("_day_no", "_starts_streak")
 
 
 def activity_stats(flagged: DataFrame) -> DataFrame:
     """Per meter: `n_days`, `n_active_days` and `active_day_rate`."""
-    return flagged.groupBy("id").agg(*activity_aggregates())
+    return flagged.groupBy("id").agg(*named(**ACTIVITY_AGGREGATES))
 
 
 def runs_and_gaps(flagged: DataFrame) -> DataFrame:
-    """Per meter, the lengths of its active streaks (runs) and inactive streaks (gaps); 0 without any."""
-    return with_streaks(flagged).groupBy("id").agg(*streak_aggregates())
+    """Per meter, the number of runs and the mean and greatest length of runs and of gaps; 0 without any."""
+    return with_streaks(flagged).groupBy("id").agg(*named(**STREAK_AGGREGATES))
 
 
 def absence_periods(flagged: DataFrame) -> DataFrame:
     """One row per inactive streak. It `is_open` if it reaches the meter's last observed day."""
-    empty_days = with_streaks(flagged).where(~F.col("is_active_day")).withColumnRenamed("streak_start", "start_date")
+    empty_days = with_streaks(flagged).where("NOT is_active_day").withColumnRenamed("streak_start", "start_date")
     return empty_days.groupBy("id", "start_date").agg(
-        F.max("date").alias("end_date"),
-        F.count("*").alias("n_days"),
-        (F.datediff(F.max("date"), "start_date") + 1).cast("long").alias("n_calendar_days"),
-        F.sum("daily_kwh").alias("total_kwh"),
-        F.bool_or("is_last_day").alias("is_open"),
+        *named(
+            end_date="max(date)",
+            n_days="count(*)",
+            n_calendar_days="datediff(max(date), start_date) + 1L",
+            total_kwh="sum(daily_kwh)",
+            is_open="bool_or(is_last_day)",
+        )
     )
 
 
 def current_streak(flagged: DataFrame) -> DataFrame:
     """Per meter, whether it looked occupied on its latest day, and since when."""
-    return (
-        with_streaks(flagged)
-        .where("is_last_day")
-        .select(
-            "id",
-            "th_pdl",
-            F.col("date").alias("last_date"),
-            F.col("is_active_day").alias("is_active"),
-            F.col("streak_start").alias("since_date"),
-            F.col("streak_day").alias("streak_days"),
-        )
-    )
+    streak = aliased(last_date="date", is_active="is_active_day", since_date="streak_start", streak_days="streak_day")
+    return with_streaks(flagged).where("is_last_day").selectExpr("id", "th_pdl", *streak)

@@ -4,90 +4,70 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import METER_FEATURES, SEASONS
 from hearthwatt.functions import calendar
-from hearthwatt.functions.values import finite_or_null, or_zero, ratio_or_zero
-from hearthwatt.operators import activity
+from hearthwatt.functions.sql import literal, named, with_columns
+from hearthwatt.functions.values import finite_or, ratio_or_zero
+from hearthwatt.operators.activity import ACTIVITY_AGGREGATES, STREAK_AGGREGATES, active_days, with_streaks
 from hearthwatt.operators.ranking import with_position
 from hearthwatt.session import materialize
 
 # Added to a meter's mean energy, so that the season ratios of an idle meter are 0.
 _RATIO_GUARD = 1e-9
 
-# A mean this small beside the days' own size is only rounding left by days that cancel.
-_CANCELLATION = 1e-14
+# Positive and negative days that cancel give exactly 0, not a rounding error to divide by.
+_MEAN_ENERGY = "IF(abs(avg(daily_kwh)) > 1e-14 * avg(abs(daily_kwh)), avg(daily_kwh), 0)"
 
-
-def _mean_energy() -> Column:
-    mean = F.avg("daily_kwh")
-    return F.when(F.abs(mean) <= _CANCELLATION * F.avg(F.abs("daily_kwh")), 0.0).otherwise(mean)
-
-
-def _level_aggregates() -> list[Column]:
-    mean = _mean_energy()
-    return [
-        mean.alias("mean_daily_kwh"),
-        F.percentile("daily_kwh", 0.95).alias("p95_daily_kwh"),
-        ratio_or_zero(F.stddev_samp("daily_kwh"), mean).alias("cv_daily_kwh"),
-    ]
-
-
-def _week_aggregates() -> list[Column]:
-    sides = {"weekday": ~calendar.is_weekend("date"), "weekend": calendar.is_weekend("date")}
-    measures = {"active_rate": F.col("is_active_day").cast("double"), "mean_kwh": F.col("daily_kwh")}
-    return [
-        or_zero(F.avg(F.when(on_side, value))).alias(f"{measure}_{side}")
-        for measure, value in measures.items()
-        for side, on_side in sides.items()
-    ]
-
-
-def _season_aggregates() -> list[Column]:
-    season = calendar.season("date")
-    return [F.avg(F.when(season == name, F.col("daily_kwh"))).alias(name) for name in SEASONS]
+_LEVEL_AGGREGATES = {
+    "mean_daily_kwh": _MEAN_ENERGY,
+    "p95_daily_kwh": "percentile(daily_kwh, 0.95D)",
+    "cv_daily_kwh": ratio_or_zero("stddev_samp(daily_kwh)", _MEAN_ENERGY),
+}
+_WEEK_AGGREGATES = {
+    f"{measure}_{side}": f"coalesce(avg({value}) FILTER (WHERE {calendar.is_weekend('date')} = {flag}), 0)"
+    for measure, value in (("active_rate", "double(is_active_day)"), ("mean_kwh", "daily_kwh"))
+    for side, flag in (("weekday", "false"), ("weekend", "true"))
+}
+_SEASON_AGGREGATES = {name: f"avg(daily_kwh) FILTER (WHERE {calendar.season('date')} = '{name}')" for name in SEASONS}
 
 
 def day_calendar(daily: DataFrame) -> DataFrame:
     """Add `dow` (Monday is 0), `month`, `is_weekend` and `season`."""
-    return daily.withColumns(
-        {
-            "dow": F.weekday("date"),
-            "month": F.month("date"),
-            "is_weekend": calendar.is_weekend("date"),
-            "season": calendar.season("date"),
-        }
+    return with_columns(
+        daily,
+        dow="weekday(date)",
+        month="month(date)",
+        is_weekend=calendar.is_weekend("date"),
+        season=calendar.season("date"),
     )
 
 
 def cyclic_encoding(daily: DataFrame) -> DataFrame:
     """Add the sine and cosine of weekday and month."""
-    return daily.withColumns(calendar.cyclic_columns("date"))
+    return with_columns(daily, **calendar.cyclic_columns("date"))
 
 
 def consumption_stats(flagged: DataFrame) -> DataFrame:
     """Per meter of `active_days`: threshold, activity, and mean, 95th percentile and variation of its energy."""
-    return flagged.groupBy("id").agg(
-        F.max("th_pdl").alias("th_pdl"), *activity.activity_aggregates(), *_level_aggregates()
-    )
+    return flagged.groupBy("id").agg(*named(th_pdl="max(th_pdl)", **ACTIVITY_AGGREGATES, **_LEVEL_AGGREGATES))
 
 
 def week_pattern(flagged: DataFrame) -> DataFrame:
     """Per meter of `active_days`: activity and mean energy on weekdays and at weekends; 0 without such days."""
-    return flagged.groupBy("id").agg(*_week_aggregates())
+    return flagged.groupBy("id").agg(*named(**_WEEK_AGGREGATES))
 
 
 def season_means(daily: DataFrame) -> DataFrame:
     """Per meter: `mean_daily_kwh`, and the mean in `winter`, `summer` and `mid`, null without such days."""
-    return daily.groupBy("id").agg(_mean_energy().alias("mean_daily_kwh"), *_season_aggregates())
+    return daily.groupBy("id").agg(*named(mean_daily_kwh=_MEAN_ENERGY, **_SEASON_AGGREGATES))
 
 
 def seasons_observed(means: DataFrame) -> frozenset[str]:
     """The seasons in which any meter of `season_means` has a day."""
-    counts = means.agg(*[F.count(name).alias(name) for name in SEASONS]).first()
-    return frozenset(name for name in SEASONS if counts[name])
+    (counts,) = means.selectExpr(*[f"count({name})" for name in SEASONS]).collect()
+    return frozenset(name for name, n_meters in zip(SEASONS, counts, strict=True) if n_meters)
 
 
 def season_ratios(means: DataFrame, observed: Collection[str]) -> DataFrame:
@@ -95,19 +75,17 @@ def season_ratios(means: DataFrame, observed: Collection[str]) -> DataFrame:
 
     A season that nobody has `observed` counts as 0 for everyone. One that only this meter lacks stays null.
     """
-    overall = F.col("mean_daily_kwh") + _RATIO_GUARD
-    ratios = {f"r_{name}": F.try_divide(name, overall) if name in observed else F.lit(0.0) for name in SEASONS}
-    return means.withColumns({"r_global": F.lit(1.0), **ratios})
+    overall = f"mean_daily_kwh + {literal(_RATIO_GUARD)}"
+    ratios = {f"r_{name}": f"try_divide({name}, {overall})" if name in observed else "0D" for name in SEASONS}
+    return with_columns(means, r_global="1D", **ratios)
 
 
 def season_contrast(ratios: DataFrame) -> DataFrame:
     """Add the spread of the defined season ratios and the difference between winter and summer."""
-    names = [f"r_{name}" for name in SEASONS]
-    return ratios.withColumns(
-        {
-            "seasonality_amp": F.greatest(*names) - F.least(*names),
-            "winter_minus_summer": F.col("r_winter") - F.col("r_summer"),
-        }
+    return with_columns(
+        ratios,
+        seasonality_amp="greatest(r_winter, r_summer, r_mid) - least(r_winter, r_summer, r_mid)",
+        winter_minus_summer="r_winter - r_summer",
     )
 
 
@@ -115,25 +93,19 @@ def season_profile(daily: DataFrame) -> DataFrame:
     """Per meter: season means, their ratios and their contrast, with undefined values left null."""
     means = materialize(season_means(daily))
     observed = seasons_observed(means)
-    unobserved = {name: F.lit(0.0) for name in SEASONS if name not in observed}
-    return season_contrast(season_ratios(means, observed)).withColumns(unobserved).drop("mean_daily_kwh")
+    profile = season_contrast(season_ratios(means, observed)).drop("mean_daily_kwh")
+    return with_columns(profile, **{name: "0D" for name in SEASONS if name not in observed})
 
 
 def sanitize_features(df: DataFrame, columns: Sequence[str] = METER_FEATURES) -> DataFrame:
     """Replace null, NaN and infinite values of `columns` by 0."""
-    return df.withColumns({name: or_zero(finite_or_null(name)) for name in columns})
+    return with_columns(df, **{name: finite_or(name, "0D") for name in columns})
 
 
 def meter_statistics(daily: DataFrame) -> DataFrame:
     """All that a meter's own days say about it, in a single shuffle by meter."""
-    days = activity.with_streaks(activity.active_days(daily))
-    return days.groupBy("id").agg(
-        *activity.activity_aggregates(),
-        *activity.streak_aggregates(),
-        *_level_aggregates(),
-        *_week_aggregates(),
-        *_season_aggregates(),
-    )
+    aggregates = ACTIVITY_AGGREGATES | STREAK_AGGREGATES | _LEVEL_AGGREGATES | _WEEK_AGGREGATES | _SEASON_AGGREGATES
+    return with_streaks(active_days(daily)).groupBy("id").agg(*named(**aggregates))
 
 
 def complete_features(statistics: DataFrame, observed: Collection[str]) -> DataFrame:
@@ -145,16 +117,15 @@ def customer_features(daily: DataFrame) -> DataFrame:
     """Per meter: `n_days`, `n_active_days` and the 19 features, none of them null."""
     statistics = materialize(meter_statistics(daily))
     features = complete_features(statistics, seasons_observed(statistics))
-    return features.select("id", "n_days", "n_active_days", *METER_FEATURES)
+    return features.selectExpr("id", "n_days", "n_active_days", *METER_FEATURES)
 
 
 def mean_features(features: DataFrame, group: str) -> DataFrame:
     """Per value of `group`: `n_meters` and the mean of each feature."""
-    means = [F.avg(name).alias(name) for name in METER_FEATURES]
-    return features.groupBy(group).agg(F.count("*").alias("n_meters"), *means)
+    return features.groupBy(group).agg(*named(n_meters="count(*)", **{name: f"avg({name})" for name in METER_FEATURES}))
 
 
 def second_home_ranking(daily: DataFrame) -> DataFrame:
     """Rank all meters: least often occupied first, then longest absence first."""
     signs = meter_statistics(daily).select("id", "n_days", "active_day_rate", "max_gap_len")
-    return with_position(signs, ["active_day_rate", F.desc("max_gap_len"), "id"])
+    return with_position(signs, ["active_day_rate", "-max_gap_len", "id"])

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import LOCAL_ZONE, SLOTS_PER_DAY
 from hearthwatt.functions import times
+from hearthwatt.functions.sql import named, with_columns
 from hearthwatt.functions.sums import sum_per_slot
 from hearthwatt.functions.values import to_kwh
 from hearthwatt.operators.labels import with_type_name
@@ -14,18 +14,14 @@ from hearthwatt.operators.labels import with_type_name
 
 def occupancy_by_day(flagged: DataFrame, labels: DataFrame) -> DataFrame:
     """Per date and kind of home: how many observed meters look occupied, and their energy."""
-    n_meters, n_active = F.count("*"), F.count_if("is_active_day")
-    return (
-        with_type_name(flagged, labels)
-        .groupBy("date", "type_name")
-        .agg(
-            n_meters.alias("n_meters"),
-            n_active.alias("n_active"),
-            (n_active / n_meters).alias("active_rate"),
-            F.sum("daily_kwh").alias("total_kwh"),
-            F.avg("daily_kwh").alias("mean_kwh"),
-        )
+    measures = named(
+        n_meters="count(*)",
+        n_active="count_if(is_active_day)",
+        active_rate="count_if(is_active_day) / count(*)",
+        total_kwh="sum(daily_kwh)",
+        mean_kwh="avg(daily_kwh)",
     )
+    return with_type_name(flagged, labels).groupBy("date", "type_name").agg(*measures)
 
 
 def fleet_load_curve(localized: DataFrame, labels: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -35,27 +31,18 @@ def fleet_load_curve(localized: DataFrame, labels: DataFrame, zone: str = LOCAL_
     meters distinct, and both the shuffle and the label join move days instead of readings.
     """
     half_hour = times.half_hour_number("ts")
-    packed = (
-        localized.withColumns({"slot": F.pmod(half_hour, SLOTS_PER_DAY), "pack": F.floor(half_hour / SLOTS_PER_DAY)})
-        .groupBy("id", "pack")
-        .agg(sum_per_slot("watts").alias("slot_watts"))
+    pack, slot = f"floor({half_hour} / {SLOTS_PER_DAY})", f"pmod({half_hour}, {SLOTS_PER_DAY})"
+    placed = with_columns(localized, pack=pack, slot=slot)
+    packed = placed.groupBy("id", "pack").agg(*named(slot_watts=sum_per_slot("watts")))
+    unpacked = with_type_name(packed, labels).selectExpr("type_name", "pack", "posexplode(slot_watts) AS (slot, watts)")
+    measured = with_columns(
+        unpacked.where("watts IS NOT NULL"), window_start=times.half_hour_start(f"pack * {SLOTS_PER_DAY} + slot")
     )
-    unpacked = with_type_name(packed, labels).select(
-        "type_name", "pack", F.posexplode("slot_watts").alias("slot", "watts")
+    totals = measured.groupBy("type_name", "window_start").agg(
+        *named(date=times.local_date("window_start", zone), n_meters="count(*)", total_kwh=to_kwh("sum(watts)"))
     )
-    totals = (
-        unpacked.where(F.col("watts").isNotNull())
-        .groupBy("type_name", times.half_hour_start(F.col("pack") * SLOTS_PER_DAY + F.col("slot")).alias("window_start"))
-        .agg(F.count("*").alias("n_meters"), to_kwh(F.sum("watts")).alias("total_kwh"))
-        .withColumn("date", times.date_of(times.wall_clock_seconds("window_start", zone)))
-    )
-    by_load = Window.partitionBy("type_name", "date").orderBy(F.desc("total_kwh"), "window_start")
-    return totals.select(
-        "type_name",
-        "window_start",
-        "date",
-        "n_meters",
-        "total_kwh",
-        (F.col("total_kwh") / F.col("n_meters")).alias("kwh_per_meter"),
-        (F.row_number().over(by_load) == 1).alias("is_peak"),
+    return with_columns(
+        totals,
+        kwh_per_meter="total_kwh / n_meters",
+        is_peak="row_number() OVER (PARTITION BY type_name, date ORDER BY total_kwh DESC, window_start) = 1",
     )

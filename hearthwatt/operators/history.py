@@ -10,74 +10,70 @@ import datetime as dt
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import HISTORY_DAYS
 from hearthwatt.functions import calendar
+from hearthwatt.functions.sql import aliased, literal, named, with_columns
 from hearthwatt.functions.values import label_name
+from hearthwatt.operators.activity import IN_DATE_ORDER
 
 LAGS = (1, 2, 7, 14)
 TRAIN_FRACTION = Fraction(4, 5)
 
 
-def _mean_and_deviation(values: Sequence[Column]) -> tuple[Column, Column]:
+def _mean_and_deviation(values: Sequence[str]) -> tuple[str, str]:
     """Mean and sample deviation, null if a value is. Measuring from the first value keeps a constant series exact."""
-    n = len(values)
-    offsets = [value - values[0] for value in values[1:]]
-    total, squares = sum(offsets), sum(offset * offset for offset in offsets)
-    return values[0] + total / n, F.sqrt((squares - total * total / n) / (n - 1))
+    n, first = len(values), values[0]
+    total = " + ".join(f"({value} - {first})" for value in values[1:])
+    squares = " + ".join(f"pow({value} - {first}, 2)" for value in values[1:])
+    return f"({first} + ({total}) / {n})", f"sqrt(({squares} - pow({total}, 2) / {n}) / {n - 1})"
 
 
-def _lag_columns(past: Sequence[Column], lags: Sequence[int] = LAGS) -> dict[str, Column]:
+def _lag_columns(past: Sequence[str], lags: Sequence[int] = LAGS) -> dict[str, str]:
     return {f"lag_{steps}": past[steps - 1] for steps in lags}
 
 
-def _rolling_columns(past: Sequence[Column]) -> dict[str, Column]:
+def _rolling_columns(past: Sequence[str]) -> dict[str, str]:
     week_mean, week_deviation = _mean_and_deviation(past[:7])
     fortnight_mean, _ = _mean_and_deviation(past[:14])
     return {"rolling_mean_7": week_mean, "rolling_std_7": week_deviation, "rolling_mean_14": fortnight_mean}
 
 
-def series_columns(past: Sequence[Column], date: Column | str) -> dict[str, Column]:
-    """The history and calendar features of a date, given the 14 energies before it, the latest first."""
-    return {
-        **_lag_columns(past),
-        **_rolling_columns(past),
-        "is_weekend": calendar.is_weekend(date).cast("int"),
-        **calendar.cyclic_columns(date),
-    }
+def series_columns(past: Sequence[str], date: str) -> dict[str, str]:
+    """Expressions for the history and calendar features of a date, given the 14 energies before it, latest first."""
+    flags = {"is_weekend": f"int({calendar.is_weekend(date)})"}
+    return _lag_columns(past) | _rolling_columns(past) | flags | calendar.cyclic_columns(date)
 
 
-def _with_past(daily: DataFrame, n_days: int = HISTORY_DAYS) -> tuple[DataFrame, list[Column]]:
-    in_order = Window.partitionBy("id").orderBy("date")
-    earlier = {f"_past_{steps}": F.lag("daily_kwh", steps).over(in_order) for steps in range(1, n_days + 1)}
-    return daily.withColumns(earlier), [F.col(name) for name in earlier]
+def _with_past(daily: DataFrame, n_days: int = HISTORY_DAYS) -> tuple[DataFrame, list[str]]:
+    past = {f"_past_{steps}": f"lag(daily_kwh, {steps}) OVER ({IN_DATE_ORDER})" for steps in range(1, n_days + 1)}
+    return with_columns(daily, **past), list(past)
 
 
 def lag_features(daily: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add `lag_n`, the meter's energy n observed days earlier."""
     days, past = _with_past(daily, max(lags))
-    return days.withColumns(_lag_columns(past, lags)).drop(*past)
+    return with_columns(days, **_lag_columns(past, lags)).drop(*past)
 
 
 def rolling_features(daily: DataFrame) -> DataFrame:
     """Add mean and deviation of the previous 7 days and the mean of the previous 14; null until there are as many."""
     days, past = _with_past(daily)
-    return days.withColumns(_rolling_columns(past)).drop(*past)
+    return with_columns(days, **_rolling_columns(past)).drop(*past)
 
 
 def series_dataset(daily: DataFrame) -> DataFrame:
     """Each day that has 14 earlier ones, with its energy and its history and calendar features."""
-    days, past = _with_past(daily.select("id", "date", "daily_kwh"))
-    return days.where(past[-1].isNotNull()).withColumns(series_columns(past, "date")).drop(*past)
+    days, past = _with_past(daily)
+    features = aliased(**series_columns(past, "date"))
+    return days.where(f"{past[-1]} IS NOT NULL").selectExpr("id", "date", "daily_kwh", *features)
 
 
 def with_segments(days: DataFrame, segments: DataFrame) -> DataFrame:
     """Attach the learned `cluster_label` and its name `customer_type_name`. Meters without a segment are dropped."""
-    return days.join(segments.select("id", "cluster_label"), "id").withColumn(
-        "customer_type_name", label_name("cluster_label")
-    )
+    name = aliased(customer_type_name=label_name("cluster_label"))
+    return days.join(segments.selectExpr("id", "cluster_label", *name), "id")
 
 
 def forecast_dataset(daily: DataFrame, segments: DataFrame) -> DataFrame:
@@ -87,16 +83,15 @@ def forecast_dataset(daily: DataFrame, segments: DataFrame) -> DataFrame:
 
 def recent_days(daily: DataFrame, value: str = "daily_kwh") -> DataFrame:
     """Per meter, `recent`: up to 14 pairs of `date` and `value`, the latest first."""
-    latest_first = F.sort_array(F.collect_list(F.struct("date", value)), asc=False)
-    return daily.groupBy("id").agg(F.slice(latest_first, 1, HISTORY_DAYS).alias("recent"))
+    latest_first = f"sort_array(collect_list(struct(date, {value})), false)"
+    return daily.groupBy("id").agg(*named(recent=f"slice({latest_first}, 1, {HISTORY_DAYS})"))
 
 
 def next_day_inputs(meters: DataFrame) -> DataFrame:
     """For each meter of `recent_days` that has all 14, the features of the day after its latest one."""
-    recent = F.col("recent")
-    past = [recent[index]["daily_kwh"] for index in range(HISTORY_DAYS)]
-    dated = meters.where(F.size(recent) == HISTORY_DAYS).withColumn("date", F.date_add(recent[0]["date"], 1))
-    return dated.withColumns(series_columns(past, "date")).drop("recent")
+    date, past = "date_add(recent[0].date, 1)", [f"recent[{index}].daily_kwh" for index in range(HISTORY_DAYS)]
+    features = aliased(date=date, **series_columns(past, date))
+    return meters.where(f"size(recent) = {HISTORY_DAYS}").selectExpr("id", *features)
 
 
 def distinct_dates(dataset: DataFrame) -> list[dt.date]:
@@ -111,5 +106,5 @@ def cutoff_date(dates: Sequence[dt.date], fraction: Fraction = TRAIN_FRACTION) -
 
 def temporal_split(dataset: DataFrame, fraction: Fraction = TRAIN_FRACTION) -> DataFrame:
     """Add one `cutoff_date` for all meters, and `is_test` for the rows after it. Reads `dataset` twice."""
-    cutoff = F.lit(cutoff_date(distinct_dates(dataset), fraction)).cast("date")
-    return dataset.withColumns({"cutoff_date": cutoff, "is_test": F.col("date") > cutoff})
+    cutoff = f"date({literal(cutoff_date(distinct_dates(dataset), fraction))})"
+    return with_columns(dataset, cutoff_date=cutoff, is_test=f"date > {cutoff}")

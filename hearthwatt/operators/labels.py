@@ -7,19 +7,21 @@ data; `cluster_label` is the one that segmentation learns from behaviour.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hearthwatt.functions.values import label_name, or_zero
+from hearthwatt.functions.sql import aliased, named, with_columns
+from hearthwatt.functions.values import label_name
 
-OTHER_TYPE = "other"
+LABEL_SCHEMA = "id bigint, reference_label int, reference_cluster int, reference_label_name string"
+
+# The supplied kind of home for reports: 'RP', 'RS', or 'other' for any other code and for none.
+TYPE_NAME = label_name("reference_label", default="other")
 
 
 def supplied_labels(raw_labels: DataFrame) -> DataFrame:
     """One row per meter from rows of `id`, `label`, `cluster`, among which repeats are copies."""
-    return (
-        raw_labels.groupBy("id")
-        .agg(F.min("label").alias("reference_label"), F.min("cluster").alias("reference_cluster"))
-        .withColumn("reference_label_name", label_name("reference_label"))
+    label = "min(label)"
+    return raw_labels.groupBy("id").agg(
+        *named(reference_label=label, reference_cluster="min(cluster)", reference_label_name=label_name(label))
     )
 
 
@@ -29,22 +31,24 @@ def with_labels(df: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def with_type_name(df: DataFrame, labels: DataFrame) -> DataFrame:
-    """Attach `type_name` to a table of meters or meter-days: 'RP', 'RS' or 'other'."""
-    return with_labels(df, labels).select(*df.columns, label_name("reference_label", OTHER_TYPE).alias("type_name"))
+    """Attach `type_name` to a table of meters or meter-days."""
+    return with_labels(df, labels).selectExpr(*df.columns, *aliased(type_name=TYPE_NAME))
 
 
 def customer_types(labels: DataFrame) -> DataFrame:
     """`id` and the supplied label as `customer_type`, the kind of home that curves are generated for."""
-    return labels.select("id", F.col("reference_label").alias("customer_type"))
+    return labels.selectExpr("id", "reference_label AS customer_type")
 
 
 def label_balance(daily: DataFrame, labels: DataFrame) -> DataFrame:
     """Per kind of home: meters that are listed, that have days, that are listed without days, and their days."""
-    observed = daily.groupBy("id").agg(F.count("*").alias("n_days"))
-    meters = observed.join(labels.withColumn("is_listed", F.lit(True)), "id", "full")
-    return meters.groupBy(label_name("reference_label", OTHER_TYPE).alias("type_name")).agg(
-        F.count("is_listed").alias("n_listed"),
-        F.count("n_days").alias("n_customers"),
-        F.count_if(F.col("n_days").isNull()).alias("n_without_days"),
-        or_zero(F.sum("n_days")).alias("n_daily_rows"),
+    observed = daily.groupBy("id").agg(*named(n_days="count(*)"))
+    meters = observed.join(with_columns(labels, is_listed="true"), "id", "full")
+    return meters.groupBy(*named(type_name=TYPE_NAME)).agg(
+        *named(
+            n_listed="count(is_listed)",
+            n_customers="count(n_days)",
+            n_without_days="count_if(n_days IS NULL)",
+            n_daily_rows="coalesce(sum(n_days), 0)",
+        )
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.domain import PRIMARY, SECONDARY
-from hearthwatt.functions.values import as_column, ratio_or_zero
-from hearthwatt.session import materialize
+from hearthwatt.functions.sql import array_of, literal, named, struct_of, with_columns
+from hearthwatt.functions.values import ratio_or_zero
+from hearthwatt.session import materialize, only_row, small_table
 
 # Truth and prediction of each cell of a confusion matrix. A secondary residence is the positive class.
 CONFUSION_CELLS = {
@@ -22,113 +22,99 @@ CONFUSION_CELLS = {
 SCORES = ("accuracy", "balanced_accuracy", "precision", "recall", "f1")
 
 
-def confusion_counts(truth: Column | str, prediction: Column | str) -> dict[str, Column]:
+def confusion_counts(truth: str, prediction: str) -> dict[str, str]:
     """Aggregates for `tn`, `fp`, `fn` and `tp`. Rows with any other code count nowhere."""
     return {
-        name: F.count_if((as_column(truth) == actual) & (as_column(prediction) == predicted))
+        name: f"count(*) FILTER (WHERE {truth} = {actual} AND {prediction} = {predicted})"
         for name, (actual, predicted) in CONFUSION_CELLS.items()
     }
 
 
-def scores_of(tn: Column, fp: Column, fn: Column, tp: Column) -> dict[str, Column]:
-    """The five scores of a confusion matrix. A zero denominator gives 0."""
-    recall = ratio_or_zero(tp, tp + fn)
-    classes_present = F.signum(tn + fp) + F.signum(fn + tp)
+def scores_of(tn: str, fp: str, fn: str, tp: str) -> dict[str, str]:
+    """Expressions for the five scores of a confusion matrix. A zero denominator gives 0."""
+    recall, specificity = ratio_or_zero(tp, f"{tp} + {fn}"), ratio_or_zero(tn, f"{tn} + {fp}")
+    classes_present = f"signum({tn} + {fp}) + signum({fn} + {tp})"
     return {
-        "accuracy": ratio_or_zero(tn + tp, tn + fp + fn + tp),
-        "balanced_accuracy": ratio_or_zero(ratio_or_zero(tn, tn + fp) + recall, classes_present),
-        "precision": ratio_or_zero(tp, tp + fp),
+        "accuracy": ratio_or_zero(f"{tn} + {tp}", f"{tn} + {fp} + {fn} + {tp}"),
+        "balanced_accuracy": ratio_or_zero(f"{specificity} + {recall}", classes_present),
+        "precision": ratio_or_zero(tp, f"{tp} + {fp}"),
         "recall": recall,
-        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        "f1": ratio_or_zero(f"2 * {tp}", f"2 * {tp} + {fp} + {fn}"),
     }
 
 
-def aggregate_per_model(df: DataFrame, aggregates: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def aggregate_per_model(df: DataFrame, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """One row per `model` with its named aggregates, from one pass. Every model gets a row even if `df` is empty."""
-    rows = [
-        F.struct(F.lit(model).alias("model"), *[value.alias(name) for name, value in named.items()])
-        for model, named in aggregates.items()
-    ]
-    return df.agg(F.array(*rows).alias("models")).select(F.inline("models"))
+    rows = array_of(struct_of(model=literal(model), **fields) for model, fields in aggregates.items())
+    return df.selectExpr(f"{rows} AS models").selectExpr("inline_outer(models)")
 
 
-def classification_metrics(df: DataFrame, truth: str, predictions: Mapping[str, Column | str]) -> DataFrame:
+def classification_metrics(df: DataFrame, truth: str, predictions: Mapping[str, str]) -> DataFrame:
     """Per model of `predictions`: the confusion counts and the five scores."""
     counts = aggregate_per_model(df, {model: confusion_counts(truth, answer) for model, answer in predictions.items()})
-    return counts.withColumns(scores_of(*map(F.col, CONFUSION_CELLS)))
+    return with_columns(counts, **scores_of(*CONFUSION_CELLS))
 
 
 def confusion_matrix(df: DataFrame, truth: str, prediction: str) -> DataFrame:
     """The four rows of `truth`, `prediction`, `n`, including the empty ones."""
-    counts = confusion_counts(truth, prediction)
-    cells = [
-        F.struct(F.lit(actual).alias("truth"), F.lit(predicted).alias("prediction"), counts[name].alias("n"))
+    cells = array_of(
+        struct_of(truth=literal(actual), prediction=literal(predicted), n=name)
         for name, (actual, predicted) in CONFUSION_CELLS.items()
-    ]
-    return df.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    )
+    return df.agg(*named(**confusion_counts(truth, prediction))).selectExpr(f"inline({cells})")
 
 
-def error_aggregates(error: Column | str = "error") -> list[Column]:
-    """`n_rows`, `mae` and `rmse`, pooled over rows with equal weight."""
-    error = as_column(error)
-    return [F.count("*").alias("n_rows"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")]
+def error_aggregates(error: str) -> dict[str, str]:
+    """Aggregates for `mae` and `rmse`, pooled over rows with equal weight."""
+    return {"mae": f"avg(abs({error}))", "rmse": f"sqrt(avg(({error}) * ({error})))"}
 
 
-def forecast_metrics(df: DataFrame, predictions: Mapping[str, Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Per model of `predictions` and group of `by`, the errors against `daily_kwh`."""
-    errors = [
-        F.struct(F.lit(model).alias("model"), (as_column(prediction) - F.col("daily_kwh")).alias("error"))
-        for model, prediction in predictions.items()
-    ]
-    return df.select(*by, F.inline(F.array(*errors))).groupBy("model", *by).agg(*error_aggregates())
+def forecast_metrics(df: DataFrame, predictions: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Per model of `predictions` and group of `by`: `n_rows` and the errors against `daily_kwh`."""
+    errors = array_of(
+        struct_of(model=literal(model), error=f"{prediction} - daily_kwh") for model, prediction in predictions.items()
+    )
+    per_model = df.selectExpr(*by, f"inline({errors})").groupBy("model", *by)
+    return per_model.agg(*named(n_rows="count(*)", **error_aggregates("error")))
 
 
 def errors_by_meter(df: DataFrame, prediction: str) -> DataFrame:
     """Per meter: bias, errors, error relative to its energy, and its share of everyone's squared error."""
-    error = F.col(prediction) - F.col("daily_kwh")
-    n_rows, mae, rmse = error_aggregates(error)
-    meters = materialize(
-        df.groupBy("id").agg(
-            n_rows,
-            F.avg(error).alias("bias"),
-            mae,
-            rmse,
-            F.try_divide(F.sum(F.abs(error)), F.sum(F.abs("daily_kwh"))).alias("wape"),
-            F.sum(error * error).alias("squared"),
-        )
+    measures = named(
+        n_rows="count(*)",
+        bias="avg(error)",
+        **error_aggregates("error"),
+        wape="try_divide(sum(abs(error)), sum(abs(daily_kwh)))",
+        squared="sum(error * error)",
     )
-    total = F.lit(meters.agg(F.sum("squared")).first()[0]).cast("double")
-    return meters.withColumn("error_share", F.try_divide("squared", total)).drop("squared")
+    meters = materialize(with_columns(df, error=f"{prediction} - daily_kwh").groupBy("id").agg(*measures))
+    (total,) = only_row(meters, "sum(squared)")
+    return with_columns(meters, error_share=f"try_divide(squared, {literal(total)})").drop("squared")
 
 
 def rank_models(
-    metrics: DataFrame, loss: Column, precedence: Sequence[str], by: Sequence[str] = (), tolerance: float = 0.0
+    metrics: DataFrame, loss: str, precedence: Sequence[str], by: Sequence[str] = (), tolerance: float = 0.0
 ) -> DataFrame:
     """Add `position`, from 1 by ascending `loss` within `by`, and `is_best`, to a table with a row per model.
 
     Losses within `tolerance` tie, and a tie goes to the model that comes first in `precedence`.
     """
-
-    def compare(left: Column, right: Column) -> Column:
-        gap = left["loss"] - right["loss"]
-        return F.when(F.abs(gap) > tolerance, F.signum(gap)).otherwise(left["turn"] - right["turn"]).cast("int")
-
-    turn = F.array_position(F.lit(list(precedence)), F.col("model"))
-    entry = F.struct(loss.alias("loss"), turn.alias("turn"), F.struct(*metrics.columns).alias("row"))
+    entry = struct_of(loss=loss, turn=f"array_position({literal(precedence)}, model)", scores="struct(*)")
+    comparison = f"int(IF(abs(a.loss - b.loss) > {literal(tolerance)}, signum(a.loss - b.loss), a.turn - b.turn))"
     return (
-        metrics.groupBy(*by)
-        .agg(F.array_sort(F.collect_list(entry), compare).alias("ranked"))
-        .select(F.posexplode("ranked").alias("index", "entry"))
-        .select("entry.row.*", (F.col("index") + 1).alias("position"), (F.col("index") == 0).alias("is_best"))
+        metrics.selectExpr(*by, f"{entry} AS entry")
+        .groupBy(*by)
+        .agg(*named(ranked=f"array_sort(collect_list(entry), (a, b) -> {comparison})"))
+        .selectExpr("posexplode(ranked) AS (index, entry)")
+        .selectExpr("entry.scores.*", "index + 1 AS position", "index = 0 AS is_best")
     )
 
 
 def best_model(ranked: DataFrame, default: str | None = None) -> str | None:
     """The name of the winner of `rank_models`, or `default` if nothing was ranked."""
-    winner = ranked.where("is_best").select("model").first()
-    return winner.model if winner else default
+    return next((row.model for row in ranked.where("is_best").collect()), default)
 
 
 def stack_reports(spark: SparkSession, reports: Sequence[DataFrame], schema: str) -> DataFrame:
-    """All rows of per-model tables; an empty table of `schema` if there are none."""
-    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame([], schema)
+    """All rows of tables with the same columns; an empty table of `schema` if there are none."""
+    return reduce(lambda stacked, report: stacked.unionByName(report), reports, small_table(spark, [], schema))

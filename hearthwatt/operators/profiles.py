@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.domain import LABEL_NAMES, PRIMARY, SECONDARY
+from hearthwatt.domain import PRIMARY, SECONDARY
 from hearthwatt.functions import calendar
+from hearthwatt.functions.sql import aliased, named, with_columns
 from hearthwatt.functions.sums import split_for_summing, sum_per_slot
-from hearthwatt.functions.values import is_known_label, label_name, or_zero, to_kwh
+from hearthwatt.functions.values import label_name, to_kwh
 from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.labels import customer_types
 from hearthwatt.session import materialize
@@ -18,9 +17,17 @@ from hearthwatt.session import materialize
 UNNAMED_TYPE = "Type"
 CELL = ("is_weekend", "slot")
 
-# The running sums behind a template, each kept in two parts; see `split_for_summing`.
-_SUMS = ("share_sum", "share_sq_sum", "step_sum")
-SUM_PARTS = tuple(f"{name}_{part}" for name in _SUMS for part in ("coarse", "fine"))
+# What one reading adds to the sums behind a template. Missing power counts as a share of 0.
+_STEP = "coalesce(step_kwh, 0)"
+_SHARE = f"({_STEP} / daily_kwh)"
+_TERMS = {"share_sum": _SHARE, "share_sq_sum": f"{_SHARE} * {_SHARE}", "step_sum": _STEP}
+
+# Each of those sums is kept in two parts; see `split_for_summing`.
+SUM_PARTS = {
+    f"{name}_{grain}": part
+    for name, term in _TERMS.items()
+    for grain, part in zip(("coarse", "fine"), split_for_summing(term), strict=True)
+}
 
 
 def reading_shares(localized: DataFrame, totals: DataFrame, types: DataFrame) -> DataFrame:
@@ -30,41 +37,37 @@ def reading_shares(localized: DataFrame, totals: DataFrame, types: DataFrame) ->
     most one row per meter, are attached to the days, so readings are joined only once.
     """
     days = totals.select("id", "date", "daily_kwh", "n_readings").join(types, "id", "left")
-    steps = localized.select("id", "date", "slot", "step_kwh")
-    share = F.col("step_kwh") / F.col("daily_kwh")
-    return (
-        Lookup(days, ["id", "date"], count_column="n_readings")
-        .join(steps)
-        .where(F.col("daily_kwh") > 0)
-        .withColumns({"is_weekend": calendar.is_weekend("date"), "share": share, "share_sq": share * share})
-        .drop("n_readings")
+    day_of_reading = Lookup(days, ["id", "date"], count_column="n_readings")
+    steps = day_of_reading.join(localized.select("id", "date", "slot", "step_kwh"))
+    share = "(step_kwh / daily_kwh)"
+    return with_columns(
+        steps.where("daily_kwh > 0").drop("n_readings"),
+        is_weekend=calendar.is_weekend("date"),
+        share=share,
+        share_sq=f"{share} * {share}",
     )
 
 
-def template_sums(steps: DataFrame, keys: Sequence[str], sign: Column | int = 1) -> DataFrame:
-    """Per `keys` and cell, the additive state of a template, from rows with `step_kwh` and a positive `daily_kwh`.
+def template_sums(steps: DataFrame, type_column: str, sign: str = "1") -> DataFrame:
+    """Per type and cell, the additive state of a template, from rows with `step_kwh` and `daily_kwh`.
 
-    A row with `sign` -1 takes back what the same row once added. Missing power counts as a share of 0.
+    Only typed meters and positive days count. A row with `sign` -1 takes back what the same row once added.
     """
-    step = or_zero("step_kwh")
-    share = step / F.col("daily_kwh")
-    parts = [part for term in (share, share * share, step) for part in split_for_summing(term)]
-    sums = [F.sum(part * sign).alias(name) for name, part in zip(SUM_PARTS, parts, strict=True)]
-    return steps.groupBy(*keys, *CELL).agg(*sums, F.sum(F.lit(sign)).alias("n_obs"))
+    sums = {name: f"sum({part} * {sign})" for name, part in SUM_PARTS.items()}
+    counted = steps.where(f"daily_kwh > 0 AND {type_column} IS NOT NULL")
+    return counted.groupBy(type_column, *CELL).agg(*named(**sums, n_obs=f"sum({sign})"))
 
 
 def templates_from_sums(sums: DataFrame, type_column: str) -> DataFrame:
     """Complete `template_sums` with whole sums, means and the population deviation of the share."""
-    totals = [(F.col(f"{name}_coarse") + F.col(f"{name}_fine")).alias(name) for name in _SUMS]
-    mean_share = F.try_divide("share_sum", "n_obs")
-    variance = F.try_divide("share_sq_sum", "n_obs") - mean_share * mean_share
-    return sums.select(type_column, *CELL, *SUM_PARTS, *totals, "n_obs").withColumns(
-        {
-            "mean_share": mean_share,
-            "mean_step_kwh": F.try_divide("step_sum", "n_obs"),
-            "std_share": F.sqrt(F.greatest(variance, F.lit(0.0))),
-            "type_name": label_name(type_column, UNNAMED_TYPE),
-        }
+    whole = [f"{name}_coarse + {name}_fine AS {name}" for name in _TERMS]
+    mean_share = "try_divide(share_sum, n_obs)"
+    return with_columns(
+        sums.selectExpr(type_column, *CELL, *SUM_PARTS, *whole, "n_obs"),
+        mean_share=mean_share,
+        mean_step_kwh="try_divide(step_sum, n_obs)",
+        std_share=f"sqrt(greatest(try_divide(share_sq_sum, n_obs) - {mean_share} * {mean_share}, 0))",
+        type_name=label_name(type_column, UNNAMED_TYPE),
     )
 
 
@@ -73,65 +76,48 @@ def profile_templates(
 ) -> DataFrame:
     """The typical share of each slot and its spread, per type and weekend flag. Meters without a type are left out."""
     shares = reading_shares(localized, totals, types.select("id", type_column))
-    sums = template_sums(shares.where(F.col(type_column).isNotNull()), [type_column])
-    return templates_from_sums(sums, type_column).drop(*SUM_PARTS)
+    return templates_from_sums(template_sums(shares, type_column), type_column).drop(*SUM_PARTS)
 
 
 def energy_pool(daily: DataFrame, labels: DataFrame) -> DataFrame:
     """Every observed day with its supplied kind of home and weekend flag: what synthetic days draw from."""
-    return daily.join(customer_types(labels), "id", "left").select(
-        "id",
-        "date",
-        "daily_kwh",
-        "customer_type",
-        calendar.is_weekend("date").alias("is_weekend"),
-        label_name("customer_type").alias("customer_type_name"),
-    )
+    tags = aliased(is_weekend=calendar.is_weekend("date"), customer_type_name=label_name("customer_type"))
+    typed = daily.join(customer_types(labels), "id", "left")
+    return typed.selectExpr("id", "date", "daily_kwh", "customer_type", *tags)
 
 
 def meter_shape_match(localized: DataFrame, totals: DataFrame, labels: DataFrame) -> DataFrame:
     """Per meter, the distance of its own mean shape from the primary and the secondary template."""
+
+    def template_share(code: int) -> str:
+        of_type = f"FILTER (WHERE customer_type = {code})"
+        return f"sum(share_sum) {of_type} / sum(n_obs) {of_type}"
+
+    def distance_to(template: str) -> str:
+        return f"sqrt(avg(pow(share_sum / n_obs - {template}, 2)))"
+
     cells = materialize(
         reading_shares(localized, totals, customer_types(labels))
         .groupBy("id", "customer_type", *CELL)
-        .agg(or_zero(F.sum("share")).alias("share_sum"), F.count("*").alias("n_obs"))
+        .agg(*named(share_sum="coalesce(sum(share), 0)", n_obs="count(*)"))
     )
-
-    def template_share(code: int) -> Column:
-        of_type = F.col("customer_type") == code
-        return F.sum(F.when(of_type, F.col("share_sum"))) / F.sum(F.when(of_type, F.col("n_obs")))
-
-    def distance_to(template: str) -> Column:
-        return F.sqrt(F.avg((F.col("share_sum") / F.col("n_obs") - F.col(template)) ** 2))
-
     # At most 96 rows, one per cell.
-    templates = (
-        cells.where(is_known_label("customer_type"))
-        .groupBy(*CELL)
-        .agg(template_share(PRIMARY).alias("primary"), template_share(SECONDARY).alias("secondary"))
-    )
-    smaller = F.least("rmse_rp", "rmse_rs")
-    nearest = F.when(F.col("rmse_rp") == smaller, LABEL_NAMES[PRIMARY]).when(smaller.isNotNull(), LABEL_NAMES[SECONDARY])
-    return (
-        cells.join(F.broadcast(templates), list(CELL), "left")
+    templates = cells.groupBy(*CELL).agg(*named(rp=template_share(PRIMARY), rs=template_share(SECONDARY)))
+    distances = (
+        cells.join(F.broadcast(templates), list(CELL))
         .groupBy("id")
-        .agg(
-            F.count("*").cast("int").alias("n_cells"),
-            distance_to("primary").alias("rmse_rp"),
-            distance_to("secondary").alias("rmse_rs"),
-        )
-        .withColumn("nearest_name", nearest)
+        .agg(*named(n_cells="int(count(*))", rmse_rp=distance_to("rp"), rmse_rs=distance_to("rs")))
     )
+    nearest = f"CASE least(rmse_rp, rmse_rs) WHEN rmse_rp THEN {PRIMARY} WHEN rmse_rs THEN {SECONDARY} END"
+    return with_columns(distances, nearest_name=label_name(nearest))
 
 
 def day_shapes(localized: DataFrame) -> DataFrame:
     """The 48 `shares` and the `peak_slot` of every day with positive energy and no missing or negative slot."""
-    days = localized.groupBy("id", "date").agg(F.sum("watts").alias("total"), sum_per_slot("watts").alias("slots"))
-    is_whole = F.forall("slots", lambda watts: watts >= 0)
-    return days.where(is_whole & (F.col("total") > 0)).select(
-        "id",
-        "date",
-        to_kwh("total").alias("daily_kwh"),
-        (F.array_position("slots", F.array_max("slots")) - 1).cast("int").alias("peak_slot"),
-        F.transform("slots", lambda watts: watts / F.col("total")).alias("shares"),
+    days = localized.groupBy("id", "date").agg(*named(total="sum(watts)", slots=sum_per_slot("watts")))
+    shape = aliased(
+        daily_kwh=to_kwh("total"),
+        peak_slot="int(array_position(slots, array_max(slots)) - 1)",
+        shares="transform(slots, watts -> watts / total)",
     )
+    return days.where("total > 0 AND forall(slots, watts -> watts >= 0)").selectExpr("id", "date", *shape)

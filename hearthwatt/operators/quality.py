@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import LOCAL_ZONE
 from hearthwatt.functions import times
-from hearthwatt.functions.values import or_zero
+from hearthwatt.functions.sql import aliased, named, with_columns
+from hearthwatt.operators.activity import IN_DATE_ORDER
 from hearthwatt.operators.readings import localize_readings, parse_readings
 
 
@@ -16,57 +16,49 @@ def meter_data_quality(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 
     Rows are first grouped by meter and instant, which spreads a flooding meter over all tasks.
     """
-    instants = (
-        parse_readings(readings)
-        .groupBy("id", "ts")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("watts").alias("measured"),
-            F.count_if(F.col("watts") < 0).alias("negative"),
-            F.count_if(times.is_late("received_at", "ts")).alias("late"),
-            (F.min("watts") < F.max("watts")).alias("is_conflict"),
-        )
-    )
-    rows, is_valid = F.col("rows"), F.col("ts").isNotNull()
 
-    def total(value: Column, where: Column = is_valid) -> Column:
-        return or_zero(F.sum(F.when(where, value)))
+    def over_valid(count: str) -> str:
+        return f"sum(IF(ts IS NULL, 0, {count}))"
 
-    return instants.groupBy("id").agg(
-        F.sum(rows).alias("n_rows"),
-        total(rows, ~is_valid).alias("n_bad_time"),
-        total(rows - F.col("measured")).alias("n_missing_power"),
-        total(F.col("negative")).alias("n_negative"),
-        total(rows, ~times.is_on_half_hour("ts")).alias("n_off_grid"),
-        total(rows - 1).alias("n_repeats"),
-        F.count_if(is_valid & F.col("is_conflict")).alias("n_conflicts"),
-        total(F.col("late")).alias("n_late"),
-        times.date_of(times.wall_clock_seconds(F.min("ts"), zone)).alias("first_date"),
-        times.date_of(times.wall_clock_seconds(F.max("ts"), zone)).alias("last_date"),
+    per_instant = named(
+        n="count(*)",
+        missing="count_if(watts IS NULL)",
+        negative="count_if(watts < 0)",
+        late=f"count_if({times.is_late('received_at', 'ts')})",
+        is_conflict="min(watts) < max(watts)",
+    )
+    per_meter = named(
+        n_rows="sum(n)",
+        n_bad_time="sum(IF(ts IS NULL, n, 0))",
+        n_missing_power=over_valid("missing"),
+        n_negative=over_valid("negative"),
+        n_off_grid=over_valid(f"IF({times.is_on_half_hour('ts')}, 0, n)"),
+        n_repeats=over_valid("n - 1"),
+        n_conflicts="count_if(ts IS NOT NULL AND is_conflict)",
+        n_late=over_valid("late"),
+        first_date=times.local_date("min(ts)", zone),
+        last_date=times.local_date("max(ts)", zone),
     )
+    return parse_readings(readings).groupBy("id", "ts").agg(*per_instant).groupBy("id").agg(*per_meter)
 
 
 def day_completeness(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """For every date from a meter's first to its last: how many half hours it should have, and has."""
     # A day spans at most 50 consecutive half hours, so each has a bit of its own in one long.
-    half_hour_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(times.half_hour_number("ts"), 64))
-    observed = (
-        localize_readings(readings, zone)
-        .groupBy("id", F.col("date").alias("observed"))
-        .agg(
-            F.count("*").alias("n_readings"),
-            or_zero(F.bit_count(F.bit_or(F.when(F.col("watts").isNotNull(), half_hour_bit)))).alias("n_covered"),
-        )
-    )
+    half_hour_bit = f"IF(watts IS NULL, 0L, shiftleft(1L, int(pmod({times.half_hour_number('ts')}, 64))))"
+    per_day = named(n_readings="count(*)", n_covered=f"bit_count(bit_or({half_hour_bit}))")
+    observed = localize_readings(readings, zone).groupBy("id", "date").agg(*per_day)
+
     # Each observed day also brings the absent dates that follow it.
-    next_observed = F.lead("observed").over(Window.partitionBy("id").orderBy("observed"))
-    spans = observed.withColumn("until", F.coalesce(F.date_sub(next_observed, 1), "observed"))
-    day_numbers = F.sequence(F.unix_date("observed"), F.unix_date("until"))
-    dates = spans.withColumn("day_no", F.explode(day_numbers)).withColumn("date", F.date_from_unix_date("day_no"))
-    is_observed = F.col("date") == F.col("observed")
-    return dates.select(
+    spans = with_columns(observed, n_absent=f"coalesce(datediff(lead(date) OVER ({IN_DATE_ORDER}), date) - 1, 0)")
+    date = "date_add(date, days_later)"
+    dates = with_columns(spans, days_later="explode(sequence(0, n_absent))").selectExpr(
         "id",
-        "date",
-        times.half_hours_in_day("date", zone).alias("n_expected"),
-        *[F.when(is_observed, F.col(name)).otherwise(0).alias(name) for name in ("n_readings", "n_covered")],
-    ).withColumn("is_complete", F.col("n_covered") == F.col("n_expected"))
+        *aliased(
+            date=date,
+            n_expected=times.half_hours_in_day(date, zone),
+            n_readings="IF(days_later = 0, n_readings, 0)",
+            n_covered="IF(days_later = 0, n_covered, 0)",
+        ),
+    )
+    return with_columns(dates, is_complete="n_covered = n_expected")

@@ -5,25 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatt.functions.sql import literal, named, with_columns
 from hearthwatt.session import materialize
 
 # monotonically_increasing_id holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 1 in the given order.
+def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number all rows from 1, ascending by the expressions of `order`.
 
     Each task sorts and numbers one range of the order; the sizes of the ranges before it
     are then added. End `order` with a unique key, so that ties cannot overfill a range.
     """
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(ranges.withColumn("_row", F.monotonically_increasing_id()))
-    range_no = F.shiftright("_row", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(range_no).count().collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    rows_before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[range_no]
-    return numbered.withColumn(name, rows_before + F.col("_row") % (1 << _ROW_BITS) + 1).drop("_row")
+    keys = [F.expr(key) for key in order]
+    ranges = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    numbered = materialize(with_columns(ranges, _row="monotonically_increasing_id()"))
+    range_no = f"int(shiftright(_row, {_ROW_BITS}))"
+    sizes = dict(numbered.groupBy(*named(range_no=range_no)).count().collect())
+    rows_before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    position = f"{literal(rows_before)}[{range_no}] + _row % {1 << _ROW_BITS} + 1"
+    return with_columns(numbered, **{name: position}).drop("_row")

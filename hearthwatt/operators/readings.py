@@ -7,58 +7,61 @@ absent days nor clock changes are repaired.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import LOCAL_ZONE
 from hearthwatt.functions import calendar, times
-from hearthwatt.functions.values import evaluated_once, finite_or_null, or_zero, to_kwh
+from hearthwatt.functions.sql import evaluated_once, named, with_columns
+from hearthwatt.functions.values import finite_or, to_kwh
 
 
 def parse_readings(readings: DataFrame) -> DataFrame:
     """Add `ts`, null for an invalid time, and `watts`, null for missing power. No row is dropped."""
-    parsed = readings.withColumn("ts", evaluated_once(times.parse_instant("horodate")))
-    return parsed.withColumn("watts", finite_or_null("valeur"))
+    return with_columns(readings, ts=evaluated_once(times.parse_instant("horodate")), watts=finite_or("valeur"))
 
 
 def reading_slots(parsed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add `local_ts`, `date`, `slot` and `is_weekend` by the wall clock of `zone`."""
-    date = times.date_of("_wall")
-    columns = {
-        "local_ts": times.wall_clock_time("ts", zone),
-        "date": date,
-        "slot": times.slot_of("_wall"),
-        "is_weekend": calendar.is_weekend(date),
-    }
-    return parsed.withColumn("_wall", times.wall_clock_seconds("ts", zone)).withColumns(columns).drop("_wall")
+    wall_clock = times.wall_clock_seconds("ts", zone)
+    return with_columns(
+        parsed,
+        local_ts=times.wall_clock_time("ts", zone),
+        date=times.date_of(wall_clock),
+        slot=times.slot_of(wall_clock),
+        is_weekend=calendar.is_weekend(times.date_of(wall_clock)),
+    )
 
 
 def power_to_energy(parsed: DataFrame) -> DataFrame:
     """Add `step_kwh`, the energy of the reading's half hour."""
-    return parsed.withColumn("step_kwh", to_kwh("watts"))
+    return with_columns(parsed, step_kwh=to_kwh("watts"))
 
 
 def localize_readings(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Keep the readings with a valid time and add their instant, local day, slot and energy."""
-    valid = parse_readings(readings).where(F.col("ts").isNotNull())
-    return power_to_energy(reading_slots(valid, zone))
+    return power_to_energy(reading_slots(parse_readings(readings).where("ts IS NOT NULL"), zone))
 
 
-def day_totals(localized: DataFrame, *extras: Column) -> DataFrame:
-    """One row per meter and local day: `day_watts`, `n_readings`, further aggregates and `daily_kwh`.
+def _totals(rows: DataFrame, watts: str, n_readings: str, extras: dict[str, str]) -> DataFrame:
+    day_watts = f"coalesce(sum({watts}), 0)"
+    totals = named(daily_kwh=to_kwh(day_watts), day_watts=day_watts, n_readings=n_readings, **extras)
+    return rows.groupBy("id", "date").agg(*totals)
+
+
+def day_totals(localized: DataFrame, **extras: str) -> DataFrame:
+    """One row per meter and local day: `daily_kwh`, `day_watts`, `n_readings` and any further aggregates.
 
     The sums are combined before the shuffle, so a meter that floods the input sends
     one row per day and task, like any other.
     """
-    return add_day_totals(localized.withColumns({"day_watts": F.col("watts"), "n_readings": F.lit(1)}), *extras)
+    return _totals(localized, "watts", "count(*)", extras)
 
 
-def add_day_totals(parts: DataFrame, *extras: Column) -> DataFrame:
+def add_day_totals(parts: DataFrame, **extras: str) -> DataFrame:
     """Add up `day_totals` rows of the same meter and day, such as a stored day and a late part of it."""
-    sums = [or_zero(F.sum("day_watts")).alias("day_watts"), F.sum("n_readings").alias("n_readings")]
-    return parts.groupBy("id", "date").agg(*sums, *extras).withColumn("daily_kwh", to_kwh("day_watts"))
+    return _totals(parts, "day_watts", "sum(n_readings)", extras)
 
 
 def daily_consumption(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Energy per meter and local day: `id`, `date`, `daily_kwh`. A day with only missing power has 0."""
-    return day_totals(localize_readings(readings, zone)).select("id", "date", "daily_kwh")
+    return day_totals(localize_readings(readings, zone)).drop("day_watts", "n_readings")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED, PRIMARY, SECONDARY
 from hearthwatt.functions.draws import random_bits
+from hearthwatt.functions.sql import literal, with_columns
 from hearthwatt.functions.values import is_known_label
 from hearthwatt.operators.ranking import with_position
 from hearthwatt.session import materialize
@@ -20,12 +21,10 @@ def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
     return dict(df.where(is_known_label(label)).groupBy(label).count().collect())
 
 
-def class_weight(label: str, sizes: dict[int, int]) -> Column:
-    """A row weight that gives classes of these sizes the same total, and averages 1."""
-    weight = F.lit(None).cast("double")
-    for code, size in sizes.items():
-        weight = F.when(F.col(label) == code, sum(sizes.values()) / (len(sizes) * size)).otherwise(weight)
-    return weight
+def class_weight(label: str, sizes: dict[int, int]) -> str:
+    """An expression for the row weight that gives classes of these sizes the same total, and averages 1."""
+    weights = {code: sum(sizes.values()) / (len(sizes) * size) for code, size in sizes.items()}
+    return f"IF({label} = {PRIMARY}, {literal(weights.get(PRIMARY, 1.0))}, {literal(weights.get(SECONDARY, 1.0))})"
 
 
 def balanced_cohort(labels: DataFrame, n_per_class: int = COHORT_PER_CLASS, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -35,12 +34,13 @@ def balanced_cohort(labels: DataFrame, n_per_class: int = COHORT_PER_CLASS, seed
     """
     labels = materialize(labels)
     n_drawn = min([n_per_class, *class_sizes(labels, "reference_label").values()])
+    at_random = F.expr(random_bits("cohort", seed, "id"))
     primary, secondary = (
-        labels.where(F.col("reference_label") == code).orderBy(random_bits("cohort", seed, "id"), "id").limit(n_drawn)
+        labels.where(f"reference_label = {code}").orderBy(at_random, "id").limit(n_drawn)
         for code in (PRIMARY, SECONDARY)
     )
-    position = F.row_number().over(Window.partitionBy("reference_label").orderBy("id"))
-    return primary.unionByName(secondary).withColumn("position", position)
+    position = "row_number() OVER (PARTITION BY reference_label ORDER BY id)"
+    return with_columns(primary.union(secondary), position=position)
 
 
 def holdout_size(smallest_class: int, min_test: int = MIN_TEST_PER_CLASS) -> int:
@@ -57,17 +57,15 @@ def balanced_holdout(meters: DataFrame, seed: int = DEFAULT_SEED, min_test: int
     shuffled = with_position(labelled, ["reference_label", random_bits("holdout", seed, "id"), "id"], "_position")
     sizes = class_sizes(shuffled, "reference_label")
     n_test = holdout_size(min(sizes.values(), default=1), min_test)
-    rows_before = F.when(F.col("reference_label") == SECONDARY, sizes.get(PRIMARY, 0)).otherwise(0)
-    return shuffled.withColumns(
-        {
-            "n_test_per_class": F.lit(n_test).cast("long"),
-            "class_weight": class_weight("reference_label", {code: size - n_test for code, size in sizes.items()}),
-            "is_test": F.col("_position") - rows_before <= n_test,
-        }
+    return with_columns(
+        shuffled,
+        n_test_per_class=f"bigint({n_test})",
+        class_weight=class_weight("reference_label", {code: size - n_test for code, size in sizes.items()}),
+        is_test=f"_position - IF(reference_label = {PRIMARY}, 0, {sizes.get(PRIMARY, 0)}) <= {n_test}",
     ).drop("_position")
 
 
 def stratified_folds(meters: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add `fold`, from 0: meters are dealt at random so that each fold gets an equal part of every `reference_label`."""
+    """Add `fold`, from 0. Meters are dealt at random, so that each fold gets an equal part of each supplied label."""
     shuffled = with_position(meters, ["reference_label", random_bits("fold", seed, "id"), "id"], "fold")
-    return shuffled.withColumn("fold", ((F.col("fold") - 1) % n_folds).cast("int"))
+    return with_columns(shuffled, fold=f"int(pmod(fold - 1, {n_folds}))")

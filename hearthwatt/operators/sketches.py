@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from hearthwatt.functions.sql import literal, named, with_columns
 
 # Quantile summaries are off by at most one part in this many of the group's rows.
 POWER_ACCURACY = 500
@@ -16,46 +17,37 @@ METER_SKETCH_BITS = 14
 def power_percentiles(localized: DataFrame, accuracy: int = POWER_ACCURACY) -> DataFrame:
     """Per meter: exact count and maximum of its power values, and their estimated 5th, 50th and 95th percentile."""
     fractions = {"p05_watts": 0.05, "p50_watts": 0.5, "p95_watts": 0.95}
+    estimates = f"percentile_approx(watts, {literal(fractions.values())}, {accuracy})"
     summaries = (
-        localized.where(F.col("watts").isNotNull())
+        localized.where("watts IS NOT NULL")
         .groupBy("id")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.max("watts").alias("max_watts"),
-            F.percentile_approx("watts", list(fractions.values()), accuracy).alias("estimates"),
-        )
+        .agg(*named(n_values="count(*)", max_watts="max(watts)", estimates=estimates))
     )
-    estimates = {name: F.col("estimates")[index] for index, name in enumerate(fractions)}
-    return summaries.withColumns(estimates).drop("estimates")
+    columns = {name: f"estimates[{index}]" for index, name in enumerate(fractions)}
+    return with_columns(summaries, **columns).drop("estimates")
 
 
 def energy_quantiles(pool: DataFrame, accuracy: int = ENERGY_ACCURACY) -> DataFrame:
     """Percentiles 1 to 99 of the energy pool, per kind of home and weekend flag."""
-    fractions = F.expr(f"array({', '.join(f'{pct / 100}D' for pct in range(1, 100))})")
+    estimates = f"percentile_approx(daily_kwh, {literal(pct / 100 for pct in range(1, 100))}, {accuracy})"
     return (
-        pool.where(F.col("customer_type").isNotNull())
+        pool.where("customer_type IS NOT NULL")
         .groupBy("customer_type", "is_weekend")
-        .agg(F.count("*").alias("n_days"), F.percentile_approx("daily_kwh", fractions, accuracy).alias("estimates"))
-        .select("*", F.posexplode("estimates").alias("index", "daily_kwh"))
-        .select("customer_type", "is_weekend", (F.col("index") + 1).alias("pct"), "n_days", "daily_kwh")
+        .agg(*named(n_days="count(*)", estimates=estimates))
+        .selectExpr("*", "posexplode(estimates) AS (index, daily_kwh)")
+        .selectExpr("customer_type", "is_weekend", "index + 1 AS pct", "n_days", "daily_kwh")
     )
 
 
 def daily_meter_sketches(totals: DataFrame, bits: int = METER_SKETCH_BITS) -> DataFrame:
     """Per date of `day_totals`: its number of readings and a HyperLogLog sketch of its meters."""
-    return totals.groupBy("date").agg(
-        F.sum("n_readings").alias("n_readings"), F.hll_sketch_agg("id", bits).alias("meters")
-    )
+    return totals.groupBy("date").agg(*named(n_readings="sum(n_readings)", meters=f"hll_sketch_agg(id, {bits})"))
 
 
 def reporting_meters(sketches: DataFrame) -> DataFrame:
     """Readings and estimated distinct meters per day, per month and overall, from `daily_meter_sketches` alone."""
-    measures = [
-        F.coalesce(F.sum("n_readings"), F.lit(0)).alias("n_readings"),
-        F.hll_sketch_estimate(F.hll_union_agg("meters")).alias("n_meters"),
-    ]
-    report = sketches.agg(F.lit("all").alias("grain"), F.lit("all").alias("period"), *measures)
-    for grain, pattern in (("month", "yyyy-MM"), ("day", "yyyy-MM-dd")):
-        periods = sketches.groupBy(F.lit(grain).alias("grain"), F.date_format("date", pattern).alias("period"))
-        report = report.unionByName(periods.agg(*measures))
+    measures = named(n_readings="coalesce(sum(n_readings), 0)", n_meters="hll_sketch_estimate(hll_union_agg(meters))")
+    report = sketches.agg(*named(grain="'all'", period="'all'"), *measures)
+    for grain, period in (("'month'", "left(string(date), 7)"), ("'day'", "string(date)")):
+        report = report.union(sketches.groupBy(*named(grain=grain, period=period)).agg(*measures))
     return report

@@ -6,16 +6,16 @@ generated independently all over the cluster, and a curve is the same in every r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import DEFAULT_SEED, SLOTS_PER_DAY
 from hearthwatt.functions import calendar, draws, times
+from hearthwatt.functions.sql import aliased, literal, named, with_columns
 from hearthwatt.functions.sums import array_total
-from hearthwatt.functions.values import label_name, or_zero
+from hearthwatt.functions.values import label_name
 from hearthwatt.operators.joins import MAX_BROADCAST_ROWS, Lookup, distinct_keys
 from hearthwatt.operators.ranking import with_position
-from hearthwatt.session import task_count
+from hearthwatt.session import run_concurrently, task_count
 
 STRATUM = ("customer_type", "is_weekend")
 
@@ -28,50 +28,31 @@ DEFAULT_DAILY_KWH = 10.0
 NEGLIGIBLE = 1e-8
 CHECK_SAMPLES = 30
 
+IS_VALID_REQUEST = "customer_type IS NOT NULL AND start_date IS NOT NULL AND coalesce(n_days, 0) >= 1"
+
 # Longer requests are cut into pieces of this many days, which go to different tasks.
 _DAYS_PER_PIECE = 512
 
-
-def is_valid_request() -> Column:
-    """True for a request with a kind of home, a start date and at least one day."""
-    return F.col("customer_type").isNotNull() & F.col("start_date").isNotNull() & (or_zero("n_days") >= 1)
+_BOTH_FLAGS = "explode(array(false, true))"
 
 
 def request_days(requests: DataFrame) -> DataFrame:
     """One row per valid request and date. Requests that differ only in `curve_id` get the same draws."""
-    last_day = F.col("n_days") - 1
-    pieces = (
-        requests.where(is_valid_request())
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), last_day, F.lit(_DAYS_PER_PIECE))))
-        .repartition(task_count(requests), "curve_id", "piece")
-    )
-    piece_end = F.least(F.col("piece") + (_DAYS_PER_PIECE - 1), last_day)
-    date = F.date_add("start_date", "day_no")
-    seed = F.coalesce("random_state", F.lit(DEFAULT_SEED))
-    return pieces.withColumn("day_no", F.explode(F.sequence("piece", piece_end))).select(
-        "curve_id",
-        "n_days",
-        date.alias("date"),
-        "customer_type",
-        calendar.is_weekend(date).alias("is_weekend"),
-        draws.random_bits("curve", seed, "customer_type", "start_date", "n_days", "day_no").alias("draw"),
-    )
-
-
-def _with_both_flags(types: DataFrame) -> DataFrame:
-    return types.withColumn("is_weekend", F.explode(F.lit([False, True])))
+    first_days = f"explode(sequence(0, n_days - 1, {_DAYS_PER_PIECE}))"
+    pieces = with_columns(requests.where(IS_VALID_REQUEST), piece=first_days)
+    spread = pieces.repartition(task_count(requests), "curve_id", "piece")
+    days = with_columns(spread, day_no=f"explode(sequence(piece, least(piece + {_DAYS_PER_PIECE}, n_days) - 1))")
+    date, seed = "date_add(start_date, day_no)", f"coalesce(random_state, {DEFAULT_SEED})"
+    draw = draws.random_bits("curve", seed, "customer_type", "start_date", "n_days", "day_no")
+    day = aliased(date=date, is_weekend=calendar.is_weekend(date), draw=draw)
+    return days.selectExpr("curve_id", "customer_type", *day)
 
 
 def _fill_missing_flag(strata: DataFrame) -> DataFrame:
     """Give a type that was only seen on weekdays, or only at weekends, that row for both; `is_exact` tells which."""
-    values = [name for name in strata.columns if name not in STRATUM]
-    is_exact = (F.col("seen_at_weekend") == F.col("is_weekend")).alias("is_exact")
-    return (
-        _with_both_flags(strata.withColumnRenamed("is_weekend", "seen_at_weekend"))
-        .groupBy(*STRATUM)
-        .agg(F.max_by(F.struct(*values, is_exact), is_exact).alias("chosen"))
-        .select(*STRATUM, "chosen.*")
-    )
+    seen = with_columns(strata, seen_flag="is_weekend", n_flags="count(*) OVER (PARTITION BY customer_type)")
+    offered = with_columns(with_columns(seen, is_weekend=_BOTH_FLAGS), is_exact="is_weekend = seen_flag")
+    return offered.where("is_exact OR n_flags = 1").drop("seen_flag", "n_flags")
 
 
 class DayShapes:
@@ -82,57 +63,45 @@ class DayShapes:
     """
 
     def __init__(self, templates: DataFrame):
-        slots = F.sort_array(F.collect_list(F.struct("slot", "mean_share", "std_share")))
-        strata = _fill_missing_flag(templates.groupBy(*STRATUM).agg(slots.alias("slots")))
-        shares, stds, total = F.col("slots.mean_share"), F.col("slots.std_share"), F.col("total")
-        is_usable = (F.size("slots") == SLOTS_PER_DAY) & (F.abs(total) > NEGLIGIBLE)
-        has_spread = F.exists(stds, lambda std: F.abs(std) > NEGLIGIBLE)
-        assumed_stds = F.transform(shares, lambda share: share * ASSUMED_SPREAD)
-        shapes = (
-            strata.withColumn("total", array_total(shares))
-            .where(is_usable)
-            .select(
-                *STRATUM,
-                F.transform(shares, lambda share: share / total).alias("base_shares"),
-                F.when(has_spread, stds).otherwise(assumed_stds).alias("stds"),
-                F.when(F.col("is_exact"), "exact").otherwise("pooled").alias("origin"),
-            )
+        per_stratum = named(
+            slots="sort_array(collect_list(struct(slot, mean_share, std_share)))",
+            has_spread=f"max(abs(std_share)) > {literal(NEGLIGIBLE)}",
+        )
+        learned = templates.repartition("customer_type").groupBy(*STRATUM).agg(*per_stratum)
+        strata = with_columns(_fill_missing_flag(learned), total=array_total("slots.mean_share"))
+        shapes = strata.where(f"size(slots) = {SLOTS_PER_DAY} AND abs(total) > {literal(NEGLIGIBLE)}").selectExpr(
+            *STRATUM,
+            "transform(slots, slot -> slot.mean_share / total) AS base_shares",
+            f"transform(slots, slot -> IF(has_spread, slot.std_share, slot.mean_share * {ASSUMED_SPREAD}D)) AS stds",
+            "IF(is_exact, 'exact', 'pooled') AS origin",
         )
         self._shapes = Lookup(shapes, STRATUM, max_broadcast_rows=MAX_BROADCAST_ROWS // SLOTS_PER_DAY)
 
     def attach(self, days: DataFrame) -> DataFrame:
         """Add the arrays `base_shares` and `stds`, and their `origin`."""
-        return self._shapes.join(days, "left").withColumns(
-            {
-                "base_shares": F.coalesce("base_shares", F.array_repeat(F.lit(1 / SLOTS_PER_DAY), SLOTS_PER_DAY)),
-                "stds": F.coalesce("stds", F.array_repeat(F.lit(0.0), SLOTS_PER_DAY)),
-                "origin": F.coalesce("origin", F.lit("uniform")),
-            }
+        return with_columns(
+            self._shapes.join(days, "left"),
+            base_shares=f"coalesce(base_shares, array_repeat(1 / {SLOTS_PER_DAY}, {SLOTS_PER_DAY}))",
+            stds=f"coalesce(stds, array_repeat(0D, {SLOTS_PER_DAY}))",
+            origin="coalesce(origin, 'uniform')",
         )
 
     def resolve(self, requests: DataFrame) -> DataFrame:
         """The shapes of every `customer_type` in `requests`, one row per weekend flag and slot."""
-        shapes = self.attach(_with_both_flags(distinct_keys(requests, ["customer_type"])))
-        slots = shapes.select("*", F.posexplode("base_shares").alias("slot", "share"))
-        return slots.select(*STRATUM, "slot", "share", F.col("stds")[F.col("slot")].alias("std"), "origin")
+        shapes = self.attach(with_columns(distinct_keys(requests, ["customer_type"]), is_weekend=_BOTH_FLAGS))
+        slots = shapes.selectExpr("*", "posexplode(base_shares) AS (slot, share)")
+        return slots.selectExpr(*STRATUM, "slot", "share", "stds[slot] AS std", "origin")
 
     def perturb(self, days: DataFrame) -> DataFrame:
         """Add `base_shares` and `shares`: the base with Gaussian noise, without negatives, rescaled to sum 1."""
-
-        def with_noise(share: Column, slot: Column) -> Column:
-            noise = draws.standard_normal(F.xxhash64("draw", slot)) * F.col("stds")[slot] * NOISE_SCALE
-            return F.greatest(share + noise, F.lit(0.0))
-
-        total = F.col("_total")
-        rescaled = F.transform("_noisy", lambda share: share / total)
-        is_perturbed = (F.col("origin") != "uniform") & (total > NEGLIGIBLE)
-        return (
-            self.attach(days)
-            .withColumn("_noisy", F.transform("base_shares", with_noise))
-            .withColumn("_total", array_total("_noisy"))
-            .withColumn("shares", F.when(is_perturbed, rescaled).otherwise(F.col("base_shares")))
-            .drop("_noisy", "_total", "stds", "origin")
-        )
+        noise = f"{draws.standard_normal('xxhash64(draw, slot)')} * stds[slot] * {literal(NOISE_SCALE)}"
+        with_noise = f"transform(base_shares, (share, slot) -> greatest(share + {noise}, 0))"
+        noisy = with_columns(self.attach(days), _noisy=with_noise)
+        is_perturbed = f"origin != 'uniform' AND _total > {literal(NEGLIGIBLE)}"
+        return with_columns(
+            with_columns(noisy, _total=array_total("_noisy")),
+            shares=f"IF({is_perturbed}, transform(_noisy, share -> share / _total), base_shares)",
+        ).drop("_noisy", "_total", "stds", "origin")
 
 
 class DayEnergies:
@@ -143,27 +112,24 @@ class DayEnergies:
     """
 
     def __init__(self, pool: DataFrame):
-        typed = pool.where(F.col("customer_type").isNotNull()).select(*STRATUM, "id", "date", "daily_kwh")
+        typed = pool.where("customer_type IS NOT NULL").select(*STRATUM, "id", "date", "daily_kwh")
         numbered = with_position(typed, [*STRATUM, "id", "date"], "_pick")
         strata = numbered.groupBy(*STRATUM).agg(
-            F.min("_pick").alias("_first"),
-            F.count("*").alias("n_candidates"),
-            F.avg("daily_kwh").alias("pool_mean"),
-            F.stddev_pop("daily_kwh").alias("pool_std"),
+            *named(_first="min(_pick)", n_candidates="count(*)"),
+            *named(pool_mean="avg(daily_kwh)", pool_std="stddev_pop(daily_kwh)"),
         )
         self._strata = Lookup(_fill_missing_flag(strata), STRATUM)
         self._energies = Lookup(numbered.select("_pick", "daily_kwh"), ["_pick"])
 
     def observed_strata(self) -> DataFrame:
         """The kinds of home and day that the pool has days of, and how many as `n_days`."""
-        return self._strata.table.where("is_exact").select(*STRATUM, F.col("n_candidates").alias("n_days"))
+        return self._strata.table.where("is_exact").selectExpr(*STRATUM, "n_candidates AS n_days")
 
     def sample(self, days: DataFrame) -> DataFrame:
         """Add a drawn `daily_kwh`, and the number, mean and deviation of the candidates it was drawn from."""
-        pick = F.col("_first") + F.floor(draws.uniform("draw") * F.col("n_candidates"))
+        pick = f"_first + floor({draws.uniform('draw')} * n_candidates)"
         # Days without candidates get scattered numbers that match nothing, instead of one hot null key.
-        no_match = -F.shiftrightunsigned("draw", 1)
-        picked = self._strata.join(days, "left").withColumn("_pick", F.coalesce(pick, no_match))
+        picked = with_columns(self._strata.join(days, "left"), _pick=f"coalesce({pick}, -shiftrightunsigned(draw, 1))")
         defaults = {"daily_kwh": DEFAULT_DAILY_KWH, "n_candidates": 0, "pool_mean": DEFAULT_DAILY_KWH, "pool_std": 0.0}
         return self._energies.join(picked, "left").drop("_pick", "_first", "is_exact").fillna(defaults)
 
@@ -172,67 +138,58 @@ class CurveGenerator:
     """Templates and energy pool, prepared once for any number of requests."""
 
     def __init__(self, templates: DataFrame, pool: DataFrame):
-        self.shapes = DayShapes(templates)
-        self.energies = DayEnergies(pool)
+        parts = {"shapes": lambda: DayShapes(templates), "energies": lambda: DayEnergies(pool)}
+        self.shapes, self.energies = run_concurrently(pool.sparkSession, parts).values()
 
     def generate(self, days: DataFrame) -> DataFrame:
         """Give rows of `customer_type`, `is_weekend` and `draw` their `daily_kwh` and `shares`."""
         return self.shapes.perturb(self.energies.sample(days))
 
     def _slots(self, days: DataFrame) -> DataFrame:
-        slots = self.generate(days).select("*", F.posexplode("shares").alias("slot", "share"))
-        return slots.withColumns(
-            {"step_kwh": F.col("share") * F.col("daily_kwh"), "base_share": F.col("base_shares")[F.col("slot")]}
-        )
+        # The outer form spares Spark from computing the noise once more just to check that the array is not empty.
+        slots = self.generate(days).selectExpr("*", "posexplode_outer(shares) AS (slot, share)")
+        return with_columns(slots, step_kwh="share * daily_kwh", base_share="base_shares[slot]")
 
     def curves(self, requests: DataFrame) -> DataFrame:
         """48 rows for each requested day, also when the clocks change. Invalid requests give none."""
-        local_ts = times.slot_start("date", "slot").alias("local_ts")
-        return self._slots(request_days(requests)).select("curve_id", "date", "slot", local_ts, *STRATUM, "step_kwh")
+        local_ts = f"{times.slot_start('date', 'slot')} AS local_ts"
+        slots = self._slots(request_days(requests))
+        return slots.selectExpr("curve_id", "date", "slot", local_ts, *STRATUM, "step_kwh")
 
     def fleet_load(self, requests: DataFrame) -> DataFrame:
         """Per date and slot: the load of all requested curves, and the load expected without any draw."""
-        return (
-            self._slots(request_days(requests))
-            .groupBy("date", "slot")
-            .agg(
-                F.count("*").alias("n_curves"),
-                F.sum(F.col("base_share") * F.col("pool_mean")).alias("expected_kwh"),
-                F.sum("step_kwh").alias("total_kwh"),
-            )
-        )
+        loads = named(n_curves="count(*)", expected_kwh="sum(base_share * pool_mean)", total_kwh="sum(step_kwh)")
+        return self._slots(request_days(requests)).groupBy("date", "slot").agg(*loads)
 
     def metrics(self, seed: int = DEFAULT_SEED, n_samples: int = CHECK_SAMPLES) -> DataFrame:
         """Per observed kind of home and day, compare a few generated days with the pool and the template."""
-        days = (
-            self.energies.observed_strata()
-            .withColumn("sample_no", F.explode(F.sequence(F.lit(1), F.least("n_days", F.lit(n_samples)))))
-            .select(*STRATUM, draws.random_bits("check", seed, *STRATUM, "sample_no").alias("draw"))
-        )
+        sample = f"explode(sequence(1, least(n_days, {n_samples})))"
+        samples = with_columns(self.energies.observed_strata(), sample=sample)
+        days = samples.selectExpr(*STRATUM, *aliased(draw=draws.random_bits("check", seed, *STRATUM, "sample")))
         # Every slot sees the same days, so all 48 slots of a stratum agree on these.
         energy = {
-            "n_samples": F.count("*").cast("int"),
-            "daily_mean_real": F.max("pool_mean"),
-            "daily_std_real": F.max("pool_std"),
-            "daily_mean_synth": F.avg("daily_kwh"),
-            "daily_std_synth": F.stddev_pop("daily_kwh"),
+            "n_samples": "int(count(*))",
+            "daily_mean_real": "max(pool_mean)",
+            "daily_std_real": "max(pool_std)",
+            "daily_mean_synth": "avg(daily_kwh)",
+            "daily_std_synth": "stddev_pop(daily_kwh)",
         }
-        miss = F.avg(F.col("share") - F.col("base_share")).alias("miss")
-        slots = self._slots(days).groupBy(*STRATUM, "slot").agg(miss, *[energy[name].alias(name) for name in energy])
+        slots = self._slots(days).groupBy(*STRATUM, "slot").agg(*named(miss="avg(share - base_share)", **energy))
         return slots.groupBy(*STRATUM).agg(
-            label_name("customer_type").alias("customer_type_name"),
-            *[F.max(name).alias(name) for name in energy],
-            F.sqrt(F.avg(F.col("miss") ** 2)).alias("profile_rmse"),
+            *named(
+                customer_type_name=label_name("customer_type"),
+                **{name: f"max({name})" for name in energy},
+                profile_rmse="sqrt(avg(miss * miss))",
+            )
         )
 
 
 def daily_energy(curves: DataFrame) -> DataFrame:
     """The energy of each day of each curve."""
-    return curves.groupBy("curve_id", "date").agg(F.sum("step_kwh").alias("daily_kwh"))
+    return curves.groupBy("curve_id", "date").agg(*named(daily_kwh="sum(step_kwh)"))
 
 
 def mean_profile(curves: DataFrame) -> DataFrame:
     """The average day of each curve: its mean energy per slot."""
-    return curves.groupBy("curve_id", "slot", "customer_type").agg(
-        F.count("*").cast("int").alias("n_days"), F.avg("step_kwh").alias("step_kwh")
-    )
+    per_slot = named(n_days="int(count(*))", step_kwh="avg(step_kwh)")
+    return curves.groupBy("curve_id", "slot", "customer_type").agg(*per_slot)

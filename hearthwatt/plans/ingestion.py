@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.functions.draws import random_bits, uniform
+from hearthwatt.functions.sql import literal
 from hearthwatt.operators.readings import localize_readings
+from hearthwatt.session import only_row
 from hearthwatt.sources import exports
 from hearthwatt.sources.store import Batch, Store, Table
 
@@ -38,7 +40,10 @@ def ingest_folder(store: Store, paths: str | Sequence[str]) -> None:
     """Add the export files at `paths` that are new by name to `READINGS`, and their bad lines to `QUARANTINE`."""
     with store.batch() as batch:
         new = claim_new_files(batch, exports.read_deliveries(store.spark, paths))
-        parsed = exports.parse_lines(exports.delivery_lines(new))
+        # This filter reaches the listing, so the bulk of the files that were loaded earlier is not even opened.
+        (oldest,) = only_row(new, "unix_micros(min(modificationTime))")
+        recent = new.where(f"modificationTime >= timestamp_micros({literal(oldest)})")
+        parsed = exports.parse_lines(exports.delivery_lines(recent))
         batch.write(READINGS, exports.accepted_readings(parsed))
         batch.write(QUARANTINE, exports.rejected_lines(parsed))
 
@@ -53,7 +58,7 @@ def upsert_latest_readings(store: Store, readings: DataFrame) -> None:
 
 def delivery_periods(readings: DataFrame, n_periods: int) -> list[DataFrame]:
     """Cut readings into equally long periods of `received_at`, for loading a backlog piece by piece."""
-    first, last = readings.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+    first, last = only_row(readings, "unix_micros(min(received_at))", "unix_micros(max(received_at))")
     if first is None:
         return []
     bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // n_periods)) for n in range(n_periods + 1)]
@@ -63,5 +68,5 @@ def delivery_periods(readings: DataFrame, n_periods: int) -> list[DataFrame]:
 
 def file_batches(contents: DataFrame, n_batches: int) -> list[DataFrame]:
     """Deal all files into batches of similar size, for loading a backlog piece by piece."""
-    batch_no = F.floor(uniform(random_bits("batch", DEFAULT_SEED, "file_name")) * n_batches)
-    return [contents.where(batch_no == number) for number in range(n_batches)]
+    batch_no = f"floor({uniform(random_bits('batch', DEFAULT_SEED, 'file_name'))} * {n_batches})"
+    return [contents.where(f"{batch_no} = {number}") for number in range(n_batches)]

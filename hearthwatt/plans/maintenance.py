@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.domain import METER_FEATURES, SEASONS
@@ -25,13 +25,13 @@ FEATURES = Table(
 )
 
 
-def add_to_days(batch: Batch, table: Table, arrived: DataFrame, *extras: Column) -> DataFrame:
+def add_to_days(batch: Batch, table: Table, arrived: DataFrame, **extras: str) -> DataFrame:
     """Add `day_totals` to a stored daily table and return the new rows of the days that changed."""
     if not batch.has(table):
         return batch.write(table, arrived)
     arrived = materialize(arrived)
     stored = batch.read(table, matching=arrived.select("id", "date"))
-    return batch.write(table, add_day_totals(stored.unionByName(arrived), *extras))
+    return batch.write(table, add_day_totals(stored.unionByName(arrived), **extras))
 
 
 def initialize(store: Store, readings: DataFrame, keep_features: bool = False) -> None:
@@ -39,7 +39,7 @@ def initialize(store: Store, readings: DataFrame, keep_features: bool = False) -
     if store.n_batches():
         return
     with store.batch() as batch:
-        days = batch.write(DAILY, day_totals(localize_readings(readings), F.lit(0).alias("n_from_files")))
+        days = batch.write(DAILY, day_totals(localize_readings(readings), n_from_files="0L"))
         if keep_features:
             _upsert_features(batch, days, is_refreshed=False)
 
@@ -51,8 +51,8 @@ def apply_files(store: Store, contents: DataFrame) -> None:
     """
     with store.batch() as batch:
         new = claim_new_files(batch, contents).dropDuplicates(["file_name"])
-        arrived = day_totals(localize_readings(readings_in(new)), F.count("*").alias("n_from_files"))
-        changed = add_to_days(batch, DAILY, arrived, F.sum("n_from_files").alias("n_from_files"))
+        arrived = day_totals(localize_readings(readings_in(new)), n_from_files="count(*)")
+        changed = add_to_days(batch, DAILY, arrived, n_from_files="sum(n_from_files)")
         if batch.has(FEATURES):
             _upsert_features(batch, batch.read(DAILY, matching=changed.select("id").distinct()), is_refreshed=True)
 
@@ -73,9 +73,8 @@ def _upsert_features(batch: Batch, days: DataFrame, is_refreshed: bool) -> None:
 
 def stored_days(store: Store) -> DataFrame:
     """The daily table, with each day's `status`: 'kept' from the history, 'inserted' or 'updated' by files."""
-    from_files = F.col("n_from_files")
-    status = F.when(from_files == 0, "kept").when(from_files == F.col("n_readings"), "inserted").otherwise("updated")
-    return store.read(DAILY).select("id", "date", "daily_kwh", "n_readings", status.alias("status"))
+    status = "CASE n_from_files WHEN 0 THEN 'kept' WHEN n_readings THEN 'inserted' ELSE 'updated' END AS status"
+    return store.read(DAILY).selectExpr("id", "date", "daily_kwh", "n_readings", status)
 
 
 def stored_features(store: Store) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import SLOTS_PER_DAY
 from hearthwatt.functions import calendar, draws
+from hearthwatt.functions.sql import named, struct_of, with_columns
 from hearthwatt.functions.sums import array_total
 from hearthwatt.functions.values import is_known_label, ratio_or_zero
 from hearthwatt.models.classifiers import predicted_class
@@ -19,7 +19,7 @@ from hearthwatt.operators.labels import customer_types
 from hearthwatt.operators.sampling import stratified_folds
 from hearthwatt.operators.synthesis import CurveGenerator
 from hearthwatt.plans.study import Study
-from hearthwatt.session import materialize, small_table
+from hearthwatt.session import materialize, only_row, small_table
 
 # Meters are dealt into four folds: two teach the generator, one the detector, and one tests it.
 _N_FOLDS = 4
@@ -32,28 +32,27 @@ _REPORT_SCHEMA = (
 )
 
 
-def day_traits() -> dict[str, Column]:
+def day_traits() -> dict[str, str]:
     """Traits of a day with `daily_kwh` and 48 `shares` that a person might look at in a chart."""
-    shares = F.col("shares")
-    earlier, later = F.slice(shares, 1, SLOTS_PER_DAY - 1), F.slice(shares, 2, SLOTS_PER_DAY - 1)
-    flat = 1 / SLOTS_PER_DAY
-    spread = array_total(F.transform(shares, lambda share: (share - flat) * (share - flat)))
-    continuity = array_total(F.zip_with(earlier, later, lambda one, other: (one - flat) * (other - flat)))
+    earlier, later = f"slice(shares, 1, {SLOTS_PER_DAY - 1})", f"slice(shares, 2, {SLOTS_PER_DAY - 1})"
+    flat = f"1 / {SLOTS_PER_DAY}"
+    spread = array_total(f"transform(shares, x -> pow(x - {flat}, 2))")
+    continuity = array_total(f"zip_with({earlier}, {later}, (x, y) -> (x - {flat}) * (y - {flat}))")
 
-    def share_between(from_hour: int, to_hour: int) -> Column:
-        return array_total(F.slice(shares, 2 * from_hour + 1, 2 * (to_hour - from_hour)))
+    def share_between(from_hour: int, to_hour: int) -> str:
+        return array_total(f"slice(shares, {2 * from_hour + 1}, {2 * (to_hour - from_hour)})")
 
     return {
-        "daily_kwh": F.col("daily_kwh"),
-        "peak_share": F.array_max(shares),
-        "base_share": F.array_min(shares),
-        "peak_slot": F.array_position(shares, F.array_max(shares)) - 1,
+        "daily_kwh": "daily_kwh",
+        "peak_share": "array_max(shares)",
+        "base_share": "array_min(shares)",
+        "peak_slot": "array_position(shares, array_max(shares)) - 1",
         "night_share": share_between(0, 6),
         "daytime_share": share_between(9, 17),
         "evening_share": share_between(18, 22),
-        "idle_slots": F.size(F.filter(shares, lambda share: share == 0)),
-        "share_deviation": F.sqrt(spread / SLOTS_PER_DAY),
-        "roughness": array_total(F.zip_with(earlier, later, lambda one, other: F.abs(other - one))),
+        "idle_slots": "size(filter(shares, x -> x = 0))",
+        "share_deviation": f"sqrt({spread} / {SLOTS_PER_DAY})",
+        "roughness": array_total(f"zip_with({earlier}, {later}, (x, y) -> abs(y - x))"),
         "autocorrelation": ratio_or_zero(continuity, spread),
     }
 
@@ -65,18 +64,17 @@ def real_and_synthetic_days(study: Study) -> DataFrame:
     """
     labelled = study.labels.where(is_known_label("reference_label")).join(study.daily, "id", "left_semi")
     meters = stratified_folds(labelled, _N_FOLDS, study.seed)
-    teachers, held_out = meters.where(F.col("fold") < _DETECTOR_FOLD), meters.where(F.col("fold") >= _DETECTOR_FOLD)
+    teachers, held_out = meters.where(f"fold < {_DETECTOR_FOLD}"), meters.where(f"fold >= {_DETECTOR_FOLD}")
 
     templates = profiles.profile_templates(study.localized, study.totals, customer_types(teachers))
-    generator = CurveGenerator(templates, profiles.energy_pool(study.daily.where(F.col("daily_kwh") > 0), teachers))
-    kinds = held_out.select("id", "fold", F.col("reference_label").alias("customer_type"))
+    generator = CurveGenerator(templates, profiles.energy_pool(study.daily.where("daily_kwh > 0"), teachers))
+    kinds = held_out.selectExpr("id", "fold", "reference_label AS customer_type")
     real = materialize(profiles.day_shapes(study.localized).join(kinds, "id"))
-    orders = real.drop("daily_kwh", "shares").withColumns(
-        {"is_weekend": calendar.is_weekend("date"), "draw": draws.random_bits("twin", study.seed, "id", "date")}
-    )
+    draw = draws.random_bits("twin", study.seed, "id", "date")
+    orders = with_columns(real.drop("daily_kwh", "shares"), is_weekend=calendar.is_weekend("date"), draw=draw)
     columns = ["id", "date", "fold", "daily_kwh", "shares"]
-    synthetic = generator.generate(orders).select(*columns, F.lit(1).alias("is_synthetic"))
-    return real.select(*columns, F.lit(0).alias("is_synthetic")).union(synthetic)
+    synthetic = generator.generate(orders).selectExpr(*columns, "1 AS is_synthetic")
+    return real.selectExpr(*columns, "0 AS is_synthetic").union(synthetic)
 
 
 def detect_synthetic_days(days: DataFrame, seed: int) -> DataFrame:
@@ -86,21 +84,23 @@ def detect_synthetic_days(days: DataFrame, seed: int) -> DataFrame:
     `standardized_difference` is the synthetic minus the real mean, in pooled deviations.
     """
     traits = day_traits()
-    columns = [value.cast("double").alias(name) for name, value in traits.items()]
-    described = materialize(days.select("id", "date", "fold", "is_synthetic", *columns))
+    columns = [f"double({value}) AS {name}" for name, value in traits.items()]
+    described = materialize(days.selectExpr("id", "date", "fold", "is_synthetic", *columns))
     sizes = dict(described.groupBy("fold").count().collect())
     if len(sizes) < 2:
         return small_table(days.sparkSession, [], _REPORT_SCHEMA)
 
-    train, test = (described.where(F.col("fold") == fold) for fold in (_DETECTOR_FOLD, _TEST_FOLD))
+    train, test = (described.where(f"fold = {fold}") for fold in (_DETECTOR_FOLD, _TEST_FOLD))
     settings = ForestSettings(n_trees=100, max_depth=8, features_per_split=math.isqrt(len(traits)), seed=seed)
     detector = fit_forest(train, list(traits), "is_synthetic", ["id", "date", "is_synthetic"], settings)
     judged = materialize(detector.predict(test, "suspicion").select("is_synthetic", "suspicion"))
-    accuracy = judged.agg(F.avg((predicted_class("suspicion") == F.col("is_synthetic")).cast("double"))).first()[0]
+    (accuracy,) = only_row(judged, f"avg(double({predicted_class('suspicion')} = is_synthetic))")
     auc = BinaryClassificationEvaluator(rawPredictionCol="suspicion", labelCol="is_synthetic").evaluate(judged)
 
-    moments = [F.struct(*[F.avg(name).alias(name) for name in traits]).alias("mean")]
-    moments += [F.struct(*[F.var_pop(name).alias(name) for name in traits]).alias("variance")]
+    moments = named(
+        mean=struct_of(**{name: f"avg({name})" for name in traits}),
+        variance=struct_of(**{name: f"var_pop({name})" for name in traits}),
+    )
     real, synthetic = sorted(described.groupBy("is_synthetic").agg(*moments).collect())
     ranked = sorted(detector.importances().items(), key=lambda entry: (-entry[1], entry[0]))
     rows = []

@@ -17,10 +17,10 @@ from itertools import combinations, pairwise
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import PRIMARY
+from hearthwatt.functions.sql import array_of, literal, named, with_columns
 from hearthwatt.functions.values import is_known_label
 from hearthwatt.models import classifiers, forecasters
 from hearthwatt.models.segmentation import SegmentModel
@@ -28,7 +28,7 @@ from hearthwatt.operators import history, metrics
 from hearthwatt.operators.features import customer_features
 from hearthwatt.operators.sampling import stratified_folds
 from hearthwatt.plans.study import Study
-from hearthwatt.session import materialize, run_concurrently, small_table, task_count
+from hearthwatt.session import materialize, only_row, run_concurrently, small_table, task_count
 
 
 @dataclass(frozen=True)
@@ -86,22 +86,25 @@ def _try_classifiers(
     meters: DataFrame, held_out: Sequence[int], candidates: Sequence[Candidate], seed: int
 ) -> dict[int, _Trial]:
     """Segment and train without the `held_out` folds; then the F1 against the supplied labels of each of them."""
-    is_held_out = F.col("fold").isin(*held_out)
-    train, test = meters.where(~is_held_out), meters.where(is_held_out & is_known_label("reference_label"))
+    is_held_out = f"array_contains({literal(held_out)}, fold)"
+    train, test = meters.where(f"NOT {is_held_out}"), meters.where(is_held_out).where(is_known_label("reference_label"))
     trainer = classifiers.Trainer(SegmentModel.fit(train, seed=seed).assign(train), "cluster_label", seed)
     scores = []
     for index, candidate in enumerate(candidates):
         test = trainer.fit(candidate.model, **candidate.settings).predict(test, f"probability_{index}")
         counts = metrics.confusion_counts("reference_label", classifiers.predicted_class(f"probability_{index}"))
         scores.append(metrics.scores_of(**counts)["f1"])
-    per_fold = test.groupBy("fold").agg(F.count("*"), F.array(*scores)).collect()
+    per_fold = test.groupBy("fold").agg(*named(n_test="count(*)", f1s=array_of(scores))).collect()
     return {fold: _Trial(sum(trainer.class_sizes.values()), n_test, f1s) for fold, n_test, f1s in per_fold}
 
 
 def _select_classifiers(study: Study, candidates: Sequence[Candidate], n_folds: int) -> list[tuple]:
     meters = stratified_folds(study.labelled_features, n_folds, study.seed)
     # A fit without two folds validates on either of them for the other's sake, which halves the fits.
-    pairs = {pair: partial(_try_classifiers, meters, pair, candidates, study.seed) for pair in combinations(range(n_folds), 2)}
+    pairs = {
+        pair: partial(_try_classifiers, meters, pair, candidates, study.seed)
+        for pair in combinations(range(n_folds), 2)
+    }
     inner = run_concurrently(study.spark, pairs)
 
     def outer(fold: int) -> list[tuple]:
@@ -121,18 +124,19 @@ def _try_forecasters(
     study: Study, series: DataFrame, cutoff: dt.date, until: dt.date, candidates: Sequence[Candidate]
 ) -> _Trial:
     """Segment and train on the days up to `cutoff`; then the error on the days after it, up to `until`."""
-    is_past = F.col("date") <= cutoff
+    is_past = f"date <= {literal(cutoff)}"
     known = materialize(customer_features(study.daily.where(is_past)))
     segments = SegmentModel.fit(known, seed=study.seed).assign(known).select("id", "cluster_label")
     # A meter that first reports after the cutoff has no segment yet and counts as a primary residence.
-    rows = materialize(series.where(F.col("date") <= until).join(segments, "id", "left").fillna({"cluster_label": PRIMARY}))
-    train, test = rows.where(is_past), rows.where(~is_past)
+    rows = series.where(f"date <= {literal(until)}").join(segments, "id", "left")
+    rows = materialize(rows.fillna({"cluster_label": PRIMARY}))
+    train, test = rows.where(is_past), rows.where(f"NOT {is_past}")
     errors = []
     for index, candidate in enumerate(candidates):
         forecaster = forecasters.fit_forecaster(candidate.model, train, study.seed, **candidate.settings)
         test = forecaster.predict(test, f"prediction_{index}")
-        errors.append(F.sqrt(F.avg((F.col(f"prediction_{index}") - F.col("daily_kwh")) ** 2)))
-    return _Trial(train.count(), *test.agg(F.count("*"), F.array(*errors)).first())
+        errors.append(metrics.error_aggregates(f"prediction_{index} - daily_kwh")["rmse"])
+    return _Trial(train.count(), *only_row(test, "count(*)", array_of(errors)))
 
 
 def _select_forecasters(study: Study, candidates: Sequence[Candidate], fractions: Sequence[Fraction]) -> list[tuple]:
@@ -166,4 +170,4 @@ def nested_selection(
     }
     rows = [row for task_rows in run_concurrently(study.spark, tasks).values() for row in task_rows]
     report = small_table(study.spark, rows, _REPORT_SCHEMA)
-    return report.withColumn("nested_score", F.avg("test_score").over(Window.partitionBy("task")))
+    return with_columns(report, nested_score="avg(test_score) OVER (PARTITION BY task)")

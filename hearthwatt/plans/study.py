@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.models import classifiers, forecasters
@@ -13,12 +12,12 @@ from hearthwatt.models.predictors import Predictor
 from hearthwatt.models.scaling import Scaler, pca_projection
 from hearthwatt.models.segmentation import SegmentModel
 from hearthwatt.operators import activity, features, history, metrics, profiles, sampling
-from hearthwatt.operators.labels import customer_types, with_labels
+from hearthwatt.operators.labels import LABEL_SCHEMA, customer_types, with_labels
 from hearthwatt.operators.readings import day_totals
 from hearthwatt.operators.synthesis import CurveGenerator
 from hearthwatt.session import materialize, small_table, task_count
 
-_LABEL_SCHEMA = "id bigint, reference_label int, reference_cluster int, reference_label_name string"
+_BOTH_LABELS = ("reference_label", "reference_label_name", "cluster_label", "cluster_label_name")
 
 
 class Study:
@@ -31,7 +30,7 @@ class Study:
     def __init__(self, localized: DataFrame, labels: DataFrame | None = None, seed: int = DEFAULT_SEED):
         self.spark = localized.sparkSession
         self.localized = localized
-        self.labels = small_table(self.spark, [], _LABEL_SCHEMA) if labels is None else labels
+        self.labels = small_table(self.spark, [], LABEL_SCHEMA) if labels is None else labels
         self.seed = seed
 
     def prepare(self, step: str) -> None:
@@ -75,20 +74,19 @@ class Study:
     def segment_agreement(self) -> DataFrame:
         """One row that scores the learned labels against the supplied ones."""
         scores = metrics.classification_metrics(self.segments, "reference_label", {"segments": "cluster_label"})
-        sizes = [(F.col("tn") + F.col("fp")).alias("n_rp"), (F.col("fn") + F.col("tp")).alias("n_rs")]
-        return scores.select(*sizes, *metrics.CONFUSION_CELLS, *metrics.SCORES)
+        return scores.selectExpr("tn + fp AS n_rp", "fn + tp AS n_rs", *metrics.CONFUSION_CELLS, *metrics.SCORES)
 
     @cached_property
     def projection(self) -> DataFrame:
         """The meters on the first two principal components, with both labels."""
-        labels = ["reference_label", "reference_label_name", "cluster_label", "cluster_label_name"]
-        return pca_projection(self.segment_model.scaler.transform(self.segments)).select("id", *labels, "pc1", "pc2")
+        scaled = self.segment_model.scaler.transform(self.segments)
+        return pca_projection(scaled).select("id", *_BOTH_LABELS, "pc1", "pc2")
 
     @cached_property
     def daily_export(self) -> DataFrame:
         """Each day with its activity flag, its calendar fields and both labels of its meter."""
-        labels = ["reference_label", "reference_label_name", "cluster_label", "cluster_label_name"]
-        return features.day_calendar(activity.active_days(self.daily)).join(self.segments.select("id", *labels), "id", "left")
+        days = features.day_calendar(activity.active_days(self.daily))
+        return days.join(self.segments.select("id", *_BOTH_LABELS), "id", "left")
 
     @cached_property
     def holdout(self) -> DataFrame:
@@ -97,7 +95,7 @@ class Study:
     @cached_property
     def trainer(self) -> classifiers.Trainer:
         """Fits classifiers to the learned labels of the holdout's training meters."""
-        return classifiers.Trainer(self.holdout.where(~F.col("is_test")), "cluster_label", self.seed)
+        return classifiers.Trainer(self.holdout.where("NOT is_test"), "cluster_label", self.seed)
 
     @cached_property
     def forecast_rows(self) -> DataFrame:
@@ -107,7 +105,7 @@ class Study:
 
     @cached_property
     def forecast_training_rows(self) -> DataFrame:
-        return self.forecast_rows.where(~F.col("is_test"))
+        return self.forecast_rows.where("NOT is_test")
 
     @cached_property
     def forecasters(self) -> dict[str, Predictor]:

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED, LABEL_NAMES
 from hearthwatt.models import classifiers, forecasters
@@ -23,7 +22,7 @@ from hearthwatt.operators.sampling import balanced_cohort
 from hearthwatt.operators.synthesis import CurveGenerator
 from hearthwatt.plans.cohort import CohortExport
 from hearthwatt.plans.study import Study
-from hearthwatt.session import materialize, new_folder, run_concurrently
+from hearthwatt.session import materialize, new_folder, only_row, run_concurrently
 from hearthwatt.sources import files
 from hearthwatt.sources.exports import read_readings
 from hearthwatt.sources.label_file import read_labels
@@ -37,8 +36,8 @@ def _confusion_matrix(counts: Row) -> list[list[int]]:
 
 def dataset_counts(segments: DataFrame) -> dict:
     """Meters, meter-days and meters per supplied kind of home."""
-    kinds = [F.count_if(F.col("reference_label") == code) for code in LABEL_NAMES]
-    n_meters, n_days, *per_kind = segments.agg(F.count("*"), F.sum("n_days"), *kinds).first()
+    kinds = [f"count_if(reference_label = {code})" for code in LABEL_NAMES]
+    n_meters, n_days, *per_kind = only_row(segments, "count(*)", "sum(n_days)", *kinds)
     balance = dict(zip(LABEL_NAMES.values(), per_kind, strict=True))
     return {"n_customers": n_meters, "n_daily_rows": n_days or 0, "label_balance": balance}
 
@@ -62,7 +61,7 @@ def publish_segment_reports(study: Study, results: Results) -> dict:
     results.write("pca_projection", study.projection)
     sweep = silhouette_sweep(study.scaled, seed=study.seed)
     results.write("silhouette_sweep", sweep)
-    agreement = study.segment_agreement.first()
+    (agreement,) = study.segment_agreement.collect()
     return {
         "cluster_to_label": dict(enumerate(study.segment_model.cluster_labels)),
         "silhouette_k2": dict(sweep.select("k", "silhouette_score").collect()).get(2),
@@ -74,15 +73,16 @@ def publish_segment_reports(study: Study, results: Results) -> dict:
 def publish_classifiers(study: Study, results: Results) -> dict:
     """Fit and compare the classifiers, and save the best. Returns their part of the summary."""
     fitted = study.trainer.fit_all()
-    ranking = results.write("compare_classifiers", classifiers.compare_classifiers(fitted, study.holdout.where("is_test")))
+    comparison = classifiers.compare_classifiers(fitted, study.holdout.where("is_test"))
+    ranking = results.write("compare_classifiers", comparison)
     results.write("feature_importance", classifiers.feature_importance(study.spark, fitted))
-    best = ranking.where("is_best").first()
+    (best,) = ranking.where("is_best").collect()
     save_predictor(study.spark, best.model, fitted[best.model], results.classifier_folder)
     return {"best_model": best.model, "confusion_matrix": _confusion_matrix(best), "balanced_test_size": best.n_test}
 
 
 def publish_forecasters(study: Study, results: Results) -> dict:
-    """Backtest the forecasters and save the best, or the baseline without test rows. Returns their part of the summary."""
+    """Backtest the forecasters and save the best; without test rows, the baseline. Returns their summary part."""
     backtest = study.backtest
     tables = {
         "forecast_backtest": backtest,
@@ -104,7 +104,7 @@ def publish_generator_inputs(study: Study, results: Results) -> CurveGenerator:
 def publish_generator(study: Study, results: Results) -> dict:
     """Publish the generator's inputs and its self-check. Returns their part of the summary."""
     checks = results.write("generator_metrics", publish_generator_inputs(study, results).metrics(study.seed))
-    return {"mean_profile_rmse": checks.agg(F.avg("profile_rmse")).first()[0]}
+    return {"mean_profile_rmse": only_row(checks, "avg(profile_rmse)")[0]}
 
 
 def publish_study(study: Study, results: Results, inputs: dict | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.models import classifiers
 from hearthwatt.operators.readings import day_totals, localize_readings
-from hearthwatt.plans import scoring, training
+from hearthwatt.plans import scoring, selection, training
 from hearthwatt.queries import inputs
 from hearthwatt.queries.behaviour import CUSTOMER_FEATURES_SQL
 from hearthwatt.queries.labels import LOAD_LABELS_SQL
@@ -90,3 +90,8 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     training.publish_classifiers(study, results)
     arrived = day_totals(localize_readings(readings_in(read_input(spark, data_dir, "reading_files"))))
     return replace_table(scoring.rescore_meters(results, study.totals, arrived), new_folder(spark, "scores"))
+
+
+def nested_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classifiers and forecasters tuned and chosen by nested validation, with scores that are not optimistic."""
+    return selection.nested_selection(inputs.study(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatt.functions.values import finite_or_null
+from hearthwatt.functions.values import finite_or
 from hearthwatt.operators import features
 from hearthwatt.operators.joins import readings_of_meters
 from hearthwatt.queries import inputs
@@ -16,7 +16,7 @@ SELECT *,
     CASE WHEN isfinite(valeur) THEN valeur END AS watts,
     CASE WHEN regexp_full_match(
             horodate,
-            '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
+            '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?')
         THEN timezone('UTC', TRY_CAST(
             horodate || CASE WHEN regexp_matches(horodate, '(Z|[+-]\d\d:\d\d)$') THEN '' ELSE 'Z' END AS TIMESTAMPTZ))
     END AS ts,
@@ -68,7 +68,7 @@ FROM ({DAILY_CONSUMPTION_SQL})
 
 def requested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings of all meters that analysts asked for, with missing power as null."""
-    raw = inputs.readings(spark, data_dir).select("id", "horodate", finite_or_null("valeur").alias("valeur"))
+    raw = inputs.readings(spark, data_dir).selectExpr("id", "horodate", f"{finite_or('valeur')} AS valeur")
     return readings_of_meters(raw, read_input(spark, data_dir, "extract_requests"))
 
 

@@ -103,7 +103,8 @@ def forecast_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecast_all_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     study = inputs.unlabelled_study(spark, data_dir)
-    predicted = forecasters.fit_forecaster(name, study.forecast_training_rows).predict(study.forecast_rows, "prediction")
+    forecaster = forecasters.fit_forecaster(name, study.forecast_training_rows)
+    predicted = forecaster.predict(study.forecast_rows, "prediction")
     return predicted.select("id", "date", "daily_kwh", "is_test", "cluster_label", "prediction")
 
 
@@ -148,7 +149,8 @@ def forecast_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     study, results = inputs.unlabelled_study(spark, data_dir), inputs.new_results(spark)
     study.segment_model.save(spark, results.segments_folder)
     training.publish_forecasters(study, results)
-    return replace_table(scoring.forecast_next_day(results, study.daily, study.features), new_folder(spark, "forecasts"))
+    forecasts = scoring.forecast_next_day(results, study.daily, study.features)
+    return replace_table(forecasts, new_folder(spark, "forecasts"))
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

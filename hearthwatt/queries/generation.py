@@ -84,6 +84,6 @@ def generator_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthetic_realism_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well a classifier tells synthetic days from real days of unseen meters, and the traits that give them away."""
+    """How well a classifier tells synthetic days from real days of unseen meters, and which traits betray them."""
     study = inputs.study(spark, data_dir)
     return realism.detect_synthetic_days(realism.real_and_synthetic_days(study), study.seed)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthwatt.domain import METER_FEATURES
+from hearthwatt.functions.sql import named, with_columns
 from hearthwatt.functions.values import is_known_label, label_name
 from hearthwatt.models import segmentation, silhouette
 from hearthwatt.operators.features import mean_features
@@ -25,7 +25,9 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _Z_SCORE = "coalesce(({0} - avg({0}) OVER ()) / nullif(stddev_pop({0}) OVER (), 0), 0) AS {0}"
-STANDARDIZE_FEATURES_SQL = f"SELECT id, {', '.join(map(_Z_SCORE.format, METER_FEATURES))} FROM ({CUSTOMER_FEATURES_SQL})"
+STANDARDIZE_FEATURES_SQL = f"""
+SELECT id, {", ".join(map(_Z_SCORE.format, METER_FEATURES))} FROM ({CUSTOMER_FEATURES_SQL})
+"""
 
 
 def segment_meters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +68,13 @@ def silhouette_of_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well the supplied labels separate the meters in feature space, per kind of home and overall."""
     labelled = _scaled_with_labels(spark, data_dir).where(is_known_label("reference_label"))
     scores = silhouette.exact_silhouettes(labelled, "reference_label")
-    return (
-        scores.withColumn("scope", F.explode(F.array(label_name("reference_label"), F.lit("all"))))
-        .groupBy("scope")
-        .agg(F.count("*").alias("n_meters"), F.avg("silhouette").alias("silhouette_score"))
-    )
+    scoped = with_columns(scores, scope=f"explode(array({label_name('reference_label')}, 'all'))")
+    return scoped.groupBy("scope").agg(*named(n_meters="count(*)", silhouette_score="avg(silhouette)"))
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how well each supplied household group stands apart, in time linear in the meters."""
-    grouped = _scaled_with_labels(spark, data_dir).where(F.col("reference_cluster").isNotNull())
+    grouped = _scaled_with_labels(spark, data_dir).where("reference_cluster IS NOT NULL")
     return silhouette.estimated_group_scores(grouped, "reference_cluster")
 
 
@@ -86,7 +85,7 @@ def refine_supplied_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_supplied_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of each supplied household group in original units; the one most like second homes is named 'RS'."""
-    grouped = inputs.study(spark, data_dir).labelled_features.where(F.col("reference_cluster").isNotNull())
+    grouped = inputs.study(spark, data_dir).labelled_features.where("reference_cluster IS NOT NULL")
     return segmentation.name_clusters(mean_features(grouped, "reference_cluster"), "reference_cluster")
 
 

@@ -24,7 +24,8 @@ def reading_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 READING_SHARES_SQL = f"""
 SELECT id, date, slot, reference_label AS customer_type, watts / 2000 AS step_kwh,
-    sum(watts) OVER (PARTITION BY id, date) / 2000 AS daily_kwh, step_kwh / daily_kwh AS share, share * share AS share_sq
+    sum(watts) OVER (PARTITION BY id, date) / 2000 AS daily_kwh,
+    step_kwh / daily_kwh AS share, share * share AS share_sq
 FROM ({VALID_READINGS_SQL}) LEFT JOIN ({LOAD_LABELS_SQL}) USING (id)
 QUALIFY daily_kwh > 0
 """

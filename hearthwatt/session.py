@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +67,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def only_row(df: DataFrame, *aggregates: str) -> Row:
+    """The values of SQL aggregates over all rows of `df`."""
+    (row,) = df.selectExpr(*aggregates).collect()
+    return row
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as fitted parameters, as a table. Handing them over through Arrow starts no Python task."""
     fields = StructType.fromDDL(schema)

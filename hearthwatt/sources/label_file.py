@@ -31,7 +31,8 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema=False).csv(path)
 
     problems = [F.when(F.col("id").isNull(), "an empty id")] + [
-        F.when(_whole_number(name).isNull(), F.concat(F.lit(f"the {name} '"), name, F.lit("'"))) for name in LABEL_COLUMNS
+        F.when(_whole_number(name).isNull(), F.concat(F.lit(f"the {name} '"), name, F.lit("'")))
+        for name in LABEL_COLUMNS
     ]
     if found := text.select(F.coalesce(*problems).alias("problem")).dropna().first():
         raise ValueError(f"The label file {path} holds {found.problem}, which is not an integer.")

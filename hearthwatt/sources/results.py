@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hearthwatt.domain import METER_FEATURES
+from hearthwatt.functions.sql import with_columns
 from hearthwatt.operators.metrics import SCORES
 from hearthwatt.sources import files
 from hearthwatt.sources.tables import read_csv, write_csv
@@ -71,10 +71,11 @@ SUMMARY_SCHEMA = f"""
 """
 
 
-def _declared(name: str) -> tuple[StructType, dict[str, ArrayType]]:
-    """A table's schema, and its array columns, which CSV holds as JSON text."""
+def _declared(name: str) -> tuple[StructType, dict[str, str]]:
+    """A table's schema, and the types of its array columns, which CSV holds as JSON text."""
     schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-    return schema, {field.name: field.dataType for field in schema if isinstance(field.dataType, ArrayType)}
+    arrays = [field for field in schema if isinstance(field.dataType, ArrayType)]
+    return schema, {field.name: field.dataType.simpleString() for field in arrays}
 
 
 class Results:
@@ -94,16 +95,18 @@ class Results:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace one of the tables with the declared columns of `df`, and return it read back."""
         schema, arrays = _declared(name)
-        write_csv(df.select(*schema.names).withColumns({array: F.to_json(array) for array in arrays}), self.table_path(name))
+        flat = with_columns(df.selectExpr(*schema.names), **{array: f"to_json({array})" for array in arrays})
+        write_csv(flat, self.table_path(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """One of the tables, with its declared types."""
         files.require(self.spark, self.table_path(name), f"result table {name}")
         schema, arrays = _declared(name)
-        stored = StructType([StructField(field.name, StringType()) if field.name in arrays else field for field in schema])
+        as_text = {array: StructField(array, StringType()) for array in arrays}
+        stored = StructType([as_text.get(field.name, field) for field in schema])
         table = read_csv(self.spark, self.table_path(name), stored)
-        return table.withColumns({array: F.from_json(array, kind) for array, kind in arrays.items()})
+        return with_columns(table, **{array: f"from_json({array}, '{kind}')" for array, kind in arrays.items()})
 
     def begin(self) -> None:
         """Mark the folder as being rewritten, so that old and new tables are never taken for one run."""

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthwatt.session import small_table
+from hearthwatt.functions.sql import named
+from hearthwatt.session import only_row, small_table
 from hearthwatt.sources import files
 
 # A keyed table with more folders than this has its newer ones merged, which keeps reading cheap.
@@ -64,7 +65,7 @@ class Snapshot:
     def _merge(self, table: Table, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
         has_versions = bool(table.keys) and len(parts) > 1
         if has_versions:
-            versions = [self._scan(table, [part]).withColumn("_version", F.lit(age)) for age, part in enumerate(parts)]
+            versions = [self._scan(table, [part]).selectExpr("*", f"{n} AS _version") for n, part in enumerate(parts)]
             rows = reduce(DataFrame.union, versions)
         else:
             rows = self._scan(table, parts)
@@ -72,7 +73,7 @@ class Snapshot:
 
         if matching is not None and parts:
             if "date" in matching.columns:
-                rows = rows.where(F.col("date").between(*matching.agg(F.min("date"), F.max("date")).first()))
+                rows = rows.where(F.col("date").between(*only_row(matching, "min(date)", "max(date)")))
             rows = rows.join(matching, matching.columns, "left_semi")
 
         values = [name for name in columns if name not in (*table.keys, *table.precedence)]
@@ -80,7 +81,7 @@ class Snapshot:
             rows = rows.groupBy(*table.keys).agg(F.max(F.struct(*table.precedence, *values)).alias("winner"))
             rows = rows.select(*table.keys, "winner.*")
         elif has_versions:
-            rows = rows.groupBy(*table.keys).agg(*[F.max_by(name, "_version").alias(name) for name in values])
+            rows = rows.groupBy(*table.keys).agg(*named(**{name: f"max_by({name}, _version)" for name in values}))
         return rows.select(*columns)
 
 
@@ -103,8 +104,7 @@ class Batch(Snapshot):
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/{self._number:08d}-{uuid.uuid4().hex[:8]}"
-        declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        rows.select(*declared).write.parquet(f"{self._folder}/{part}")
+        rows.to(StructType.fromDDL(table.schema)).write.parquet(f"{self._folder}/{part}")
         return part
 
     def _compact(self, table: Table, parts: list[str]) -> None:
@@ -148,7 +148,8 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders left by merged or unfinished batches, which may be removed while no job uses the store."""
         parts = self._parts_after(self.n_batches())
-        present = {f"{table}/{name}" for table in parts for name in files.list_names(self.spark, f"{self.folder}/{table}")}
+        listings = {table: files.list_names(self.spark, f"{self.folder}/{table}") for table in parts}
+        present = {f"{table}/{name}" for table, names in listings.items() for name in names}
         return [f"{self.folder}/{part}" for part in sorted(present.difference(*parts.values()))]
 
     def _manifest(self, number: int) -> str:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hearthwatt.functions.values import or_zero
-from hearthwatt.operators.synthesis import CurveGenerator, is_valid_request
+from hearthwatt.functions.sql import named, with_columns
+from hearthwatt.operators.synthesis import IS_VALID_REQUEST, CurveGenerator
 from hearthwatt.sources.store import Batch, Table
 from hearthwatt.streaming.runner import Update
 
@@ -24,18 +23,9 @@ def curves_update(generator: CurveGenerator) -> Update:
     """An update that appends requested curves to `CURVES`, and to `RECEIPTS` what was written for each request."""
 
     def update(batch: Batch, requests: DataFrame) -> None:
-        written = (
-            batch.write(CURVES, generator.curves(requests))
-            .groupBy("curve_id")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.min("date").alias("first_date"),
-                F.max("date").alias("last_date"),
-                F.sum("step_kwh").alias("total_kwh"),
-            )
-        )
-        status = F.when(is_valid_request(), "done").otherwise("rejected")
-        receipts = requests.join(written, "curve_id", "left").withColumns({"status": status, "n_rows": or_zero("n_rows")})
-        batch.write(RECEIPTS, receipts)
+        measures = named(n_rows="count(*)", first_date="min(date)", last_date="max(date)", total_kwh="sum(step_kwh)")
+        written = batch.write(CURVES, generator.curves(requests)).groupBy("curve_id").agg(*measures)
+        judged = with_columns(requests, status=f"IF({IS_VALID_REQUEST}, 'done', 'rejected')")
+        batch.write(RECEIPTS, judged.join(written, "curve_id", "left").fillna({"n_rows": 0}))
 
     return update

@@ -7,9 +7,9 @@ tables are the state instead, and each micro-batch reads and rewrites only the r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthwatt.domain import HISTORY_FEATURES
+from hearthwatt.functions.sql import named, struct_of, with_columns
 from hearthwatt.functions.values import to_kwh
 from hearthwatt.operators import activity, history
 from hearthwatt.operators.readings import day_totals, localize_readings
@@ -31,8 +31,8 @@ NEXT_DAY_INPUTS = Table(
 
 def update_daily(batch: Batch, readings: DataFrame) -> DataFrame:
     """Add readings to `DAILY`, and return the days that changed."""
-    arrived = day_totals(localize_readings(readings), F.max("received_at").alias("last_received_at"))
-    return add_to_days(batch, DAILY, arrived, F.max("last_received_at").alias("last_received_at"))
+    arrived = day_totals(localize_readings(readings), last_received_at="max(received_at)")
+    return add_to_days(batch, DAILY, arrived, last_received_at="max(last_received_at)")
 
 
 def update_streaks(batch: Batch, readings: DataFrame) -> None:
@@ -51,8 +51,8 @@ def update_next_day_inputs(batch: Batch, readings: DataFrame) -> None:
     dropped out of the 14 cannot come back, whatever arrives for it later.
     """
     arrived = materialize(day_totals(localize_readings(readings)).select("id", "date", "day_watts"))
-    stored = batch.read(RECENT_DAYS, matching=arrived.select("id").distinct()).select("id", F.inline("recent"))
-    days = stored.union(arrived).repartition("id").groupBy("id", "date").agg(F.sum("day_watts").alias("day_watts"))
+    stored = batch.read(RECENT_DAYS, matching=arrived.select("id").distinct()).selectExpr("id", "inline(recent)")
+    days = stored.union(arrived).repartition("id").groupBy("id", "date").agg(*named(day_watts="sum(day_watts)"))
     kept = batch.write(RECENT_DAYS, history.recent_days(days, "day_watts"))
-    in_kwh = F.transform("recent", lambda day: day.withField("daily_kwh", to_kwh(day["day_watts"])))
-    batch.write(NEXT_DAY_INPUTS, history.next_day_inputs(kept.withColumn("recent", in_kwh)))
+    in_kwh = f"transform(recent, day -> {struct_of(date='day.date', daily_kwh=to_kwh('day.day_watts'))})"
+    batch.write(NEXT_DAY_INPUTS, history.next_day_inputs(with_columns(kept, recent=in_kwh)))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from hearthwatt.functions.sql import with_columns
 from hearthwatt.operators.readings import parse_readings, power_to_energy, reading_slots
 from hearthwatt.plans.ingestion import QUARANTINE
 from hearthwatt.sources import exports
 from hearthwatt.sources.store import Batch, Table
 from hearthwatt.streaming.runner import MAX_FILES_PER_BATCH
 
-CLEAN_READINGS = Table("clean_readings", "file_name string, id bigint, ts timestamp, date date, slot int, step_kwh double")
+CLEAN_READINGS = Table(
+    "clean_readings", "file_name string, id bigint, ts timestamp, date date, slot int, step_kwh double"
+)
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -23,7 +25,6 @@ def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = MAX_F
 def update_clean_readings(batch: Batch, delivered: DataFrame) -> None:
     """Append the readable lines with a valid time to `CLEAN_READINGS`, and all others to `QUARANTINE`."""
     lines = parse_readings(exports.parse_lines(exports.delivery_lines(delivered)))
-    has_bad_time = (F.col("outcome") == "accepted") & F.col("ts").isNull()
-    lines = lines.withColumn("outcome", F.when(has_bad_time, "bad_time").otherwise(F.col("outcome")))
-    batch.write(CLEAN_READINGS, power_to_energy(reading_slots(lines.where(F.col("outcome") == "accepted"))))
+    lines = with_columns(lines, outcome="IF(outcome = 'accepted' AND ts IS NULL, 'bad_time', outcome)")
+    batch.write(CLEAN_READINGS, power_to_energy(reading_slots(lines.where("outcome = 'accepted'"))))
     batch.write(QUARANTINE, exports.rejected_lines(lines))

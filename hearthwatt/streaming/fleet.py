@@ -7,12 +7,12 @@ time and not by a watermark, so it does not depend on how the stream is cut into
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthwatt.functions import times
-from hearthwatt.functions.values import label_name, or_zero, to_kwh
+from hearthwatt.functions.sql import named, with_columns
+from hearthwatt.functions.values import to_kwh
 from hearthwatt.operators.joins import Lookup
-from hearthwatt.operators.labels import OTHER_TYPE
+from hearthwatt.operators.labels import TYPE_NAME
 from hearthwatt.operators.readings import localize_readings
 from hearthwatt.session import materialize
 from hearthwatt.sources.store import Batch, Table
@@ -32,24 +32,22 @@ def fleet_load_update(labels: DataFrame) -> Update:
     window_start = times.half_hour_start(times.half_hour_number("ts"))
     is_late = times.is_late("received_at", window_start)
     measures = {
-        "n_on_time": F.count_if(~is_late),
-        "n_late": F.count_if(is_late),
-        "total_watts": or_zero(F.sum(F.when(~is_late, F.col("watts")))),
+        "n_on_time": f"count_if(NOT {is_late})",
+        "n_late": f"count_if({is_late})",
+        "total_watts": f"sum(IF({is_late}, 0, coalesce(watts, 0)))",
     }
 
     def update(batch: Batch, readings: DataFrame) -> None:
         valid = localize_readings(readings).select("id", "ts", "watts", "received_at").persist()
         try:
             batch.write(LATE_READINGS, valid.where(is_late))
-            arrived = materialize(
-                kinds.join(valid, "left")
-                .groupBy(label_name("reference_label", OTHER_TYPE).alias("type_name"), window_start.alias("window_start"))
-                .agg(*[measure.alias(name) for name, measure in measures.items()])
-            )
+            placed = with_columns(kinds.join(valid, "left"), type_name=TYPE_NAME, window_start=window_start)
+            arrived = materialize(placed.groupBy(*FLEET_LOAD.keys).agg(*named(**measures)))
         finally:
             valid.unpersist()
         stored = batch.read(FLEET_LOAD, matching=arrived.select(*FLEET_LOAD.keys)).select(*arrived.columns)
-        totals = stored.union(arrived).groupBy(*FLEET_LOAD.keys).agg(*[F.sum(name).alias(name) for name in measures])
-        batch.write(FLEET_LOAD, totals.withColumn("total_kwh", to_kwh("total_watts")))
+        sums = named(**{name: f"sum({name})" for name in measures})
+        totals = stored.union(arrived).groupBy(*FLEET_LOAD.keys).agg(*sums)
+        batch.write(FLEET_LOAD, with_columns(totals, total_kwh=to_kwh("total_watts")))
 
     return update

@@ -8,15 +8,15 @@ at the new one. Days that a micro-batch does not touch are not computed again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthwatt.functions import calendar
+from hearthwatt.functions.sql import literal, named, with_columns
 from hearthwatt.operators import profiles
 from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.labels import customer_types
 from hearthwatt.operators.readings import add_day_totals, day_totals, localize_readings, power_to_energy
 from hearthwatt.plans.maintenance import DAY_TOTALS_SCHEMA
-from hearthwatt.session import materialize
+from hearthwatt.session import materialize, only_row
 from hearthwatt.sources.results import TABLE_SCHEMAS
 from hearthwatt.sources.store import Batch, Table
 from hearthwatt.streaming.runner import Update
@@ -43,19 +43,14 @@ def templates_update(labels: DataFrame) -> Update:
         new_slots = batch.write(SLOTS, localize_readings(readings))
         days = Lookup(_revise_days(batch, new_slots).join(types, "id", "left"), ["id", "date"], "n_readings")
 
-        revised_dates = days.table.where(F.col("previous_kwh").isNotNull()).agg(F.min("date"), F.max("date")).first()
-        earlier_slots = earlier_slots.where(F.col("date").between(*revised_dates))
-        slots = new_slots.withColumn("is_new", F.lit(True)).union(earlier_slots.withColumn("is_new", F.lit(False)))
-        signs = F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([1, -1]))
-        terms = (
-            power_to_energy(days.join(slots))
-            .withColumn("sign", F.explode(signs))
-            .withColumn("daily_kwh", F.when(F.col("sign") > 0, F.col("daily_kwh")).otherwise(F.col("previous_kwh")))
-            .withColumn("is_weekend", calendar.is_weekend("date"))
-            .where((F.col("daily_kwh") > 0) & F.col("customer_type").isNotNull())
-        )
-        change = profiles.template_sums(terms, ["customer_type"], F.col("sign"))
-        running = [F.sum(name).alias(name) for name in (*profiles.SUM_PARTS, "n_obs")]
+        first, last = only_row(days.table.where("previous_kwh IS NOT NULL"), "min(date)", "max(date)")
+        revised = earlier_slots.where(f"date BETWEEN {literal(first)} AND {literal(last)}")
+        slots = with_columns(new_slots, is_new="true").union(with_columns(revised, is_new="false"))
+        signed = with_columns(power_to_energy(days.join(slots)), sign="explode(IF(is_new, array(1), array(1, -1)))")
+        day_total = "IF(sign > 0, daily_kwh, previous_kwh)"
+        terms = with_columns(signed, daily_kwh=day_total, is_weekend=calendar.is_weekend("date"))
+        change = profiles.template_sums(terms, "customer_type", "sign")
+        running = named(**{name: f"sum({name})" for name in (*profiles.SUM_PARTS, "n_obs")})
         sums = batch.read(TEMPLATES).select(*change.columns).union(change).groupBy(*_CELL).agg(*running)
         batch.write(TEMPLATES, profiles.templates_from_sums(sums, "customer_type"))
 
@@ -65,11 +60,11 @@ def templates_update(labels: DataFrame) -> Update:
 def _revise_days(batch: Batch, new_slots: DataFrame) -> DataFrame:
     """Store and return the new totals of the touched days, each with its total before this batch."""
     arrived = materialize(day_totals(new_slots))
-    stored = batch.read(DAYS, matching=arrived.select("id", "date")).withColumn("previous_kwh", F.col("daily_kwh"))
+    stored = with_columns(batch.read(DAYS, matching=arrived.select("id", "date")), previous_kwh="daily_kwh")
     parts = stored.unionByName(arrived, allowMissingColumns=True)
-    return batch.write(DAYS, add_day_totals(parts, F.max("previous_kwh").alias("previous_kwh")))
+    return batch.write(DAYS, add_day_totals(parts, previous_kwh="max(previous_kwh)"))
 
 
 def current_templates(stored: DataFrame) -> DataFrame:
     """The rows of `TEMPLATES` as `profile_templates` would give them."""
-    return stored.where(F.col("n_obs") > 0).drop(*profiles.SUM_PARTS)
+    return stored.where("n_obs > 0").drop(*profiles.SUM_PARTS)
