@@ -61,3 +61,11 @@ def evaluated_once(value: str) -> str:
     repeats the expression. Filters cannot pass a generator, even one of a single row.
     """
     return f"explode(array({value}))"
+
+
+def numbered_items(array: str, index: str, item: str) -> str:
+    """One row per item of a non-empty array, with its zero-based index, as an argument for `selectExpr`.
+
+    The outer form spares Spark from building the array once more only to check that it is not empty.
+    """
+    return f"posexplode_outer({array}) AS ({index}, {item})"

@@ -37,17 +37,18 @@ def _parse_common_spelling(text: str) -> str:
     def piece(position: int, length: int) -> str:
         return f"string(substr(binary({text}), {position}, {length}))"
 
-    def is_two_digits(value: str, below: int) -> str:
-        return f"{value} IN ({', '.join(literal(f'{number:02}') for number in range(below))})"
-
-    day, hour, minute = piece(9, 2), piece(12, 2), piece(15, 2)
-    separators = [f"{piece(position, 1)} = '{mark}'" for position, mark in ((5, "-"), (8, "-"), (11, "T"), (14, ":"))]
-    digits = [is_two_digits(day, 32), is_two_digits(hour, 24), is_two_digits(minute, 60)]
-    fits = " AND ".join([f"startswith({text}, '2')", *separators, *digits])
-    endings = " ".join(f"WHEN {literal(ending)} THEN {offset}" for ending, offset in _COMMON_ENDINGS.items())
+    def is_field(position: int, separator: str, below: int) -> str:
+        return f"{piece(position, 3)} IN ({', '.join(literal(f'{separator}{number:02}') for number in range(below))})"
+
+    # The cast to a date checks the year, the month and that the day exists, but would let a short day pass.
+    fields = [f"{piece(5, 1)} = '-'", is_field(8, "-", 32), is_field(11, "T", 24), is_field(14, ":", 60)]
+    offsets = " ".join(
+        f"WHEN octet_length({text}) = {16 + len(ending)} AND endswith({text}, {literal(ending)}) THEN {offset}"
+        for ending, offset in _COMMON_ENDINGS.items()
+    )
     midnight = f"unix_date(try_cast({text} AS date)) * {DAY_SECONDS}L"
-    seconds = f"{midnight} + int({hour}) * 3600 + int({minute}) * 60 - CASE {piece(17, 10)} {endings} END"
-    return f"IF({fits}, timestamp_seconds({seconds}), NULL)"
+    seconds = f"{midnight} + int({piece(12, 2)}) * 3600 + int({piece(15, 2)}) * 60 - CASE {offsets} END"
+    return f"IF(startswith({text}, '2') AND {' AND '.join(fields)}, timestamp_seconds({seconds}), NULL)"
 
 
 def wall_clock_seconds(instant: str, zone: str = LOCAL_ZONE) -> str:

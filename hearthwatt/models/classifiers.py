@@ -124,6 +124,17 @@ def compare_classifiers(classifiers: Mapping[str, Predictor], test: DataFrame) -
     return metrics.rank_models(table, "-reference_f1", list(classifiers))
 
 
+def confusion_matrices(classifiers: Mapping[str, Predictor], test: DataFrame) -> DataFrame:
+    """Four rows per `model`, the segments themselves among them: meters by supplied and by predicted label."""
+    answers = {"Segments": with_columns(test, prediction="cluster_label")}
+    answers |= {name: classify(classifier, test) for name, classifier in classifiers.items()}
+    matrices = [
+        with_columns(metrics.confusion_matrix(rows, "reference_label", "prediction"), model=literal(name))
+        for name, rows in answers.items()
+    ]
+    return metrics.stack_reports(test.sparkSession, matrices, "model string, truth int, prediction int, n bigint")
+
+
 def _importances(classifier: Predictor) -> Sequence[float]:
     if isinstance(classifier, Forest):
         return list(classifier.importances().values())

@@ -10,13 +10,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from hearthwatt.domain import DEFAULT_SEED, FORECAST_FEATURES, HISTORY_DAYS, SERIES_FEATURES
-from hearthwatt.functions.sql import array_of, literal, with_columns
+from hearthwatt.functions.sql import array_of, literal, named, with_columns
 from hearthwatt.models.forest import ForestSettings, fit_forest
 from hearthwatt.models.linear import LinearModel
 from hearthwatt.models.moments import moments_by_group
 from hearthwatt.models.predictors import Baseline, Predictor
 from hearthwatt.operators import history, metrics
-from hearthwatt.session import materialize, run_concurrently, small_table
+from hearthwatt.session import materialize, only_row, run_concurrently, small_table
 
 # Display names and prediction columns, in the order in which they win ties.
 NAIVE = "Seasonal naive"
@@ -29,6 +29,8 @@ BASELINES = ("lag_7", "lag_1", "rolling_mean_7")
 
 ROLLING_FRACTIONS = tuple(Fraction(tenths, 10) for tenths in range(5, 10))
 HORIZON_DAYS = 14
+INTERVAL_LEVEL = 0.9
+CALIBRATION_FRACTION = Fraction(3, 5)
 
 
 def fit_forecaster(
@@ -70,6 +72,12 @@ def metrics_by_type(predictions: DataFrame) -> DataFrame:
     return metrics.forecast_metrics(predictions, FORECASTERS, by=["customer_type_name"])
 
 
+def fleet_totals(predictions: DataFrame) -> DataFrame:
+    """Per date and learned segment, the actual and the predicted energy of all its meters together."""
+    totals = named(n_meters="count(*)", **{name: f"sum({name})" for name in ("daily_kwh", *FORECASTERS.values())})
+    return predictions.groupBy("date", "customer_type_name").agg(*totals)
+
+
 def baseline_metrics(test: DataFrame) -> DataFrame:
     """Rank three forecasts that need no training, per `type_name` and for 'all' rows."""
     scoped = with_columns(test, type_name="explode(array(type_name, 'all'))")
@@ -122,3 +130,31 @@ def recursive_forecast(daily: DataFrame, model: LinearModel, horizon: int = HORI
         .selectExpr("id", "last_date", f"posexplode(reverse(slice({extended}, 1, {horizon}))) AS (index, prediction)")
         .selectExpr("id", "index + 1 AS horizon", "date_add(last_date, index + 1) AS date", "prediction")
     )
+
+
+def forecast_intervals(series: DataFrame, level: float = INTERVAL_LEVEL) -> DataFrame:
+    """Linear forecasts for the test rows of `series_dataset`, with a range that should hold `level` of the outcomes.
+
+    This is split conformal prediction. The model is fitted on the first three fifths of the dates, and
+    its errors on the fourth fifth set the width. Ranges are wider for meters whose last week was unsteady.
+    They hold less than `level` if the test season is harder to forecast than the calibration season.
+    """
+    series = materialize(series)
+    dates = history.distinct_dates(series)
+    fitted_until, calibrated_until = (
+        literal(history.cutoff_date(dates, fraction)) for fraction in (CALIBRATION_FRACTION, history.TRAIN_FRACTION)
+    )
+    model = LinearModel.fit(series.where(f"date <= {fitted_until}"), SERIES_FEATURES, "daily_kwh")
+    predicted = with_columns(model.predict(series, "prediction"), unsteadiness="1 + rolling_std_7")
+    calibration = predicted.where(f"date > {fitted_until} AND date <= {calibrated_until}")
+    (width,) = only_row(calibration, f"percentile_approx(abs(prediction - daily_kwh) / unsteadiness, {literal(level)})")
+    margin = f"{literal(width)} * unsteadiness"
+    return predicted.where(f"date > {calibrated_until}").selectExpr(
+        "id",
+        "date",
+        "daily_kwh",
+        "prediction",
+        f"prediction - {margin} AS lower_kwh",
+        f"prediction + {margin} AS upper_kwh",
+        f"abs(prediction - daily_kwh) <= {margin} AS is_covered",
+    )

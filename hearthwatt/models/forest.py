@@ -111,7 +111,8 @@ def fit_forest(
     n_shards = min(settings.n_trees, max(1, n_rows // settings.min_shard_rows))
     # A team is one task's worth of trees on one shard. Few shards are shared by several teams.
     parallelism = train.sparkSession.sparkContext.defaultParallelism
-    teams_per_shard = max(1, min(parallelism, settings.n_trees) // n_shards)
+    fills_all_cores = math.lcm(parallelism, n_shards) if n_shards < parallelism else n_shards
+    teams_per_shard = min(fills_all_cores, settings.n_trees) // n_shards
 
     # Rows with an extreme target go to several shards at a lower weight each, so that no tree is
     # blind to a rare class or an outlying meter. Squared z-scores average 1: rows at most double.

@@ -1,4 +1,4 @@
-"""Standardisation and principal components."""
+"""Standardisation, and what builds on it: principal components and drift."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.domain import METER_FEATURES
-from hearthwatt.functions.sql import array_of, literal, with_columns
+from hearthwatt.functions.sql import array_of, literal, named, with_columns
 from hearthwatt.functions.vectors import weighted_sum
 from hearthwatt.models.moments import moments_of
 from hearthwatt.session import only_row
@@ -62,3 +62,27 @@ def pca_projection(scaled: DataFrame, columns: Sequence[str] = METER_FEATURES, n
     _, vectors = np.linalg.eigh(moments.scatter if moments else np.eye(len(columns)))
     axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in vectors.T[::-1][:n_components]]
     return with_columns(scaled, **{f"pc{number}": weighted_sum(columns, axis) for number, axis in enumerate(axes, 1)})
+
+
+def feature_drift(scaler: Scaler, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per feature of the scaler, how far its distribution has moved between two sets of meters.
+
+    `mean_shift` is in the scaler's deviations. `stability_index` is the population stability index
+    over bands of half a deviation; above about 0.25, models fitted `before` should be fitted again.
+    """
+    pairs = ", ".join(f"{literal(name)}, {z_score}" for name, z_score in scaler.z_scores().items())
+    values = f"stack({len(scaler.means)}, {pairs}) AS (feature, z)"
+    both = before.selectExpr("false AS is_after", values).union(after.selectExpr("true", values))
+    bands = both.groupBy("feature", *named(band="floor(2 * least(greatest(z, -3), 3))")).agg(
+        *named(n_before="count_if(NOT is_after)", z_before="sum(IF(is_after, 0, z))"),
+        *named(n_after="count_if(is_after)", z_after="sum(IF(is_after, z, 0))"),
+    )
+    # Half a meter is added to each band, so that one that is empty on either side keeps the index finite.
+    shares = {
+        side: f"(n_{side} + 0.5D) / sum(n_{side} + 0.5D) OVER (PARTITION BY feature)" for side in ("before", "after")
+    }
+    measures = named(
+        mean_shift="try_divide(sum(z_after), sum(n_after)) - try_divide(sum(z_before), sum(n_before))",
+        stability_index="sum((after - before) * ln(after / before))",
+    )
+    return with_columns(bands, **shares).groupBy("feature").agg(*measures)

@@ -87,8 +87,8 @@ def silhouette_sweep(
 ) -> DataFrame:
     """For each k below the number of distinct meters: sizes, cost and silhouette of its best clustering."""
     points = kmeans.KMeans(scaled, METER_FEATURES, ["id"], seed)
-    usable_ks = [k for k in ks if k < points.count_distinct(at_most=max(ks) + 1)]
-    clusterings = points.best_per_k(usable_ks, n_starts)
+    n_distinct = points.count_distinct(at_most=max(ks) + 1)
+    clusterings = points.best_per_k([k for k in ks if k < n_distinct], n_starts)
 
     def grouping(clustering: kmeans.Clustering) -> Grouping:
         return Grouping(partial(kmeans.nearest_centre, centres=clustering.centres), clustering.sizes, clustering.means)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from hearthwatt.domain import LOCAL_ZONE, SLOTS_PER_DAY
 from hearthwatt.functions import times
-from hearthwatt.functions.sql import named, with_columns
+from hearthwatt.functions.sql import named, numbered_items, with_columns
 from hearthwatt.functions.sums import sum_per_slot
 from hearthwatt.functions.values import to_kwh
+from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.labels import with_type_name
 
 
@@ -34,7 +35,7 @@ def fleet_load_curve(localized: DataFrame, labels: DataFrame, zone: str = LOCAL_
     pack, slot = f"floor({half_hour} / {SLOTS_PER_DAY})", f"pmod({half_hour}, {SLOTS_PER_DAY})"
     placed = with_columns(localized, pack=pack, slot=slot)
     packed = placed.groupBy("id", "pack").agg(*named(slot_watts=sum_per_slot("watts")))
-    unpacked = with_type_name(packed, labels).selectExpr("type_name", "pack", "posexplode(slot_watts) AS (slot, watts)")
+    unpacked = with_type_name(packed, labels).selectExpr("*", numbered_items("slot_watts", "slot", "watts"))
     measured = with_columns(
         unpacked.where("watts IS NOT NULL"), window_start=times.half_hour_start(f"pack * {SLOTS_PER_DAY} + slot")
     )
@@ -46,3 +47,21 @@ def fleet_load_curve(localized: DataFrame, labels: DataFrame, zone: str = LOCAL_
         kwh_per_meter="total_kwh / n_meters",
         is_peak="row_number() OVER (PARTITION BY type_name, date ORDER BY total_kwh DESC, window_start) = 1",
     )
+
+
+def coincident_peak_load(localized: DataFrame) -> DataFrame:
+    """Per meter, its mean power in the half hours in which the whole fleet has its daily peak, and at any time.
+
+    A `peak_ratio` above 1 marks a home that weighs more on the grid's peak than its energy suggests.
+    """
+    measured = with_columns(localized.where("watts IS NOT NULL"), half_hour=times.half_hour_number("ts"))
+    loads = measured.groupBy("date", "half_hour").agg(*named(load="sum(watts)"))
+    peaks = loads.groupBy("date").agg(*named(peak="min_by(half_hour, struct(-load, half_hour))"))
+    at_peak = "FILTER (WHERE half_hour = peak)"
+    per_meter = named(
+        n_peak_readings=f"count(*) {at_peak}",
+        peak_watts=f"avg(watts) {at_peak}",
+        mean_watts="avg(watts)",
+        peak_ratio=f"IF(avg(watts) > 0, avg(watts) {at_peak} / avg(watts), NULL)",
+    )
+    return Lookup(peaks, ["date"]).join(measured).groupBy("id").agg(*per_meter)

@@ -73,7 +73,8 @@ def series_dataset(daily: DataFrame) -> DataFrame:
 def with_segments(days: DataFrame, segments: DataFrame) -> DataFrame:
     """Attach the learned `cluster_label` and its name `customer_type_name`. Meters without a segment are dropped."""
     name = aliased(customer_type_name=label_name("cluster_label"))
-    return days.join(segments.selectExpr("id", "cluster_label", *name), "id")
+    # The days are already sorted by meter. Unhinted, Spark may take them for the smaller side and broadcast them.
+    return days.join(segments.selectExpr("id", "cluster_label", *name).hint("merge"), "id")
 
 
 def forecast_dataset(daily: DataFrame, segments: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatt.functions.sql import named, with_columns
 from hearthwatt.session import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -16,13 +17,17 @@ ROWS_PER_SALT = 2_000_000
 # Every other key holds less than one in this many rows and is joined as it is.
 _MAX_SALTED_KEYS = 100_000
 
+# The bit set that sifts facts before a shuffle has this many 64-bit words, and is used while it stays sparse.
+_SIEVE_WORDS = 1_000_000
+_MAX_SIEVED_KEYS = 16 * _SIEVE_WORDS
+
 
 class Lookup:
     """A narrow table with at most one row per key, computed and counted once.
 
-    Up to `max_broadcast_rows` it is broadcast and the facts are not shuffled. Beyond
-    that both sides are shuffled, and each hot key is dealt over as many tasks as its
-    rows need. `count_column` names a column of the table that already tells how many
+    Up to `max_broadcast_rows` it is broadcast and the facts are not shuffled. Beyond that,
+    the facts that can match are shuffled, and each hot key is dealt over as many tasks as
+    its rows need. `count_column` names a column of the table that already tells how many
     facts each key has; without it, the facts are counted.
     """
 
@@ -38,13 +43,16 @@ class Lookup:
         self._keys = list(keys)
         self._count_column = count_column
         self._rows_per_salt = rows_per_salt
-        self._is_small = self.table.count() <= max_broadcast_rows
+        self._n_rows = self.table.count()
+        self._is_small = self._n_rows <= max_broadcast_rows
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """`facts` joined with the table; `how` is 'inner', 'left', 'left_semi' or 'left_anti'."""
         if self._is_small:
             return facts.join(F.broadcast(self.table), self._keys, how)
 
+        if how in ("inner", "left_semi") and self._n_rows <= _MAX_SIEVED_KEYS:
+            facts = self._possible_matches(facts)
         hot_keys = F.broadcast(self._hot_keys(facts))
         n_salts = F.coalesce("_n_salts", F.lit(1))
         # The partition number also spreads exact copies, and a retried task finds it unchanged.
@@ -57,6 +65,15 @@ class Lookup:
         )
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
+    def _possible_matches(self, facts: DataFrame) -> DataFrame:
+        """All facts that have a match, and a few that do not: those whose key hashes like one of the table's."""
+        types = dict(self.table.dtypes)
+        key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in self._keys)})"
+        word, bit = f"pmod(shiftright({key_hash}, 6), {_SIEVE_WORDS})", f"shiftleft(1L, int({key_hash} & 63))"
+        sieve = self.table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+        sifted = with_columns(facts, _word=word).join(F.broadcast(sieve), "_word").where(f"_bits & {bit} != 0")
+        return sifted.drop("_word", "_bits")
+
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         if self._count_column:
             counts = self.table.select(*self._keys, F.col(self._count_column).alias("count"))

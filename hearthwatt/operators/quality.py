@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from hearthwatt.domain import LOCAL_ZONE
 from hearthwatt.functions import times
-from hearthwatt.functions.sql import aliased, named, with_columns
+from hearthwatt.functions.sql import aliased, literal, named, with_columns
+from hearthwatt.functions.values import to_kwh
 from hearthwatt.operators.activity import IN_DATE_ORDER
 from hearthwatt.operators.readings import localize_readings, parse_readings
 
+MIN_COVERAGE = 0.8
+
 
 def meter_data_quality(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per meter: counts of invalid times, missing power, repeats, conflicts and late deliveries.
@@ -62,3 +65,28 @@ def day_completeness(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         ),
     )
     return with_columns(dates, is_complete="n_covered = n_expected")
+
+
+def corrected_daily_consumption(
+    readings: DataFrame, min_coverage: float = MIN_COVERAGE, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Daily energy as delivered, beside what remains when each half hour counts once and small holes are filled.
+
+    `measured_kwh` takes the last delivered finite value of each half hour. `corrected_kwh` scales it up
+    to the whole day, and is null if less than `min_coverage` of the day was measured.
+    """
+    latest = "max(IF(watts IS NULL, NULL, struct(received_at, watts))).watts"
+    half_hours = (
+        localize_readings(readings, zone)
+        .groupBy("id", "date", *named(half_hour=times.half_hour_number("ts")))
+        .agg(*named(delivered="sum(watts)", latest=latest))
+    )
+    days = half_hours.groupBy("id", "date").agg(
+        *named(
+            daily_kwh=to_kwh("coalesce(sum(delivered), 0)"),
+            measured_kwh=to_kwh("coalesce(sum(latest), 0)"),
+            coverage=f"count(latest) / {times.half_hours_in_day('date', zone)}",
+        )
+    )
+    corrected = f"IF(coverage >= {literal(min_coverage)}, try_divide(measured_kwh, coverage), NULL)"
+    return with_columns(days, corrected_kwh=corrected)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from hearthwatt.domain import DEFAULT_SEED, SLOTS_PER_DAY
 from hearthwatt.functions import calendar, draws, times
-from hearthwatt.functions.sql import aliased, literal, named, with_columns
+from hearthwatt.functions.sql import aliased, literal, named, numbered_items, with_columns
 from hearthwatt.functions.sums import array_total
 from hearthwatt.functions.values import label_name
 from hearthwatt.operators.joins import MAX_BROADCAST_ROWS, Lookup, distinct_keys
@@ -89,7 +89,7 @@ class DayShapes:
     def resolve(self, requests: DataFrame) -> DataFrame:
         """The shapes of every `customer_type` in `requests`, one row per weekend flag and slot."""
         shapes = self.attach(with_columns(distinct_keys(requests, ["customer_type"]), is_weekend=_BOTH_FLAGS))
-        slots = shapes.selectExpr("*", "posexplode(base_shares) AS (slot, share)")
+        slots = shapes.selectExpr("*", numbered_items("base_shares", "slot", "share"))
         return slots.selectExpr(*STRATUM, "slot", "share", "stds[slot] AS std", "origin")
 
     def perturb(self, days: DataFrame) -> DataFrame:
@@ -146,8 +146,7 @@ class CurveGenerator:
         return self.shapes.perturb(self.energies.sample(days))
 
     def _slots(self, days: DataFrame) -> DataFrame:
-        # The outer form spares Spark from computing the noise once more just to check that the array is not empty.
-        slots = self.generate(days).selectExpr("*", "posexplode_outer(shares) AS (slot, share)")
+        slots = self.generate(days).selectExpr("*", numbered_items("shares", "slot", "share"))
         return with_columns(slots, step_kwh="share * daily_kwh", base_share="base_shares[slot]")
 
     def curves(self, requests: DataFrame) -> DataFrame:

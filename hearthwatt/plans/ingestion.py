@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.functions.draws import random_bits, uniform
 from hearthwatt.functions.sql import literal
+from hearthwatt.functions.times import DAY_SECONDS
 from hearthwatt.operators.readings import localize_readings
 from hearthwatt.session import only_row
 from hearthwatt.sources import exports
@@ -26,6 +27,7 @@ LATEST_READINGS = Table(
     "id bigint, ts timestamp, valeur double, received_at timestamp",
     keys=("id", "ts"),
     precedence=("received_at", "valeur"),
+    day_number=f"(unix_seconds(ts) DIV {DAY_SECONDS})",
 )
 
 

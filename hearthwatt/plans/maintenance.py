@@ -13,8 +13,14 @@ from hearthwatt.session import materialize
 from hearthwatt.sources.exports import readings_in
 from hearthwatt.sources.store import Batch, Store, Table
 
-DAY_TOTALS_SCHEMA = "id bigint, date date, daily_kwh double, day_watts double, n_readings bigint"
-DAILY = Table("daily", f"{DAY_TOTALS_SCHEMA}, n_from_files bigint", keys=("id", "date"))
+
+def day_totals_table(extra_columns: str) -> Table:
+    """The declaration of a stored table of `day_totals` with further columns."""
+    schema = f"id bigint, date date, daily_kwh double, day_watts double, n_readings bigint, {extra_columns}"
+    return Table("daily", schema, keys=("id", "date"), day_number="unix_date(date)")
+
+
+DAILY = day_totals_table("n_from_files bigint")
 
 # Season means are stored beside the features, so that the season ratios can be redone without the days.
 FEATURES = Table(

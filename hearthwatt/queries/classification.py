@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatt.models import classifiers
-from hearthwatt.operators.readings import day_totals, localize_readings
+from hearthwatt.models import classifiers, scaling
+from hearthwatt.operators.features import customer_features
+from hearthwatt.operators.readings import add_day_totals, day_totals, localize_readings
 from hearthwatt.plans import scoring, selection, training
 from hearthwatt.queries import inputs
 from hearthwatt.queries.behaviour import CUSTOMER_FEATURES_SQL
@@ -43,6 +44,12 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read("compare_classifiers")
 
 
+def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of home the segments and each classifier mistake for each other, on the same test meters."""
+    study = inputs.study(spark, data_dir)
+    return classifiers.confusion_matrices(study.trainer.fit_all(), study.holdout.where("is_test"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that drive the regression and the forest, ranked, with each model's top twelve marked."""
     fitted = inputs.study(spark, data_dir).trainer.fit_all([classifiers.LOGISTIC, classifiers.FOREST])
@@ -83,13 +90,24 @@ FROM counts
 """
 
 
+def _arrived_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return day_totals(localize_readings(readings_in(read_input(spark, data_dir, "reading_files"))))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far new files move the distribution of each feature, which tells when the saved models need refitting."""
+    study = inputs.unlabelled_study(spark, data_dir)
+    current = customer_features(add_day_totals(study.totals.union(_arrived_days(spark, data_dir))))
+    return scaling.feature_drift(study.scaler, study.features, current)
+
+
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All meters, new ones included, labelled after new files by models that were saved before those files came."""
     study, results = inputs.study(spark, data_dir), inputs.new_results(spark)
     training.publish_segments(study, results)
     training.publish_classifiers(study, results)
-    arrived = day_totals(localize_readings(readings_in(read_input(spark, data_dir, "reading_files"))))
-    return replace_table(scoring.rescore_meters(results, study.totals, arrived), new_folder(spark, "scores"))
+    scores = scoring.rescore_meters(results, study.totals, _arrived_days(spark, data_dir))
+    return replace_table(scores, new_folder(spark, "scores"))
 
 
 def nested_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,11 @@ def forecast_metrics_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasters.metrics_by_type(inputs.unlabelled_study(spark, data_dir).backtest)
 
 
+def fleet_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest added up per date and segment, where errors of single homes cancel and bias shows."""
+    return forecasters.fleet_totals(inputs.unlabelled_study(spark, data_dir).backtest)
+
+
 def requested_meter_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested meter's actual and predicted series from the written backtest, ready for a chart."""
     predictions = replace_table(inputs.unlabelled_study(spark, data_dir).backtest, new_folder(spark, "predictions"))
@@ -163,3 +168,8 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest repeated at five successive cutoffs, to see whether the linear model wins all year round."""
     return forecasters.rolling_origin_backtest(history.series_dataset(inputs.daily(spark, data_dir)))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test day's linear forecast with a range meant to hold nine outcomes in ten, and whether it did."""
+    return forecasters.forecast_intervals(history.series_dataset(inputs.daily(spark, data_dir)))

@@ -9,7 +9,7 @@ from hearthwatt.operators.profiles import energy_pool
 from hearthwatt.operators.readings import day_totals
 from hearthwatt.queries import inputs
 from hearthwatt.queries.behaviour import ACTIVE_DAYS_SQL
-from hearthwatt.queries.consumption import PARSED_READINGS_SQL, VALID_READINGS_SQL
+from hearthwatt.queries.consumption import DAILY_CONSUMPTION_SQL, PARSED_READINGS_SQL, VALID_READINGS_SQL
 from hearthwatt.queries.labels import LOAD_LABELS_SQL
 from hearthwatt.session import new_folder
 from hearthwatt.sources.tables import replace_table
@@ -55,6 +55,26 @@ GROUP BY id, date
 """
 
 
+def corrected_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much resent readings inflate and missing ones deflate each day's energy, and the energy without both."""
+    return quality.corrected_daily_consumption(inputs.readings(spark, data_dir))
+
+
+CORRECTED_DAILY_CONSUMPTION_SQL = f"""
+WITH latest AS (
+    SELECT id, date, watts FROM ({VALID_READINGS_SQL})
+    WHERE watts IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id, time_bucket(INTERVAL 30 MINUTE, ts) ORDER BY received_at DESC, watts DESC) = 1
+)
+SELECT id, date, daily_kwh, coalesce(watts, 0) / 2000 AS measured_kwh, n_covered / n_expected AS coverage,
+    CASE WHEN coverage >= 0.8 THEN measured_kwh / coverage END AS corrected_kwh
+FROM ({DAILY_CONSUMPTION_SQL})
+JOIN ({DAY_COMPLETENESS_SQL}) USING (id, date)
+LEFT JOIN (SELECT id, date, sum(watts) AS watts FROM latest GROUP BY ALL) USING (id, date)
+"""
+
+
 def occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Through the year, how many primary and secondary homes look occupied and how much they use."""
     return fleet.occupancy_by_day(inputs.flagged_days(spark, data_dir), inputs.labels(spark, data_dir))
@@ -87,6 +107,26 @@ FROM (
 """
 
 
+def coincident_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each home draws when the whole fleet peaks, beside its mean power."""
+    return fleet.coincident_peak_load(inputs.localized(spark, data_dir))
+
+
+COINCIDENT_PEAK_LOAD_SQL = f"""
+WITH measured AS (
+    SELECT *, time_bucket(INTERVAL 30 MINUTE, ts) AS start FROM ({VALID_READINGS_SQL}) WHERE watts IS NOT NULL
+),
+peaks AS (
+    SELECT start, true AS is_peak FROM measured GROUP BY date, start
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY sum(watts) DESC, start) = 1
+)
+SELECT id, count(is_peak) AS n_peak_readings, avg(watts) FILTER (is_peak) AS peak_watts, avg(watts) AS mean_watts,
+    CASE WHEN mean_watts > 0 THEN peak_watts / mean_watts END AS peak_ratio
+FROM measured LEFT JOIN peaks USING (start)
+GROUP BY id
+"""
+
+
 def approx_power_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's estimated base load, typical load and high load."""
     return sketches.power_percentiles(inputs.localized(spark, data_dir))

@@ -21,12 +21,15 @@ V = TypeVar("V")
 # of 4 MB holds over a million timestamps to parse and leaves cores idle.
 _SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
 
+# A training run generates several hundred classes; with room for them all, repeated steps reuse compiled code.
+_SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
 _MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without a web page. Without `master`, the one from spark-submit applies."""
-    builder = SparkSession.builder.appName("hearthwatt").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("hearthwatt").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return with_scan_defaults(builder.getOrCreate())

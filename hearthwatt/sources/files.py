@@ -24,6 +24,14 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"The {what} is missing: nothing was found at {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise an error if the path holds anything but a table that Spark wrote, so that a wrong path destroys nothing."""
+    system, location = _locate(spark, path)
+    if system.exists(location) and len(system.listStatus(location)):
+        if not system.globStatus(_locate(spark, f"{path}/{{part-*,_SUCCESS,_temporary}}")[1]):
+            raise FileExistsError(f"{path} holds files that are not a table, so it will not be overwritten.")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, with the scheme that Spark would assume for it."""
     system, location = _locate(spark, path)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthwatt.functions.sql import named
+from hearthwatt.functions.sql import literal, named
 from hearthwatt.session import only_row, small_table
 from hearthwatt.sources import files
 
@@ -36,6 +36,27 @@ class Table:
     """A written row replaces the stored row with the same keys. Without keys, rows are appended."""
     precedence: tuple[str, ...] = ()
     """If given, the row that is greatest in these columns wins instead of the one written last."""
+    day_number: str = ""
+    """An expression for the day that the keys lie in. Days that only one batch wrote are read without a shuffle."""
+
+
+def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    if matching is None:
+        return rows
+    if "date" in matching.columns:
+        first, last = only_row(matching, "min(date)", "max(date)")
+        rows = rows.where(f"date BETWEEN {literal(first)} AND {literal(last)}")
+    return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+
+
+def _winners(table: Table, versions: DataFrame, columns: list[str]) -> DataFrame:
+    """For each key, the version of its row that is in force."""
+    values = [name for name in columns if name not in (*table.keys, *table.precedence)]
+    per_key = versions.groupBy(*table.keys)
+    if not table.precedence:
+        return per_key.agg(*named(**{name: f"max_by({name}, _version)" for name in values})).select(*columns)
+    greatest = per_key.agg(F.max(F.struct(*table.precedence, *values)).alias("winner"))
+    return greatest.select(*table.keys, "winner.*").select(*columns)
 
 
 class Snapshot:
@@ -63,26 +84,22 @@ class Snapshot:
         return self.spark.read.schema(table.schema).parquet(*[f"{self._folder}/{part}" for part in parts])
 
     def _merge(self, table: Table, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
-        has_versions = bool(table.keys) and len(parts) > 1
-        if has_versions:
-            versions = [self._scan(table, [part]).selectExpr("*", f"{n} AS _version") for n, part in enumerate(parts)]
-            rows = reduce(DataFrame.union, versions)
-        else:
+        if not table.keys or len(parts) <= 1:
             rows = self._scan(table, parts)
-        columns = [name for name in rows.columns if name != "_version"]
-
-        if matching is not None and parts:
-            if "date" in matching.columns:
-                rows = rows.where(F.col("date").between(*only_row(matching, "min(date)", "max(date)")))
-            rows = rows.join(matching, matching.columns, "left_semi")
-
-        values = [name for name in columns if name not in (*table.keys, *table.precedence)]
-        if has_versions and table.precedence:
-            rows = rows.groupBy(*table.keys).agg(F.max(F.struct(*table.precedence, *values)).alias("winner"))
-            rows = rows.select(*table.keys, "winner.*")
-        elif has_versions:
-            rows = rows.groupBy(*table.keys).agg(*named(**{name: f"max_by({name}, _version)" for name in values}))
-        return rows.select(*columns)
+            return _narrowed(rows, matching) if parts else rows
+
+        scans = [self._scan(table, [part]) for part in parts]
+        versions = reduce(DataFrame.union, [scan.selectExpr("*", f"{n} AS _version") for n, scan in enumerate(scans)])
+        versions, columns = _narrowed(versions, matching), scans[0].columns
+        if matching is not None or not table.day_number:
+            return _winners(table, versions, columns)
+
+        # The calendar bounds this list, whatever the number of meters.
+        days = versions.groupBy(*named(day=table.day_number)).agg(*named(is_revised="min(_version) < max(_version)"))
+        revised = [str(row.day) for row in days.where("is_revised").collect()]
+        is_revised = f"{table.day_number} IN ({', '.join(revised)})" if revised else "false"
+        unrevised = versions.where(f"NOT ({is_revised})").select(*columns)
+        return _winners(table, versions.where(is_revised), columns).union(unrevised)
 
 
 class Batch(Snapshot):

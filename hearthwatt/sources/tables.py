@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthwatt.session import with_scan_defaults
+from hearthwatt.sources import files
 
 INPUT_SCHEMAS = {
     "meter_readings": "id bigint, horodate string, valeur double, received_at timestamp",
@@ -31,12 +32,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it read back."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier one."""
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**CSV_OPTIONS, sep=separator).csv(path)
 
 

@@ -13,11 +13,11 @@ from hearthwatt.functions.sql import named, struct_of, with_columns
 from hearthwatt.functions.values import to_kwh
 from hearthwatt.operators import activity, history
 from hearthwatt.operators.readings import day_totals, localize_readings
-from hearthwatt.plans.maintenance import DAY_TOTALS_SCHEMA, add_to_days
+from hearthwatt.plans.maintenance import add_to_days, day_totals_table
 from hearthwatt.session import materialize
 from hearthwatt.sources.store import Batch, Table
 
-DAILY = Table("daily", f"{DAY_TOTALS_SCHEMA}, last_received_at timestamp", keys=("id", "date"))
+DAILY = day_totals_table("last_received_at timestamp")
 STREAKS = Table(
     "streaks",
     "id bigint, th_pdl double, last_date date, is_active boolean, since_date date, streak_days bigint",

@@ -31,23 +31,31 @@ def fleet_load_update(labels: DataFrame) -> Update:
     kinds = Lookup(labels.select("id", "reference_label"), ["id"])
     window_start = times.half_hour_start(times.half_hour_number("ts"))
     is_late = times.is_late("received_at", window_start)
-    measures = {
-        "n_on_time": f"count_if(NOT {is_late})",
-        "n_late": f"count_if({is_late})",
-        "total_watts": f"sum(IF({is_late}, 0, coalesce(watts, 0)))",
-    }
+    late_reading = {name: f"IF({is_late}, {name}, NULL)" for name in ("id", "ts", "watts", "received_at")}
+    totals = {"n_on_time": "sum(n_on_time)", "n_late": "sum(n_late)", "total_watts": "sum(total_watts)"}
 
     def update(batch: Batch, readings: DataFrame) -> None:
-        valid = localize_readings(readings).select("id", "ts", "watts", "received_at").persist()
-        try:
-            batch.write(LATE_READINGS, valid.where(is_late))
-            placed = with_columns(kinds.join(valid, "left"), type_name=TYPE_NAME, window_start=window_start)
-            arrived = materialize(placed.groupBy(*FLEET_LOAD.keys).agg(*named(**measures)))
-        finally:
-            valid.unpersist()
-        stored = batch.read(FLEET_LOAD, matching=arrived.select(*FLEET_LOAD.keys)).select(*arrived.columns)
-        sums = named(**{name: f"sum({name})" for name in measures})
-        totals = stored.union(arrived).groupBy(*FLEET_LOAD.keys).agg(*sums)
-        batch.write(FLEET_LOAD, with_columns(totals, total_kwh=to_kwh("total_watts")))
+        placed = with_columns(
+            kinds.join(localize_readings(readings).select(*late_reading), "left"),
+            type_name=TYPE_NAME,
+            window_start=window_start,
+            n_on_time=f"int(NOT {is_late})",
+            n_late=f"int({is_late})",
+            total_watts=f"IF({is_late}, 0, coalesce(watts, 0))",
+            **late_reading,
+        )
+        # One scan serves both tables: punctual readings collapse into their half hours, and late ones stay apart.
+        arrived = materialize(placed.groupBy(*FLEET_LOAD.keys, *late_reading).agg(*named(**totals)))
+        batch.write(LATE_READINGS, _repeat_rows(arrived, "n_late"))
+
+        stored = batch.read(FLEET_LOAD, matching=arrived.select(*FLEET_LOAD.keys).distinct())
+        loads = stored.unionByName(arrived, allowMissingColumns=True).groupBy(*FLEET_LOAD.keys).agg(*named(**totals))
+        batch.write(FLEET_LOAD, with_columns(loads, total_kwh=to_kwh("total_watts")))
 
     return update
+
+
+def _repeat_rows(df: DataFrame, count: str, step: int = 10_000) -> DataFrame:
+    """Each row as often as its column `count` says. Counting in steps avoids one huge array for a much-copied row."""
+    steps = with_columns(df.where(f"{count} > 0"), _from=f"explode(sequence(1, {count}, {step}))")
+    return with_columns(steps, _copy=f"explode(sequence(_from, least(_from + {step - 1}, {count})))")

@@ -15,7 +15,7 @@ from hearthwatt.operators import profiles
 from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.labels import customer_types
 from hearthwatt.operators.readings import add_day_totals, day_totals, localize_readings, power_to_energy
-from hearthwatt.plans.maintenance import DAY_TOTALS_SCHEMA
+from hearthwatt.plans.maintenance import day_totals_table
 from hearthwatt.session import materialize, only_row
 from hearthwatt.sources.results import TABLE_SCHEMAS
 from hearthwatt.sources.store import Batch, Table
@@ -24,7 +24,7 @@ from hearthwatt.streaming.runner import Update
 _CELL = ("customer_type", *profiles.CELL)
 
 SLOTS = Table("slots", "id bigint, date date, slot int, watts double")
-DAYS = Table("days", f"{DAY_TOTALS_SCHEMA}, previous_kwh double", keys=("id", "date"))
+DAYS = day_totals_table("previous_kwh double")
 
 # Templates with their running sums. A cell whose days all stopped being positive stays, with `n_obs` 0.
 TEMPLATES = Table(
@@ -38,17 +38,23 @@ def templates_update(labels: DataFrame) -> Update:
     """An update that folds readings into `TEMPLATES`."""
     types = materialize(customer_types(labels))
 
+    def with_day(slots: DataFrame, days: DataFrame) -> DataFrame:
+        joined = Lookup(days.join(types, "id", "left"), ["id", "date"], count_column="n_readings").join(slots)
+        return with_columns(power_to_energy(joined), is_weekend=calendar.is_weekend("date"))
+
     def update(batch: Batch, readings: DataFrame) -> None:
         earlier_slots = batch.read(SLOTS)
         new_slots = batch.write(SLOTS, localize_readings(readings))
-        days = Lookup(_revise_days(batch, new_slots).join(types, "id", "left"), ["id", "date"], "n_readings")
-
-        first, last = only_row(days.table.where("previous_kwh IS NOT NULL"), "min(date)", "max(date)")
-        revised = earlier_slots.where(f"date BETWEEN {literal(first)} AND {literal(last)}")
-        slots = with_columns(new_slots, is_new="true").union(with_columns(revised, is_new="false"))
-        signed = with_columns(power_to_energy(days.join(slots)), sign="explode(IF(is_new, array(1), array(1, -1)))")
-        day_total = "IF(sign > 0, daily_kwh, previous_kwh)"
-        terms = with_columns(signed, daily_kwh=day_total, is_weekend=calendar.is_weekend("date"))
+        days = _revise_days(batch, new_slots)
+        terms = with_columns(with_day(new_slots, days), sign="1")
+
+        revised_days = days.where("previous_kwh IS NOT NULL")
+        first, last = only_row(revised_days, "min(date)", "max(date)")
+        if first is not None:
+            earlier = with_day(earlier_slots.where(f"date BETWEEN {literal(first)} AND {literal(last)}"), revised_days)
+            out_and_in = with_columns(earlier, sign="explode(array(-1, 1))")
+            terms = terms.unionByName(with_columns(out_and_in, daily_kwh="IF(sign < 0, previous_kwh, daily_kwh)"))
+
         change = profiles.template_sums(terms, "customer_type", "sign")
         running = named(**{name: f"sum({name})" for name in (*profiles.SUM_PARTS, "n_obs")})
         sums = batch.read(TEMPLATES).select(*change.columns).union(change).groupBy(*_CELL).agg(*running)

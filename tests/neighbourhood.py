@@ -21,7 +21,12 @@ CAMPAIGNS = [dt.date(2025, *day) for day in ((1, 13), (2, 10), (3, 27), (5, 12),
 BAD_TIMES = [None, "", "unknown", "2025-02-30T10:00:00Z", "2025-03-01T24:00:00Z", " 2025-03-01T10:00:00", 'a;"b"\nc']
 
 SCHEMAS = {
-    "meter_readings": {"id": "int64", "horodate": "string", "valeur": "double", "received_at": pa.timestamp("us", "UTC")},
+    "meter_readings": {
+        "id": "int64",
+        "horodate": "string",
+        "valeur": "double",
+        "received_at": pa.timestamp("us", "UTC"),
+    },
     "meter_labels": {"id": "int64", "label": "int32", "cluster": "int32"},
     "reading_files": {"file_name": "string", "content": "string"},
     "curve_requests": {

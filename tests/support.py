@@ -32,8 +32,8 @@ def days_of(meter: int, first: str, energies) -> list[tuple]:
 def as_frame(result: DataFrame | pa.Table) -> pd.DataFrame:
     """A result in a fixed row order, with instants as UTC times without zone."""
     rows = result.toArrow() if isinstance(result, DataFrame) else result
-    plain = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in rows.schema]
-    keys = sorted((field for field in plain if not pa.types.is_nested(field.type)), key=lambda f: f.type == pa.float64())
+    plain = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in rows.schema]
+    keys = sorted((f for f in plain if not pa.types.is_nested(f.type)), key=lambda f: f.type == pa.float64())
     return rows.cast(pa.schema(plain)).sort_by([(key.name, "ascending") for key in keys]).to_pandas()
 
 

@@ -1,6 +1,7 @@
 """The sampling and classification queries against brute force and held-out meters."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
@@ -116,3 +117,23 @@ def test_nested_selection_tests_only_the_candidate_that_validation_chose(tables)
     assert chosen.n_test.sum() == tables.meters.reference_label_name.count()
     assert chosen.n_train.sum() == 2 * len(tables.meters)
     assert chosen.test_score.mean() > 0.3
+
+
+def test_confusion_matrices_count_the_test_meters_of_every_model(tables):
+    answers = {model: tables.run(name).query("is_test") for model, name in QUERY_OF_MODEL.items()}
+    answers["Segments"] = answers["MLP"].assign(prediction=lambda rows: rows.cluster_label)
+    matrices = tables.run("confusion_matrices").groupby("model").n.agg(list)
+    for model, test in answers.items():
+        expected = brute_force.scores(test.reference_label, test.prediction)
+        assert matrices[model] == [expected[cell] for cell in CONFUSION_CELLS]
+
+
+def test_drift_compares_the_features_before_and_after_new_files(tables):
+    drift = tables.run("feature_drift").set_index("feature")
+    after = brute_force.standardize(tables.sql(REFRESH_CUSTOMER_FEATURES_SQL)[FEATURES], tables.meters[FEATURES])
+    assert_allclose(drift.mean_shift[FEATURES], after.mean(), atol=1e-8)
+    for name in FEATURES:
+        bands = [np.floor(2 * side[name].clip(-3, 3)).value_counts() for side in (tables.scaled, after)]
+        counts = pd.concat(bands, axis=1).fillna(0).to_numpy() + 0.5
+        old, new = (counts / counts.sum(axis=0)).T
+        assert drift.stability_index[name] == pytest.approx((new - old) @ np.log(new / old))

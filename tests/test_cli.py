@@ -27,7 +27,8 @@ def site(spark, tmp_path_factory):
     (folder / "exports").mkdir()
     dates = [dt.date(2025, 5, 1) + dt.timedelta(n) for n in range(N_DAYS)]
     for meter in range(N_METERS):
-        lines = [f"{meter};{at.isoformat()};{250 * (day.weekday() % (meter + 2))}" for day in dates for at in half_hours(day)]
+        watts = {at: 250 * (day.weekday() % (meter + 2)) for day in dates for at in half_hours(day)}
+        lines = [f"{meter};{at.isoformat()};{power}" for at, power in watts.items()]
         (folder / "exports" / f"{meter}.csv").write_text("\n".join(["id;horodate;valeur", *lines, "broken"]))
     (folder / "labels.csv").write_text("id,label,cluster\n0,1,0\n1,1,0\n2,0,0\n3,0,0\n")
     Results(spark, str(folder / "run")).begin()

@@ -58,7 +58,7 @@ def test_thresholds_come_from_positive_days_and_include_equal_days(table):
 def test_absent_dates_neither_break_a_streak_nor_count_as_a_gap(table):
     flagged = activity.active_days(table(DAILY, days_of(1, "2024-01-01", [5, None, 5, 0, None, None, 0])))
     assert tuple(activity.runs_and_gaps(flagged).first()) == (1, 1, 2, 2, 2, 2)
-    assert tuple(activity.absence_periods(flagged).first()) == (1, dt.date(2024, 1, 4), dt.date(2024, 1, 7), 2, 4, 0, True)
+    assert activity.absence_periods(flagged).collect() == [(1, dt.date(2024, 1, 4), dt.date(2024, 1, 7), 2, 4, 0, True)]
 
 
 def test_variation_is_zero_for_one_day_and_for_days_that_cancel(table):
@@ -72,7 +72,8 @@ def test_undefined_and_infinite_values_become_zero(table):
 
 
 def test_only_days_with_14_earlier_ones_can_be_forecast(table):
-    daily = table(DAILY, days_of(1, "2024-01-01", [*range(1, 8), None, *range(8, 16)]) + days_of(2, "2024-01-01", [9] * 15))
+    rising = days_of(1, "2024-01-01", [*range(1, 8), None, *range(8, 16)])
+    daily = table(DAILY, rising + days_of(2, "2024-01-01", [9] * 15))
     segments = table("id bigint, cluster_label int", [(1, 1)])
     (row,) = history.forecast_dataset(daily, segments).collect()
     assert (row.daily_kwh, row.lag_1, row.lag_2, row.lag_7, row.lag_14) == (15, 14, 13, 8, 1)

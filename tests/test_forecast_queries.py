@@ -39,7 +39,8 @@ def test_dataset_has_the_13_features_of_every_day_with_enough_history(tables, da
 def test_linear_forecast_is_the_least_squares_fit_of_the_training_rows(tables, dataset):
     train, result = dataset[~dataset.is_test], tables.run("forecast_linear")
     assert result.is_test.equals(dataset.is_test)
-    assert_allclose(result.prediction, least_squares(train[list(FORECAST_FEATURES)], train.daily_kwh)(dataset), atol=1e-6)
+    predict = least_squares(train[list(FORECAST_FEATURES)], train.daily_kwh)
+    assert_allclose(result.prediction, predict(dataset), atol=1e-6)
 
 
 def test_forest_beats_the_baselines_on_training_and_on_test_rows(tables, dataset):
@@ -96,7 +97,8 @@ def test_recursive_forecast_equals_a_day_by_day_loop(tables, dataset):
     result = tables.run("recursive_forecast")
     assert len(result) == 14 * len(dates)
     for horizon in range(1, 15):
-        inputs = pd.DataFrame({"date": dates + dt.timedelta(horizon), **{f"lag_{n}": past[:, -n] for n in (1, 2, 7, 14)}})
+        lags = {f"lag_{n}": past[:, -n] for n in (1, 2, 7, 14)}
+        inputs = pd.DataFrame({"date": dates + dt.timedelta(horizon), **lags})
         inputs["rolling_mean_7"], inputs["rolling_mean_14"] = past[:, -7:].mean(axis=1), past[:, -14:].mean(axis=1)
         inputs["rolling_std_7"] = past[:, -7:].std(axis=1, ddof=1)
         past = np.column_stack([past, predict(with_calendar(inputs))])
@@ -129,3 +131,25 @@ def test_nested_selection_validates_before_and_tests_after_each_cutoff(tables, d
         validation = dataset[(dataset.date > start) & (dataset.date <= cutoff)]
         assert row.validation_score == pytest.approx(rmse(validation.lag_7 - validation.daily_kwh))
         assert (row.n_train, row.n_train + row.n_test) == ((dataset.date <= cutoff).sum(), (dataset.date <= end).sum())
+
+
+def test_fleet_backtest_adds_up_the_meters(tables):
+    values = ["daily_kwh", *FORECASTERS.values()]
+    expected = tables.run("forecast_backtest").groupby(["date", "customer_type_name"])
+    result = tables.run("fleet_forecast_backtest")
+    assert list(result.n_meters) == list(expected.size())
+    assert_allclose(result[values], expected[values].sum(), atol=1e-9)
+
+
+def test_intervals_are_calibrated_on_dates_that_the_model_has_not_seen(tables, dataset):
+    dates = sorted(set(dataset.date))
+    is_fitted = dataset.date <= dates[len(dates) * 3 // 5]
+    prediction = least_squares(dataset.loc[is_fitted, list(SERIES_FEATURES)], dataset.daily_kwh[is_fitted])(dataset)
+    scale = 1 + dataset.rolling_std_7
+    misses = ((prediction - dataset.daily_kwh).abs() / scale)[~is_fitted & ~dataset.is_test]
+    margin = np.quantile(misses, 0.9, method="inverted_cdf") * scale[dataset.is_test]
+    result = tables.run("forecast_intervals")
+    assert_allclose(result.prediction, prediction[dataset.is_test], atol=1e-6)
+    assert_allclose(result.upper_kwh - result.prediction, margin, rtol=2e-3)
+    assert_allclose(result.prediction - result.lower_kwh, margin, rtol=2e-3)
+    assert (result.is_covered == result.daily_kwh.between(result.lower_kwh, result.upper_kwh)).all()

@@ -55,7 +55,8 @@ def test_ingesting_a_folder_again_adds_only_its_new_files(spark, tmp_path):
         (landing / name).write_text("id;horodate;valeur\n1;t;5\n1;t;5\nx;t;5\n")
         ingestion.ingest_folder(store, str(landing))
     assert list(as_frame(store.read(ingestion.READINGS)).file_name) == ["a.csv", "a.csv", "b.csv", "b.csv"]
-    assert sorted(store.read(ingestion.QUARANTINE).collect()) == [(name, "x;t;5", "bad_id") for name in ("a.csv", "b.csv")]
+    quarantined = sorted(store.read(ingestion.QUARANTINE).collect())
+    assert quarantined == [("a.csv", "x;t;5", "bad_id"), ("b.csv", "x;t;5", "bad_id")]
 
 
 def test_an_older_delivery_never_replaces_a_newer_one(spark, table, tmp_path):
@@ -66,7 +67,8 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, table, tmp_path):
     store = Store(spark, str(tmp_path))
     for rows in (newer, older, older):
         ingestion.upsert_latest_readings(store, table(INPUT_SCHEMAS["meter_readings"], rows))
-    assert sorted(store.read(ingestion.LATEST_READINGS).select("id", "valeur").collect()) == [(1, None), (2, -5), (3, 2)]
+    latest = store.read(ingestion.LATEST_READINGS).select("id", "valeur")
+    assert sorted(latest.collect()) == [(1, None), (2, -5), (3, 2)]
 
 
 def test_refreshes_touch_only_affected_meters_unless_a_season_is_new(spark, table, tmp_path):

@@ -97,14 +97,15 @@ def test_every_kind_of_predictor_answers_alike_after_saving(spark, two_kinds_of_
         save_predictor(spark, name, predictor, str(tmp_path))
         loaded_name, loaded = load_predictor(spark, str(tmp_path))
         assert loaded_name == name
-        assert_same_rows(loaded.predict(two_kinds_of_meter, "p"), predictor.predict(two_kinds_of_meter, "p"), tolerance=0)
+        assert loaded.predict(two_kinds_of_meter, "p").collect() == predictor.predict(two_kinds_of_meter, "p").collect()
 
 
 def test_a_single_class_gives_constant_classifiers(spark, two_kinds_of_meter):
     second_homes = two_kinds_of_meter.where("reference_label = 1")
     fitted = classifiers.Trainer(second_homes, "reference_label").fit_all()
     for classifier in fitted.values():
-        assert classifiers.classify(classifier, two_kinds_of_meter).where("probability != 1 OR prediction != 1").isEmpty()
+        answers = classifiers.classify(classifier, two_kinds_of_meter)
+        assert set(answers.select("probability", "prediction").collect()) == {(1, 1)}
     assert list(as_frame(classifiers.feature_importance(spark, fitted)).importance) == [0] * 38
     assert refine_labels(second_homes).isEmpty()
     assert classifiers.label_unlabelled(two_kinds_of_meter.replace(0, 9, "reference_label")).isEmpty()

@@ -21,12 +21,14 @@ def strictly_parsed(text: str) -> int | None:
         instant = dt.datetime.fromisoformat(text)
     except ValueError:
         return None
-    return (instant.replace(tzinfo=instant.tzinfo or UTC) - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta.resolution
+    since_epoch = instant.replace(tzinfo=instant.tzinfo or UTC) - dt.datetime(1970, 1, 1, tzinfo=UTC)
+    return since_epoch // dt.timedelta(microseconds=1)
 
 
 def test_every_small_corruption_of_a_time_is_judged_like_a_strict_parser(table):
     # Made-up times, each with one character replaced, inserted or removed at every position.
-    originals = ["2025-07-14T19:30:00+02:00", "2024-02-29T23:59:00Z", "2025-02-20T10:00:00", "1999-12-31 04:05:06.1234567-03:30"]
+    originals = ["2025-07-14T19:30:00+02:00", "2024-02-29T23:59:00Z", "2025-02-20T10:00:00"]
+    originals.append("1999-12-31 04:05:06.1234567-03:30")
     characters = ["", *"0123469 T:+-.Zx\n", "\N{ARABIC-INDIC DIGIT THREE}"]
     texts = {
         text[:at] + character + text[at + skipped :]

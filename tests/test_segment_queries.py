@@ -60,7 +60,8 @@ def test_sweep_finds_good_clusterings_for_every_k(tables):
 
 def test_silhouette_of_labels_is_exact(tables):
     kinds = tables.meters.reference_label_name.dropna()
-    scores = pd.Series(brute_force.silhouettes(tables.scaled.loc[kinds.index].to_numpy(), kinds.to_numpy()), kinds.index)
+    points = tables.scaled.loc[kinds.index].to_numpy()
+    scores = pd.Series(brute_force.silhouettes(points, kinds.to_numpy()), kinds.index)
     result = tables.run("silhouette_of_labels")
     assert list(result.scope) == ["RP", "RS", "all"]
     assert list(result.n_meters) == [*scores.groupby(kinds).size(), len(scores)]
@@ -109,7 +110,8 @@ def test_templates_per_segment_count_every_meter(tables):
     second_homes = list(tables.learned_labels[tables.learned_labels == 1].index)
     relabelled = f"SELECT DISTINCT id, (id IN {second_homes})::INT AS label, 0 AS cluster FROM meter_readings"
     expected = tables.sql(f"WITH meter_labels AS ({relabelled}) {PROFILE_TEMPLATES_SQL}")
-    assert_same_rows(tables.run("segment_profile_templates"), expected.rename(columns={"customer_type": "cluster_label"}))
+    result = tables.run("segment_profile_templates")
+    assert_same_rows(result, expected.rename(columns={"customer_type": "cluster_label"}))
 
 
 def test_daily_export_carries_flags_calendar_and_both_labels(tables):
