@@ -28,8 +28,9 @@ CLASSIFIERS = (LOGISTIC, FOREST, NETWORK)
 
 N_TOP_FEATURES = 12
 
-# The optimisers run a job per iteration; a task should have this many rows to be worth starting.
-_MIN_TASK_ROWS = 1000
+# The optimisers run a job per iteration. A task needs this many rows to do more work than it costs to start.
+_NETWORK_TASK_ROWS = 1000
+_LOGISTIC_TASK_ROWS = 50_000
 
 
 class Trainer:
@@ -40,8 +41,8 @@ class Trainer:
 
     def __init__(self, train: DataFrame, target: str, seed: int = DEFAULT_SEED):
         self.class_sizes = class_sizes(train, target)
-        parallelism = train.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(1, min(parallelism, sum(self.class_sizes.values()) // _MIN_TASK_ROWS))
+        self.n_meters = sum(self.class_sizes.values())
+        n_tasks = max(1, min(train.sparkSession.sparkContext.defaultParallelism, self.n_meters // _NETWORK_TASK_ROWS))
         answers = aliased(label=f"double({target})", weight=class_weight(target, self.class_sizes))
         rows = train.selectExpr("id", *METER_FEATURES, *answers)
         # A fixed layout makes the iterative fits repeatable.
@@ -54,13 +55,14 @@ class Trainer:
         if len(self.class_sizes) < 2:
             return self._only_class()
         estimator = LogisticRegression(
-            regParam=1.0 / (inverse_penalty * sum(self.class_sizes.values())),
+            regParam=1.0 / (inverse_penalty * self.n_meters),
             standardization=False,
             weightCol="weight",
             maxIter=2000,
             tol=1e-10,
         )
-        return ScaledClassifier.fit(estimator, self._rows, self._scaler)
+        rows = self._rows.coalesce(math.ceil(self.n_meters / _LOGISTIC_TASK_ROWS))
+        return ScaledClassifier.fit(estimator, rows, self._scaler)
 
     def forest(self, n_trees: int = 300, max_depth: int = 10) -> Predictor:
         """Class-balanced random forest on unscaled features."""

@@ -45,7 +45,8 @@ class ForestSettings:
     """None lets all features compete at every split."""
     seed: int = DEFAULT_SEED
     min_shard_rows: int = 10_000
-    max_task_rows: int = 500_000
+    """Larger shards give each tree more rows to learn from, and take longer in proportion."""
+    max_task_rows: int = 250_000
 
 
 def _to_nodes(table: pa.Table) -> np.ndarray:
@@ -69,6 +70,7 @@ class Forest:
     def predict(self, df: DataFrame, output: str) -> DataFrame:
         leaf_values = self.nodes["value"][self.nodes["feature"] == trees.LEAF]
         lowest, highest = leaf_values.min(), leaf_values.max()
+        # The settings bound the size of this broadcast; see `ForestSettings`.
         shared = df.sparkSession.sparkContext.broadcast((trees.routing_table(self.nodes), self.nodes["value"].copy()))
 
         @F.arrow_udf("double")
@@ -105,41 +107,50 @@ def fit_forest(
     weight: str = "1",
 ) -> Forest:
     """Fit a forest on all rows of `train`, which must not be empty. `keys` identify a row."""
-    n_rows, mean, variance = only_row(train, "count(*)", f"float(avg({target}))", f"float(var_pop({target}))")
+    # Single precision hides the order of summation, so that the same rows are always dealt alike.
+    rough_mean = f"float(avg({target}))"
+    rough_variance = f"float(var_pop({target}) + pow(avg({target}) - {rough_mean}, 2))"
+    n_rows, mean, variance = only_row(train, "count(*)", rough_mean, rough_variance)
     if not n_rows:
         raise ValueError("A forest needs at least one training row.")
-    n_shards = min(settings.n_trees, max(1, n_rows // settings.min_shard_rows))
-    # A team is one task's worth of trees on one shard. Few shards are shared by several teams.
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    fills_all_cores = math.lcm(parallelism, n_shards) if n_shards < parallelism else n_shards
-    teams_per_shard = min(fills_all_cores, settings.n_trees) // n_shards
-
-    # Rows with an extreme target go to several shards at a lower weight each, so that no tree is
-    # blind to a rare class or an outlying meter. Squared z-scores average 1: rows at most double.
-    extremeness = f"try_divide(pow({target} - {literal(mean)}, 2), {literal(variance)})"
     rows = train.selectExpr(
         *features,
         *aliased(
             _target=f"double({target})",
             _weight=weight,
             _bits=draws.random_bits("forest", settings.seed, *keys),
-            _copies=f"int(least(greatest({extremeness}, 1), {n_shards}))",
+            _extremeness=f"try_divide(pow({target} - {literal(mean)}, 2), {literal(variance)})",
         ),
     )
-    shard = f"(pmod(_bits, {n_shards}) + _copy % _copies) % {n_shards}"
-    dealt = with_columns(
-        with_columns(rows, _copy=f"explode(sequence(0, _copies * {teams_per_shard} - 1))"),
-        team=f"int({shard} + {n_shards} * (_copy DIV _copies))",
-        _weight="_weight / _copies",
-    ).drop("_copy", "_copies")
-
-    if 2 * n_rows / n_shards <= settings.max_task_rows or n_shards < settings.n_trees:
-        nodes = _grow_whole(dealt, features, settings, n_shards, n_shards * teams_per_shard)
+
+    n_shards = min(settings.n_trees, max(1, n_rows // settings.min_shard_rows))
+    if n_shards == settings.n_trees and 2 * n_rows / n_shards > settings.max_task_rows:
+        nodes = _grow_in_stages(_deal(rows, n_shards, n_shards), features, settings, n_rows)
     else:
-        nodes = _grow_in_stages(dealt, features, settings, n_rows)
+        n_teams = _team_count(n_shards, settings.n_trees, train.sparkSession.sparkContext.defaultParallelism)
+        nodes = _grow_whole(_deal(rows, n_shards, n_teams), features, settings, n_shards, n_teams)
     return Forest(tuple(features), nodes)
 
 
+def _team_count(n_shards: int, n_trees: int, n_cores: int) -> int:
+    """A team is one task's worth of trees on one shard. With fewer shards than cores, each has several teams."""
+    fills_all_cores = math.lcm(n_cores, n_shards) if n_shards < n_cores else n_shards
+    return min(fills_all_cores, n_trees) // n_shards * n_shards
+
+
+def _deal(rows: DataFrame, n_shards: int, n_teams: int) -> DataFrame:
+    """Give each row to every `team` of a random shard.
+
+    Rows with an extreme target go to several shards at a lower weight each, so that no tree is blind to
+    a rare class or an outlying meter. Extremeness, the squared z-score, averages 1: rows at most double.
+    """
+    shared = with_columns(rows, _n_shards=f"int(least(greatest(_extremeness, 1), {n_shards}))")
+    copies = with_columns(shared, _copy=f"explode(sequence(0, _n_shards * {n_teams // n_shards} - 1))")
+    shard = f"(pmod(_bits, {n_shards}) + _copy % _n_shards) % {n_shards}"
+    team = f"int({shard} + {n_shards} * (_copy DIV _n_shards))"
+    return with_columns(copies, team=team, _weight="_weight / _n_shards").drop("_extremeness", "_n_shards", "_copy")
+
+
 def _examples(rows: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, ...]:
     """Feature columns, their sort orders, targets and weights, independent of the order of arrival."""
     rows = rows.sort_by("_bits")

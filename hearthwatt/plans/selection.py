@@ -95,7 +95,7 @@ def _try_classifiers(
         counts = metrics.confusion_counts("reference_label", classifiers.predicted_class(f"probability_{index}"))
         scores.append(metrics.scores_of(**counts)["f1"])
     per_fold = test.groupBy("fold").agg(*named(n_test="count(*)", f1s=array_of(scores))).collect()
-    return {fold: _Trial(sum(trainer.class_sizes.values()), n_test, f1s) for fold, n_test, f1s in per_fold}
+    return {fold: _Trial(trainer.n_meters, n_test, f1s) for fold, n_test, f1s in per_fold}
 
 
 def _select_classifiers(study: Study, candidates: Sequence[Candidate], n_folds: int) -> list[tuple]:

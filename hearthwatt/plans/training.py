@@ -22,7 +22,7 @@ from hearthwatt.operators.sampling import balanced_cohort
 from hearthwatt.operators.synthesis import CurveGenerator
 from hearthwatt.plans.cohort import CohortExport
 from hearthwatt.plans.study import Study
-from hearthwatt.session import materialize, new_folder, only_row, run_concurrently
+from hearthwatt.session import materialize, only_row, run_concurrently, scratch_folder
 from hearthwatt.sources import files
 from hearthwatt.sources.exports import read_readings
 from hearthwatt.sources.label_file import read_labels
@@ -138,7 +138,8 @@ def train_and_publish(
 ) -> Results:
     """Run the whole job on export files and a label file, replacing any earlier run in `output_folder`.
 
-    With `cohort_per_class`, it runs on that many meters of each kind instead of all meters.
+    With `cohort_per_class`, it runs on that many meters of each kind instead of all meters. Unreadable
+    lines are skipped; `plans.ingestion` is the way to keep them with their reasons.
     """
     reading_paths = [reading_paths] if isinstance(reading_paths, str) else list(reading_paths)
     labels = read_labels(spark, label_path)
@@ -166,6 +167,7 @@ def train_on_tables(
 
     # The study passes over the readings twice, so their text is parsed once into a narrow table.
     slots = localize_readings(readings).select("id", "date", "slot", "watts")
-    localized = power_to_energy(replace_table(slots, new_folder(spark, "slots")))
-    publish_study(Study(localized, materialize(labels), seed), results, inputs)
+    with scratch_folder(spark, "slots") as folder:
+        localized = power_to_energy(replace_table(slots, folder))
+        publish_study(Study(localized, materialize(labels), seed), results, inputs)
     return results

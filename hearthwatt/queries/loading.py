@@ -8,7 +8,7 @@ from hearthwatt.plans import ingestion, maintenance
 from hearthwatt.queries import inputs
 from hearthwatt.queries.behaviour import CUSTOMER_FEATURES_SQL
 from hearthwatt.queries.consumption import VALID_READINGS_SQL
-from hearthwatt.session import new_folder
+from hearthwatt.session import scratch_folder
 from hearthwatt.sources import exports
 from hearthwatt.sources.tables import read_input
 
@@ -39,9 +39,10 @@ FROM split body JOIN (SELECT * FROM split WHERE line_no = 1) header USING (file_
 
 def ingest_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of export files loaded into a typed readings table, with unreadable lines put in quarantine."""
-    landing, store = new_folder(spark, "landing"), inputs.new_store(spark)
-    exports.unpack_files(read_input(spark, data_dir, "reading_files"), landing)
-    ingestion.ingest_folder(store, landing)
+    store = inputs.new_store(spark)
+    with scratch_folder(spark, "landing") as landing:
+        exports.unpack_files(read_input(spark, data_dir, "reading_files"), landing)
+        ingestion.ingest_folder(store, landing)
     return store.read(ingestion.READINGS)
 
 

@@ -10,7 +10,7 @@ from hearthwatt.queries.consumption import DAILY_CONSUMPTION_SQL, VALID_READINGS
 from hearthwatt.queries.labels import LOAD_LABELS_SQL
 from hearthwatt.queries.loading import VALID_FILE_READINGS_SQL
 from hearthwatt.queries.shapes import PROFILE_TEMPLATES_SQL
-from hearthwatt.session import new_folder
+from hearthwatt.session import scratch_folder
 from hearthwatt.sources.exports import unpack_files
 from hearthwatt.sources.store import Store
 from hearthwatt.sources.tables import read_input
@@ -18,7 +18,8 @@ from hearthwatt.streaming import curves, days, exports, fleet, runner, templates
 
 
 def _replay(spark: SparkSession, data_dir: str, update: runner.Update, table: str = "meter_readings") -> Store:
-    return runner.catch_up(runner.replay_input(spark, data_dir, table), inputs.new_store(spark), update)
+    with runner.replay_input(spark, data_dir, table) as stream:
+        return runner.catch_up(stream, inputs.new_store(spark), update)
 
 
 def stream_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +95,12 @@ STREAM_PROFILE_TEMPLATES_SQL = PROFILE_TEMPLATES_SQL
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings of a watched folder of export files, each appended once, with bad lines in quarantine."""
-    landing = new_folder(spark, "landing")
-    n_files = unpack_files(read_input(spark, data_dir, "reading_files"), landing)
-    stream = exports.watch_exports(spark, landing, runner.files_per_batch(n_files))
-    return runner.catch_up(stream, inputs.new_store(spark), exports.update_clean_readings).read(exports.CLEAN_READINGS)
+    store = inputs.new_store(spark)
+    with scratch_folder(spark, "landing") as landing:
+        n_files = unpack_files(read_input(spark, data_dir, "reading_files"), landing)
+        stream = exports.watch_exports(spark, landing, runner.files_per_batch(n_files))
+        runner.catch_up(stream, store, exports.update_clean_readings)
+    return store.read(exports.CLEAN_READINGS)
 
 
 STREAM_INGEST_FILES_SQL = f"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthwatt.sources import files
+
 K = TypeVar("K")
 V = TypeVar("V")
 
@@ -64,6 +67,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/hearthwatt/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder that is made here, under a new name, for a bulky copy, and is removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    system, location = files.locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(f"{folder} could not be made as a new folder.")
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_root(df.sparkSession)

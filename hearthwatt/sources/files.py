@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -26,32 +27,32 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise an error if the path holds anything but a table that Spark wrote, so that a wrong path destroys nothing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location) and len(system.listStatus(location)):
-        if not system.globStatus(_locate(spark, f"{path}/{{part-*,_SUCCESS,_temporary}}")[1]):
+        if not system.globStatus(locate(spark, f"{path}/{{part-*,_SUCCESS,_temporary}}")[1]):
             raise FileExistsError(f"{path} holds files that are not a table, so it will not be overwritten.")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, with the scheme that Spark would assume for it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, replacing an earlier one."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -63,8 +64,8 @@ def create_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Make a new small file appear whole or not at all. Raises FileExistsError if the name is taken."""
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was already written by another job.")
 
 
@@ -74,7 +75,7 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     require(spark, path, f"file {path.rpartition('/')[2]}")
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -9,7 +9,7 @@ from hearthwatt.operators.readings import parse_readings, power_to_energy, readi
 from hearthwatt.plans.ingestion import QUARANTINE
 from hearthwatt.sources import exports
 from hearthwatt.sources.store import Batch, Table
-from hearthwatt.streaming.runner import MAX_FILES_PER_BATCH
+from hearthwatt.streaming.runner import MAX_FILES_PER_BATCH, file_stream
 
 CLEAN_READINGS = Table(
     "clean_readings", "file_name string, id bigint, ts timestamp, date date, slot int, step_kwh double"
@@ -17,9 +17,9 @@ CLEAN_READINGS = Table(
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """A stream of the `deliveries` in a folder. Each file is offered once, however old it is when it appears."""
-    reader = spark.readStream.format("binaryFile").schema(exports.LISTING_SCHEMA)
-    return exports.deliveries(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(folder))
+    """A stream of the `deliveries` that arrive in a folder."""
+    listing = file_stream(spark, exports.LISTING_SCHEMA, files_per_batch).format("binaryFile").load(folder)
+    return exports.deliveries(listing)
 
 
 def update_clean_readings(batch: Batch, delivered: DataFrame) -> None:

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from hearthwatt.session import new_folder, task_count
+from hearthwatt.session import scratch_folder, task_count
 from hearthwatt.sources import files
 from hearthwatt.sources.store import Batch, Store
 from hearthwatt.sources.tables import INPUT_SCHEMAS, input_path, read_input
 
-Update = Callable[[Batch, DataFrame], None]
+Update = Callable[[Batch, DataFrame], object]
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -32,7 +33,10 @@ def start_updates(stream: DataFrame, store: Store, update: Update, every: str |
         raise ValueError(f"{store.folder} holds batches that this stream did not write; give the stream its own store.")
 
     def apply_once(rows: DataFrame, number: int) -> None:
-        if number >= store.n_batches():
+        n_committed = store.n_batches()
+        if number > n_committed:
+            raise RuntimeError(f"{store.folder} lacks batches that its stream has already processed.")
+        if number == n_committed:
             with store.batch() as batch:
                 update(batch, rows)
 
@@ -46,9 +50,14 @@ def catch_up(stream: DataFrame, store: Store, update: Update) -> Store:
     return store
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that offers each file of a folder once, however old the file is when it appears."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, with the declared schema of that input table."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream(spark, INPUT_SCHEMAS[name], files_per_batch).parquet(folder)
 
 
 def files_per_batch(n_files: int, n_batches: int = REPLAY_BATCHES) -> int:
@@ -56,17 +65,19 @@ def files_per_batch(n_files: int, n_batches: int = REPLAY_BATCHES) -> int:
     return min(MAX_FILES_PER_BATCH, max(1, math.ceil(n_files / n_batches)))
 
 
-def replay_input(spark: SparkSession, data_dir: str, name: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+@contextmanager
+def replay_input(spark: SparkSession, data_dir: str, name: str, n_batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """Stream a whole input table in several batches, to backfill the tables of a streaming job.
 
     A table of many files is streamed where it lies. One of too few is first copied into smaller files.
     """
     table = read_input(spark, data_dir, name)
-    folder, n_files = input_path(data_dir, name), len(table.inputFiles())
-    if n_files < 2 * n_batches:
-        batch_rows = max(1, math.ceil(table.count() / n_batches))
-        file_rows = math.ceil(batch_rows / max(1, min(task_count(table), batch_rows // _MIN_ROWS_PER_FILE)))
-        folder = new_folder(spark, f"replay-{name}")
-        table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+    if (n_files := len(table.inputFiles())) >= 2 * n_batches:
+        yield watch_input(spark, input_path(data_dir, name), name, files_per_batch(n_files, n_batches))
+        return
+    batch_rows = max(1, math.ceil(table.count() / n_batches))
+    file_rows = math.ceil(batch_rows / max(1, min(task_count(table), batch_rows // _MIN_ROWS_PER_FILE)))
+    with scratch_folder(spark, f"replay-{name}") as folder:
+        table.write.mode("append").option("maxRecordsPerFile", file_rows).parquet(folder)
         n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_input(spark, folder, name, files_per_batch(n_files, n_batches))
+        yield watch_input(spark, folder, name, files_per_batch(n_files, n_batches))
