@@ -92,9 +92,9 @@ def half_hour_start(number: str) -> str:
     return f"timestamp_seconds(({number}) * {SLOT_SECONDS})"
 
 
-def is_on_half_hour(instant: str) -> str:
-    """True if the instant is exactly a full or half hour."""
-    return f"(unix_micros({instant}) % {SLOT_SECONDS * MICROS} = 0)"
+def micros_past_half_hour(instant: str) -> str:
+    """Microseconds since the last full or half hour."""
+    return f"pmod(unix_micros({instant}), {SLOT_SECONDS * MICROS})"
 
 
 def half_hours_in_day(date: str, zone: str = LOCAL_ZONE) -> str:

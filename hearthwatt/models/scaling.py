@@ -9,10 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.domain import METER_FEATURES
-from hearthwatt.functions.sql import array_of, literal, named, with_columns
+from hearthwatt.functions.sql import array_of, literal, named, numbered_items, with_columns
 from hearthwatt.functions.vectors import weighted_sum
 from hearthwatt.models.moments import moments_of
-from hearthwatt.session import only_row
 from hearthwatt.sources import files
 
 # A deviation this small beside the mean is rounding, and the column counts as constant.
@@ -31,8 +30,13 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str] = METER_FEATURES) -> Scaler:
-        statistics = [array_of(f"coalesce({kind}({name}), 0)" for name in columns) for kind in ("avg", "stddev_pop")]
-        return cls(*[dict(zip(columns, values, strict=True)) for values in only_row(df, *statistics)])
+        values = df.selectExpr(numbered_items(array_of(columns), "index", "value")).dropna()
+        found = values.groupBy("index").agg(*named(mean="avg(value)", deviation="stddev_pop(value)")).collect()
+        unseen = dict.fromkeys(columns, 0.0)
+        return cls(
+            means=unseen | {columns[index]: mean for index, mean, _ in found},
+            deviations=unseen | {columns[index]: deviation for index, _, deviation in found},
+        )
 
     def z_scores(self) -> dict[str, str]:
         """An expression for the z-score of each column; 0 for a column that was constant."""

@@ -13,36 +13,43 @@ from hearthwatt.operators.readings import localize_readings, parse_readings
 
 MIN_COVERAGE = 0.8
 
+_INSTANTS_PER_GROUP = 16
+
 
 def meter_data_quality(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per meter: counts of invalid times, missing power, repeats, conflicts and late deliveries.
 
-    Rows are first grouped by meter and instant, which spreads a flooding meter over all tasks.
+    Repeats and conflicts need the rows of each instant together. A group holds 16 instants that lie half
+    an hour apart, which shuffles far fewer rows and still spreads a flooding meter over all tasks.
     """
-
-    def over_valid(count: str) -> str:
-        return f"sum(IF(ts IS NULL, 0, {count}))"
-
-    per_instant = named(
-        n="count(*)",
-        missing="count_if(watts IS NULL)",
-        negative="count_if(watts < 0)",
-        late=f"count_if({times.is_late('received_at', 'ts')})",
-        is_conflict="min(watts) < max(watts)",
+    half_hour = times.half_hour_number("ts")
+    placed = with_columns(
+        parse_readings(readings),
+        place=f"int(pmod({half_hour}, {_INSTANTS_PER_GROUP}))",
+        stretch=f"floor({half_hour} / {_INSTANTS_PER_GROUP})",
+        phase=times.micros_past_half_hour("ts"),
     )
-    per_meter = named(
-        n_rows="sum(n)",
-        n_bad_time="sum(IF(ts IS NULL, n, 0))",
-        n_missing_power=over_valid("missing"),
-        n_negative=over_valid("negative"),
-        n_off_grid=over_valid(f"IF({times.is_on_half_hour('ts')}, 0, n)"),
-        n_repeats=over_valid("n - 1"),
-        n_conflicts="count_if(ts IS NOT NULL AND is_conflict)",
-        n_late=over_valid("late"),
-        first_date=times.local_date("min(ts)", zone),
-        last_date=times.local_date("max(ts)", zone),
+    conflicts = [
+        f"IF(min(watts) FILTER (WHERE place = {place}) < max(watts) FILTER (WHERE place = {place}), 1L, 0L)"
+        for place in range(_INSTANTS_PER_GROUP)
+    ]
+    counts = {
+        "n_rows": "count(*)",
+        "n_bad_time": "count(*) - count(ts)",
+        "n_missing_power": "count(ts) FILTER (WHERE watts IS NULL)",
+        "n_negative": "count(ts) FILTER (WHERE watts < 0)",
+        "n_off_grid": "IF(phase = 0, 0, count(ts))",
+        "n_repeats": "count(ts) - coalesce(bit_count(bit_or(shiftleft(1, place))), 0)",
+        "n_conflicts": " + ".join(conflicts),
+        "n_late": f"count(ts) FILTER (WHERE {times.is_late('received_at', 'ts')})",
+    }
+    span = named(first_date=times.local_date("min(earliest)", zone), last_date=times.local_date("max(latest)", zone))
+    return (
+        placed.groupBy("id", "stretch", "phase")
+        .agg(*named(**counts, earliest="min(ts)", latest="max(ts)"))
+        .groupBy("id")
+        .agg(*named(**{name: f"sum({name})" for name in counts}), *span)
     )
-    return parse_readings(readings).groupBy("id", "ts").agg(*per_instant).groupBy("id").agg(*per_meter)
 
 
 def day_completeness(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

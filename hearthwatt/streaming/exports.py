@@ -18,8 +18,8 @@ CLEAN_READINGS = Table(
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A stream of the `deliveries` that arrive in a folder."""
-    listing = file_stream(spark, exports.LISTING_SCHEMA, files_per_batch).format("binaryFile").load(folder)
-    return exports.deliveries(listing)
+    reader = file_stream(spark, exports.LISTING_SCHEMA, files_per_batch).format("binaryFile")
+    return exports.deliveries(reader.option("recursiveFileLookup", True).load(folder))
 
 
 def update_clean_readings(batch: Batch, delivered: DataFrame) -> None:

@@ -54,3 +54,10 @@ def tables(spark, request, tmp_path_factory) -> Tables:
     if chosen := request.config.getoption("--tables"):
         return Tables(spark, request.getfixturevalue("data_root") / chosen)
     return Tables(spark, neighbourhood.write_tables(tmp_path_factory.mktemp("neighbourhood")))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def queries_run_ahead(request):
+    """Runs the queries that a test module lists as `RUN_AHEAD`, unless single tests were picked with -k."""
+    if hasattr(request.module, "RUN_AHEAD") and not request.config.getoption("-k"):
+        request.getfixturevalue("tables").run_ahead(request.module.RUN_AHEAD)

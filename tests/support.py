@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache, cached_property
 from pathlib import Path
 
@@ -19,10 +22,20 @@ from hearthwatt.sources.tables import INPUT_SCHEMAS
 from tests.brute_force import standardize
 
 FEATURES = list(METER_FEATURES)
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 RAW = "id bigint, horodate string, valeur double"
 DAILY = "id bigint, date date, daily_kwh double"
 
 
+def queries_without_sql(*topics: str) -> list[str]:
+    """The queries of these modules that need another check than a statement in SQL."""
+    return [name for name in QUERIES if QUERIES[name].__module__.endswith(topics) and name not in STATEMENTS]
+
+
 def days_of(meter: int, first: str, energies) -> list[tuple]:
     """Daily rows of one meter on consecutive dates. None leaves a date out."""
     start = dt.date.fromisoformat(first)
@@ -56,6 +69,12 @@ class Tables:
     def run(self, name: str) -> pd.DataFrame:
         return self._run(name).copy()
 
+    def run_ahead(self, names: Iterable[str]) -> None:
+        """Run queries side by side, as small ones mostly wait. A failing one fails again in the test that needs it."""
+        with ThreadPoolExecutor(4) as pool:
+            for name in names:
+                pool.submit(self._run, name)
+
     def sql(self, statement: str) -> pd.DataFrame:
         return self._sql(statement).copy()
 

@@ -8,8 +8,9 @@ from numpy.testing import assert_allclose
 from hearthwatt.operators.metrics import CONFUSION_CELLS, SCORES
 from hearthwatt.queries.loading import REFRESH_CUSTOMER_FEATURES_SQL
 from tests import brute_force
-from tests.support import FEATURES
+from tests.support import FEATURES, queries_without_sql
 
+RUN_AHEAD = queries_without_sql("classification", "labels", "segments")
 QUERY_OF_MODEL = {"Logistic regression": "classify_logistic", "Random forest": "classify_forest", "MLP": "classify_mlp"}
 
 

@@ -13,7 +13,9 @@ from hearthwatt.queries.consumption import DAILY_CONSUMPTION_SQL
 from hearthwatt.queries.forecasting import SPLIT_SERIES_SQL
 from hearthwatt.queries.streams import STREAM_NEXT_DAY_INPUTS_SQL
 from tests.brute_force import least_squares, rmse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, queries_without_sql
+
+RUN_AHEAD = queries_without_sql("forecasting")
 
 
 def with_calendar(rows: pd.DataFrame) -> pd.DataFrame:

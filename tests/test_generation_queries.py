@@ -11,8 +11,9 @@ from hearthwatt.plans.realism import real_and_synthetic_days
 from hearthwatt.queries import inputs
 from hearthwatt.queries.generation import RESOLVE_PROFILES_SQL
 from hearthwatt.queries.shapes import ENERGY_POOL_SQL
-from tests.support import as_frame
+from tests.support import as_frame, queries_without_sql
 
+RUN_AHEAD = queries_without_sql("generation")
 STRATUM = ["customer_type", "is_weekend"]
 
 

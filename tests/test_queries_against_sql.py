@@ -1,17 +1,10 @@
 """Every query that has a statement in SQL gives the same rows, columns and types as that statement."""
 
-import inspect
-
 import pytest
 
-from hearthwatt.queries.catalog import QUERIES
-from tests.support import Tables, assert_same_rows
+from tests.support import STATEMENTS, Tables, assert_same_rows
 
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+RUN_AHEAD = list(STATEMENTS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -10,8 +10,9 @@ from hearthwatt.operators.features import meter_statistics
 from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.ranking import with_position
 from hearthwatt.queries import inputs
+from hearthwatt.queries.catalog import QUERIES
 from hearthwatt.session import materialize, new_folder
-from tests.support import as_frame, assert_same_rows
+from tests.support import STATEMENTS, as_frame, assert_same_rows
 
 
 @pytest.fixture
@@ -66,3 +67,15 @@ def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     first, second = new_folder(spark, "test"), new_folder(spark, "test")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
+
+
+@pytest.mark.parametrize("name", ["ingest_reading_files", "stream_ingest_files", "load_labels"])
+def test_the_shared_folder_may_be_any_hadoop_file_system(spark, tables, tmp_path, name):
+    cluster = name.replace("_", "-")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{cluster}.link./shared", tmp_path.as_uri())
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", f"viewfs://{cluster}/shared")
+    assert_same_rows(QUERIES[name](session, tables.folder), tables.sql(STATEMENTS[name]))
+    (kept,) = (tmp_path / "hearthwatt").iterdir()
+    assert not kept.name.startswith("landing")

@@ -9,7 +9,9 @@ from hearthwatt.queries.behaviour import ACTIVE_DAYS_SQL
 from hearthwatt.queries.consumption import VALID_READINGS_SQL
 from hearthwatt.queries.shapes import PROFILE_TEMPLATES_SQL
 from tests import brute_force
-from tests.support import FEATURES, assert_same_rows
+from tests.support import FEATURES, assert_same_rows, queries_without_sql
+
+RUN_AHEAD = queries_without_sql("segments", "shapes")
 
 
 def test_segments_are_the_cheapest_split_and_named_by_activity(tables):
