@@ -91,7 +91,8 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
         code = next(code for code, name in LABEL_NAMES.items() if name == args.kind)
         requests = small_table(spark, [(0, code, args.start, args.days, args.seed)], schema)
     generated = scoring.load_generator(Results(spark, args.results)).curves(requests)
-    _deliver(_CURVE_VIEWS[args.view](generated), args.output)
+    view = _CURVE_VIEWS[args.view](generated)
+    _deliver(view if args.output else view.orderBy(*view.columns), args.output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

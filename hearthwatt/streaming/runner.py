@@ -18,7 +18,10 @@ Update = Callable[[Batch, DataFrame], object]
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-_MIN_ROWS_PER_FILE = 50_000
+
+# Copied files are small enough to pack evenly into the tasks of a batch, but not tiny.
+_FILES_PER_TASK = 4
+_MIN_ROWS_PER_FILE = 200_000
 
 
 def start_updates(stream: DataFrame, store: Store, update: Update, every: str | None = None) -> StreamingQuery:
@@ -76,7 +79,8 @@ def replay_input(spark: SparkSession, data_dir: str, name: str, n_batches: int =
         yield watch_input(spark, input_path(data_dir, name), name, files_per_batch(n_files, n_batches))
         return
     batch_rows = max(1, math.ceil(table.count() / n_batches))
-    file_rows = math.ceil(batch_rows / max(1, min(task_count(table), batch_rows // _MIN_ROWS_PER_FILE)))
+    batch_files = max(1, min(_FILES_PER_TASK * task_count(table), batch_rows // _MIN_ROWS_PER_FILE))
+    file_rows = math.ceil(batch_rows / batch_files)
     with scratch_folder(spark, f"replay-{name}") as folder:
         table.write.mode("append").option("maxRecordsPerFile", file_rows).parquet(folder)
         n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
