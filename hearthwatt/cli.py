@@ -13,7 +13,7 @@ from hearthwatt.models.classifiers import top_features
 from hearthwatt.operators import synthesis
 from hearthwatt.operators.readings import localize_readings
 from hearthwatt.operators.sampling import COHORT_PER_CLASS, balanced_cohort
-from hearthwatt.plans import ingestion, reports, scoring, training
+from hearthwatt.plans import ingestion, maintenance, reports, scoring, training
 from hearthwatt.plans.cohort import CohortExport
 from hearthwatt.plans.study import Study
 from hearthwatt.queries.catalog import QUERIES
@@ -100,6 +100,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingestion.ingest_folder(Store(spark, args.store), args.source)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the export files that are new into stored daily and feature tables."""
+    store = Store(spark, args.store)
+    maintenance.initialize(store, small_table(spark, [], INPUT_SCHEMAS["meter_readings"]), keep_features=True)
+    maintenance.apply_folder(store, args.source)
+
+
 def _export_cohort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the raw readings of a balanced cohort in groups of meters, or finish such an export."""
     cohort = balanced_cohort(read_labels(spark, args.labels), args.per_class, args.seed)
@@ -163,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     generate.add_argument("--view", choices=_CURVE_VIEWS, default="curves")
 
     command("ingest", _ingest, "source", "store")
+    command("refresh", _refresh, "source", "store")
     export = command("export-cohort", _export_cohort, "readings", "labels", "folder")
     export.add_argument("--per-class", type=int, default=COHORT_PER_CLASS, help="meters of each kind")
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ from hearthwatt.models import trees
 from hearthwatt.models.matrix import as_matrix
 from hearthwatt.session import materialize, only_row
 
-NODE_SCHEMA = "tree int, node int, feature int, value double, gain double"
+# One row per tree, with the fields of its nodes as parallel arrays.
+TREE_SCHEMA = "tree int, node array<int>, feature array<int>, value array<double>, gain array<double>"
+_NODE_FIELDS = trees.NODE_TYPE.names[1:]
 
 # Marks a leaf of a sampled tree top, whose subtree is still to be grown.
 _UNFINISHED = -2
@@ -50,14 +53,22 @@ class ForestSettings:
 
 
 def _to_nodes(table: pa.Table) -> np.ndarray:
-    nodes = np.zeros(table.num_rows, trees.NODE_TYPE)
-    for name in trees.NODE_TYPE.names:
-        nodes[name] = table[name].to_numpy()
-    return nodes[np.lexsort((nodes["node"], nodes["tree"]))]
+    """The nodes of rows of `TREE_SCHEMA`, sorted by tree and number."""
+    fields = {name: pc.list_flatten(table[name]).to_numpy() for name in _NODE_FIELDS}
+    fields["tree"] = np.repeat(table["tree"].to_numpy(), pc.list_value_length(table["node"]).to_numpy())
+    order = np.argsort(fields["tree"].astype(np.int64) << 32 | fields["node"])
+    nodes = np.empty(len(order), trees.NODE_TYPE)
+    for name, values in fields.items():
+        nodes[name] = values[order]
+    return nodes
 
 
 def _to_table(nodes: np.ndarray) -> pa.Table:
-    return pa.table({name: np.ascontiguousarray(nodes[name]) for name in trees.NODE_TYPE.names})
+    """Rows of `TREE_SCHEMA` for nodes that are grouped by tree."""
+    starts = np.flatnonzero(np.diff(nodes["tree"], prepend=-1))
+    offsets = np.append(starts, len(nodes)).astype(np.int32)
+    arrays = {name: pa.ListArray.from_arrays(offsets, np.ascontiguousarray(nodes[name])) for name in _NODE_FIELDS}
+    return pa.table({"tree": nodes["tree"][starts], **arrays})
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,7 +106,7 @@ class Forest:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> Forest:
-        return cls(tuple(features), _to_nodes(spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes").toArrow()))
+        return cls(tuple(features), _to_nodes(spark.read.schema(TREE_SCHEMA).parquet(f"{folder}/nodes").toArrow()))
 
 
 def fit_forest(
@@ -181,7 +192,7 @@ def _grow_whole(
         return _to_table(np.concatenate(grown))
 
     n_tasks = min(n_teams, dealt.sparkSession.sparkContext.defaultParallelism)
-    return _to_nodes(dealt.repartitionById(n_tasks, "team").groupBy("team").applyInArrow(grow, NODE_SCHEMA).toArrow())
+    return _to_nodes(dealt.repartitionById(n_tasks, "team").groupBy("team").applyInArrow(grow, TREE_SCHEMA).toArrow())
 
 
 def _grow_in_stages(dealt: DataFrame, features: Sequence[str], settings: ForestSettings, n_rows: int) -> np.ndarray:
@@ -212,7 +223,7 @@ def _grow_in_stages(dealt: DataFrame, features: Sequence[str], settings: ForestS
         per_node = dealt.groupBy("team", "node").agg(*named(_n="count(*)", _mean=mean))
         is_taken = f"{draws.uniform('xxhash64(_bits, node)')} * _n < {settings.max_task_rows}"
         taken = dealt.join(F.broadcast(per_node), ["team", "node"]).where(is_taken)
-        grown = taken.repartition(n_tasks, "team", "node").groupBy("team", "node").applyInArrow(grow, NODE_SCHEMA)
+        grown = taken.repartition(n_tasks, "team", "node").groupBy("team", "node").applyInArrow(grow, TREE_SCHEMA)
         nodes = _to_nodes(pa.concat_tables([_to_table(nodes[nodes["feature"] != _UNFINISHED]), grown.toArrow()]))
     return nodes
 

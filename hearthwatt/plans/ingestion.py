@@ -15,6 +15,7 @@ from hearthwatt.functions.times import DAY_SECONDS
 from hearthwatt.operators.readings import localize_readings
 from hearthwatt.session import only_row
 from hearthwatt.sources import exports
+from hearthwatt.sources.export_lines import delivery_lines, read_deliveries
 from hearthwatt.sources.store import Batch, Store, Table
 
 APPLIED_FILES = Table("applied_files", "file_name string")
@@ -38,14 +39,18 @@ def claim_new_files(batch: Batch, offered: DataFrame) -> DataFrame:
     return new
 
 
+def claim_new_lines(batch: Batch, paths: str | Sequence[str]) -> DataFrame:
+    """`claim_new_files` for the export files at `paths`. Returns the `parse_lines` of the new ones."""
+    new = claim_new_files(batch, read_deliveries(batch.spark, paths))
+    # This filter reaches the listing, so the bulk of the files that were loaded earlier is not even opened.
+    (oldest,) = only_row(new, "unix_micros(min(modificationTime))")
+    return exports.parse_lines(delivery_lines(new.where(f"modificationTime >= timestamp_micros({literal(oldest)})")))
+
+
 def ingest_folder(store: Store, paths: str | Sequence[str]) -> None:
     """Add the export files at `paths` that are new by name to `READINGS`, and their bad lines to `QUARANTINE`."""
     with store.batch() as batch:
-        new = claim_new_files(batch, exports.read_deliveries(store.spark, paths))
-        # This filter reaches the listing, so the bulk of the files that were loaded earlier is not even opened.
-        (oldest,) = only_row(new, "unix_micros(min(modificationTime))")
-        recent = new.where(f"modificationTime >= timestamp_micros({literal(oldest)})")
-        parsed = exports.parse_lines(exports.delivery_lines(recent))
+        parsed = claim_new_lines(batch, paths)
         batch.write(READINGS, exports.accepted_readings(parsed))
         batch.write(QUARANTINE, exports.rejected_lines(parsed))
 

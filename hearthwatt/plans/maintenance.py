@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.domain import METER_FEATURES, SEASONS
 from hearthwatt.operators import features
 from hearthwatt.operators.readings import add_day_totals, day_totals, localize_readings
-from hearthwatt.plans.ingestion import claim_new_files
+from hearthwatt.plans.ingestion import claim_new_files, claim_new_lines
 from hearthwatt.session import materialize
-from hearthwatt.sources.exports import readings_in
+from hearthwatt.sources.exports import accepted_readings, readings_in
 from hearthwatt.sources.store import Batch, Store, Table
 
 
@@ -56,11 +58,20 @@ def apply_files(store: Store, contents: DataFrame) -> None:
     Each file name is applied once, however often it is offered.
     """
     with store.batch() as batch:
-        new = claim_new_files(batch, contents).dropDuplicates(["file_name"])
-        arrived = day_totals(localize_readings(readings_in(new)), n_from_files="count(*)")
-        changed = add_to_days(batch, DAILY, arrived, n_from_files="sum(n_from_files)")
-        if batch.has(FEATURES):
-            _upsert_features(batch, batch.read(DAILY, matching=changed.select("id").distinct()), is_refreshed=True)
+        _apply_readings(batch, readings_in(claim_new_files(batch, contents).dropDuplicates(["file_name"])))
+
+
+def apply_folder(store: Store, paths: str | Sequence[str]) -> None:
+    """`apply_files` for the export files at `paths`."""
+    with store.batch() as batch:
+        _apply_readings(batch, accepted_readings(claim_new_lines(batch, paths)))
+
+
+def _apply_readings(batch: Batch, readings: DataFrame) -> None:
+    arrived = day_totals(localize_readings(readings), n_from_files="count(*)")
+    changed = add_to_days(batch, DAILY, arrived, n_from_files="sum(n_from_files)")
+    if batch.has(FEATURES):
+        _upsert_features(batch, batch.read(DAILY, matching=changed.select("id").distinct()), is_refreshed=True)
 
 
 def _upsert_features(batch: Batch, days: DataFrame, is_refreshed: bool) -> None:

@@ -166,7 +166,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest repeated at five successive cutoffs, to see whether the linear model wins all year round."""
+    """The backtest repeated at five successive cutoffs, to see whether the linear model wins in every season."""
     return forecasters.rolling_origin_backtest(history.series_dataset(inputs.daily(spark, data_dir)))
 
 

@@ -9,7 +9,8 @@ from hearthwatt.queries import inputs
 from hearthwatt.queries.behaviour import CUSTOMER_FEATURES_SQL
 from hearthwatt.queries.consumption import VALID_READINGS_SQL
 from hearthwatt.session import scratch_folder
-from hearthwatt.sources import exports
+from hearthwatt.sources.exports import audit_files
+from hearthwatt.sources.landing import unpack_files
 from hearthwatt.sources.tables import read_input
 
 EXPORT_LINES_SQL = r"""
@@ -41,7 +42,7 @@ def ingest_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of export files loaded into a typed readings table, with unreadable lines put in quarantine."""
     store = inputs.new_store(spark)
     with scratch_folder(spark, "landing") as landing:
-        exports.unpack_files(read_input(spark, data_dir, "reading_files"), landing)
+        unpack_files(read_input(spark, data_dir, "reading_files"), landing)
         ingestion.ingest_folder(store, landing)
     return store.read(ingestion.READINGS)
 
@@ -57,7 +58,7 @@ VALID_FILE_READINGS_SQL = f"WITH meter_readings AS ({INGEST_READING_FILES_SQL})
 
 def reading_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, how many of its lines are usable and why the others are not."""
-    return exports.audit_files(read_input(spark, data_dir, "reading_files"))
+    return audit_files(read_input(spark, data_dir, "reading_files"))
 
 
 READING_FILE_AUDIT_SQL = f"""

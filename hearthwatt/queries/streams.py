@@ -11,7 +11,7 @@ from hearthwatt.queries.labels import LOAD_LABELS_SQL
 from hearthwatt.queries.loading import VALID_FILE_READINGS_SQL
 from hearthwatt.queries.shapes import PROFILE_TEMPLATES_SQL
 from hearthwatt.session import scratch_folder
-from hearthwatt.sources.exports import unpack_files
+from hearthwatt.sources.landing import unpack_files
 from hearthwatt.sources.store import Store
 from hearthwatt.sources.tables import read_input
 from hearthwatt.streaming import curves, days, exports, fleet, runner, templates

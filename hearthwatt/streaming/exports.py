@@ -8,6 +8,7 @@ from hearthwatt.functions.sql import with_columns
 from hearthwatt.operators.readings import parse_readings, power_to_energy, reading_slots
 from hearthwatt.plans.ingestion import QUARANTINE
 from hearthwatt.sources import exports
+from hearthwatt.sources.export_lines import LISTING_SCHEMA, deliveries, delivery_lines
 from hearthwatt.sources.store import Batch, Table
 from hearthwatt.streaming.runner import MAX_FILES_PER_BATCH, file_stream
 
@@ -18,13 +19,13 @@ CLEAN_READINGS = Table(
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A stream of the `deliveries` that arrive in a folder."""
-    reader = file_stream(spark, exports.LISTING_SCHEMA, files_per_batch).format("binaryFile")
-    return exports.deliveries(reader.option("recursiveFileLookup", True).load(folder))
+    reader = file_stream(spark, LISTING_SCHEMA, files_per_batch).format("binaryFile")
+    return deliveries(reader.option("recursiveFileLookup", True).load(folder))
 
 
 def update_clean_readings(batch: Batch, delivered: DataFrame) -> None:
     """Append the readable lines with a valid time to `CLEAN_READINGS`, and all others to `QUARANTINE`."""
-    lines = parse_readings(exports.parse_lines(exports.delivery_lines(delivered)))
+    lines = parse_readings(exports.parse_lines(delivery_lines(delivered)))
     lines = with_columns(lines, outcome="IF(outcome = 'accepted' AND ts IS NULL, 'bad_time', outcome)")
     batch.write(CLEAN_READINGS, power_to_energy(reading_slots(lines.where("outcome = 'accepted'"))))
     batch.write(QUARANTINE, exports.rejected_lines(lines))

@@ -2,16 +2,18 @@
 
 import datetime as dt
 import json
+import shutil
 
 import pandas as pd
 import pytest
 
 from hearthwatt.cli import main
-from hearthwatt.plans import ingestion
+from hearthwatt.plans import ingestion, maintenance, reports
 from hearthwatt.sources.results import Results
 from hearthwatt.sources.store import Store
 from hearthwatt.streaming.exports import CLEAN_READINGS
 from tests.neighbourhood import half_hours
+from tests.support import as_frame, assert_same_rows
 
 N_METERS, N_DAYS = 4, 26
 
@@ -80,3 +82,18 @@ def test_batch_and_streaming_ingestion_load_the_same_lines(spark, site, tmp_path
         store = Store(spark, str(tmp_path / name))
         assert store.read(readings).count() == N_METERS * N_DAYS * 48
         assert [row.line for row in store.read(ingestion.QUARANTINE).collect()] == ["broken"] * N_METERS
+
+
+def test_refreshing_twice_gives_the_published_features(spark, site, output_of, tmp_path):
+    for _ in range(2):
+        run("refresh", "--source", site / "exports", "--store", tmp_path / "store")
+    stored = as_frame(maintenance.stored_features(Store(spark, str(tmp_path / "store"))).drop("is_refreshed"))
+    assert_same_rows(stored, output_of("report", "--table", "segment_meters").sort_values("id")[stored.columns])
+
+
+def test_a_second_run_on_a_cohort_replaces_every_table_of_the_first(spark, site, tmp_path):
+    folder = shutil.copytree(site / "run", tmp_path / "run")
+    run("train", "--readings", site / "exports", "--labels", site / "labels.csv", "--results", folder, "--per-class", 1)
+    inventory = as_frame(reports.table_inventory(Results(spark, str(folder)))).set_index("table_name")
+    assert set(inventory.n_meters.dropna()) == {2}
+    assert (inventory.n_rows["daily_export"], inventory.n_rows["compare_classifiers"]) == (2 * N_DAYS, 3)
