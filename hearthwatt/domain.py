@@ -46,8 +46,23 @@ METER_FEATURES = (
 )
 
 # The inputs of the daily forecasters: recent history, calendar and learned segment.
+FORECAST_FEATURES = (
+    "lag_1",
+    "lag_2",
+    "lag_7",
+    "lag_14",
+    "rolling_mean_7",
+    "rolling_std_7",
+    "rolling_mean_14",
+    "is_weekend",
+    "dow_sin",
+    "dow_cos",
+    "month_sin",
+    "month_cos",
+    "cluster_label",
+)
+
+# Those that need no segmentation, those that come from a meter's earlier days, and how many such days they need.
+SERIES_FEATURES = tuple(name for name in FORECAST_FEATURES if name != "cluster_label")
+HISTORY_FEATURES = tuple(name for name in FORECAST_FEATURES if name.startswith(("lag_", "rolling_")))
 HISTORY_DAYS = 14
-HISTORY_FEATURES = ("lag_1", "lag_2", "lag_7", "lag_14", "rolling_mean_7", "rolling_std_7", "rolling_mean_14")
-CALENDAR_FEATURES = ("is_weekend", "dow_sin", "dow_cos", "month_sin", "month_cos")
-SERIES_FEATURES = (*HISTORY_FEATURES, *CALENDAR_FEATURES)
-FORECAST_FEATURES = (*SERIES_FEATURES, "cluster_label")

@@ -26,6 +26,12 @@ FOREST = "Random forest"
 NETWORK = "MLP"
 CLASSIFIERS = (LOGISTIC, FOREST, NETWORK)
 
+# The sizes of the three classifiers, and how many of a model's features are marked as its most important.
+LOGISTIC_ITERATIONS = 2000
+FOREST_TREES = 300
+FOREST_DEPTH = 10
+NETWORK_LAYERS = (32, 16)
+NETWORK_ITERATIONS = 1500
 N_TOP_FEATURES = 12
 
 # The optimisers run a job per iteration. A task needs this many rows to do more work than it costs to start.
@@ -58,25 +64,25 @@ class Trainer:
             regParam=1.0 / (inverse_penalty * self.n_meters),
             standardization=False,
             weightCol="weight",
-            maxIter=2000,
+            maxIter=LOGISTIC_ITERATIONS,
             tol=1e-10,
         )
         rows = self._rows.coalesce(math.ceil(self.n_meters / _LOGISTIC_TASK_ROWS))
         return ScaledClassifier.fit(estimator, rows, self._scaler)
 
-    def forest(self, n_trees: int = 300, max_depth: int = 10) -> Predictor:
+    def forest(self, n_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH) -> Predictor:
         """Class-balanced random forest on unscaled features."""
         if len(self.class_sizes) < 2:
             return self._only_class()
         settings = ForestSettings(n_trees, max_depth, math.isqrt(len(METER_FEATURES)), self._seed)
         return fit_forest(self._rows, METER_FEATURES, "label", ["id"], settings, "weight")
 
-    def network(self, hidden_layers: Sequence[int] = (32, 16), max_iterations: int = 1500) -> Predictor:
+    def network(self, hidden_layers: Sequence[int] = NETWORK_LAYERS) -> Predictor:
         """A small neural network on scaled features, without class weights."""
         if len(self.class_sizes) < 2:
             return self._only_class()
         layers = [len(METER_FEATURES), *hidden_layers, 2]
-        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=max_iterations, seed=self._seed)
+        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=NETWORK_ITERATIONS, seed=self._seed)
         return ScaledClassifier.fit(estimator, self._rows, self._scaler)
 
     def fit(self, name: str, **parameters) -> Predictor:

@@ -27,6 +27,10 @@ FORECASTERS = {NAIVE: "seasonal_naive", LINEAR: "linear_regression", FOREST: "ra
 # Features that are forecasts in themselves, in the order in which they win ties.
 BASELINES = ("lag_7", "lag_1", "rolling_mean_7")
 
+# The size of the forest.
+FOREST_TREES = 200
+FOREST_DEPTH = 12
+
 ROLLING_FRACTIONS = tuple(Fraction(tenths, 10) for tenths in range(5, 10))
 HORIZON_DAYS = 14
 INTERVAL_LEVEL = 0.9
@@ -34,7 +38,7 @@ CALIBRATION_FRACTION = Fraction(3, 5)
 
 
 def fit_forecaster(
-    name: str, train: DataFrame, seed: int = DEFAULT_SEED, n_trees: int = 200, max_depth: int = 12
+    name: str, train: DataFrame, seed: int = DEFAULT_SEED, n_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH
 ) -> Predictor:
     """Fit the forecaster with that display name on rows of `forecast_dataset`. The sizes apply to the forest."""
     if name not in FORECASTERS:

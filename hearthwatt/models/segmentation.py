@@ -22,6 +22,7 @@ from hearthwatt.models.silhouette import Grouping, estimate_silhouettes
 from hearthwatt.session import materialize, only_row, small_table
 from hearthwatt.sources import files
 
+# Numbers of clusters and of k-means starts: for the two segments, for the sweep over k, and for day shapes.
 SEGMENT_STARTS = 50
 SWEEP_KS = tuple(range(2, 9))
 SWEEP_STARTS = 30

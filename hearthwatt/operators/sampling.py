@@ -12,6 +12,7 @@ from hearthwatt.functions.values import is_known_label
 from hearthwatt.operators.ranking import with_position
 from hearthwatt.session import materialize
 
+# Meters of each kind in a cohort, and the fewest of each kind that a test set should have.
 COHORT_PER_CLASS = 60
 MIN_TEST_PER_CLASS = 12
 

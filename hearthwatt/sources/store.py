@@ -74,7 +74,7 @@ class Snapshot:
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with some row of `matching` in its (key) columns.
 
-        If `matching` has a `date`, stored files outside its range of dates are skipped.
+        If `matching` has a `date`, stored rows outside its range of dates are skipped unread.
         """
         return self._merge(table, self._parts.get(table.name, []), matching)
 
@@ -121,6 +121,9 @@ class Batch(Snapshot):
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/{self._number:08d}-{uuid.uuid4().hex[:8]}"
+        if "date" in table.keys:
+            # In date order, Parquet's statistics let a later batch skip the dates that it does not touch.
+            rows = rows.sortWithinPartitions("date")
         rows.to(StructType.fromDDL(table.schema)).write.parquet(f"{self._folder}/{part}")
         return part
 
