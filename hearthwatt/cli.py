@@ -71,7 +71,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label meters with the saved segment model and classifier."""
-    study = Study(localize_readings(read_readings(spark, args.readings)))
+    study = Study(localize_readings(read_readings(spark, args.readings)), keep_days=False)
     scores = scoring.score_meters(Results(spark, args.results), study.features)
     _deliver(scores.select("id", "n_days", "cluster_label", "model", "probability", "prediction"), args.output)
 

@@ -24,14 +24,18 @@ class Study:
     """Everything that is derived from `localize_readings` rows and, optionally, `supplied_labels`.
 
     Each step is computed when it is first needed and then shared, so all tables of one study
-    rest on the same segmentation, the same splits and one fit per model.
+    rest on the same segmentation, the same splits and one fit per model. A caller that needs the
+    daily energy for one step only, such as the features, can save storing it with `keep_days=False`.
     """
 
-    def __init__(self, localized: DataFrame, labels: DataFrame | None = None, seed: int = DEFAULT_SEED):
+    def __init__(
+        self, localized: DataFrame, labels: DataFrame | None = None, seed: int = DEFAULT_SEED, keep_days: bool = True
+    ):
         self.spark = localized.sparkSession
         self.localized = localized
         self.labels = small_table(self.spark, [], LABEL_SCHEMA) if labels is None else labels
         self.seed = seed
+        self._keep_days = keep_days
 
     def prepare(self, step: str) -> None:
         """Compute a step and all before it now, so that threads that go on from there do not each repeat it."""
@@ -39,7 +43,8 @@ class Study:
 
     @cached_property
     def totals(self) -> DataFrame:
-        return materialize(day_totals(self.localized))
+        totals = day_totals(self.localized)
+        return materialize(totals) if self._keep_days else totals
 
     @cached_property
     def daily(self) -> DataFrame:

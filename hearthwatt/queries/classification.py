@@ -17,7 +17,7 @@ from hearthwatt.sources.tables import read_input, replace_table
 
 
 def _classify_holdout(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    study = inputs.study(spark, data_dir)
+    study = inputs.study(spark, data_dir, keep_days=False)
     predicted = classifiers.classify(study.trainer.fit(name), study.holdout)
     return predicted.select("id", "reference_label", "is_test", "cluster_label", "probability", "prediction")
 
@@ -40,31 +40,32 @@ def classify_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three classifiers scored on a balanced holdout against both labels. The best one is saved."""
     results = inputs.new_results(spark)
-    training.publish_classifiers(inputs.study(spark, data_dir), results)
+    training.publish_classifiers(inputs.study(spark, data_dir, keep_days=False), results)
     return results.read("compare_classifiers")
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of home the segments and each classifier mistake for each other, on the same test meters."""
-    study = inputs.study(spark, data_dir)
+    study = inputs.study(spark, data_dir, keep_days=False)
     return classifiers.confusion_matrices(study.trainer.fit_all(), study.holdout.where("is_test"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that drive the regression and the forest, ranked, with each model's top twelve marked."""
-    fitted = inputs.study(spark, data_dir).trainer.fit_all([classifiers.LOGISTIC, classifiers.FOREST])
+    trainer = inputs.study(spark, data_dir, keep_days=False).trainer
+    fitted = trainer.fit_all([classifiers.LOGISTIC, classifiers.FOREST])
     return classifiers.feature_importance(spark, fitted)
 
 
 def classify_unlabelled_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A kind of home for every meter without a usable label, learned from the meters that have one."""
-    predicted = classifiers.label_unlabelled(inputs.study(spark, data_dir).labelled_features)
+    predicted = classifiers.label_unlabelled(inputs.study(spark, data_dir, keep_days=False).labelled_features)
     return predicted.select("id", "reference_label", "n_days", "probability", "predicted_name")
 
 
 def rule_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rules of thumb for second homes, scored as the baseline that learned classifiers must beat."""
-    return classifiers.rule_metrics(inputs.study(spark, data_dir).labelled_features)
+    return classifiers.rule_metrics(inputs.study(spark, data_dir, keep_days=False).labelled_features)
 
 
 RULE_CLASSIFIER_METRICS_SQL = f"""

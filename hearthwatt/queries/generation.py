@@ -18,7 +18,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete weekday and weekend shape for every requested kind of home, with fallbacks where data is thin."""
-    return synthesis.DayShapes(inputs.study(spark, data_dir).templates).resolve(_requests(spark, data_dir))
+    shapes = synthesis.DayShapes(inputs.study(spark, data_dir, keep_days=False).templates)
+    return shapes.resolve(_requests(spark, data_dir))
 
 
 RESOLVE_PROFILES_SQL = f"""
@@ -50,14 +51,14 @@ FROM judged
 
 def perturb_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested day's own noisy variant of the learned shape."""
-    shapes = synthesis.DayShapes(inputs.study(spark, data_dir).templates)
+    shapes = synthesis.DayShapes(inputs.study(spark, data_dir, keep_days=False).templates)
     days = shapes.perturb(synthesis.request_days(_requests(spark, data_dir)))
     return days.select("curve_id", "date", "customer_type", "is_weekend", "shares")
 
 
 def synthetic_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested day's energy, drawn from observed days. It is also the daily total of the synthetic curve."""
-    energies = synthesis.DayEnergies(inputs.study(spark, data_dir).pool)
+    energies = synthesis.DayEnergies(inputs.study(spark, data_dir, keep_days=False).pool)
     days = energies.sample(synthesis.request_days(_requests(spark, data_dir)))
     return days.select("curve_id", "date", "customer_type", "is_weekend", "n_candidates", "daily_kwh")
 

@@ -34,12 +34,12 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return supplied_labels(read_input(spark, data_dir, "meter_labels"))
 
 
-def study(spark: SparkSession, data_dir: str) -> Study:
-    return Study(localized(spark, data_dir), labels(spark, data_dir))
+def study(spark: SparkSession, data_dir: str, keep_days: bool = True) -> Study:
+    return Study(localized(spark, data_dir), labels(spark, data_dir), keep_days=keep_days)
 
 
-def unlabelled_study(spark: SparkSession, data_dir: str) -> Study:
-    return Study(localized(spark, data_dir))
+def unlabelled_study(spark: SparkSession, data_dir: str, keep_days: bool = True) -> Study:
+    return Study(localized(spark, data_dir), keep_days=keep_days)
 
 
 def new_results(spark: SparkSession) -> Results:

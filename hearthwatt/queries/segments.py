@@ -19,7 +19,7 @@ from hearthwatt.session import materialize, new_folder
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All meters' features as z-scores. The scaler is saved, so that other meters can be scaled alike."""
-    study = inputs.unlabelled_study(spark, data_dir)
+    study = inputs.unlabelled_study(spark, data_dir, keep_days=False)
     study.scaler.save(spark, new_folder(spark, "scaler"))
     return study.scaled.select("id", *METER_FEATURES)
 
@@ -35,32 +35,32 @@ def segment_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The features with both labels are written as a table, and the segment model is saved.
     """
-    segments = publish_segments(inputs.study(spark, data_dir), inputs.new_results(spark))
+    segments = publish_segments(inputs.study(spark, data_dir, keep_days=False), inputs.new_results(spark))
     return segments.drop("n_days", "n_active_days", *METER_FEATURES)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average behaviour of the two learned segments."""
-    return mean_features(inputs.unlabelled_study(spark, data_dir).segments, "cluster_label_name")
+    return mean_features(inputs.unlabelled_study(spark, data_dir, keep_days=False).segments, "cluster_label_name")
 
 
 def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned segments scored against the supplied labels: a confusion matrix and five metrics."""
-    return inputs.study(spark, data_dir).segment_agreement
+    return inputs.study(spark, data_dir, keep_days=False).segment_agreement
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter on the first two principal components of its features, with both labels, for a map."""
-    return inputs.study(spark, data_dir).projection
+    return inputs.study(spark, data_dir, keep_days=False).projection
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best clustering for each k from 2 to 8 and its silhouette, to judge the choice of two segments."""
-    return segmentation.silhouette_sweep(inputs.unlabelled_study(spark, data_dir).scaled)
+    return segmentation.silhouette_sweep(inputs.unlabelled_study(spark, data_dir, keep_days=False).scaled)
 
 
 def _scaled_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = inputs.study(spark, data_dir)
+    study = inputs.study(spark, data_dir, keep_days=False)
     return materialize(with_labels(study.scaled, study.labels))
 
 
@@ -85,7 +85,8 @@ def refine_supplied_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_supplied_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of each supplied household group in original units; the one most like second homes is named 'RS'."""
-    grouped = inputs.study(spark, data_dir).labelled_features.where("reference_cluster IS NOT NULL")
+    meters = inputs.study(spark, data_dir, keep_days=False).labelled_features
+    grouped = meters.where("reference_cluster IS NOT NULL")
     return segmentation.name_clusters(mean_features(grouped, "reference_cluster"), "reference_cluster")
 
 

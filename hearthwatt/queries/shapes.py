@@ -33,7 +33,7 @@ QUALIFY daily_kwh > 0
 
 def profile_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical shape of a day and its spread, per supplied kind of home, on weekdays and at weekends."""
-    return replace_table(inputs.study(spark, data_dir).templates, new_folder(spark, "templates"))
+    return replace_table(inputs.study(spark, data_dir, keep_days=False).templates, new_folder(spark, "templates"))
 
 
 PROFILE_TEMPLATES_SQL = f"""

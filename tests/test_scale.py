@@ -1,5 +1,7 @@
 """The ways of working that only large or skewed data would trigger, forced here with small limits."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -38,6 +40,16 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, uncoalesced):
     assert per_task.sum() == 4000 and per_task.max() < 1600
 
 
+@pytest.mark.parametrize("name", ["requested_readings", "reading_shares", "synthetic_curves", "stream_fleet_load"])
+def test_queries_give_the_same_rows_when_no_lookup_is_small_enough_to_broadcast(spark, tables, monkeypatch, name):
+    def always_salted(self, *arguments, **options):
+        initialize(self, *arguments, **options | {"max_broadcast_rows": 0, "rows_per_salt": 100})
+
+    expected, initialize = tables.run(name), Lookup.__init__
+    monkeypatch.setattr(Lookup, "__init__", always_salted)
+    assert_same_rows(QUERIES[name](spark, tables.folder), expected)
+
+
 def test_positions_run_through_all_partitions(spark, uncoalesced):
     ranked = with_position(spark.range(1000).selectExpr("id", "id % 3 = 0 AS tie"), ["tie", "-id"])
     assert ranked.rdd.getNumPartitions() == 8
@@ -69,6 +81,12 @@ def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster, "test")
+
+
 @pytest.mark.parametrize("name", ["ingest_reading_files", "stream_ingest_files", "load_labels"])
 def test_the_shared_folder_may_be_any_hadoop_file_system(spark, tables, tmp_path, name):
     cluster = name.replace("_", "-")
