@@ -48,6 +48,12 @@ def _deliver(df: DataFrame, output: str | None) -> None:
         df.show(_SHOWN_ROWS, truncate=False)
 
 
+def _finished_run(spark: SparkSession, args: argparse.Namespace) -> Results:
+    results = Results(spark, args.results)
+    results.require_complete()
+    return results
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit all models, and publish them with the result tables and a summary."""
     results = training.train_and_publish(spark, args.readings, args.labels, args.results, args.per_class, args.seed)
@@ -56,7 +62,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the headline figures of a training run, or a part of its tables."""
-    results = Results(spark, args.results)
+    results = _finished_run(spark, args)
     tables = results.read_all()
     if args.table:
         report = tables[args.table]
@@ -72,14 +78,14 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label meters with the saved segment model and classifier."""
     study = Study(localize_readings(read_readings(spark, args.readings)), keep_days=False)
-    scores = scoring.score_meters(Results(spark, args.results), study.features)
+    scores = scoring.score_meters(_finished_run(spark, args), study.features)
     _deliver(scores.select("id", "n_days", "cluster_label", "model", "probability", "prediction"), args.output)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict each meter's next day with the saved forecaster."""
     study = Study(localize_readings(read_readings(spark, args.readings)))
-    _deliver(scoring.forecast_next_day(Results(spark, args.results), study.daily, study.features), args.output)
+    _deliver(scoring.forecast_next_day(_finished_run(spark, args), study.daily, study.features), args.output)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +96,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         code = next(code for code, name in LABEL_NAMES.items() if name == args.kind)
         requests = small_table(spark, [(0, code, args.start, args.days, args.seed)], schema)
-    generated = scoring.load_generator(Results(spark, args.results)).curves(requests)
+    generated = scoring.load_generator(_finished_run(spark, args)).curves(requests)
     view = _CURVE_VIEWS[args.view](generated)
     _deliver(view if args.output else view.orderBy(*view.columns), args.output)
 
@@ -119,7 +125,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         stream, update = exports.watch_exports(spark, args.source), exports.update_clean_readings
     elif args.job == "curves":
         stream = runner.watch_input(spark, args.source, "curve_requests")
-        update = curves.curves_update(scoring.load_generator(Results(spark, args.results)))
+        update = curves.curves_update(scoring.load_generator(_finished_run(spark, args)))
     elif args.job in _LABELLED_STREAMS:
         stream = runner.watch_input(spark, args.source, "meter_readings")
         update = _LABELLED_STREAMS[args.job](read_labels(spark, args.labels))

@@ -116,14 +116,18 @@ class Results:
         """Write the summary, which marks the run as complete."""
         files.write_json(self.spark, self.summary_path, {"is_complete": True, **summary})
 
-    def summary(self) -> DataFrame:
-        """The summary of a complete run, as one nested row."""
+    def require_complete(self) -> None:
+        """Raise an error unless the folder holds a run that finished."""
         files.require(self.spark, self.summary_path, "summary of the training run")
         if not files.read_json(self.spark, self.summary_path).get("is_complete"):
             raise RuntimeError(f"The training run in {self.folder} did not finish; run it again.")
+
+    def summary(self) -> DataFrame:
+        """The summary of a complete run, as one nested row."""
+        self.require_complete()
         return self.spark.read.schema(SUMMARY_SCHEMA).json(self.summary_path, multiLine=True, mode="FAILFAST")
 
     def read_all(self) -> dict[str, DataFrame]:
         """All tables of a complete run."""
-        self.summary()
+        self.require_complete()
         return {name: self.read(name) for name in TABLE_SCHEMAS}

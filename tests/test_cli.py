@@ -69,6 +69,13 @@ def test_scoring_the_same_readings_repeats_the_published_segments(site, output_o
     assert scored.to_dict() == published.to_dict()
 
 
+def test_models_of_an_unfinished_run_are_not_used(spark, site, tmp_path):
+    folder = shutil.copytree(site / "run", tmp_path / "run")
+    Results(spark, str(folder)).begin()
+    with pytest.raises(RuntimeError, match="did not finish"):
+        run("score", "--readings", site / "exports", "--results", folder)
+
+
 def test_reports_and_a_single_synthetic_home(output_of):
     assert list(output_of("report", "--meter", 2).date) == [dt.date(2025, 5, 25), dt.date(2025, 5, 26)]
     assert list(output_of("report", "--top-features", "Random forest").position) == list(range(1, 13))
