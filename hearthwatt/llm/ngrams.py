@@ -8,6 +8,12 @@ import numpy as np
 
 from hearthwatt.llm.arrays import value_counts, window_hashes, word_hashes
 
+# Every repeat of a phrase of this many words counts under one shared hash, whichever words it is made of.
+_PHRASE_WORDS, _REPEAT_HASH = 5, np.uint32(2**32 - 1)
+
+# A bucket that holds this share of a text's n-grams has the value 1, and none has more.
+_FULL_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class HashedNgrams:
@@ -36,10 +42,12 @@ class HashedNgrams:
         if self.word_sizes:
             hashed_words = word_hashes(words).astype(np.uint32)
             hashes += [window_hashes(hashed_words, size) for size in self.word_sizes]
+            phrases = np.sort(window_hashes(hashed_words, _PHRASE_WORDS))
+            hashes.append(np.full(np.count_nonzero(phrases[1:] == phrases[:-1]), _REPEAT_HASH))
         return np.concatenate(hashes) >> (32 - self.bits)
 
     def vector(self, content: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets in use and the square roots of their shares, which gives texts of any length a unit vector."""
+        """The buckets in use and their shares of the text, so that a text's length does not sway a linear score."""
         ngrams = self.buckets(content)
         present, counts = value_counts(ngrams)
-        return present, np.sqrt(counts / max(len(ngrams), 1))
+        return present, np.minimum(1, counts / (_FULL_SHARE * max(len(ngrams), 1)))

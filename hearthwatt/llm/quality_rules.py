@@ -34,8 +34,8 @@ class QualityRules:
         Null labels are ignored. Without any label, only the hard rules reject.
         """
         examples = training_examples(docs, labels, "quality", max_rows)
-        scorer = fit_scorer(examples.where(f"NOT {_IS_FOR_CALIBRATION}"), QUALITY_NGRAMS, l2, max_steps=25)
-        return cls(scorer.calibrated(examples.where(_IS_FOR_CALIBRATION)))
+        fitting, calibration = examples.where(f"NOT {_IS_FOR_CALIBRATION}"), examples.where(_IS_FOR_CALIBRATION)
+        return cls(fit_scorer(fitting, QUALITY_NGRAMS, l2, max_steps=25, balanced=True).calibrated(calibration))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the `REPORTED_SIGNALS`, base_failed (a hard rule rejects), quality_probability and kept.

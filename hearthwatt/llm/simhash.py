@@ -89,7 +89,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, slice_rows: int =
     A bucket of over `slice_rows` fingerprints is cut into slices, and every two slices meet in a tile of their own.
     """
     n_fingerprints = distinct.count()
-    masks = _bucket_masks(n_fingerprints, max_distance)
+    masks = bucket_masks(n_fingerprints, max_distance)
     buckets = array_of(f"xxhash64({number}, fingerprint & {mask}L)" for number, mask in enumerate(masks))
     members = distinct.selectExpr("fingerprint", f"explode({buckets}) AS bucket")
     crowded = settle(members.groupBy("bucket").agg(*named(n=f"int(ceil(count(*) / {slice_rows}))")).where("n > 1"))
@@ -115,7 +115,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, slice_rows: int =
     return sharded.groupBy("shard").applyInArrow(link_shard, "a bigint, b bigint")
 
 
-def _bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
+def bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     """Signed bit masks such that any two fingerprints within `max_distance` agree under one of them.
 
     Each mask leaves out `max_distance` blocks of bits. More blocks give more masks but longer ones;

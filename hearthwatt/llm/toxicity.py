@@ -24,19 +24,21 @@ from hearthwatt.session import only_row
 
 _NGRAMS = HashedNgrams(char_sizes=(3, 4, 5), bits=21, fold_case=True)
 
-# An n-gram is fully present if it occurs once in this many characters. Otherwise long texts would have them all.
-_PRESENCE_CHARS = 1000
+# Occurrences are counted per this many characters, since a long text has nearly every n-gram somewhere.
+_RATE_CHARS = 1000
+# As a feature, more occurrences than this say nothing new. For the ratios, an n-gram is present or not.
+_MAX_RATE = 3
 # The G-statistic that chance exceeds once in a thousand n-grams.
 _SIGNIFICANT = 10.83
 
 
-def _presence(counts: np.ndarray, n_ngrams: int) -> np.ndarray:
-    return np.minimum(1, counts / max(1, n_ngrams / len(_NGRAMS.char_sizes) / _PRESENCE_CHARS))
+def _rates(counts: np.ndarray, n_ngrams: int, at_most: int) -> np.ndarray:
+    return np.minimum(at_most, counts / max(1, n_ngrams / len(_NGRAMS.char_sizes) / _RATE_CHARS))
 
 
 @dataclass(frozen=True, eq=False)
 class RatioScaledNgrams:
-    """The presence of the n-grams in the ascending `buckets`, each multiplied by its log-count ratio."""
+    """The rates of the n-grams in the ascending `buckets`, each multiplied by its log-count ratio."""
 
     buckets: np.ndarray
     ratios: np.ndarray
@@ -55,7 +57,7 @@ class RatioScaledNgrams:
         ngrams = _NGRAMS.buckets(content)
         present, counts = value_counts(ngrams[self._is_feature[ngrams]])
         indices = self.buckets.searchsorted(present)
-        return indices, _presence(counts, len(ngrams)) * self.ratios[indices]
+        return indices, _rates(counts, len(ngrams), _MAX_RATE) * self.ratios[indices]
 
 
 def fit_toxicity(
@@ -66,7 +68,7 @@ def fit_toxicity(
     Null labels are ignored. With one class or none, all texts get the smoothed share of toxic examples.
     """
     examples = training_examples(docs, labels, "toxic", max_rows)
-    return fit_scorer(examples, log_count_ratios(examples, max_features), l2, max_steps=40)
+    return fit_scorer(examples, log_count_ratios(examples, max_features), l2, max_steps=40, balanced=True)
 
 
 def score_toxicity(docs: DataFrame, scorer: LinearScorer, threshold: float = 0.7) -> DataFrame:
@@ -105,7 +107,7 @@ def _class_counts(examples: DataFrame) -> DataFrame:
                 present, counts = value_counts(ngrams)
                 for totals, share in ((toxic, label), (clean, 1 - label)):
                     if share:
-                        totals[present] += share * _presence(counts, len(ngrams))
+                        totals[present] += share * _rates(counts, len(ngrams), at_most=1)
         seen = np.flatnonzero(toxic + clean)
         yield pa.record_batch({"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]})
 
