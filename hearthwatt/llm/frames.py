@@ -84,12 +84,18 @@ def filter_by_key(docs: DataFrame, keys: DataFrame, keep: bool = True) -> DataFr
     return docs.join(wanted, F.expr(ROW_KEY) == F.col(key), "left_semi" if keep else "left_anti")
 
 
-def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each row of the settled `keys` (key, n_rows: how many rows of `docs` have that key).
+def one_row_each(docs: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of `docs` for each of the `keys` (key, n_rows: how many rows have it). `rows` has every row's key.
 
-    Only rows that really are repeated pass through the aggregate that picks one of them.
+    Both tables are settled. The texts are joined to the wanted keys or to the unwanted ones, whichever are fewer,
+    and only rows that really are repeated pass through the aggregate that picks one of them.
     """
-    singles = filter_by_key(docs, sized_for_join(keys.where("n_rows = 1")))
+    wanted = keys.where("n_rows = 1")
+    if 2 * wanted.count() <= rows.count():
+        singles = filter_by_key(docs, sized_for_join(wanted))
+    else:
+        unwanted = settle(rows.select("key").distinct().join(wanted, "key", "left_anti"))
+        singles = filter_by_key(docs, sized_for_join(unwanted), keep=False)
     repeated = keys.where("n_rows > 1")
     if repeated.isEmpty():
         return singles

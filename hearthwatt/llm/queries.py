@@ -60,10 +60,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context. Each run fills a cache of its own."""
     tokenizer = Tokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    counted = TokenCountCache(new_folder(spark, "token-counts"), tokenizer).count_tokens(read_documents(spark, data_dir))
-    return counted.selectExpr(
-        "doc_id", f"bigint(length({CONTENT})) AS n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
-    )
+    cache = TokenCountCache(new_folder(spark, "token-counts"), tokenizer)
+    counted = cache.count_tokens(read_documents(spark, data_dir))
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:

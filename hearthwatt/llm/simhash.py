@@ -68,8 +68,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_distance
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each class of `near_duplicate_classes`, with the smallest id, even if rows are repeated."""
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader")
-    return one_row_each(docs, settle(leaders.groupBy("key").agg(*named(n_rows="count(*)"))))
+    rows = settle(_with_leaders(docs, shingle_words, max_distance).selectExpr("key", "key = leader AS leads"))
+    return one_row_each(docs, rows, settle(rows.where("leads").groupBy("key").agg(*named(n_rows="count(*)"))))
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -12,11 +12,10 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hearthwatt.functions.sql import named
+from hearthwatt.functions.sql import aliased, named
 from hearthwatt.llm.arrays import each_value
-from hearthwatt.llm.corpus import TEXT
+from hearthwatt.llm.corpus import CONTENT, TEXT
 from hearthwatt.llm.frames import ROW_KEY, attach, hashed_for_join, one_row_each, salted_join, settle
 from hearthwatt.session import small_table
 from hearthwatt.sources import files
@@ -81,21 +80,23 @@ class TokenCountCache:
         return spark.read.schema(_CACHE_SCHEMA).parquet(self.path)
 
     def count_tokens(self, docs: DataFrame) -> DataFrame:
-        """Add n_tokens, after encoding the distinct texts that the cache lacks and appending their counts to it.
+        """Add n_bytes and n_tokens, after encoding the distinct texts that the cache lacks and appending them to it.
 
         Null and empty texts have no tokens. Copies and repeated rows are encoded once.
         """
         spark = docs.sparkSession
-        digests = settle(docs.selectExpr(f"{ROW_KEY} AS key", f"{_CONTENT_DIGEST} AS content_digest"))
+        described = aliased(key=ROW_KEY, content_digest=_CONTENT_DIGEST, n_bytes=f"bigint(length({CONTENT}))")
+        digests = settle(docs.selectExpr(*described))
         rows = digests.groupBy("content_digest", "key").agg(*named(n_rows="count(*)"))
         firsts = rows.groupBy("content_digest").agg(*named(first="min(struct(n_rows, key))"))
         misses = settle(firsts.join(self.entries(spark), "content_digest", "left_anti").select("first.*"))
         if not misses.isEmpty():
-            self._encode(one_row_each(docs.select("doc_id", "text"), misses)).write.mode("append").parquet(self.path)
+            unknown = one_row_each(docs.select("doc_id", "text"), digests, misses)
+            self._encode(unknown).write.mode("append").parquet(self.path)
 
-        stored = self.entries(spark).groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
-        counts = salted_join(digests, stored, ["content_digest"]).select("key", "n_tokens").distinct()
-        return attach(docs, hashed_for_join(counts), lambda found: {"n_tokens": found.n_tokens})
+        stored = self.entries(spark).groupBy("content_digest").agg(*named(n_tokens="min(n_tokens)"))
+        counts = salted_join(digests, stored, ["content_digest"]).drop("content_digest").distinct()
+        return attach(docs, hashed_for_join(counts), lambda row: {"n_bytes": row.n_bytes, "n_tokens": row.n_tokens})
 
     def _encode(self, docs: DataFrame) -> DataFrame:
         tokenizer = self.tokenizer
