@@ -48,7 +48,10 @@ def claim_new_lines(batch: Batch, paths: str | Sequence[str]) -> DataFrame:
 
 
 def ingest_folder(store: Store, paths: str | Sequence[str]) -> None:
-    """Add the export files at `paths` that are new by name to `READINGS`, and their bad lines to `QUARANTINE`."""
+    """Add the export files at `paths` that are new to `READINGS`, and their bad lines to `QUARANTINE`.
+
+    A file is known by its path below the landing folder, so give a store the same `paths` every time.
+    """
     with store.batch() as batch:
         parsed = claim_new_lines(batch, paths)
         batch.write(READINGS, exports.accepted_readings(parsed))

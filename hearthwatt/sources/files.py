@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, from one listing."""
+    system, location = locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
+def common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The deepest folder that is or holds each of the paths, spelt as in Spark's listings; '' if there is none."""
+    folders = []
+    for system, location in (locate(spark, path) for path in paths):
+        folder = system.makeQualified(location)
+        while not (system.isDirectory(folder) or folder.isRoot()):
+            folder = folder.getParent()
+        folders.append(folder.toString().rstrip("/").split("/"))
+    return "/".join(os.path.commonprefix(folders))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -20,7 +20,7 @@ CLEAN_READINGS = Table(
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A stream of the `deliveries` that arrive in a folder."""
     reader = file_stream(spark, LISTING_SCHEMA, files_per_batch).format("binaryFile")
-    return deliveries(reader.option("recursiveFileLookup", True).load(folder))
+    return deliveries(reader.option("recursiveFileLookup", True).load(folder), [folder])
 
 
 def update_clean_readings(batch: Batch, delivered: DataFrame) -> None:

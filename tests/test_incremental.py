@@ -7,9 +7,11 @@ import pytest
 from hearthwatt.operators.features import customer_features
 from hearthwatt.operators.readings import daily_consumption
 from hearthwatt.plans import ingestion, maintenance
+from hearthwatt.queries.loading import ingest_reading_files
+from hearthwatt.queries.streams import stream_ingest_files
 from hearthwatt.sources.store import Store, Table
 from hearthwatt.sources.tables import INPUT_SCHEMAS
-from tests.neighbourhood import UTC
+from tests.neighbourhood import UTC, write_table
 from tests.support import RAW, as_frame, assert_same_rows
 
 FILES = INPUT_SCHEMAS["reading_files"]
@@ -59,6 +61,24 @@ def test_ingesting_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     assert quarantined == [("a.csv", "x;t;5", "bad_id"), ("b.csv", "x;t;5", "bad_id")]
 
 
+def test_equal_names_in_two_subfolders_are_two_files(spark, tmp_path):
+    landing, store = tmp_path / "landing", Store(spark, str(tmp_path / "store"))
+    for meter, day in enumerate(["day1", "day2"]):
+        (landing / day).mkdir(parents=True)
+        (landing / day / "export.csv").write_text(f"id;horodate;valeur\n{meter};t;5\n")
+        ingestion.ingest_folder(store, str(landing))
+    loaded = store.read(ingestion.READINGS).select("file_name", "id")
+    assert sorted(loaded.collect()) == [("day1/export.csv", 0), ("day2/export.csv", 1)]
+
+
+@pytest.mark.parametrize("query", [ingest_reading_files, stream_ingest_files])
+def test_file_names_of_any_length_are_kept(spark, tmp_path, query):
+    names = ["é" * 45 + ".csv", "é" * 45 + ".txt", "ü/" * 3000, "é" * 38 + ".csv", "_names", "a/b.csv", ""]
+    rows = [(name, f"id;horodate;valeur\n{meter};2025-01-01T12:00:00Z;5\n") for meter, name in enumerate(names)]
+    write_table(tmp_path / "reading_files.parquet", "reading_files", rows)
+    assert sorted(query(spark, str(tmp_path)).select("id", "file_name").collect()) == list(enumerate(names))
+
+
 def test_an_older_delivery_never_replaces_a_newer_one(spark, table, tmp_path):
     early, late = (dt.datetime(2025, 1, day, tzinfo=UTC) for day in (2, 3))
     utc, paris = "2025-01-01T11:00:00Z", "2025-01-01T12:00:00+01:00"
