@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,6 +30,9 @@ _SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEn
 
 _MAX_CONCURRENT_JOBS = 8
 
+# The folders that `materialize` has written inside the innermost `released_checkpoints` block.
+_block_checkpoints: ContextVar[list[str] | None] = ContextVar("block_checkpoints", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without a web page. Without `master`, the one from spark-submit applies."""
@@ -83,7 +87,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if (folders := _block_checkpoints.get()) is not None:
+        folders.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def released_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that `materialize` wrote inside it. Their frames must not outlive it."""
+    folders: list[str] = []
+    outer = _block_checkpoints.set(folders)
+    try:
+        yield
+    finally:
+        _block_checkpoints.reset(outer)
+        for system, location in (files.locate(spark, folder) for folder in folders):
+            system.delete(location, True)
 
 
 def only_row(df: DataFrame, *aggregates: str) -> Row:
@@ -110,5 +130,6 @@ def task_count(df: DataFrame) -> int:
 def run_concurrently(spark: SparkSession, jobs: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run independent Spark jobs side by side, so that small ones do not wait for each other."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        inherit = inheritable_thread_target(spark)
+        running = {name: pool.submit(copy_context().run, inherit(job)) for name, job in jobs.items()}
         return {name: future.result() for name, future in running.items()}

@@ -18,14 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthwatt.functions.sql import literal, named
-from hearthwatt.session import only_row, small_table
+from hearthwatt.functions.sql import literal, named, with_columns
+from hearthwatt.session import released_checkpoints, small_table
 from hearthwatt.sources import files
 
-# A keyed table with more folders than this has its newer ones merged, which keeps reading cheap.
+# A table with more folders than this has its newer ones merged, which keeps reading cheap.
 MAX_PARTS = 12
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Rows are filed in one subfolder per value of `shelf`, an expression of the key `column` with few values.
+
+    Looking up some keys then opens only their shelves.
+    """
+
+    column: str
+    shelf: str
+
+
+BY_WEEK = Layout("date", "unix_date(date) DIV 7")
+BY_METER = Layout("id", "pmod(hash(id), 32)")
+
+
 @dataclass(frozen=True)
 class Table:
     """The declaration of a stored table."""
@@ -38,15 +53,18 @@ class Table:
     """If given, the row that is greatest in these columns wins instead of the one written last."""
     day_number: str = ""
     """An expression for the day that the keys lie in. Days that only one batch wrote are read without a shuffle."""
+    layout: Layout | None = None
 
 
-def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    if matching is None:
-        return rows
-    if "date" in matching.columns:
-        first, last = only_row(matching, "min(date)", "max(date)")
-        rows = rows.where(f"date BETWEEN {literal(first)} AND {literal(last)}")
-    return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+def _wanted_shelves(table: Table, matching: DataFrame | None) -> tuple[set[str] | None, str]:
+    """The subfolders that can hold rows of `matching` (None for all), and a filter that skips others within them."""
+    if matching is None or table.layout is None or table.layout.column not in matching.columns:
+        return None, "true"
+    # The calendar bounds this list, whatever the number of meters.
+    date = "date" if "date" in matching.columns else "NULL"
+    wanted = matching.selectExpr(table.layout.shelf, date).distinct().collect()
+    dates = ", ".join(sorted({literal(date) for _, date in wanted if date}))
+    return {f"shelf={shelf}" for shelf, _ in wanted}, f"date IN ({dates})" if dates else "true"
 
 
 def _winners(table: Table, versions: DataFrame, columns: list[str]) -> DataFrame:
@@ -74,23 +92,33 @@ class Snapshot:
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with some row of `matching` in its (key) columns.
 
-        If `matching` has a `date`, stored rows outside its range of dates are skipped unread.
+        If `matching` has the column of the table's layout, the shelves that it does not touch are not opened.
         """
         return self._merge(table, self._parts.get(table.name, []), matching)
 
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _scan(self, table: Table, parts: list[str], shelves: set[str] | None = None) -> DataFrame:
+        folders = [f"{self._folder}/{part}" for part in parts]
+        if shelves is not None:
+            folders = [f"{part}/{name}" for part in folders for name in files.list_names(self.spark, part) if name in shelves]
+        if not folders:
             return small_table(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*[f"{self._folder}/{part}" for part in parts])
+        return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _merge(self, table: Table, parts: list[str], matching: DataFrame | None = None) -> DataFrame:
-        if not table.keys or len(parts) <= 1:
-            rows = self._scan(table, parts)
-            return _narrowed(rows, matching) if parts else rows
+        if not parts:
+            return self._scan(table, parts)
+        shelves, is_wanted = _wanted_shelves(table, matching)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return rows.where(is_wanted).join(matching, matching.columns, "left_semi").select(*rows.columns)
 
-        scans = [self._scan(table, [part]) for part in parts]
+        if not table.keys or len(parts) == 1:
+            return narrowed(self._scan(table, parts, shelves))
+        scans = [self._scan(table, [part], shelves) for part in parts]
         versions = reduce(DataFrame.union, [scan.selectExpr("*", f"{n} AS _version") for n, scan in enumerate(scans)])
-        versions, columns = _narrowed(versions, matching), scans[0].columns
+        versions, columns = narrowed(versions), scans[0].columns
         if matching is not None or not table.day_number:
             return _winners(table, versions, columns)
 
@@ -115,16 +143,18 @@ class Batch(Snapshot):
         written = self._write_part(table, rows)
         parts = self._parts.setdefault(table.name, [])
         parts.append(written)
-        if table.keys and len(parts) > self._max_parts:
+        if len(parts) > self._max_parts:
             self._compact(table, parts)
         return self._scan(table, [written])
 
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/{self._number:08d}-{uuid.uuid4().hex[:8]}"
-        if "date" in table.keys:
-            # In date order, Parquet's statistics let a later batch skip the dates that it does not touch.
-            rows = rows.sortWithinPartitions("date")
-        rows.to(StructType.fromDDL(table.schema)).write.parquet(f"{self._folder}/{part}")
+        rows, shelves = rows.to(StructType.fromDDL(table.schema)), []
+        if table.layout:
+            # In key order, Parquet's statistics let a later batch skip rows within a shelf too.
+            shelved = with_columns(rows, shelf=table.layout.shelf).hint("rebalance", "shelf")
+            rows, shelves = shelved.sortWithinPartitions("shelf", table.layout.column), ["shelf"]
+        rows.write.partitionBy(*shelves).parquet(f"{self._folder}/{part}")
         return part
 
     def _compact(self, table: Table, parts: list[str]) -> None:
@@ -153,16 +183,24 @@ class Store:
                 step //= 2
         return n
 
+    def snapshot(self) -> Snapshot:
+        """All tables as of the latest committed batch."""
+        return Snapshot(self.spark, self.folder, self._parts_after(self.n_batches()))
+
     def read(self, table: Table) -> DataFrame:
         """The committed rows of a table."""
-        return Snapshot(self.spark, self.folder, self._parts_after(self.n_batches())).read(table)
+        return self.snapshot().read(table)
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
-        """Write the next batch. It is committed when the block ends without an error."""
+        """Write the next batch. It is committed when the block ends without an error.
+
+        What the block materializes is removed afterwards, so an endless stream does not fill the shared folder.
+        """
         number = self.n_batches()
         parts = self._parts_after(number)
-        yield Batch(self.spark, self.folder, parts, number, self._max_parts)
+        with released_checkpoints(self.spark):
+            yield Batch(self.spark, self.folder, parts, number, self._max_parts)
         files.create_atomically(self.spark, self._manifest(number), json.dumps(parts))
 
     def unused_folders(self) -> list[str]:
