@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthwatt.domain import DEFAULT_SEED, METER_FEATURES, PRIMARY
 from hearthwatt.functions.sql import aliased, literal, with_columns
 from hearthwatt.functions.values import is_known_label, label_name
-from hearthwatt.models.forest import Forest, ForestSettings, fit_forest
+from hearthwatt.models.forest import Forest, ForestSettings, fit_classification_forest
 from hearthwatt.models.linear import LinearModel
 from hearthwatt.models.predictors import Predictor, ScaledClassifier
 from hearthwatt.models.scaling import Scaler
@@ -74,8 +74,8 @@ class Trainer:
         """Class-balanced random forest on unscaled features."""
         if len(self.class_sizes) < 2:
             return self._only_class()
-        settings = ForestSettings(n_trees, max_depth, math.isqrt(len(METER_FEATURES)), self._seed)
-        return fit_forest(self._rows, METER_FEATURES, "label", ["id"], settings, "weight")
+        settings = ForestSettings(n_trees, max_depth, self._seed)
+        return fit_classification_forest(self._rows, METER_FEATURES, "label", ["id"], settings, "weight")
 
     def network(self, hidden_layers: Sequence[int] = NETWORK_LAYERS) -> Predictor:
         """A small neural network on scaled features, without class weights."""

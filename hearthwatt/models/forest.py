@@ -1,13 +1,7 @@
-"""Random forests whose trees are grown by different tasks on different rows.
+"""MLlib's random forests, fitted on all training rows, for classes and for quantities.
 
-MLlib grows all trees together and shuffles a histogram per node and partition at every level,
-which takes minutes for 200 trees of depth 12 even on small data. Here one shuffle deals the
-rows at random into shards, and each shard grows its part of the trees (as in Basilico et al.,
-"COMET", 2011). Small data is a single shard, which gives the classic bagged forest.
-
-A shard that is too large for one task is not cut short. The top of its tree is chosen from a
-sample, and its rows are dealt out again by the node they reach, until every node's rows fit
-a task (as in Gieseke and Igel, "Training Big Random Forests with Little Resources", 2018).
+MLlib splits only between bins that it takes from quantiles of a sample, which would hide a rare but extreme
+meter among ordinary ones. Features are therefore binned here first, on a grid that also resolves the tails.
 """
 
 from __future__ import annotations
@@ -15,27 +9,39 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED
-from hearthwatt.functions import draws
-from hearthwatt.functions.sql import aliased, literal, named, with_columns
-from hearthwatt.models import trees
-from hearthwatt.models.matrix import as_matrix
-from hearthwatt.session import materialize, only_row
+from hearthwatt.functions.sql import aliased, literal
+from hearthwatt.session import materialize, only_row, run_concurrently
+
+# Bin edges lie at these quantiles, and in equal steps between a feature's extremes.
+_EDGE_QUANTILES = (*np.linspace(0, 1, 25)[1:-1], 0.985, 0.995)
+_EVEN_STEPS = 8
+
+# MLlib looks for bins in the square of this many rows. It is the largest value whose square fits an int.
+_MAX_BINS = 46_340
 
-# One row per tree, with the fields of its nodes as parallel arrays.
-TREE_SCHEMA = "tree int, node array<int>, feature array<int>, value array<double>, gain array<double>"
-_NODE_FIELDS = trees.NODE_TYPE.names[1:]
+# Every partition costs a histogram per tree node, so a partition should hold many rows.
+_ROWS_PER_PARTITION = 250_000
 
-# Marks a leaf of a sampled tree top, whose subtree is still to be grown.
-_UNFINISHED = -2
-_SAMPLED_LEVELS = 4
+# A deep regression forest is grown as groves of this many trees side by side, each grove on all rows.
+# That keeps the cores busy without multiplying the partitions, and with them the histograms.
+_TREES_PER_GROVE = 25
+
+# Rows remember their nodes, which a lost executor recomputes from the checkpointed rows in one pass per level.
+_TUNING = {"maxBins": _MAX_BINS, "maxMemoryInMB": 48, "cacheNodeIds": True, "checkpointInterval": -1}
+_COLUMNS = {"featuresCol": "_bins", "labelCol": "_target"}
+
+Grove = RandomForestClassificationModel | RandomForestRegressionModel
 
 
 @dataclass(frozen=True)
@@ -44,202 +50,127 @@ class ForestSettings:
 
     n_trees: int
     max_depth: int
-    features_per_split: int | None = None
-    """None lets all features compete at every split."""
     seed: int = DEFAULT_SEED
-    min_shard_rows: int = 10_000
-    """Larger shards give each tree more rows to learn from, and take longer in proportion."""
-    max_task_rows: int = 250_000
-
-
-def _to_nodes(table: pa.Table) -> np.ndarray:
-    """The nodes of rows of `TREE_SCHEMA`, sorted by tree and number."""
-    fields = {name: pc.list_flatten(table[name]).to_numpy() for name in _NODE_FIELDS}
-    fields["tree"] = np.repeat(table["tree"].to_numpy(), pc.list_value_length(table["node"]).to_numpy())
-    order = np.argsort(fields["tree"].astype(np.int64) << 32 | fields["node"])
-    nodes = np.empty(len(order), trees.NODE_TYPE)
-    for name, values in fields.items():
-        nodes[name] = values[order]
-    return nodes
-
-
-def _to_table(nodes: np.ndarray) -> pa.Table:
-    """Rows of `TREE_SCHEMA` for nodes that are grouped by tree."""
-    starts = np.flatnonzero(np.diff(nodes["tree"], prepend=-1))
-    offsets = np.append(starts, len(nodes)).astype(np.int32)
-    arrays = {name: pa.ListArray.from_arrays(offsets, np.ascontiguousarray(nodes[name])) for name in _NODE_FIELDS}
-    return pa.table({"tree": nodes["tree"][starts], **arrays})
 
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """Fitted trees. Predicts their mean, which for a 0/1 target is the probability of 1."""
+    """Fitted trees with the bin `edges` of each feature. Predicts a quantity, or the probability of class 1."""
 
-    features: tuple[str, ...]
-    nodes: np.ndarray
+    edges: dict[str, list[float]]
+    target_range: Sequence[float]
+    groves: Sequence[Grove]
 
-    def predict(self, df: DataFrame, output: str) -> DataFrame:
-        leaf_values = self.nodes["value"][self.nodes["feature"] == trees.LEAF]
-        lowest, highest = leaf_values.min(), leaf_values.max()
-        # The settings bound the size of this broadcast; see `ForestSettings`.
-        shared = df.sparkSession.sparkContext.broadcast((trees.routing_table(self.nodes), self.nodes["value"].copy()))
-
-        @F.arrow_udf("double")
-        def forest_mean(*columns: pa.Array) -> pa.Array:
-            (routes, values), points = shared.value, as_matrix(columns)
-            n_trees = len(routes["roots"])
-            total = sum(values.take(trees.descend(routes, points, tree)) for tree in range(n_trees))
-            return pa.array(np.clip(total / n_trees, lowest, highest))
+    @property
+    def is_classifier(self) -> bool:
+        return isinstance(self.groves[0], RandomForestClassificationModel)
 
-        return df.withColumn(output, forest_mean(*self.features))
+    def predict(self, df: DataFrame, output: str) -> DataFrame:
+        scored = _with_bins(df, self.edges)
+        for grove in self.groves:
+            scored = grove.transform(scored)
+        if self.is_classifier:
+            mean = vector_to_array(F.col("_probabilities"))[1]
+        else:
+            total = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves)
+            mean = total / sum(grove.getNumTrees for grove in self.groves)
+        lowest, highest = map(F.lit, self.target_range)
+        return scored.select(*df.columns, F.least(F.greatest(mean, lowest), highest).alias(output))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of a tree's impurity decrease, averaged over the trees that split."""
-        splits = self.nodes[self.nodes["feature"] != trees.LEAF]
-        tree_gain = np.bincount(splits["tree"], splits["gain"])
-        shares = np.bincount(splits["feature"], splits["gain"] / tree_gain[splits["tree"]], len(self.features))
-        return dict(zip(self.features, (shares / (shares.sum() or 1.0)).tolist(), strict=True))
+        """Each feature's share of a tree's impurity decrease, averaged over the trees."""
+        shares = np.mean([grove.featureImportances.toArray() for grove in self.groves], axis=0)
+        return dict(zip(self.edges, shares.tolist(), strict=True))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        spark.createDataFrame(_to_table(self.nodes)).write.mode("overwrite").parquet(f"{folder}/nodes")
-        return {"features": self.features}
+        writers = {number: grove.write().overwrite() for number, grove in enumerate(self.groves)}
+        run_concurrently(spark, {n: partial(writer.save, f"{folder}/grove-{n}") for n, writer in writers.items()})
+        shape = {"n_groves": len(self.groves), "is_classifier": self.is_classifier}
+        return {"edges": self.edges, "target_range": self.target_range, **shape}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> Forest:
-        return cls(tuple(features), _to_nodes(spark.read.schema(TREE_SCHEMA).parquet(f"{folder}/nodes").toArrow()))
+    def load(cls, spark: SparkSession, folder: str, n_groves: int, is_classifier: bool, **fields) -> Forest:
+        kind = RandomForestClassificationModel if is_classifier else RandomForestRegressionModel
+        groves = run_concurrently(spark, {n: partial(kind.load, f"{folder}/grove-{n}") for n in range(n_groves)})
+        return cls(**fields, groves=list(groves.values()))
 
 
-def fit_forest(
-    train: DataFrame,
-    features: Sequence[str],
-    target: str,
-    keys: Sequence[str],
-    settings: ForestSettings,
-    weight: str = "1",
+def fit_classification_forest(
+    train: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], settings: ForestSettings, weight: str
 ) -> Forest:
-    """Fit a forest on all rows of `train`, which must not be empty. `keys` identify a row."""
-    # Single precision hides the order of summation, so that the same rows are always dealt alike.
-    rough_mean = f"float(avg({target}))"
-    rough_variance = f"float(var_pop({target}) + pow(avg({target}) - {rough_mean}, 2))"
-    n_rows, mean, variance = only_row(train, "count(*)", rough_mean, rough_variance)
+    """Fit to a 0/1 `target` that has both classes. `keys` identify a row, and `weight` is an expression."""
+    rows, edges, target_range = _binned_rows(train, features, target, keys, weight)
+    estimator = RandomForestClassifier(
+        numTrees=settings.n_trees,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy="sqrt",
+        seed=settings.seed,
+        weightCol="_weight",
+        probabilityCol="_probabilities",
+        rawPredictionCol="_votes",
+        predictionCol="_class",
+        **_COLUMNS,
+        **_TUNING,
+    )
+    return Forest(edges, target_range, [estimator.fit(rows)])
+
+
+def fit_regression_forest(
+    train: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], settings: ForestSettings
+) -> Forest:
+    """Fit to `target` by squared error, with every feature eligible at every split. `keys` identify a row."""
+    rows, edges, target_range = _binned_rows(train, features, target, keys, "1D")
+
+    def fit_grove(first_tree: int) -> Grove:
+        estimator = RandomForestRegressor(
+            numTrees=min(_TREES_PER_GROVE, settings.n_trees - first_tree),
+            maxDepth=settings.max_depth,
+            featureSubsetStrategy="all",
+            # MLlib adds the partition's number to the seed, so the seeds of groves lie far apart.
+            seed=settings.seed + (first_tree << 32),
+            predictionCol=f"_mean_from_tree_{first_tree}",
+            **_COLUMNS,
+            **_TUNING,
+        )
+        return estimator.fit(rows)
+
+    fits = {first: partial(fit_grove, first) for first in range(0, settings.n_trees, _TREES_PER_GROVE)}
+    return Forest(edges, target_range, list(run_concurrently(train.sparkSession, fits).values()))
+
+
+def _binned_rows(
+    train: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], weight: str
+) -> tuple[DataFrame, dict[str, list[float]], list[float]]:
+    """The training rows with their bins, the edges of those, and the target's extremes."""
+    n_rows = train.count()
     if not n_rows:
         raise ValueError("A forest needs at least one training row.")
-    rows = train.selectExpr(
-        *features,
-        *aliased(
-            _target=f"double({target})",
-            _weight=weight,
-            _bits=draws.random_bits("forest", settings.seed, *keys),
-            _extremeness=f"try_divide(pow({target} - {literal(mean)}, 2), {literal(variance)})",
-        ),
-    )
+    # A fixed layout makes the quantiles and the bootstrap repeatable.
+    laid_out = train.repartition(math.ceil(n_rows / _ROWS_PER_PARTITION), *keys).sortWithinPartitions(*keys)
+    rows = materialize(laid_out.selectExpr(*keys, *features, *aliased(_target=f"double({target})", _weight=weight)))
+
+    levels = literal([0.0, *_EDGE_QUANTILES, 1.0])
+    summaries = [f"percentile_approx(double({name}), {levels})" for name in features]
+    *quantiles, target_range = only_row(rows, *summaries, "array(min(_target), max(_target))")
+    edges = {name: _edges(values) for name, values in zip(features, quantiles, strict=True)}
+    # Rows with like bins take like paths through the trees, so in this order the histograms stay in the CPU's cache.
+    binned = _with_bins(rows, edges).sortWithinPartitions(*map(_bin_column, features), *keys)
+    return materialize(binned.select("_bins", "_target", "_weight")), edges, target_range
+
+
+def _edges(quantiles: list[float]) -> list[float]:
+    """Each edge is moved just above its value, so that values which differ only by rounding share a bin."""
+    lowest, highest = quantiles[0], quantiles[-1]
+    values = np.append(quantiles[:-1], np.linspace(lowest, highest, _EVEN_STEPS, endpoint=False))
+    return np.unique(values + 1e-9 * max(abs(lowest), abs(highest))).tolist()
+
+
+def _bin_column(feature: str) -> str:
+    return f"_bin_of_{feature}"
+
 
-    n_shards = min(settings.n_trees, max(1, n_rows // settings.min_shard_rows))
-    if n_shards == settings.n_trees and 2 * n_rows / n_shards > settings.max_task_rows:
-        nodes = _grow_in_stages(_deal(rows, n_shards, n_shards), features, settings, n_rows)
-    else:
-        n_teams = _team_count(n_shards, settings.n_trees, train.sparkSession.sparkContext.defaultParallelism)
-        nodes = _grow_whole(_deal(rows, n_shards, n_teams), features, settings, n_shards, n_teams)
-    return Forest(tuple(features), nodes)
-
-
-def _team_count(n_shards: int, n_trees: int, n_cores: int) -> int:
-    """A team is one task's worth of trees on one shard. With fewer shards than cores, each has several teams."""
-    fills_all_cores = math.lcm(n_cores, n_shards) if n_shards < n_cores else n_shards
-    return min(fills_all_cores, n_trees) // n_shards * n_shards
-
-
-def _deal(rows: DataFrame, n_shards: int, n_teams: int) -> DataFrame:
-    """Give each row to every `team` of a random shard.
-
-    Rows with an extreme target go to several shards at a lower weight each, so that no tree is blind to
-    a rare class or an outlying meter. Extremeness, the squared z-score, averages 1: rows at most double.
-    """
-    shared = with_columns(rows, _n_shards=f"int(least(greatest(_extremeness, 1), {n_shards}))")
-    copies = with_columns(shared, _copy=f"explode(sequence(0, _n_shards * {n_teams // n_shards} - 1))")
-    shard = f"(pmod(_bits, {n_shards}) + _copy % _n_shards) % {n_shards}"
-    team = f"int({shard} + {n_shards} * (_copy DIV _n_shards))"
-    return with_columns(copies, team=team, _weight="_weight / _n_shards").drop("_extremeness", "_n_shards", "_copy")
-
-
-def _examples(rows: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Feature columns, their sort orders, targets and weights, independent of the order of arrival."""
-    rows = rows.sort_by("_bits")
-    columns = np.ascontiguousarray(as_matrix(rows[name] for name in features).T)
-    return columns, columns.argsort(axis=1, kind="stable"), rows["_target"].to_numpy(), rows["_weight"].to_numpy()
-
-
-def _grow_whole(
-    dealt: DataFrame, features: Sequence[str], settings: ForestSettings, n_shards: int, n_teams: int
-) -> np.ndarray:
-    """Let each team grow its trees to full depth, each on a bootstrap sample of the team's shard."""
-    per_split = settings.features_per_split or len(features)
-
-    def grow(rows: pa.Table) -> pa.Table:
-        team, n = rows["team"][0].as_py(), rows.num_rows
-        columns, order, target, weights = _examples(rows, features)
-        trees_of_shard = len(range(team % n_shards, settings.n_trees, n_shards))
-        grown = []
-        for tree in range(team, settings.n_trees, n_teams):
-            rng = np.random.default_rng([settings.seed, tree])
-            counts = np.bincount(rng.integers(n, size=n), minlength=n)
-            # The shard's trees take turns in keeping a row, so that none is missed by all of them.
-            counts[tree // n_shards :: trees_of_shard] = 1
-            in_bag = order.compress(counts.take(order).ravel() > 0).reshape(len(features), -1)
-            nodes = trees.grow_tree(columns, in_bag, target, weights * counts, 0, settings.max_depth, per_split, rng)
-            nodes["tree"] = tree
-            grown.append(nodes)
-        return _to_table(np.concatenate(grown))
-
-    n_tasks = min(n_teams, dealt.sparkSession.sparkContext.defaultParallelism)
-    return _to_nodes(dealt.repartitionById(n_tasks, "team").groupBy("team").applyInArrow(grow, TREE_SCHEMA).toArrow())
-
-
-def _grow_in_stages(dealt: DataFrame, features: Sequence[str], settings: ForestSettings, n_rows: int) -> np.ndarray:
-    """Grow one tree per team when a team's rows exceed a task. No task gets more than about `max_task_rows`."""
-    spark = dealt.sparkSession
-    per_split = settings.features_per_split or len(features)
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // (8 * settings.max_task_rows))
-
-    def grow(rows: pa.Table) -> pa.Table:
-        tree, root, node_rows, node_mean = (rows[name][0].as_py() for name in ("team", "node", "_n", "_mean"))
-        is_sample = node_rows > settings.max_task_rows
-        n_levels = min(settings.max_depth - trees.depth_of(root), _SAMPLED_LEVELS if is_sample else math.inf)
-        rng = np.random.default_rng([settings.seed, tree, root])
-        nodes = trees.grow_tree(*_examples(rows, features), root, n_levels, per_split, rng)
-        nodes["tree"] = tree
-        if is_sample and len(nodes) == 1:
-            nodes["value"] = node_mean
-        elif is_sample:
-            nodes["feature"][nodes["feature"] == trees.LEAF] = _UNFINISHED
-        return _to_table(nodes)
-
-    nodes = np.zeros(settings.n_trees, trees.NODE_TYPE)
-    nodes["tree"], nodes["feature"] = np.arange(settings.n_trees), _UNFINISHED
-    while (nodes["feature"] == _UNFINISHED).any():
-        dealt = materialize(_rows_in_unfinished_nodes(dealt, features, nodes))
-        # One row per unfinished node, which the settings bound.
-        mean = "sum(_weight * _target) / sum(_weight)"
-        per_node = dealt.groupBy("team", "node").agg(*named(_n="count(*)", _mean=mean))
-        is_taken = f"{draws.uniform('xxhash64(_bits, node)')} * _n < {settings.max_task_rows}"
-        taken = dealt.join(F.broadcast(per_node), ["team", "node"]).where(is_taken)
-        grown = taken.repartition(n_tasks, "team", "node").groupBy("team", "node").applyInArrow(grow, TREE_SCHEMA)
-        nodes = _to_nodes(pa.concat_tables([_to_table(nodes[nodes["feature"] != _UNFINISHED]), grown.toArrow()]))
-    return nodes
-
-
-def _rows_in_unfinished_nodes(dealt: DataFrame, features: Sequence[str], nodes: np.ndarray) -> DataFrame:
-    """The rows that end in an unfinished leaf of their team's tree, with its number as `node`."""
-    is_unfinished = nodes["feature"] == _UNFINISHED
-    tops = nodes.copy()
-    tops["feature"][is_unfinished] = trees.LEAF
-    numbers = np.where(is_unfinished, nodes["node"], -1)
-    shared = dealt.sparkSession.sparkContext.broadcast((trees.routing_table(tops), numbers))
-
-    @F.arrow_udf("int")
-    def unfinished_node(team: pa.Array, *columns: pa.Array) -> pa.Array:
-        routes, node_numbers = shared.value
-        return pa.array(node_numbers[trees.descend(routes, as_matrix(columns), team.to_numpy())])
-
-    # Marked so that Spark does not call it a second time for the filter.
-    return dealt.withColumn("node", unfinished_node.asNondeterministic()("team", *features)).where("node >= 0")
+def _with_bins(df: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    bins = list(map(_bin_column, edges))
+    splits = [[-math.inf, *own, math.inf] for own in edges.values()]
+    binned = Bucketizer(inputCols=list(edges), outputCols=bins, splitsArray=splits).transform(df)
+    return binned.withColumn("_bins", array_to_vector(F.array(*bins)))

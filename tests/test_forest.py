@@ -1,77 +1,73 @@
-"""Trees against an exhaustive search, and forests on planted signals."""
-
-from dataclasses import replace
+"""Forests on planted signals, with a faulty meter, and after saving."""
 
 import numpy as np
 import pytest
-from numpy.testing import assert_allclose
 
-from hearthwatt.models import trees
-from hearthwatt.models.forest import ForestSettings, fit_forest
+from hearthwatt.models.forest import ForestSettings, fit_classification_forest, fit_regression_forest
+from hearthwatt.models.predictors import load_predictor, save_predictor
 from hearthwatt.session import materialize
 from tests.brute_force import rmse
 from tests.support import as_frame
 
 INPUTS = ["a", "b", "noise"]
-SETTINGS = ForestSettings(n_trees=12, max_depth=7)
-
-
-def exhaustive_tree(points: np.ndarray, target: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
-    """Predictions for the training rows from trying every split of every node."""
-
-    def loss(rows: np.ndarray) -> float:
-        return weights[rows] @ (target[rows] - np.average(target[rows], weights=weights[rows])) ** 2
-
-    predictions = np.full(len(target), np.average(target, weights=weights))
-    splits = [column <= value for column in points.T for value in np.unique(column)[:-1]]
-    if depth and splits:
-        left = min(splits, key=lambda rows: loss(rows) + loss(~rows))
-        for side in (left, ~left):
-            predictions[side] = exhaustive_tree(points[side], target[side], weights[side], depth - 1)
-    return predictions
-
-
-@pytest.mark.parametrize("seed, n_rows", list(enumerate([1, 2, 5, 40, 150, 150])))
-def test_tree_equals_an_exhaustive_search(seed, n_rows):
-    rng = np.random.default_rng(seed)
-    points = np.column_stack([rng.normal(size=n_rows).round(1), rng.integers(4, size=n_rows), np.ones(n_rows)])
-    target, weights = rng.normal(points[:, 0] * points[:, 1]), rng.uniform(0.1, 3, n_rows)
-    columns = np.ascontiguousarray(points.T)
-    nodes = np.sort(trees.grow_tree(columns, columns.argsort(axis=1), target, weights, 0, 4, 3, rng), order="node")
-    predictions = nodes["value"][trees.descend(trees.routing_table(nodes), points, 0)]
-    assert_allclose(predictions, exhaustive_tree(points, target, weights, 4))
+SETTINGS = ForestSettings(n_trees=30, max_depth=7)
 
 
 @pytest.fixture(scope="module")
 def planted(table):
     rng = np.random.default_rng(1)
-    a, b, noise = rng.uniform(-1, 1, (3, 8000))
-    signal = 10 * (a > 0.2) + 5 * b * (a < 0)
-    rows = zip(range(8000), a, b, noise, signal, rng.normal(signal, 0.5), strict=True)
+    a, b, noise = rng.uniform(-1, 1, (3, 24_000))
+    signal = 10 * (a > 0.25) + 5 * b * (a < 0)
+    rows = zip(range(24_000), a, b, noise, signal, rng.normal(signal, 0.5), strict=True)
     return materialize(table("id bigint, a double, b double, noise double, signal double, y double", rows))
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"min_shard_rows": 1500}, {"min_shard_rows": 100, "max_task_rows": 200}],
-    ids=["one shard", "several shards", "shards larger than a task"],
-)
-def test_forest_recovers_a_planted_signal(planted, limits):
-    forest = fit_forest(planted.where("id < 6000"), INPUTS, "y", ["id"], replace(SETTINGS, **limits))
-    held_out = as_frame(forest.predict(planted.where("id >= 6000"), "prediction"))
+@pytest.fixture(scope="module")
+def forest(planted):
+    return fit_regression_forest(planted.where("id < 22000"), INPUTS, "y", ["id"], SETTINGS)
+
+
+def held_out_predictions(forest, planted):
+    return as_frame(forest.predict(planted.where("id >= 22000"), "prediction"))
+
+
+def test_forest_recovers_a_planted_signal(planted, forest):
+    held_out = held_out_predictions(forest, planted)
     assert rmse(held_out.prediction - held_out.signal) < 0.1 * held_out.signal.std()
-    assert set(forest.nodes["tree"]) == set(range(12)) and trees.depth_of(int(forest.nodes["node"].max())) == 7
+    trees = [tree for grove in forest.groves for tree in grove.trees]
+    assert [tree.depth for tree in trees] == [7] * 30
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 30
     importances = forest.importances()
     assert importances["a"] > importances["b"] > importances["noise"]
 
 
-def test_forest_does_not_depend_on_the_layout_of_its_rows(planted):
-    settings = replace(SETTINGS, min_shard_rows=2000)
-    one, other = (fit_forest(rows, INPUTS, "y", ["id"], settings) for rows in (planted, planted.repartition(5, "b")))
-    assert np.array_equal(one.nodes, other.nodes)
+def test_every_tree_draws_from_all_rows_and_a_saved_forest_answers_alike(spark, planted, forest, tmp_path):
+    save_predictor(spark, "forest", forest, str(tmp_path))
+    roots = spark.read.parquet(str(tmp_path / "grove-*" / "data")).where("nodeData.id = 0")
+    assert [row[0] for row in roots.select("nodeData.rawCount").collect()] == pytest.approx([22_000] * 30, rel=0.04)
+    _, loaded = load_predictor(spark, str(tmp_path))
+    assert held_out_predictions(loaded, planted).equals(held_out_predictions(forest, planted))
+
+
+def test_forest_does_not_depend_on_the_layout_of_its_rows(planted, forest):
+    other = fit_regression_forest(planted.where("id < 22000").repartition(5, "b"), INPUTS, "y", ["id"], SETTINGS)
+    assert held_out_predictions(other, planted).equals(held_out_predictions(forest, planted))
+
+
+def test_a_rare_faulty_meter_is_not_blurred_with_the_others(planted):
+    rows = planted.selectExpr("id", "IF(id < 20, 1e4, a) AS a", "b", "noise", "IF(id < 20, 1e4, y) AS y")
+    fitted = as_frame(fit_regression_forest(rows, INPUTS, "y", ["id"], SETTINGS).predict(rows, "prediction"))
+    assert list(fitted.prediction[:20]) == pytest.approx([1e4] * 20) and fitted.prediction[20:].max() < 15
+
+
+def test_class_weights_move_the_probabilities(planted):
+    rows = planted.selectExpr("*", "int(id % 10 = 0) AS is_rare")
+    balanced = fit_classification_forest(rows, INPUTS, "is_rare", ["id"], ForestSettings(10, 1), "1D + 8 * is_rare")
+    assert held_out_predictions(balanced, planted).prediction.mean() == pytest.approx(0.5, abs=0.02)
 
 
-def test_every_tree_sees_a_rare_outlier(planted):
-    rows = planted.selectExpr("id", "IF(id < 3, 50, a) AS a", "b", "noise", "IF(id < 3, 1e4, y) AS y")
-    forest = fit_forest(rows, INPUTS, "y", ["id"], replace(SETTINGS, min_shard_rows=100))
-    assert list(as_frame(forest.predict(rows.where("id < 3"), "prediction")).prediction) == [1e4] * 3
+def test_one_row_is_enough_but_none_is_refused(planted):
+    lone = fit_regression_forest(planted.where("id = 0"), INPUTS, "y", ["id"], ForestSettings(5, 3))
+    assert set(held_out_predictions(lone, planted).prediction) == {planted.where("id = 0").first().y}
+    with pytest.raises(ValueError, match="at least one"):
+        fit_regression_forest(planted.limit(0), INPUTS, "y", ["id"], SETTINGS)
