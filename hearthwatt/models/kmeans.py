@@ -1,9 +1,8 @@
 """K-means with many starts, all of which share their passes over the data.
 
-MLlib's KMeans makes one start per fit, so 50 starts would scan the data 50 times per
-iteration. Here tasks first bring each start close to an optimum on a small weighted sample
-(a lightweight coreset: Bachem, Lucic and Krause, 2018). Then all starts, for all values of
-k, take their Lloyd steps together over every row, and the cheapest start per k is kept.
+MLlib's KMeans makes one start per fit, so 50 starts would scan the data 50 times per iteration.
+Here one pass over all rows draws the next k-means++ seed of every start, or takes a Lloyd step for
+every start and every k. The cheapest start per k is kept.
 """
 
 from __future__ import annotations
@@ -13,18 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.functions import draws
-from hearthwatt.functions.sql import array_of
-from hearthwatt.models.matrix import RowMatrix, squared_distances
+from hearthwatt.functions.sql import aliased, named
+from hearthwatt.models.passes import as_matrix, nearest_centre, point_of, squared_distances, sum_over_batches
+from hearthwatt.session import materialize
 
 MAX_STEPS = 300
-SAMPLE_ROWS = 4096
-
-# Starts on the sample are worth another task for each this many point-to-centre distances per step.
-_DISTANCES_PER_TASK = 150_000
 
 # A start has converged when moving its centres lowers its cost by less than this part.
 CONVERGED = 1e-4
@@ -53,151 +49,94 @@ class Clustering:
         return np.abs(self.means - self.centres).max() <= _UNMOVED * max(1.0, np.abs(self.centres).max())
 
 
-def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point, the index of its nearest centre; the first of equally near ones."""
-    return (0.5 * (centres**2).sum(axis=1) - points @ centres.T).argmin(axis=1)
-
-
-def _cluster_sums(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> tuple:
-    """The total weight and the weighted sum of the points nearest to each centre."""
-    membership = (nearest_centre(points, centres) == np.arange(len(centres))[:, None]) * weights
-    return membership.sum(axis=1), membership @ points
-
-
-def _means(sizes: np.ndarray, sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Cluster means. A centre without points stays where it is."""
-    return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+def lloyd_step(points: DataFrame, starts: Sequence[np.ndarray]) -> list[Clustering]:
+    """Assign the `point` of every row, of which there must be some, under each set of centres, in one pass."""
 
+    def terms(batch: pa.RecordBatch) -> np.ndarray:
+        block = as_matrix(batch["point"])
+        extended = np.column_stack([np.ones(len(block)), (block**2).sum(axis=1), block])
+        memberships = (nearest_centre(block, centres) == np.arange(len(centres))[:, None] for centres in starts)
+        return np.vstack([membership @ extended for membership in memberships]).ravel()
 
-def lloyd_step(matrix: RowMatrix, starts: Sequence[np.ndarray]) -> list[Clustering]:
-    """Assign all rows under each set of centres, in one pass. An empty matrix gives no outcomes."""
-
-    def of_block(points: np.ndarray, *_tags: np.ndarray) -> tuple[float, np.ndarray]:
-        return (points**2).sum(), np.vstack([np.column_stack(_cluster_sums(points, centres)) for centres in starts])
-
-    summary = matrix.summarize(of_block, lambda left, right: (left[0] + right[0], left[1] + right[1]))
-    if summary is None:
-        return []
-    total_squares, stacked = summary
+    ends = np.cumsum([len(centres) for centres in starts])
+    totals = sum_over_batches(points.select("point"), terms).reshape(ends[-1], -1)
     outcomes = []
-    for centres, part in zip(starts, np.split(stacked, np.cumsum([len(start) for start in starts])[:-1]), strict=True):
-        sizes = part[:, 0]
-        means = _means(sizes, part[:, 1:], centres)
-        cost = max(0.0, float(total_squares - sizes @ (means**2).sum(axis=1)))
+    for centres, part in zip(starts, np.split(totals, ends[:-1]), strict=True):
+        sizes, squares, sums = part[:, 0], part[:, 1], part[:, 2:]
+        # A centre without points stays where it is.
+        means = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        cost = max(0.0, float(squares.sum() - sizes @ (means**2).sum(axis=1)))
         outcomes.append(Clustering(centres, sizes.astype(np.int64), means, cost))
     return outcomes
 
 
-def settle(matrix: RowMatrix, clustering: Clustering, max_steps: int = MAX_STEPS) -> tuple[Clustering, int]:
+def settle(points: DataFrame, clustering: Clustering, max_steps: int = MAX_STEPS) -> tuple[Clustering, int]:
     """Take Lloyd steps until one assigns the rows like the step before; also tells how many were taken."""
     n_steps = 0
     while n_steps < max_steps:
-        (clustering,) = lloyd_step(matrix, [clustering.means])
+        (clustering,) = lloyd_step(points, [clustering.means])
         n_steps += 1
         if clustering.is_settled:
             break
     return clustering, n_steps
 
 
-def _weighted_sample(matrix: RowMatrix, n_columns: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to about `size` distinct points with weights. Far points are likelier, so outliers are not missed."""
-    as_one_cluster = lloyd_step(matrix, [np.zeros((1, n_columns))])
-    if not as_one_cluster:
-        return np.empty((0, n_columns)), np.empty(0)
-    (whole,) = as_one_cluster
-    n_rows, mean, spread = int(whole.sizes[0]), whole.means[0], whole.cost or 1.0
-
-    def of_block(points: np.ndarray, draw: np.ndarray) -> np.ndarray:
-        chance = np.minimum(1.0, size * (0.5 / n_rows + 0.5 * ((points - mean) ** 2).sum(axis=1) / spread))
-        taken = draw < chance
-        return np.column_stack([1.0 / chance[taken], points[taken]])
-
-    sample = matrix.summarize(of_block, lambda left, right: np.vstack([left, right]))
-    points, inverse = np.unique(sample[:, 1:], axis=0, return_inverse=True)
-    return points, np.bincount(inverse, sample[:, 0])
-
-
-def _one_start(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding and Lloyd steps on the sample."""
-    chosen = [rng.choice(len(points), p=weights / weights.sum())]
-    gaps = ((points - points[chosen[0]]) ** 2).sum(axis=1)
-    while len(chosen) < k:
-        candidates = rng.choice(len(points), size=2 + int(np.log(k)), p=weights * gaps / (weights @ gaps))
-        costs = np.minimum(gaps, squared_distances(points[candidates], points)) @ weights
-        chosen.append(candidates[costs.argmin()])
-        gaps = np.minimum(gaps, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
-
-    centres = points[chosen]
-    for _ in range(MAX_STEPS):
-        previous, centres = centres, _means(*_cluster_sums(points, centres, weights), centres)
-        if np.array_equal(previous, centres):
-            break
-    return centres[np.lexsort(centres.T[::-1])]
-
-
-def _distinct_starts(
-    spark: SparkSession, points: np.ndarray, weights: np.ndarray, ks: Sequence[int], n_starts: int, seed: int
-) -> list[np.ndarray]:
-    """Run the starts as parallel tasks. Starts that end in the same centres are returned once."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            jobs = [(ks[number % len(ks)], number // len(ks)) for number in batch["id"].to_pylist()]
-            found = [_one_start(points, weights, k, np.random.default_rng([seed, k, start])) for k, start in jobs]
-            yield pa.record_batch({"centres": [centres.tobytes() for centres in found]})
-
-    n_tasks = min(spark.sparkContext.defaultParallelism, 1 + len(points) * sum(ks) * n_starts // _DISTANCES_PER_TASK)
-    found = spark.range(len(ks) * n_starts, numPartitions=n_tasks).mapInArrow(run, "centres binary").collect()
-    distinct = dict.fromkeys(bytes(row.centres) for row in found)
-    return [np.frombuffer(centres).reshape(-1, points.shape[1]) for centres in distinct]
-
-
 class KMeans:
-    """The points to be clustered. `keys` identify a row; they make the sample independent of row order."""
-
-    def __init__(
-        self,
-        df: DataFrame,
-        coordinates: Sequence[str],
-        keys: Sequence[str],
-        seed: int = DEFAULT_SEED,
-        sample_rows: int = SAMPLE_ROWS,
-    ):
-        self.matrix = RowMatrix.of(df, coordinates, [draws.uniform(draws.random_bits("kmeans", seed, *keys))]).packed()
-        self._points = df.selectExpr(f"{array_of(coordinates)} AS point")
-        self._sample = _weighted_sample(self.matrix, len(coordinates), sample_rows)
-        self._seed = seed
-
-    def count_distinct(self, at_most: int) -> int:
-        """The number of distinct points, counted no further than `at_most`."""
-        return min(at_most, len(self._seeding_points(at_most)[0]))
+    """The points to be clustered. `keys` identify a row; they make the seeds independent of row order."""
+
+    def __init__(self, df: DataFrame, coordinates: Sequence[str], keys: Sequence[str], seed: int = DEFAULT_SEED):
+        columns = aliased(point=point_of(coordinates), bits=draws.random_bits("kmeans", seed, *keys))
+        self.points = materialize(df.selectExpr(*columns))
 
     def best(self, k: int, n_starts: int) -> Clustering | None:
         """The cheapest split into k clusters, or into as many as there are distinct points; None without rows."""
-        k = self.count_distinct(at_most=k)
-        return self.best_per_k([k], n_starts)[k] if k else None
+        seeds = self._seeds(k, n_starts)
+        return self._cheapest(seeds, [len(seeds)])[len(seeds)] if seeds else None
 
     def best_per_k(self, ks: Sequence[int], n_starts: int) -> dict[int, Clustering]:
-        """The cheapest of `n_starts` clusterings for each k. No k may exceed the number of distinct points."""
-        if not ks:
-            return {}
-        moving = _distinct_starts(self.matrix.spark, *self._seeding_points(max(ks)), ks, n_starts, self._seed)
+        """The cheapest of `n_starts` clusterings for each k that is below the number of distinct points."""
+        seeds = self._seeds(max(ks) + 1, n_starts)
+        return self._cheapest(seeds, [k for k in ks if k < len(seeds)])
+
+    def _cheapest(self, seeds: list[np.ndarray], ks: Sequence[int]) -> dict[int, Clustering]:
+        moving = [centres for k in ks for centres in np.stack(seeds[:k], axis=1)]
         finished: list[Clustering] = []
         for step in range(1, MAX_STEPS + 1):
-            outcomes, moving = lloyd_step(self.matrix, moving), []
+            if not moving:
+                break
+            outcomes, moving = lloyd_step(self.points, moving), []
             for outcome in outcomes:
                 if outcome.is_converged or outcome.is_settled or step == MAX_STEPS:
                     finished.append(outcome)
                 else:
                     moving.append(outcome.means)
-            if not moving:
-                break
         finished.sort(key=lambda outcome: (not outcome.sizes.all(), outcome.cost))
         return {k: next(outcome for outcome in finished if len(outcome.centres) == k) for k in ks}
 
-    def _seeding_points(self, n_needed: int) -> tuple[np.ndarray, np.ndarray]:
-        """The weighted sample; if it has too few distinct points, all rows are searched for more."""
-        if len(self._sample[0]) >= n_needed:
-            return self._sample
-        found = self._points.distinct().orderBy("point").limit(n_needed).collect()
-        return np.array([row.point for row in found]), np.ones(len(found))
+    def _seeds(self, k: int, n_starts: int) -> list[np.ndarray]:
+        """The first, second, ... k-th seeds of all starts; fewer if the distinct points run out."""
+        seeds: list[np.ndarray] = []
+        while len(seeds) < k and len(drawn := self._draw_seeds(seeds, n_starts)) == n_starts:
+            seeds.append(drawn)
+        return seeds
+
+    def _draw_seeds(self, earlier: list[np.ndarray], n_starts: int) -> np.ndarray:
+        """For each start, a point drawn from all rows in proportion to its squared distance from the start's seeds.
+
+        Every row waits an exponential time with that rate, and the row that waits least is drawn.
+        """
+
+        def quickest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                block, waits = as_matrix(batch["point"]), -np.log1p(-as_matrix(batch["draws"]))
+                if earlier:
+                    rates = np.min([squared_distances(block, seeds) for seeds in earlier], axis=0)
+                    waits = np.divide(waits, rates, out=np.full_like(waits, np.inf), where=rates > 0)
+                winners = list(block[waits.argmin(axis=0)])
+                yield pa.record_batch({"start": np.arange(n_starts), "wait": waits.min(axis=0), "point": winners})
+
+        draw = draws.uniform(f"xxhash64(bits, start, {len(earlier)})")
+        rows = self.points.selectExpr("point", f"transform(sequence(1, {n_starts}), start -> {draw}) AS draws")
+        offers = rows.mapInArrow(quickest, "start bigint, wait double, point array<double>")
+        drawn = offers.where("wait < double('inf')").groupBy("start").agg(*named(point="min_by(point, wait)"))
+        return np.array([row.point for row in sorted(drawn.collect())])

@@ -1,6 +1,6 @@
 """Least squares from the moments of the training rows.
 
-Moments of separate periods add up, so one pass serves any number of cutoffs. Solving them with
+Moments of separate periods add up, so the same passes serve any number of cutoffs. Solving them with
 a pseudo-inverse also copes with constant and collinear inputs, which calendar features often are.
 """
 

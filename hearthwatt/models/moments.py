@@ -1,4 +1,4 @@
-"""Means and covariances of many columns in one pass."""
+"""Means and covariances of many columns."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthwatt.models.matrix import RowMatrix
+from hearthwatt.functions.sql import aliased, array_of, named
+from hearthwatt.models.passes import as_matrix, point_of, sum_over_batches
 
 
 @dataclass(frozen=True)
@@ -19,14 +21,6 @@ class Moments:
     mean: np.ndarray
     scatter: np.ndarray
 
-    @classmethod
-    def of_block(cls, points: np.ndarray) -> Moments:
-        # Measuring from the first row gives a constant column exactly no scatter.
-        offsets = points - points[0]
-        mean_offset = offsets.mean(axis=0)
-        centred = offsets - mean_offset
-        return cls(len(points), points[0] + mean_offset, centred.T @ centred)
-
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together."""
         n = self.n + other.n
@@ -36,17 +30,20 @@ class Moments:
 
 
 def moments_by_group(df: DataFrame, columns: Sequence[str], group: str) -> dict[int, Moments]:
-    """The moments of `columns` for each of the few integer values of the expression `group`."""
-
-    def of_block(points: np.ndarray, groups: np.ndarray) -> dict[int, dict]:
-        return {int(code): vars(Moments.of_block(points[groups == code])) for code in np.unique(groups)}
-
-    def merge(left: dict[int, dict], right: dict[int, dict]) -> dict[int, dict]:
-        shared = {code: vars(Moments(**left[code]) + Moments(**right[code])) for code in left.keys() & right.keys()}
-        return left | right | shared
-
-    summaries = RowMatrix.of(df, columns, [group]).summarize(of_block, merge) or {}
-    return {code: Moments(**fields) for code, fields in summaries.items()}
+    """The moments of `columns` for each of the few integer values of the expression `group`, in two passes."""
+    # An average can miss the value of a constant column by rounding, which would give it a scatter.
+    mean = array_of(f"double(IF(min({name}) = max({name}), min({name}), avg({name})))" for name in columns)
+    groups = df.groupBy(*named(code=f"bigint({group})")).agg(*named(n="count(*)", mean=mean)).collect()
+    means = {row.code: np.array(row.mean) for row in groups}
+
+    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
+        points, codes = as_matrix(batch["point"]), batch["code"].to_numpy()
+        centred = (points[codes == code] - own_mean for code, own_mean in means.items())
+        return np.ravel([rows.T @ rows for rows in centred])
+
+    points = df.selectExpr(*aliased(code=f"bigint({group})", point=point_of(columns)))
+    scatters = sum_over_batches(points, cross_products).reshape(-1, len(columns), len(columns))
+    return {row.code: Moments(row.n, means[row.code], scatter) for row, scatter in zip(groups, scatters, strict=True)}
 
 
 def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments | None:

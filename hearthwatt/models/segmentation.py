@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +15,9 @@ from hearthwatt.functions.sql import aliased, array_of, literal, named, with_col
 from hearthwatt.functions.values import is_known_label, label_name
 from hearthwatt.functions.vectors import euclidean_distance, nearest_row
 from hearthwatt.models import kmeans
-from hearthwatt.models.matrix import RowMatrix
+from hearthwatt.models.passes import as_matrix, nearest_centre, point_of
 from hearthwatt.models.scaling import Scaler
-from hearthwatt.models.silhouette import Grouping, estimate_silhouettes
+from hearthwatt.models.silhouette import MAX_ERROR, estimate_silhouettes
 from hearthwatt.session import materialize, only_row, small_table
 from hearthwatt.sources import files
 
@@ -46,12 +45,12 @@ class SegmentModel:
     def fit(cls, features: DataFrame, n_starts: int = SEGMENT_STARTS, seed: int = DEFAULT_SEED) -> SegmentModel:
         """Split all meters of `customer_features` in two. Supplied labels play no part."""
         scaler = Scaler.fit(features)
-        points = kmeans.KMeans(scaler.transform(features), METER_FEATURES, ["id"], seed)
-        clustering = points.best(2, n_starts)
+        search = kmeans.KMeans(scaler.transform(features), METER_FEATURES, ["id"], seed)
+        clustering = search.best(2, n_starts)
         if clustering is None:
             return cls(scaler, [[0.0] * len(METER_FEATURES)], [PRIMARY])
         if not clustering.is_settled:
-            clustering, _ = kmeans.settle(points.matrix, clustering)
+            clustering, _ = kmeans.settle(search.points, clustering)
         # Scaling keeps the order within each feature, so scaled means name the clusters as well.
         signs = [sign * clustering.means[:, METER_FEATURES.index(name)] for name, sign in _SECOND_HOME_SIGNS.items()]
         second_homes = np.lexsort(np.round(signs[::-1], 12))[0]
@@ -87,22 +86,33 @@ def silhouette_sweep(
     scaled: DataFrame, ks: Sequence[int] = SWEEP_KS, n_starts: int = SWEEP_STARTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """For each k below the number of distinct meters: sizes, cost and silhouette of its best clustering."""
-    points = kmeans.KMeans(scaled, METER_FEATURES, ["id"], seed)
-    n_distinct = points.count_distinct(at_most=max(ks) + 1)
-    clusterings = points.best_per_k([k for k in ks if k < n_distinct], n_starts)
-
-    def grouping(clustering: kmeans.Clustering) -> Grouping:
-        return Grouping(partial(kmeans.nearest_centre, centres=clustering.centres), clustering.sizes, clustering.means)
-
-    group_scores = estimate_silhouettes(points.matrix, [grouping(clustering) for clustering in clusterings.values()])
-    rows = []
-    for (k, clustering), scores in zip(clusterings.items(), group_scores, strict=True):
-        sizes = clustering.sizes.tolist()
-        rows.append((k, sum(sizes), sorted(sizes, reverse=True), clustering.cost, np.average(scores, weights=sizes)))
+    clusterings = kmeans.KMeans(scaled, METER_FEATURES, ["id"], seed).best_per_k(ks, n_starts)
+    scores = clustering_silhouettes(scaled, METER_FEATURES, clusterings, seed=seed)
+    rows = [
+        (k, int(clustering.sizes.sum()), sorted(clustering.sizes.tolist(), reverse=True), clustering.cost, scores[k])
+        for k, clustering in clusterings.items()
+    ]
     schema = "k int, n_meters bigint, cluster_sizes array<bigint>, cost double, silhouette_score double"
     return small_table(scaled.sparkSession, rows, schema)
 
 
+def clustering_silhouettes(
+    meters: DataFrame,
+    columns: Sequence[str],
+    clusterings: Mapping[int, kmeans.Clustering],
+    max_error: float = MAX_ERROR,
+    seed: int = DEFAULT_SEED,
+) -> dict[int, float]:
+    """The mean silhouette of each clustering of the same meters, within `max_error`."""
+    if not clusterings:
+        return {}
+    assignments = ", ".join(f"{k}, {nearest_row('point', found.centres)}" for k, found in clusterings.items())
+    points = meters.selectExpr("id", *aliased(point=point_of(columns)))
+    members = points.selectExpr("*", f"stack({len(clusterings)}, {assignments}) AS (split, own)")
+    groups = estimate_silhouettes(members, len(columns), max_error, seed)
+    return dict(groups.groupBy("split").agg(*named(score="sum(n_meters * group_score) / sum(n_meters)")).collect())
+
+
 def refine_labels(scaled: DataFrame, max_steps: int = kmeans.MAX_STEPS) -> DataFrame:
     """Start two clusters from the means of the supplied labels and let all meters settle between them.
 
@@ -115,10 +125,10 @@ def refine_labels(scaled: DataFrame, max_steps: int = kmeans.MAX_STEPS) -> DataF
         schema = "id bigint, reference_label int, refined_label int, distance double, is_changed boolean, n_rounds int"
         return small_table(scaled.sparkSession, [], schema)
 
-    matrix = RowMatrix.of(scaled, METER_FEATURES)
-    (first,) = kmeans.lloyd_step(matrix, [np.array([class_means[PRIMARY], class_means[SECONDARY]])])
-    last, further_steps = kmeans.settle(matrix, first, max_steps - 1)
-    point = array_of(METER_FEATURES)
+    point = point_of(METER_FEATURES)
+    points = scaled.selectExpr(*aliased(point=point))
+    (first,) = kmeans.lloyd_step(points, [np.array([class_means[PRIMARY], class_means[SECONDARY]])])
+    last, further_steps = kmeans.settle(points, first, max_steps - 1)
     outcome = aliased(
         distance=euclidean_distance(point, f"{literal(last.means)}[refined_label]"),
         is_changed=f"{is_known_label('reference_label')} AND reference_label != refined_label",
@@ -143,8 +153,8 @@ def cluster_day_shapes(
 
     @F.arrow_udf("shape_cluster int, distance double")
     def place(shares: pa.Array) -> pa.Array:
-        points = shares.flatten().to_numpy().reshape(-1, SLOTS_PER_DAY)
-        nearest = kmeans.nearest_centre(points, centres).astype(np.int32)
+        points = as_matrix(shares)
+        nearest = nearest_centre(points, centres).astype(np.int32)
         distance = np.linalg.norm(points - means[nearest], axis=1)
         return pa.StructArray.from_arrays([nearest, distance], ["shape_cluster", "distance"])
 

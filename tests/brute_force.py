@@ -50,6 +50,22 @@ def silhouettes(points: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return scores
 
 
+def mean_silhouettes(points: np.ndarray, splits: list[np.ndarray]) -> list[float]:
+    """The mean silhouette under each split of many points in the plane into groups that are numbered from 0."""
+    places = points @ [1, 1j]
+    memberships = [np.eye(groups.max() + 1)[groups] for groups in splits]
+    stacked = np.hstack(memberships)
+    sums = np.vstack([np.abs(part[:, None] - places) @ stacked for part in np.array_split(places, len(places) // 50)])
+    means = []
+    for is_own, totals in zip(memberships, np.hsplit(sums, np.cumsum([own.shape[1] for own in memberships])[:-1])):
+        sizes = is_own.sum(axis=0)
+        n_others = is_own @ sizes - 1
+        inside = (totals * is_own).sum(axis=1) / np.maximum(n_others, 1)
+        outside = np.where(is_own, np.inf, totals / sizes).min(axis=1)
+        means.append(np.mean((n_others > 0) * (outside - inside) / np.maximum(inside, outside)))
+    return means
+
+
 def balanced_logistic(train: pd.DataFrame, target: pd.Series, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients of the penalised, class-balanced model on scaled features, and its probabilities for `rows`."""
     inputs, answers = np.column_stack([np.ones(len(train)), standardize(train, train)]), target.to_numpy(int)

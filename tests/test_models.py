@@ -9,9 +9,10 @@ from hearthwatt.domain import METER_FEATURES
 from hearthwatt.models import classifiers, silhouette
 from hearthwatt.models.kmeans import KMeans
 from hearthwatt.models.linear import LinearModel
+from hearthwatt.models.passes import nearest_centre
 from hearthwatt.models.predictors import Baseline, load_predictor, save_predictor
 from hearthwatt.models.scaling import Scaler
-from hearthwatt.models.segmentation import SegmentModel, refine_labels
+from hearthwatt.models.segmentation import SegmentModel, clustering_silhouettes, refine_labels
 from hearthwatt.session import materialize
 from tests import brute_force
 from tests.support import as_frame
@@ -48,20 +49,46 @@ def test_least_squares_ignores_constant_and_survives_collinear_inputs(table):
     assert_allclose(fitted.prediction, fitted.y)
 
 
-def test_kmeans_from_a_small_sample_finds_a_lone_outlier(points_table):
+def test_kmeans_finds_a_lone_outlier(points_table):
     rng = np.random.default_rng(3)
     points = np.vstack([rng.normal(centre, 1, (1000, 2)) for centre in ([0, 0], [6, 0], [0, 6])] + [[300, 300]])
-    clustering = KMeans(points_table([0] * len(points), points), ["x", "y"], ["id"], sample_rows=200).best(4, 10)
+    clustering = KMeans(points_table([0] * len(points), points), ["x", "y"], ["id"]).best(4, 10)
     assert clustering.sizes.min() == 1 and clustering.sizes.sum() == len(points)
     assert clustering.cost == pytest.approx(brute_force.best_kmeans_cost(points, 4, 10), rel=1e-3)
 
 
 def test_kmeans_makes_no_more_clusters_than_there_are_distinct_points(points_table):
     rows = points_table([0] * 502, [(0, 0)] * 500 + [(1e-3, 0), (50, 0)])
-    assert sorted(KMeans(rows, ["x", "y"], ["id"], sample_rows=20).best(8, 3).sizes) == [1, 1, 500]
+    assert sorted(KMeans(rows, ["x", "y"], ["id"]).best(8, 3).sizes) == [1, 1, 500]
     assert KMeans(rows.limit(0), ["x", "y"], ["id"]).best(2, 3) is None
 
 
+@pytest.fixture(scope="module")
+def many_points():
+    """Overlapping blobs of unequal size with heavy tails."""
+    rng = np.random.default_rng(5)
+    centres = rng.uniform(-8, 8, (6, 2))
+    return centres[rng.choice(6, 21_000, p=[0.4, 0.25, 0.2, 0.1, 0.04, 0.01])] + rng.standard_t(4, (21_000, 2))
+
+
+def test_kmeans_on_many_points_is_as_cheap_as_independent_starts_in_any_layout(points_table, many_points):
+    rows = points_table([0] * len(many_points), many_points)
+    one, other = (KMeans(layout, ["x", "y"], ["id"]).best(2, 50) for layout in (rows, rows.repartition(3, "y")))
+    assert one.sizes.sum() == len(many_points) and one.cost <= 1.01 * brute_force.best_kmeans_cost(many_points, 2, 50)
+    assert sorted(one.sizes) == sorted(other.sizes) and one.cost == pytest.approx(other.cost)
+
+
+def test_sweep_over_large_clusters_keeps_cost_and_silhouette_for_every_k(points_table, many_points):
+    rows = points_table([0] * len(many_points), many_points)
+    clusterings = KMeans(rows, ["x", "y"], ["id"]).best_per_k(range(2, 9), 30)
+    estimates = clustering_silhouettes(rows, ["x", "y"], clusterings)
+    splits = [nearest_centre(many_points, clustering.centres) for clustering in clusterings.values()]
+    for (k, clustering), exact in zip(clusterings.items(), brute_force.mean_silhouettes(many_points, splits), strict=True):
+        assert clustering.sizes.max() > silhouette.landmarks_for(silhouette.MAX_ERROR)
+        assert clustering.cost <= 1.1 * brute_force.best_kmeans_cost(many_points, k, 30)
+        assert estimates[k] == pytest.approx(exact, abs=silhouette.MAX_ERROR / 2)
+
+
 def test_silhouette_by_hand(points_table):
     rows = points_table([0, 0, 1], [(0, 0), (2, 0), (10, 0)])
     assert_allclose(as_frame(silhouette.exact_silhouettes(rows, "kind", ["x", "y"])).silhouette, [0.8, 0.75, 0])
@@ -69,18 +96,28 @@ def test_silhouette_by_hand(points_table):
     assert silhouette.estimated_group_scores(rows.where("kind = 0"), "kind", ["x", "y"]).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "limits, error", [({"per_group": 300}, 0.01), ({"max_landmarks": 0}, 1e-9)], ids=["sampled", "too many groups"]
-)
-def test_estimated_silhouette_with_heavy_tails_and_copies(points_table, limits, error):
+@pytest.mark.parametrize("max_error", [0.01, 0.03])
+def test_estimated_silhouette_with_heavy_tails_and_copies(points_table, max_error):
     rng = np.random.default_rng(4)
     kinds = rng.choice(3, 4000, p=[0.6, 0.39, 0.01])
     points = rng.standard_t(2, (4000, 2)) + 3 * kinds[:, None]
     points[(kinds == 0) & (rng.random(4000) < 0.5)] = 0.25
-    result = as_frame(silhouette.estimated_group_scores(points_table(kinds, points), "kind", ["x", "y"], **limits))
+    rows = points_table(kinds, points)
+    result = as_frame(silhouette.estimated_group_scores(rows, "kind", ["x", "y"], max_error=max_error))
     exact = pd.Series(brute_force.silhouettes(points, kinds))
-    assert_allclose(result.group_score, exact.groupby(kinds).mean(), atol=3 * error)
-    assert_allclose(result.overall_score, exact.mean(), atol=error)
+    assert_allclose(result.group_score, exact.groupby(kinds).mean(), atol=0.03)
+    assert_allclose(result.overall_score, exact.mean(), atol=0.01)
+
+
+def test_six_hundred_groups_are_estimated_in_blocks_by_the_same_method(points_table, monkeypatch):
+    monkeypatch.delattr(silhouette, "exact_silhouettes")
+    rng = np.random.default_rng(6)
+    kinds = np.concatenate([np.arange(600), rng.integers(600, size=1000), np.zeros(4000, int)])
+    points = rng.normal(np.column_stack(np.divmod(kinds, 25)), 0.3)
+    rows = points_table(kinds, points)
+    result = as_frame(silhouette.estimated_group_scores(rows, "kind", ["x", "y"], max_block_rows=2000))
+    assert list(result.n_meters) == list(np.bincount(kinds))
+    assert_allclose(result.overall_score, *brute_force.mean_silhouettes(points, [kinds]), atol=0.01)
 
 
 def test_segments_recover_planted_kinds_and_survive_saving(spark, two_kinds_of_meter, tmp_path):
