@@ -13,7 +13,7 @@ from hearthwatt.models.classifiers import top_features
 from hearthwatt.operators import synthesis
 from hearthwatt.operators.readings import localize_readings
 from hearthwatt.operators.sampling import COHORT_PER_CLASS, balanced_cohort
-from hearthwatt.plans import ingestion, maintenance, reports, scoring, training
+from hearthwatt.plans import ingestion, maintenance, refresh, reports, scoring, training
 from hearthwatt.plans.cohort import CohortExport
 from hearthwatt.plans.study import Study
 from hearthwatt.queries.catalog import QUERIES
@@ -78,14 +78,15 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label meters with the saved segment model and classifier."""
     study = Study(localize_readings(read_readings(spark, args.readings)), keep_days=False)
-    scores = scoring.score_meters(_finished_run(spark, args), study.features)
+    scores = scoring.SavedModels(_finished_run(spark, args)).score_meters(study.features)
     _deliver(scores.select("id", "n_days", "cluster_label", "model", "probability", "prediction"), args.output)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict each meter's next day with the saved forecaster."""
     study = Study(localize_readings(read_readings(spark, args.readings)))
-    _deliver(scoring.forecast_next_day(_finished_run(spark, args), study.daily, study.features), args.output)
+    models = scoring.SavedModels(_finished_run(spark, args))
+    _deliver(models.forecast_next_day(study.daily, study.features), args.output)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,6 +114,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.apply_folder(store, args.source)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the export files that are new into a training run's tables, and label and forecast with its models."""
+    refresh.refresh_and_publish(spark, args.source, args.results)
+    _deliver(refresh.meter_overview(Results(spark, args.results)), args.output)
+
+
 def _export_cohort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the raw readings of a balanced cohort in groups of meters, or finish such an export."""
     cohort = balanced_cohort(read_labels(spark, args.labels), args.per_class, args.seed)
@@ -177,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, "source", "store")
     command("refresh", _refresh, "source", "store")
+    update = command("update", _update, "source", "results")
     export = command("export-cohort", _export_cohort, "readings", "labels", "folder")
     export.add_argument("--per-class", type=int, default=COHORT_PER_CLASS, help="meters of each kind")
 
@@ -192,7 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for seeded in (train, generate, export):
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for tabular in (report, score, forecast, generate, query):
+    for tabular in (report, score, forecast, generate, update, query):
         tabular.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
     return parser
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from hearthwatt.domain import DEFAULT_SEED, FORECAST_FEATURES, HISTORY_DAYS, SERIES_FEATURES
 from hearthwatt.functions.sql import array_of, literal, named, with_columns
-from hearthwatt.models.forest import ForestSettings, fit_forest
+from hearthwatt.models.forest import ForestSettings, fit_regression_forest
 from hearthwatt.models.linear import LinearModel
-from hearthwatt.models.moments import moments_by_group
+from hearthwatt.models.moments import moments_by_group, moments_of
 from hearthwatt.models.predictors import Baseline, Predictor
 from hearthwatt.operators import history, metrics
-from hearthwatt.session import materialize, only_row, run_concurrently, small_table
+from hearthwatt.session import materialize, run_concurrently, small_table
 
 # Display names and prediction columns, in the order in which they win ties.
 NAIVE = "Seasonal naive"
@@ -33,8 +33,6 @@ FOREST_DEPTH = 12
 
 ROLLING_FRACTIONS = tuple(Fraction(tenths, 10) for tenths in range(5, 10))
 HORIZON_DAYS = 14
-INTERVAL_LEVEL = 0.9
-CALIBRATION_FRACTION = Fraction(3, 5)
 
 
 def fit_forecaster(
@@ -48,7 +46,7 @@ def fit_forecaster(
     if name == LINEAR or train.isEmpty():
         return LinearModel.fit(train, FORECAST_FEATURES, "daily_kwh")
     settings = ForestSettings(n_trees, max_depth, seed=seed)
-    return fit_forest(train, FORECAST_FEATURES, "daily_kwh", ["id", "date"], settings)
+    return fit_regression_forest(train, FORECAST_FEATURES, "daily_kwh", ["id", "date"], settings)
 
 
 def fit_forecasters(train: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, Predictor]:
@@ -92,7 +90,7 @@ def baseline_metrics(test: DataFrame) -> DataFrame:
 def rolling_origin_backtest(series: DataFrame, fractions: Sequence[Fraction] = ROLLING_FRACTIONS) -> DataFrame:
     """Errors of the baseline and a refitted linear model between successive cutoffs of `series_dataset`.
 
-    One pass gathers the moments for all folds and a second one scores them all.
+    The moments for all folds are gathered together, and one more pass scores them all.
     """
     series = materialize(series)
     dates = history.distinct_dates(series)
@@ -119,11 +117,17 @@ def rolling_origin_backtest(series: DataFrame, fractions: Sequence[Fraction] = R
     return errors.selectExpr("fold", "model", "cutoff_date", "n_train", "n_rows AS n_test", "mae", "rmse")
 
 
-def recursive_forecast(daily: DataFrame, model: LinearModel, horizon: int = HORIZON_DAYS) -> DataFrame:
+def recursive_forecast(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast `horizon` days after each meter's latest one, feeding every prediction into the next.
 
+    One linear model is fitted on all days that have 14 earlier ones; without such days there are no rows.
     The recursion is a fold over a short array within the meter's row, so it needs no job per day.
     """
+    daily = materialize(daily)
+    moments = moments_of(materialize(history.series_dataset(daily)), [*SERIES_FEATURES, "daily_kwh"])
+    if moments is None:
+        return small_table(daily.sparkSession, [], "id bigint, horizon int, date date, prediction double")
+    model = LinearModel.from_moments(moments, SERIES_FEATURES)
     inputs = history.series_columns([f"past[{index}]" for index in range(HISTORY_DAYS)], "date_add(last_date, ahead)")
     step = f"(past, ahead) -> concat(array({model.value(inputs)}), past)"
     extended = f"aggregate(sequence(1, {horizon}), observed, {step})"
@@ -134,31 +138,3 @@ def recursive_forecast(daily: DataFrame, model: LinearModel, horizon: int = HORI
         .selectExpr("id", "last_date", f"posexplode(reverse(slice({extended}, 1, {horizon}))) AS (index, prediction)")
         .selectExpr("id", "index + 1 AS horizon", "date_add(last_date, index + 1) AS date", "prediction")
     )
-
-
-def forecast_intervals(series: DataFrame, level: float = INTERVAL_LEVEL) -> DataFrame:
-    """Linear forecasts for the test rows of `series_dataset`, with a range that should hold `level` of the outcomes.
-
-    This is split conformal prediction. The model is fitted on the first three fifths of the dates, and
-    its errors on the fourth fifth set the width. Ranges are wider for meters whose last week was unsteady.
-    They hold less than `level` if the test season is harder to forecast than the calibration season.
-    """
-    series = materialize(series)
-    dates = history.distinct_dates(series)
-    fitted_until, calibrated_until = (
-        literal(history.cutoff_date(dates, fraction)) for fraction in (CALIBRATION_FRACTION, history.TRAIN_FRACTION)
-    )
-    model = LinearModel.fit(series.where(f"date <= {fitted_until}"), SERIES_FEATURES, "daily_kwh")
-    predicted = with_columns(model.predict(series, "prediction"), unsteadiness="1 + rolling_std_7")
-    calibration = predicted.where(f"date > {fitted_until} AND date <= {calibrated_until}")
-    (width,) = only_row(calibration, f"percentile_approx(abs(prediction - daily_kwh) / unsteadiness, {literal(level)})")
-    margin = f"{literal(width)} * unsteadiness"
-    return predicted.where(f"date > {calibrated_until}").selectExpr(
-        "id",
-        "date",
-        "daily_kwh",
-        "prediction",
-        f"prediction - {margin} AS lower_kwh",
-        f"prediction + {margin} AS upper_kwh",
-        f"abs(prediction - daily_kwh) <= {margin} AS is_covered",
-    )

@@ -86,6 +86,11 @@ def save_predictor(spark: SparkSession, name: str, predictor: Predictor, folder:
     files.write_json(spark, f"{folder}/model.json", description)
 
 
+def saved_name(spark: SparkSession, folder: str) -> str:
+    """The display name of the predictor in `folder`."""
+    return files.read_json(spark, f"{folder}/model.json")["name"]
+
+
 def load_predictor(spark: SparkSession, folder: str) -> tuple[str, Predictor]:
     """The display name and the predictor that were saved in `folder`, whatever its kind."""
     description = files.read_json(spark, f"{folder}/model.json")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from hearthwatt.domain import LOCAL_ZONE, SLOTS_PER_DAY
 from hearthwatt.functions import times
-from hearthwatt.functions.sql import named, numbered_items, with_columns
+from hearthwatt.functions.sql import array_of, named, numbered_items, with_columns
 from hearthwatt.functions.sums import sum_per_slot
 from hearthwatt.functions.values import to_kwh
 from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.labels import with_type_name
+from hearthwatt.session import materialize
 
 
 def occupancy_by_day(flagged: DataFrame, labels: DataFrame) -> DataFrame:
@@ -49,19 +50,27 @@ def fleet_load_curve(localized: DataFrame, labels: DataFrame, zone: str = LOCAL_
     )
 
 
-def coincident_peak_load(localized: DataFrame) -> DataFrame:
+def coincident_peak_load(localized: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per meter, its mean power in the half hours in which the whole fleet has its daily peak, and at any time.
 
     A `peak_ratio` above 1 marks a home that weighs more on the grid's peak than its energy suggests.
+    A meter's power in a half hour is the mean of its readings there, so a resent reading is not more load.
     """
-    measured = with_columns(localized.where("watts IS NOT NULL"), half_hour=times.half_hour_number("ts"))
-    loads = measured.groupBy("date", "half_hour").agg(*named(load="sum(watts)"))
-    peaks = loads.groupBy("date").agg(*named(peak="min_by(half_hour, struct(-load, half_hour))"))
-    at_peak = "FILTER (WHERE half_hour = peak)"
+    readings = with_columns(localized.where("watts IS NOT NULL"), half_hour=times.half_hour_number("ts"))
+    placed = with_columns(readings, slot=f"pmod(half_hour, {SLOTS_PER_DAY})")
+    means = array_of(f"avg(watts) FILTER (WHERE slot = {slot})" for slot in range(SLOTS_PER_DAY))
+    packed = materialize(placed.groupBy("id", *named(first="half_hour - slot")).agg(*named(means=means)))
+    unpacked = packed.selectExpr("*", numbered_items("means", "slot", "watts")).where("watts IS NOT NULL")
+    measured = with_columns(unpacked, half_hour="first + slot")
+
+    loads = measured.groupBy("half_hour").agg(*named(load="sum(watts)"))
+    days = loads.groupBy(*named(date=times.local_date(times.half_hour_start("half_hour"), zone)))
+    peaks = days.agg(*named(half_hour="min_by(half_hour, struct(-round(load, 6), half_hour))", is_peak="true"))
+    at_peak = "FILTER (WHERE is_peak)"
     per_meter = named(
-        n_peak_readings=f"count(*) {at_peak}",
+        n_peak_half_hours=f"count(*) {at_peak}",
         peak_watts=f"avg(watts) {at_peak}",
         mean_watts="avg(watts)",
         peak_ratio=f"IF(avg(watts) > 0, avg(watts) {at_peak} / avg(watts), NULL)",
     )
-    return Lookup(peaks, ["date"]).join(measured).groupBy("id").agg(*per_meter)
+    return Lookup(peaks, ["half_hour"]).join(measured, "left").groupBy("id").agg(*per_meter)

@@ -63,11 +63,11 @@ def rolling_features(daily: DataFrame) -> DataFrame:
     return with_columns(days, **_rolling_columns(past)).drop(*past)
 
 
-def series_dataset(daily: DataFrame) -> DataFrame:
-    """Each day that has 14 earlier ones, with its energy and its history and calendar features."""
+def series_dataset(daily: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each day that has 14 earlier ones, with its energy, its history and calendar features and the `keep` columns."""
     days, past = _with_past(daily)
     features = aliased(**series_columns(past, "date"))
-    return days.where(f"{past[-1]} IS NOT NULL").selectExpr("id", "date", "daily_kwh", *features)
+    return days.where(f"{past[-1]} IS NOT NULL").selectExpr("id", "date", "daily_kwh", *features, *keep)
 
 
 def with_segments(days: DataFrame, segments: DataFrame) -> DataFrame:

@@ -12,15 +12,14 @@ from hearthwatt.functions.sums import split_for_summing, sum_per_slot
 from hearthwatt.functions.values import label_name, to_kwh
 from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.labels import customer_types
+from hearthwatt.operators.slots import unpack_slots
 from hearthwatt.session import materialize
 
 UNNAMED_TYPE = "Type"
 CELL = ("is_weekend", "slot")
 
-# What one reading adds to the sums behind a template. Missing power counts as a share of 0.
-_STEP = "coalesce(step_kwh, 0)"
-_SHARE = f"({_STEP} / daily_kwh)"
-_TERMS = {"share_sum": _SHARE, "share_sq_sum": f"{_SHARE} * {_SHARE}", "step_sum": _STEP}
+# What the readings of one slot of a day add to the sums behind a template. Missing power counts as a share of 0.
+_TERMS = {"share_sum": "watts / day_watts", "share_sq_sum": "squares / day_watts / day_watts", "step_sum": to_kwh("watts")}
 
 # Each of those sums is kept in two parts; see `split_for_summing`.
 SUM_PARTS = {
@@ -48,14 +47,18 @@ def reading_shares(localized: DataFrame, totals: DataFrame, types: DataFrame) ->
     )
 
 
-def template_sums(steps: DataFrame, type_column: str, sign: str = "1") -> DataFrame:
-    """Per type and cell, the additive state of a template, from rows with `step_kwh` and `daily_kwh`.
+def _slots_of_positive_days(days: DataFrame) -> DataFrame:
+    return unpack_slots(with_columns(days.where("daily_kwh > 0"), is_weekend=calendar.is_weekend("date")))
 
-    Only typed meters and positive days count. A row with `sign` -1 takes back what the same row once added.
+
+def template_sums(days: DataFrame, types: DataFrame, type_column: str, sign: str = "1") -> DataFrame:
+    """Per type and cell, the additive state of a template, from `slot_days` and at most one type per meter.
+
+    Only typed meters and positive days count. A day with `sign` -1 takes back what the same day once added.
     """
-    sums = {name: f"sum({part} * {sign})" for name, part in SUM_PARTS.items()}
-    counted = steps.where(f"daily_kwh > 0 AND {type_column} IS NOT NULL")
-    return counted.groupBy(type_column, *CELL).agg(*named(**sums, n_obs=f"sum({sign})"))
+    typed = days.join(types.select("id", type_column).dropna(), "id")
+    sums = {name: f"sum({part} * {sign})" for name, part in {**SUM_PARTS, "n_obs": "n_obs"}.items()}
+    return _slots_of_positive_days(typed).groupBy(type_column, *CELL).agg(*named(**sums))
 
 
 def templates_from_sums(sums: DataFrame, type_column: str) -> DataFrame:
@@ -71,12 +74,12 @@ def templates_from_sums(sums: DataFrame, type_column: str) -> DataFrame:
     )
 
 
-def profile_templates(
-    localized: DataFrame, totals: DataFrame, types: DataFrame, type_column: str = "customer_type"
-) -> DataFrame:
-    """The typical share of each slot and its spread, per type and weekend flag. Meters without a type are left out."""
-    shares = reading_shares(localized, totals, types.select("id", type_column))
-    return templates_from_sums(template_sums(shares, type_column), type_column).drop(*SUM_PARTS)
+def profile_templates(days: DataFrame, types: DataFrame, type_column: str = "customer_type") -> DataFrame:
+    """From `slot_days`, the typical share of each slot and its spread, per type and weekend flag.
+
+    Meters without a type are left out.
+    """
+    return templates_from_sums(template_sums(days, types, type_column), type_column).drop(*SUM_PARTS)
 
 
 def energy_pool(daily: DataFrame, labels: DataFrame) -> DataFrame:
@@ -86,8 +89,8 @@ def energy_pool(daily: DataFrame, labels: DataFrame) -> DataFrame:
     return typed.selectExpr("id", "date", "daily_kwh", "customer_type", *tags)
 
 
-def meter_shape_match(localized: DataFrame, totals: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per meter, the distance of its own mean shape from the primary and the secondary template."""
+def meter_shape_match(days: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per meter of `slot_days`, the distance of its own mean shape from the primary and the secondary template."""
 
     def template_share(code: int) -> str:
         of_type = f"FILTER (WHERE customer_type = {code})"
@@ -97,9 +100,9 @@ def meter_shape_match(localized: DataFrame, totals: DataFrame, labels: DataFrame
         return f"sqrt(avg(pow(share_sum / n_obs - {template}, 2)))"
 
     cells = materialize(
-        reading_shares(localized, totals, customer_types(labels))
+        _slots_of_positive_days(days.join(customer_types(labels), "id", "left"))
         .groupBy("id", "customer_type", *CELL)
-        .agg(*named(share_sum="coalesce(sum(share), 0)", n_obs="count(*)"))
+        .agg(*named(share_sum=f"sum({_TERMS['share_sum']})", n_obs="sum(n_obs)"))
     )
     # At most 96 rows, one per cell.
     templates = cells.groupBy(*CELL).agg(*named(rp=template_share(PRIMARY), rs=template_share(SECONDARY)))

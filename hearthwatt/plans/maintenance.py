@@ -1,4 +1,4 @@
-"""Keeping the stored daily and feature tables current as export files arrive, without recomputing history."""
+"""Keeping the stored days, features and templates current as readings arrive, without recomputing history."""
 
 from __future__ import annotations
 
@@ -8,21 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.domain import METER_FEATURES, SEASONS
-from hearthwatt.operators import features
+from hearthwatt.functions.sql import named, with_columns
+from hearthwatt.operators import features, profiles
 from hearthwatt.operators.readings import add_day_totals, day_totals, localize_readings
+from hearthwatt.operators.slots import DAY_COLUMNS, SLOT_COLUMNS, add_slot_days
 from hearthwatt.plans.ingestion import claim_new_files, claim_new_lines
 from hearthwatt.session import materialize
 from hearthwatt.sources.exports import accepted_readings, readings_in
-from hearthwatt.sources.store import Batch, Store, Table
+from hearthwatt.sources.results import TABLE_SCHEMAS
+from hearthwatt.sources.store import BY_WEEK, Batch, Layout, Store, Table
 
 
-def day_totals_table(extra_columns: str) -> Table:
+def day_totals_table(extra_columns: str, name: str = "daily", layout: Layout = BY_WEEK) -> Table:
     """The declaration of a stored table of `day_totals` with further columns."""
-    schema = f"id bigint, date date, daily_kwh double, day_watts double, n_readings bigint, {extra_columns}"
-    return Table("daily", schema, keys=("id", "date"), day_number="unix_date(date)")
+    schema = f"{DAY_COLUMNS}, {extra_columns}"
+    return Table(name, schema, keys=("id", "date"), day_number="unix_date(date)", layout=layout)
 
 
 DAILY = day_totals_table("n_from_files bigint")
+SLOT_DAYS = day_totals_table(SLOT_COLUMNS, "slot_days")
+
+# Templates with their running sums. A cell whose days all stopped being positive stays, with `n_obs` 0.
+TEMPLATES = Table(
+    "templates",
+    ", ".join([TABLE_SCHEMAS["profile_templates"], *(f"{name} double" for name in profiles.SUM_PARTS)]),
+    keys=("customer_type", *profiles.CELL),
+)
 
 # Season means are stored beside the features, so that the season ratios can be redone without the days.
 FEATURES = Table(
@@ -42,6 +53,32 @@ def add_to_days(batch: Batch, table: Table, arrived: DataFrame, **extras: str) -
     return batch.write(table, add_day_totals(stored.unionByName(arrived), **extras))
 
 
+def add_to_templates(batch: Batch, arrived: DataFrame, types: DataFrame) -> DataFrame:
+    """Add `slot_days` to `SLOT_DAYS` and `TEMPLATES`, and return the new rows of the days that changed.
+
+    A share is relative to its day's total, so a late reading changes the shares of that whole day. The day is
+    taken out of the running sums as it was and put in again as it is now. Other days are not even read.
+    """
+    if batch.has(SLOT_DAYS):
+        arrived = materialize(arrived)
+        before = materialize(batch.read(SLOT_DAYS, matching=arrived.select("id", "date")))
+        changed = batch.write(SLOT_DAYS, add_slot_days(arrived, before))
+        terms = with_columns(changed, sign="1").union(with_columns(before, sign="-1"))
+    else:
+        changed = batch.write(SLOT_DAYS, arrived)
+        terms = with_columns(changed, sign="1")
+    change = profiles.template_sums(terms, types, "customer_type", "sign")
+    running = named(**{name: f"sum({name})" for name in (*profiles.SUM_PARTS, "n_obs")})
+    sums = batch.read(TEMPLATES).select(*change.columns).union(change).groupBy(*TEMPLATES.keys).agg(*running)
+    batch.write(TEMPLATES, profiles.templates_from_sums(sums, "customer_type"))
+    return changed
+
+
+def current_templates(stored: DataFrame) -> DataFrame:
+    """The rows of `TEMPLATES` as `profile_templates` would give them."""
+    return stored.where("n_obs > 0").drop(*profiles.SUM_PARTS)
+
+
 def initialize(store: Store, readings: DataFrame, keep_features: bool = False) -> None:
     """Start `DAILY`, and optionally `FEATURES`, from a history of readings. Does nothing if that was done before."""
     if store.n_batches():
@@ -49,7 +86,7 @@ def initialize(store: Store, readings: DataFrame, keep_features: bool = False) -
     with store.batch() as batch:
         days = batch.write(DAILY, day_totals(localize_readings(readings), n_from_files="0L"))
         if keep_features:
-            _upsert_features(batch, days, is_refreshed=False)
+            upsert_features(batch, days, is_refreshed=False)
 
 
 def apply_files(store: Store, contents: DataFrame) -> None:
@@ -71,11 +108,11 @@ def _apply_readings(batch: Batch, readings: DataFrame) -> None:
     arrived = day_totals(localize_readings(readings), n_from_files="count(*)")
     changed = add_to_days(batch, DAILY, arrived, n_from_files="sum(n_from_files)")
     if batch.has(FEATURES):
-        _upsert_features(batch, batch.read(DAILY, matching=changed.select("id").distinct()), is_refreshed=True)
+        upsert_features(batch, batch.read(DAILY, matching=changed.select("id").distinct()), is_refreshed=True)
 
 
-def _upsert_features(batch: Batch, days: DataFrame, is_refreshed: bool) -> None:
-    """Recompute the features of the meters whose days, all of them, are given."""
+def upsert_features(batch: Batch, days: DataFrame, is_refreshed: bool) -> DataFrame:
+    """Recompute the features of the meters whose days, all of them, are given. Returns the rows that changed."""
     statistics = materialize(features.meter_statistics(days)).withColumn("is_refreshed", F.lit(is_refreshed))
     observed = features.seasons_observed(statistics)
     if batch.has(FEATURES):
@@ -85,7 +122,7 @@ def _upsert_features(batch: Batch, days: DataFrame, is_refreshed: bool) -> None:
             # The first day of a season turns that season's ratio from 0 into undefined for everyone else.
             statistics = statistics.unionByName(stored.join(statistics, "id", "left_anti"))
         observed |= observed_before
-    batch.write(FEATURES, features.complete_features(statistics, observed))
+    return batch.write(FEATURES, features.complete_features(statistics, observed))
 
 
 def stored_days(store: Store) -> DataFrame:
@@ -94,6 +131,11 @@ def stored_days(store: Store) -> DataFrame:
     return store.read(DAILY).selectExpr("id", "date", "daily_kwh", "n_readings", status)
 
 
+def current_features(stored: DataFrame) -> DataFrame:
+    """The rows of `FEATURES` without the season means that only upkeep needs."""
+    return stored.drop(*SEASONS)
+
+
 def stored_features(store: Store) -> DataFrame:
     """The feature table. `is_refreshed` marks the meters for which files have brought a valid reading."""
-    return store.read(FEATURES).drop(*SEASONS)
+    return current_features(store.read(FEATURES))

@@ -13,7 +13,7 @@ from hearthwatt.functions.sql import named, struct_of, with_columns
 from hearthwatt.functions.sums import array_total
 from hearthwatt.functions.values import is_known_label, ratio_or_zero
 from hearthwatt.models.classifiers import predicted_class
-from hearthwatt.models.forest import ForestSettings, fit_forest
+from hearthwatt.models.forest import ForestSettings, fit_classification_forest
 from hearthwatt.operators import profiles
 from hearthwatt.operators.labels import customer_types
 from hearthwatt.operators.sampling import stratified_folds
@@ -60,20 +60,20 @@ def day_traits() -> dict[str, str]:
 def real_and_synthetic_days(study: Study) -> DataFrame:
     """Each whole, positive day of the held-out meters, and a synthetic twin of the same kind of home and day.
 
-    The generator learns only from the other meters.
+    The generator learns from all days of the other meters. A twin, like a real day, counts only if it is positive.
     """
     labelled = study.labels.where(is_known_label("reference_label")).join(study.daily, "id", "left_semi")
     meters = stratified_folds(labelled, _N_FOLDS, study.seed)
     teachers, held_out = meters.where(f"fold < {_DETECTOR_FOLD}"), meters.where(f"fold >= {_DETECTOR_FOLD}")
 
-    templates = profiles.profile_templates(study.localized, study.totals, customer_types(teachers))
-    generator = CurveGenerator(templates, profiles.energy_pool(study.daily.where("daily_kwh > 0"), teachers))
+    templates = profiles.profile_templates(study.slot_days, customer_types(teachers))
+    generator = CurveGenerator(templates, profiles.energy_pool(study.daily, teachers))
     kinds = held_out.selectExpr("id", "fold", "reference_label AS customer_type")
     real = materialize(profiles.day_shapes(study.localized).join(kinds, "id"))
     draw = draws.random_bits("twin", study.seed, "id", "date")
     orders = with_columns(real.drop("daily_kwh", "shares"), is_weekend=calendar.is_weekend("date"), draw=draw)
     columns = ["id", "date", "fold", "daily_kwh", "shares"]
-    synthetic = generator.generate(orders).selectExpr(*columns, "1 AS is_synthetic")
+    synthetic = generator.generate(orders).where("daily_kwh > 0").selectExpr(*columns, "1 AS is_synthetic")
     return real.selectExpr(*columns, "0 AS is_synthetic").union(synthetic)
 
 
@@ -91,8 +91,8 @@ def detect_synthetic_days(days: DataFrame, seed: int) -> DataFrame:
         return small_table(days.sparkSession, [], _REPORT_SCHEMA)
 
     train, test = (described.where(f"fold = {fold}") for fold in (_DETECTOR_FOLD, _TEST_FOLD))
-    settings = ForestSettings(n_trees=100, max_depth=8, features_per_split=math.isqrt(len(traits)), seed=seed)
-    detector = fit_forest(train, list(traits), "is_synthetic", ["id", "date", "is_synthetic"], settings)
+    settings, keys = ForestSettings(n_trees=100, max_depth=8, seed=seed), ["id", "date", "is_synthetic"]
+    detector = fit_classification_forest(train, list(traits), "is_synthetic", keys, settings, weight="1D")
     judged = materialize(detector.predict(test, "suspicion").select("is_synthetic", "suspicion"))
     (accuracy,) = only_row(judged, f"avg(double({predicted_class('suspicion')} = is_synthetic))")
     auc = BinaryClassificationEvaluator(rawPredictionCol="suspicion", labelCol="is_synthetic").evaluate(judged)

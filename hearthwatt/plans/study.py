@@ -14,8 +14,10 @@ from hearthwatt.models.segmentation import SegmentModel
 from hearthwatt.operators import activity, features, history, metrics, profiles, sampling
 from hearthwatt.operators.labels import LABEL_SCHEMA, customer_types, with_labels
 from hearthwatt.operators.readings import day_totals
+from hearthwatt.operators.slots import DAY_TOTALS, slot_days
 from hearthwatt.operators.synthesis import CurveGenerator
 from hearthwatt.session import materialize, small_table, task_count
+from hearthwatt.sources.tables import replace_table
 
 _BOTH_LABELS = ("reference_label", "reference_label_name", "cluster_label", "cluster_label_name")
 
@@ -26,23 +28,38 @@ class Study:
     Each step is computed when it is first needed and then shared, so all tables of one study
     rest on the same segmentation, the same splits and one fit per model. A caller that needs the
     daily energy for one step only, such as the features, can save storing it with `keep_days=False`.
+    One that needs daily shapes as well gives a `days_folder`: the days are then written there with their
+    slots, and the readings are scanned only once.
     """
 
     def __init__(
-        self, localized: DataFrame, labels: DataFrame | None = None, seed: int = DEFAULT_SEED, keep_days: bool = True
+        self,
+        localized: DataFrame,
+        labels: DataFrame | None = None,
+        seed: int = DEFAULT_SEED,
+        keep_days: bool = True,
+        days_folder: str | None = None,
     ):
         self.spark = localized.sparkSession
         self.localized = localized
         self.labels = small_table(self.spark, [], LABEL_SCHEMA) if labels is None else labels
         self.seed = seed
         self._keep_days = keep_days
+        self._days_folder = days_folder
 
     def prepare(self, step: str) -> None:
         """Compute a step and all before it now, so that threads that go on from there do not each repeat it."""
         getattr(self, step)
 
+    @cached_property
+    def slot_days(self) -> DataFrame:
+        days = slot_days(self.localized)
+        return replace_table(days, self._days_folder) if self._days_folder else days
+
     @cached_property
     def totals(self) -> DataFrame:
+        if self._days_folder:
+            return self.slot_days.select(*DAY_TOTALS)
         totals = day_totals(self.localized)
         return materialize(totals) if self._keep_days else totals
 
@@ -125,7 +142,7 @@ class Study:
 
     @cached_property
     def templates(self) -> DataFrame:
-        return profiles.profile_templates(self.localized, self.totals, customer_types(self.labels))
+        return profiles.profile_templates(self.slot_days, customer_types(self.labels))
 
     @cached_property
     def pool(self) -> DataFrame:

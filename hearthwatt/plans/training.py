@@ -17,12 +17,12 @@ from hearthwatt.models.predictors import save_predictor
 from hearthwatt.models.segmentation import silhouette_sweep
 from hearthwatt.operators import metrics
 from hearthwatt.operators.features import mean_features
-from hearthwatt.operators.readings import localize_readings, power_to_energy
+from hearthwatt.operators.readings import localize_readings
 from hearthwatt.operators.sampling import balanced_cohort
 from hearthwatt.operators.synthesis import CurveGenerator
 from hearthwatt.plans.cohort import CohortExport
 from hearthwatt.plans.study import Study
-from hearthwatt.session import materialize, only_row, run_concurrently, scratch_folder
+from hearthwatt.session import only_row, run_concurrently
 from hearthwatt.sources import files
 from hearthwatt.sources.exports import read_readings
 from hearthwatt.sources.label_file import read_labels
@@ -165,9 +165,7 @@ def train_on_tables(
         export.write(readings, balanced_cohort(labels, cohort_per_class, seed))
         readings, labels = export.readings(), export.meters().select(*labels.columns)
 
-    # The study passes over the readings twice, so their text is parsed once into a narrow table.
-    slots = localize_readings(readings).select("id", "date", "slot", "watts")
-    with scratch_folder(spark, "slots") as folder:
-        localized = power_to_energy(replace_table(slots, folder))
-        publish_study(Study(localized, materialize(labels), seed), results, inputs)
+    results.begin()
+    labels = replace_table(labels, results.labels_path)
+    publish_study(Study(localize_readings(readings), labels, seed, days_folder=results.days_path), results, inputs)
     return results

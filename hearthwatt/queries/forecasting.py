@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatt.domain import FORECAST_FEATURES, SERIES_FEATURES
-from hearthwatt.models import forecasters
-from hearthwatt.models.linear import LinearModel
+from hearthwatt.domain import FORECAST_FEATURES
+from hearthwatt.models import forecasters, intervals
 from hearthwatt.operators import history, metrics
 from hearthwatt.operators.labels import with_labels, with_type_name
-from hearthwatt.plans import reports, scoring, training
+from hearthwatt.plans import load_forecast, reports, scoring, training
 from hearthwatt.queries import inputs
 from hearthwatt.queries.consumption import DAILY_CONSUMPTION_SQL
 from hearthwatt.queries.labels import LOAD_LABELS_SQL
@@ -154,15 +153,13 @@ def forecast_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     study, results = inputs.unlabelled_study(spark, data_dir), inputs.new_results(spark)
     study.segment_model.save(spark, results.segments_folder)
     training.publish_forecasters(study, results)
-    forecasts = scoring.forecast_next_day(results, study.daily, study.features)
+    forecasts = scoring.SavedModels(results).forecast_next_day(study.daily, study.features)
     return replace_table(forecasts, new_folder(spark, "forecasts"))
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's next 14 days, from a linear model that is fed its own predictions."""
-    daily = materialize(inputs.daily(spark, data_dir))
-    model = LinearModel.fit(materialize(history.series_dataset(daily)), SERIES_FEATURES, "daily_kwh")
-    return forecasters.recursive_forecast(daily, model)
+    return forecasters.recursive_forecast(inputs.daily(spark, data_dir))
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,4 +169,10 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test day's linear forecast with a range meant to hold nine outcomes in ten, and whether it did."""
-    return forecasters.forecast_intervals(history.series_dataset(inputs.daily(spark, data_dir)))
+    return intervals.forecast_intervals(history.series_dataset(inputs.daily(spark, data_dir)))
+
+
+def half_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kind of home's half-hourly load on the test dates: forecast a day ahead, actual, and as a week before."""
+    study = inputs.shape_study(spark, data_dir)
+    return load_forecast.half_hourly_backtest(study.slot_days, study.labels)

@@ -65,26 +65,27 @@ def synthetic_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hourly load curves for all valid requests, generated from the published templates and energy pool."""
-    generator = training.publish_generator_inputs(inputs.study(spark, data_dir), inputs.new_results(spark))
+    generator = training.publish_generator_inputs(inputs.shape_study(spark, data_dir), inputs.new_results(spark))
     return replace_table(generator.curves(_requests(spark, data_dir)), new_folder(spark, "curves"))
 
 
 def synthetic_mean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each synthetic curve reduced to its average day."""
-    return synthesis.mean_profile(inputs.study(spark, data_dir).generator.curves(_requests(spark, data_dir)))
+    return synthesis.mean_profile(inputs.shape_study(spark, data_dir).generator.curves(_requests(spark, data_dir)))
 
 
 def synthetic_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All requested homes added up into a half-hourly scenario, beside the load that is expected without draws."""
-    return inputs.study(spark, data_dir).generator.fleet_load(_requests(spark, data_dir))
+    return inputs.shape_study(spark, data_dir).generator.fleet_load(_requests(spark, data_dir))
 
 
 def generator_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic beside real days for each kind of home and day: level, spread and error of shape."""
-    return replace_table(inputs.study(spark, data_dir).generator.metrics(), new_folder(spark, "generator-metrics"))
+    checks = inputs.shape_study(spark, data_dir).generator.metrics()
+    return replace_table(checks, new_folder(spark, "generator-metrics"))
 
 
 def synthetic_realism_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a classifier tells synthetic days from real days of unseen meters, and which traits betray them."""
-    study = inputs.study(spark, data_dir)
+    study = inputs.shape_study(spark, data_dir)
     return realism.detect_synthetic_days(realism.real_and_synthetic_days(study), study.seed)

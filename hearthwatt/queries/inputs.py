@@ -38,6 +38,11 @@ def study(spark: SparkSession, data_dir: str, keep_days: bool = True) -> Study:
     return Study(localized(spark, data_dir), labels(spark, data_dir), keep_days=keep_days)
 
 
+def shape_study(spark: SparkSession, data_dir: str) -> Study:
+    """A study for jobs that need both the energy and the shape of days."""
+    return Study(localized(spark, data_dir), labels(spark, data_dir), days_folder=new_folder(spark, "days"))
+
+
 def unlabelled_study(spark: SparkSession, data_dir: str, keep_days: bool = True) -> Study:
     return Study(localized(spark, data_dir), keep_days=keep_days)
 

@@ -114,13 +114,14 @@ def coincident_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COINCIDENT_PEAK_LOAD_SQL = f"""
 WITH measured AS (
-    SELECT *, time_bucket(INTERVAL 30 MINUTE, ts) AS start FROM ({VALID_READINGS_SQL}) WHERE watts IS NOT NULL
+    SELECT id, date, time_bucket(INTERVAL 30 MINUTE, ts) AS start, avg(watts) AS watts
+    FROM ({VALID_READINGS_SQL}) WHERE watts IS NOT NULL GROUP BY ALL
 ),
 peaks AS (
     SELECT start, true AS is_peak FROM measured GROUP BY date, start
-    QUALIFY row_number() OVER (PARTITION BY date ORDER BY sum(watts) DESC, start) = 1
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY round(sum(watts), 6) DESC, start) = 1
 )
-SELECT id, count(is_peak) AS n_peak_readings, avg(watts) FILTER (is_peak) AS peak_watts, avg(watts) AS mean_watts,
+SELECT id, count(is_peak) AS n_peak_half_hours, avg(watts) FILTER (is_peak) AS peak_watts, avg(watts) AS mean_watts,
     CASE WHEN mean_watts > 0 THEN peak_watts / mean_watts END AS peak_ratio
 FROM measured LEFT JOIN peaks USING (start)
 GROUP BY id

@@ -8,6 +8,8 @@ from hearthwatt.models.segmentation import cluster_day_shapes
 from hearthwatt.operators import profiles
 from hearthwatt.operators.labels import customer_types
 from hearthwatt.operators.readings import day_totals
+from hearthwatt.operators.slots import slot_days
+from hearthwatt.plans.study import Study
 from hearthwatt.queries import inputs
 from hearthwatt.queries.consumption import DAILY_CONSUMPTION_SQL, VALID_READINGS_SQL
 from hearthwatt.queries.labels import LOAD_LABELS_SQL
@@ -51,14 +53,13 @@ GROUP BY customer_type, is_weekend, slot
 
 def segment_profile_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily shapes per learned segment instead of per supplied label, so that unlabelled meters count too."""
-    study = inputs.unlabelled_study(spark, data_dir)
-    return profiles.profile_templates(study.localized, study.totals, study.segments, "cluster_label")
+    study = Study(inputs.localized(spark, data_dir), days_folder=new_folder(spark, "days"))
+    return profiles.profile_templates(study.slot_days, study.segments, "cluster_label")
 
 
 def meter_shape_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each meter's own daily shape is nearer to the primary or to the secondary template."""
-    localized = inputs.localized(spark, data_dir)
-    return profiles.meter_shape_match(localized, day_totals(localized), inputs.labels(spark, data_dir))
+    return profiles.meter_shape_match(slot_days(inputs.localized(spark, data_dir)), inputs.labels(spark, data_dir))
 
 
 METER_SHAPE_MATCH_SQL = f"""

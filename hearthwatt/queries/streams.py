@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthwatt.plans import maintenance
 from hearthwatt.queries import inputs
 from hearthwatt.queries.behaviour import STREAKS_SQL
 from hearthwatt.queries.consumption import DAILY_CONSUMPTION_SQL, VALID_READINGS_SQL
@@ -87,7 +88,7 @@ GROUP BY type_name, window_start
 def stream_profile_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned daily shapes, kept current as readings arrive and revised whenever a day's total changes."""
     store = _replay(spark, data_dir, templates.templates_update(inputs.labels(spark, data_dir)))
-    return templates.current_templates(store.read(templates.TEMPLATES))
+    return maintenance.current_templates(store.read(maintenance.TEMPLATES))
 
 
 STREAM_PROFILE_TEMPLATES_SQL = PROFILE_TEMPLATES_SQL
@@ -110,5 +111,5 @@ SELECT file_name, id, ts, date, slot, watts / 2000 AS step_kwh FROM ({VALID_FILE
 
 def stream_curve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for every request for a synthetic curve, each of which is served once as it arrives."""
-    update = curves.curves_update(inputs.study(spark, data_dir).generator)
+    update = curves.curves_update(inputs.shape_study(spark, data_dir).generator)
     return _replay(spark, data_dir, update, "curve_requests").read(curves.RECEIPTS)

@@ -1,7 +1,11 @@
-"""The folder that a training run publishes: 13 CSV tables, the saved models and a JSON summary."""
+"""The folder that a training run publishes: 13 CSV tables, the saved models and a JSON summary.
+
+It also keeps, as Parquet, the days and labels that the run started from, so that it can be refreshed.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +13,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hearthwatt.domain import METER_FEATURES
 from hearthwatt.functions.sql import with_columns
+from hearthwatt.operators.labels import LABEL_SCHEMA
 from hearthwatt.operators.metrics import SCORES
+from hearthwatt.operators.slots import DAY_COLUMNS, SLOT_COLUMNS
 from hearthwatt.sources import files
 from hearthwatt.sources.tables import read_csv, write_csv
 
@@ -88,6 +94,8 @@ class Results:
         self.segments_folder = f"{folder}/models/segments"
         self.classifier_folder = f"{folder}/models/classifier"
         self.forecaster_folder = f"{folder}/models/forecaster"
+        self.days_path = f"{folder}/inputs/days"
+        self.labels_path = f"{folder}/inputs/labels"
 
     def table_path(self, name: str) -> str:
         return f"{self.folder}/tables/{name}"
@@ -108,13 +116,22 @@ class Results:
         table = read_csv(self.spark, self.table_path(name), stored)
         return with_columns(table, **{array: f"from_json({array}, '{kind}')" for array, kind in arrays.items()})
 
+    def slot_days(self) -> DataFrame:
+        """The days that the run was trained on, with their slots."""
+        files.require(self.spark, self.days_path, "table of the run's days")
+        return self.spark.read.schema(f"{DAY_COLUMNS}, {SLOT_COLUMNS}").parquet(self.days_path)
+
+    def supplied_labels(self) -> DataFrame:
+        files.require(self.spark, self.labels_path, "table of the run's supplied labels")
+        return self.spark.read.schema(LABEL_SCHEMA).parquet(self.labels_path)
+
     def begin(self) -> None:
         """Mark the folder as being rewritten, so that old and new tables are never taken for one run."""
         files.write_json(self.spark, self.summary_path, {"is_complete": False})
 
     def finish(self, summary: dict) -> None:
         """Write the summary, which marks the run as complete."""
-        files.write_json(self.spark, self.summary_path, {"is_complete": True, **summary})
+        files.write_json(self.spark, self.summary_path, {"is_complete": True, "run_id": uuid.uuid4().hex, **summary})
 
     def require_complete(self) -> None:
         """Raise an error unless the folder holds a run that finished."""
@@ -122,6 +139,11 @@ class Results:
         if not files.read_json(self.spark, self.summary_path).get("is_complete"):
             raise RuntimeError(f"The training run in {self.folder} did not finish; run it again.")
 
+    def run_id(self) -> str:
+        """A name that tells the complete run in this folder from those that it replaced."""
+        self.require_complete()
+        return files.read_json(self.spark, self.summary_path)["run_id"]
+
     def summary(self) -> DataFrame:
         """The summary of a complete run, as one nested row."""
         self.require_complete()

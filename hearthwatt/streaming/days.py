@@ -15,9 +15,10 @@ from hearthwatt.operators import activity, history
 from hearthwatt.operators.readings import day_totals, localize_readings
 from hearthwatt.plans.maintenance import add_to_days, day_totals_table
 from hearthwatt.session import materialize
-from hearthwatt.sources.store import Batch, Table
+from hearthwatt.sources.store import BY_METER, Batch, Table
 
 DAILY = day_totals_table("last_received_at timestamp")
+DAYS_BY_METER = day_totals_table("last_received_at timestamp", "days_by_meter", BY_METER)
 STREAKS = Table(
     "streaks",
     "id bigint, th_pdl double, last_date date, is_active boolean, since_date date, streak_days bigint",
@@ -29,19 +30,19 @@ NEXT_DAY_INPUTS = Table(
 )
 
 
-def update_daily(batch: Batch, readings: DataFrame) -> DataFrame:
-    """Add readings to `DAILY`, and return the days that changed."""
+def update_daily(batch: Batch, readings: DataFrame, table: Table = DAILY) -> DataFrame:
+    """Add readings to the daily table, and return the days that changed."""
     arrived = day_totals(localize_readings(readings), last_received_at="max(received_at)")
-    return add_to_days(batch, DAILY, arrived, last_received_at="max(last_received_at)")
+    return add_to_days(batch, table, arrived, last_received_at="max(last_received_at)")
 
 
 def update_streaks(batch: Batch, readings: DataFrame) -> None:
-    """Add readings to `DAILY` and renew `STREAKS` for their meters.
+    """Add readings to `DAYS_BY_METER` and renew `STREAKS` for their meters.
 
     A new day moves the meter's threshold, which can change the flag of any old day, so all its days are judged again.
     """
-    meters = update_daily(batch, readings).select("id").distinct()
-    batch.write(STREAKS, activity.current_streak(activity.active_days(batch.read(DAILY, matching=meters))))
+    meters = update_daily(batch, readings, DAYS_BY_METER).select("id").distinct()
+    batch.write(STREAKS, activity.current_streak(activity.active_days(batch.read(DAYS_BY_METER, matching=meters))))
 
 
 def update_next_day_inputs(batch: Batch, readings: DataFrame) -> None:

@@ -1,76 +1,18 @@
-"""The learned daily shapes, kept current from a stream of readings.
-
-A share is relative to its day's total, so a late reading changes the shares of the earlier
-readings of that day. Those are taken out of the running sums at the old total and put in again
-at the new one. Days that a micro-batch does not touch are not computed again.
-"""
+"""The learned daily shapes, kept current from a stream of readings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthwatt.functions import calendar
-from hearthwatt.functions.sql import literal, named, with_columns
-from hearthwatt.operators import profiles
-from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.labels import customer_types
-from hearthwatt.operators.readings import add_day_totals, day_totals, localize_readings, power_to_energy
-from hearthwatt.plans.maintenance import day_totals_table
-from hearthwatt.session import materialize, only_row
-from hearthwatt.sources.results import TABLE_SCHEMAS
-from hearthwatt.sources.store import Batch, Table
+from hearthwatt.operators.readings import localize_readings
+from hearthwatt.operators.slots import slot_days
+from hearthwatt.plans.maintenance import add_to_templates
+from hearthwatt.session import materialize
 from hearthwatt.streaming.runner import Update
 
-_CELL = ("customer_type", *profiles.CELL)
-
-SLOTS = Table("slots", "id bigint, date date, slot int, watts double")
-DAYS = day_totals_table("previous_kwh double")
-
-# Templates with their running sums. A cell whose days all stopped being positive stays, with `n_obs` 0.
-TEMPLATES = Table(
-    "templates",
-    ", ".join([TABLE_SCHEMAS["profile_templates"], *(f"{name} double" for name in profiles.SUM_PARTS)]),
-    keys=_CELL,
-)
-
 
 def templates_update(labels: DataFrame) -> Update:
-    """An update that folds readings into `TEMPLATES`."""
+    """An update that folds readings into `maintenance.SLOT_DAYS` and `maintenance.TEMPLATES`."""
     types = materialize(customer_types(labels))
-
-    def with_day(slots: DataFrame, days: DataFrame) -> DataFrame:
-        joined = Lookup(days.join(types, "id", "left"), ["id", "date"], count_column="n_readings").join(slots)
-        return with_columns(power_to_energy(joined), is_weekend=calendar.is_weekend("date"))
-
-    def update(batch: Batch, readings: DataFrame) -> None:
-        earlier_slots = batch.read(SLOTS)
-        new_slots = batch.write(SLOTS, localize_readings(readings))
-        days = _revise_days(batch, new_slots)
-        terms = with_columns(with_day(new_slots, days), sign="1")
-
-        revised_days = days.where("previous_kwh IS NOT NULL")
-        first, last = only_row(revised_days, "min(date)", "max(date)")
-        if first is not None:
-            earlier = with_day(earlier_slots.where(f"date BETWEEN {literal(first)} AND {literal(last)}"), revised_days)
-            out_and_in = with_columns(earlier, sign="explode(array(-1, 1))")
-            terms = terms.unionByName(with_columns(out_and_in, daily_kwh="IF(sign < 0, previous_kwh, daily_kwh)"))
-
-        change = profiles.template_sums(terms, "customer_type", "sign")
-        running = named(**{name: f"sum({name})" for name in (*profiles.SUM_PARTS, "n_obs")})
-        sums = batch.read(TEMPLATES).select(*change.columns).union(change).groupBy(*_CELL).agg(*running)
-        batch.write(TEMPLATES, profiles.templates_from_sums(sums, "customer_type"))
-
-    return update
-
-
-def _revise_days(batch: Batch, new_slots: DataFrame) -> DataFrame:
-    """Store and return the new totals of the touched days, each with its total before this batch."""
-    arrived = materialize(day_totals(new_slots))
-    stored = with_columns(batch.read(DAYS, matching=arrived.select("id", "date")), previous_kwh="daily_kwh")
-    parts = stored.unionByName(arrived, allowMissingColumns=True)
-    return batch.write(DAYS, add_day_totals(parts, previous_kwh="max(previous_kwh)"))
-
-
-def current_templates(stored: DataFrame) -> DataFrame:
-    """The rows of `TEMPLATES` as `profile_templates` would give them."""
-    return stored.where("n_obs > 0").drop(*profiles.SUM_PARTS)
+    return lambda batch, readings: add_to_templates(batch, slot_days(localize_readings(readings)), types)

@@ -8,12 +8,14 @@ import pytest
 from numpy.testing import assert_allclose
 
 from hearthwatt.domain import FORECAST_FEATURES, SERIES_FEATURES
-from hearthwatt.models.forecasters import FORECASTERS
-from hearthwatt.queries.consumption import DAILY_CONSUMPTION_SQL
+from hearthwatt.models.forecasters import FORECASTERS, fit_forecaster, recursive_forecast
+from hearthwatt.models.intervals import forecast_intervals
+from hearthwatt.queries.consumption import DAILY_CONSUMPTION_SQL, VALID_READINGS_SQL
 from hearthwatt.queries.forecasting import SPLIT_SERIES_SQL
+from hearthwatt.queries.inputs import unlabelled_study
 from hearthwatt.queries.streams import STREAM_NEXT_DAY_INPUTS_SQL
 from tests.brute_force import least_squares, rmse
-from tests.support import assert_same_rows, queries_without_sql
+from tests.support import DAILY, Tables, as_frame, assert_same_rows, days_of, queries_without_sql
 
 RUN_AHEAD = queries_without_sql("forecasting")
 
@@ -83,13 +85,23 @@ def test_requested_series_are_the_backtest_rows_of_the_requested_meters(tables):
     assert series.explode(["dates", *values]).values.tolist() == wanted[["id", "date", *values]].values.tolist()
 
 
-def test_saved_forecaster_predicts_the_day_after_each_meters_last(tables, dataset):
+def test_saved_forecaster_predicts_the_day_after_each_meters_last(spark, tables):
     result, inputs = tables.run("forecast_with_saved_model"), tables.sql(STREAM_NEXT_DAY_INPUTS_SQL)
     shown = ["id", "date", "lag_1", "lag_7", "rolling_mean_14"]
     assert_same_rows(result[shown], inputs[shown])
     assert list(result.cluster_label) == list(tables.learned_labels[result.id])
     assert set(result.model) == set(tables.run("forecast_leaderboard").query("is_best").model)
-    assert np.corrcoef(result.prediction, inputs.rolling_mean_7)[0, 1] > 0.8
+
+    unsaved = fit_forecaster(result.model[0], unlabelled_study(spark, tables.folder).forecast_training_rows)
+    features = spark.createDataFrame(with_calendar(inputs).assign(cluster_label=result.cluster_label))
+    assert_allclose(result.prediction, as_frame(unsaved.predict(features, "prediction")).prediction, atol=1e-8)
+
+
+def test_recursive_forecast_has_no_rows_if_nothing_can_be_learned(table):
+    two_weeks = table(DAILY, days_of(1, "2025-01-01", range(14)) + days_of(2, "2025-01-01", [5] * 14))
+    result = recursive_forecast(two_weeks)
+    assert result.collect() == []
+    assert result.dtypes == [("id", "bigint"), ("horizon", "int"), ("date", "date"), ("prediction", "double")]
 
 
 def test_recursive_forecast_equals_a_day_by_day_loop(tables, dataset):
@@ -143,15 +155,53 @@ def test_fleet_backtest_adds_up_the_meters(tables):
     assert_allclose(result[values], expected[values].sum(), atol=1e-9)
 
 
-def test_intervals_are_calibrated_on_dates_that_the_model_has_not_seen(tables, dataset):
+def test_intervals_surround_a_forecast_that_was_fitted_on_earlier_dates(tables, dataset):
     dates = sorted(set(dataset.date))
     is_fitted = dataset.date <= dates[len(dates) * 3 // 5]
     prediction = least_squares(dataset.loc[is_fitted, list(SERIES_FEATURES)], dataset.daily_kwh[is_fitted])(dataset)
-    scale = 1 + dataset.rolling_std_7
-    misses = ((prediction - dataset.daily_kwh).abs() / scale)[~is_fitted & ~dataset.is_test]
-    margin = np.quantile(misses, 0.9, method="inverted_cdf") * scale[dataset.is_test]
     result = tables.run("forecast_intervals")
     assert_allclose(result.prediction, prediction[dataset.is_test], atol=1e-6)
-    assert_allclose(result.upper_kwh - result.prediction, margin, rtol=2e-3)
-    assert_allclose(result.prediction - result.lower_kwh, margin, rtol=2e-3)
+    assert_allclose(result.upper_kwh - result.prediction, result.prediction - result.lower_kwh)
     assert (result.is_covered == result.daily_kwh.between(result.lower_kwh, result.upper_kwh)).all()
+
+
+def test_intervals_hold_nine_outcomes_in_ten_in_the_heating_season(spark, data_root):
+    assert 0.88 <= Tables(spark, data_root / "sf0.1").run("forecast_intervals").is_covered.mean() <= 0.92
+
+
+def test_intervals_do_not_look_at_their_own_or_later_outcomes(spark, tables, dataset):
+    test_dates = sorted(set(dataset.date[dataset.is_test]))
+    turning_day = test_dates[len(test_dates) // 2]
+    changed = dataset.assign(daily_kwh=dataset.daily_kwh + 50 * (dataset.date >= turning_day))
+    before, after = tables.run("forecast_intervals"), as_frame(forecast_intervals(spark.createDataFrame(changed)))
+    is_later = before.date > turning_day
+    assert_allclose(after.upper_kwh[~is_later], before.upper_kwh[~is_later])
+    assert after.upper_kwh[is_later].mean() > before.upper_kwh[is_later].mean() + 10
+
+
+def test_half_hourly_forecast_is_the_daily_forecast_times_shapes_from_before_the_cutoff(tables, dataset):
+    def typed(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.assign(type_name=rows.id.map(tables.labels.reference_label_name).fillna("other"))
+
+    steps = tables.sql(f"SELECT id, date, slot, coalesce(watts, 0) / 2000 AS kwh FROM ({VALID_READINGS_SQL})")
+    curves = steps.pivot_table("kwh", ["id", "date"], "slot", "sum", fill_value=0)
+    steps["total"] = steps.groupby(["id", "date"]).kwh.transform("sum").round(9)
+    past = with_calendar(typed(steps[(steps.total > 0) & (steps.date <= dataset.cutoff_date[0])]))
+    shapes = past.assign(share=past.kwh / past.total).pivot_table("share", ["type_name", "is_weekend"], "slot")
+
+    train, test = dataset[~dataset.is_test], typed(dataset[dataset.is_test])
+    energy = least_squares(train[list(SERIES_FEATURES)], train.daily_kwh)(test)
+    shares = shapes.div(shapes.sum(axis=1), axis=0).loc[list(zip(test.type_name, test.is_weekend))]
+    days = list(zip(test.id, test.date))
+    expected = {
+        "n_meters": np.ones(shares.shape),
+        "predicted_kwh": shares.to_numpy() * energy[:, None],
+        "actual_kwh": curves.loc[days].to_numpy(),
+        "baseline_kwh": curves.groupby("id").shift(7).loc[days].to_numpy(),
+    }
+    result = tables.run("half_hourly_forecast").set_index(["type_name", "date", "slot"])
+    assert list(result.columns) == list(expected)
+    for name, values in expected.items():
+        totals = pd.DataFrame(values, test.index).groupby([test.type_name, test.date]).sum().stack()
+        assert list(result.index) == list(totals.index)
+        assert_allclose(result[name], totals, atol=1e-6)

@@ -1,12 +1,12 @@
 """The ways of working that only large or skewed data would trigger, forced here with small limits."""
 
+import re
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from hearthwatt.models.matrix import MAX_COLLECTED_SUMMARIES
 from hearthwatt.models.moments import moments_of
 from hearthwatt.operators.features import meter_statistics
 from hearthwatt.operators.joins import Lookup
@@ -57,9 +57,9 @@ def test_positions_run_through_all_partitions(spark, uncoalesced):
     assert list(in_order.position) == list(range(1, 1001))
 
 
-def test_summaries_of_many_partitions_are_merged_on_the_cluster(table):
+def test_moments_of_many_partitions_are_merged_on_the_cluster(table):
     points = np.random.default_rng(0).normal([1e6, 0, 0.1], [1, 5, 0], (500, 3))
-    rows = materialize(table("a double, b double, c double", points).repartition(MAX_COLLECTED_SUMMARIES + 3))
+    rows = materialize(table("a double, b double, c double", points).repartition(35))
     moments = moments_of(rows, ["a", "b", "c"])
     assert_allclose(moments.mean, points.mean(axis=0))
     assert_allclose(moments.scatter / moments.n, np.cov(points.T, ddof=0), atol=1e-9)
@@ -75,6 +75,13 @@ def test_features_take_one_pruned_scan_two_shuffles_and_no_python(spark, tables,
     assert not any(word in plan for word in ("Python", "Join", "SinglePartition"))
 
 
+def test_templates_take_one_scan_and_join_only_days(spark, tables):
+    plan = inputs.study(spark, tables.folder).templates._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("horodate:string") == 1 and plan.count("Join") == 1
+    packing = re.search(r"Exchange hashpartitioning\(id#\d+L, date#", plan)
+    assert plan.index("Join") < packing.start() < plan.index("horodate:string")
+
+
 def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     first, second = new_folder(spark, "test"), new_folder(spark, "test")
     assert first != second
