@@ -14,7 +14,7 @@ from hearthwatt.llm.quality_rules import QualityRules
 from hearthwatt.llm.queries import MIX_BUDGET, production_mix
 from hearthwatt.llm.secret_scan import redact_secrets
 from hearthwatt.llm.simhash import drop_near_duplicates
-from hearthwatt.session import new_folder
+from hearthwatt.session import new_folder, released_checkpoints
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "corpus")
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, data_dir)
-        result.write.parquet(f"{folder}/{name}")
+        with released_checkpoints(spark):
+            result = stage(spark, docs, data_dir)
+            result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs

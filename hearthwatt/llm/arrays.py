@@ -30,7 +30,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def over_windows(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """One value for every `width` consecutive values, made by combining windows that double in width and may overlap."""
+    """One value for every `width` consecutive values, from combining windows that double in width and may overlap."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

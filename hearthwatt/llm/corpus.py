@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.functions.sql import literal
+from hearthwatt.sources import files
 from hearthwatt.sources.tables import input_path
 
 # The text of a row, and its UTF-8 bytes. Python is handed bytes, so that invalid UTF-8 cannot fail a batch.
@@ -15,10 +16,16 @@ CONTENT = f"binary({TEXT})"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_COUNT = f"bigint(regexp_count({TEXT}, {literal(WORD_PATTERN)}))"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars."""
-    return spark.read.parquet(input_path(data_dir, "documents"))
+    path, n_cores = input_path(data_dir, "documents"), spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(path)
+    # A lone small file may be one row group, which a single task would have to work through.
+    is_one_piece = len(docs.inputFiles()) == 1 and files.total_bytes(spark, path) <= _ROW_GROUP_BYTES
+    return docs.repartition(n_cores, "doc_id") if is_one_piece else docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

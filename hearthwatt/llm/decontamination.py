@@ -114,13 +114,15 @@ class Decontaminator:
         """One row per document and item that it holds: key, item_id, share, reparameterised."""
         index = self._item_windows()
         widths = sorted(width for (width,) in index.select("item_width").distinct().collect()) or [self.window]
-        probes = _windows(_renderings(docs.selectExpr(f"{ROW_KEY} AS key", "text"), "key"), literal(widths), self.window)
+        renderings = _renderings(docs.selectExpr(f"{ROW_KEY} AS key", "text"), "key")
+        probes = _windows(renderings, literal(widths), self.window)
         matches = join_in_blocks(probes, index, "window").selectExpr(
             "*", "at - item_at AS shift", "posexplode(slice(fillers, at + 1, width)) AS (i, found)"
         )
         slot = "struct(item_shape[i] AS kind, item_fillers[i] AS original, found)"
+        slots = f"collect_set({slot}) FILTER (WHERE item_shape[i] {_IS_SLOT})"
         alignments = matches.groupBy("key", "item", "is_template", "shift").agg(
-            *named(covered="collect_set(item_at + i)", slots=f"collect_set({slot}) FILTER (WHERE item_shape[i] {_IS_SLOT})")
+            *named(covered="collect_set(item_at + i)", slots=slots)
         )
         names = f"filter(slots, slot -> slot.kind = {_NAME})"
         consistent = alignments.where(

@@ -18,7 +18,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def reach_back(totals: Column, level: Column) -> Column:
         step = F.pow(F.lit(2), level).cast("int")
-        return F.transform(totals, lambda total, i: F.when(i >= step, combine(totals[i - step], total)).otherwise(total))
+        return F.transform(totals, lambda own, i: F.when(i >= step, combine(totals[i - step], own)).otherwise(own))
 
     n_levels = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")
     return F.aggregate(F.sequence(F.lit(0), n_levels), values, reach_back)

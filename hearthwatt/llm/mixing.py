@@ -31,8 +31,8 @@ Weights = Callable[[DataFrame], DataFrame]
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weights:
     """The given weight for each named source, and none for the others."""
-    cases = " ".join(f"WHEN source <=> {literal(name)} THEN {literal(float(w))}" for name, w in weights.items())
-    return lambda sources: sources.withColumn("weight", F.expr(f"CASE {cases} ELSE 0D END"))
+    own = [f"if(source <=> {literal(name)}, {literal(float(weight))}, NULL)" for name, weight in weights.items()]
+    return lambda sources: sources.withColumn("weight", F.expr(f"coalesce({', '.join([*own, '0D'])})"))
 
 
 def repeating_weights(cycle: Sequence[float]) -> Weights:
@@ -93,7 +93,8 @@ class MixPlan:
             "target": plan.target,
             "copies": F.coalesce(plan.epochs + (F.expr(_draw(self.seed)) < plan.threshold).cast("int"), F.lit(0)),
         }
-        return docs.join(sized_for_join(plans), F.expr(_ORIGIN) == F.col(key), "left").withColumns(added).drop(key, name)
+        planned = docs.join(sized_for_join(plans), F.expr(_ORIGIN) == F.col(key), "left")
+        return planned.withColumns(added).drop(key, name)
 
     def mix(self, docs: DataFrame, budget: float) -> DataFrame:
         """The rows of `assign` as often as they are taken, with their `epoch` from 1 on."""
@@ -127,7 +128,8 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     boundaries = boundaries.where("lacking > 0")
     for shift in range(_HASH_BITS, 0, -_BUCKET_BITS):
         placed = rows.where("size > 0").selectExpr("origin", "draw", "size", f"shiftright(draw, {shift}) AS bucket")
-        inside = placed.join(sized_for_join(boundaries.select("budget", "origin", "bucket", "lacking")), ["origin", "bucket"])
+        undecided = sized_for_join(boundaries.select("budget", "origin", "bucket", "lacking"))
+        inside = placed.join(undecided, ["origin", "bucket"])
         finer = named(bucket=f"shiftright(draw, {shift - _BUCKET_BITS})")
         histogram = inside.groupBy("budget", "origin", "lacking", *finer).agg(
             *named(words="sum(size)", lowest="min(draw)", highest="max(draw)")

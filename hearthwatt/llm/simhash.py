@@ -24,6 +24,7 @@ from hearthwatt.llm.arrays import each_value, starts_run
 from hearthwatt.llm.components import connected_components
 from hearthwatt.llm.corpus import CONTENT
 from hearthwatt.llm.frames import ROW_KEY, one_row_each, salted_join, settle
+from hearthwatt.session import only_row
 
 _SHINGLE_SEED = 42
 
@@ -92,10 +93,12 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, slice_rows: int =
     masks = bucket_masks(n_fingerprints, max_distance)
     buckets = array_of(f"xxhash64({number}, fingerprint & {mask}L)" for number, mask in enumerate(masks))
     members = distinct.selectExpr("fingerprint", f"explode({buckets}) AS bucket")
-    crowded = settle(members.groupBy("bucket").agg(*named(n=f"int(ceil(count(*) / {slice_rows}))")).where("n > 1"))
+    sizes = members.groupBy("bucket").agg(*named(n=f"int(ceil(count(*) / {slice_rows}))"))
+    crowded = settle(sizes.where("n > 1"))
+    (n_tiled,) = only_row(crowded, f"coalesce(sum({slice_rows}L * n * n), 0)")
 
     tiles = members.selectExpr("fingerprint", "bucket AS tile")
-    if not crowded.isEmpty():
+    if n_tiled:
         sliced = members.join(crowded, "bucket", "left").fillna({"n": 1})
         tiles = sliced.selectExpr("*", "pmod(hash(fingerprint), n) AS own", "explode(sequence(0, n - 1)) AS other")
         tiles = tiles.selectExpr("fingerprint", "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile")
@@ -110,7 +113,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, slice_rows: int =
         return pa.table({"a": values[linked], "b": values[roots[linked]]})
 
     n_tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(4 * n_tasks, n_fingerprints * len(masks) // _SHARD_ROWS)
+    n_shards = max(4 * n_tasks, (n_fingerprints * len(masks) + n_tiled) // _SHARD_ROWS)
     sharded = tiles.withColumn("shard", F.pmod("tile", F.lit(n_shards)))
     return sharded.groupBy("shard").applyInArrow(link_shard, "a bigint, b bigint")
 

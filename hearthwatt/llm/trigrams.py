@@ -38,7 +38,10 @@ class TrigramQuery:
 
     def sql(self, present: str) -> str:
         """The condition on an array column of a document's trigrams."""
-        terms = (f"array_contains({present}, {literal(p)})" if isinstance(p, str) else p.sql(present) for p in self.parts)
+        terms = (
+            f"array_contains({present}, {literal(part)})" if isinstance(part, str) else part.sql(present)
+            for part in self.parts
+        )
         return f"({f' {self.operator} '.join(terms) or 'true'})"
 
 

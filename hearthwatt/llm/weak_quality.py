@@ -23,7 +23,7 @@ from hearthwatt.llm.signals import text_signals
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
-# Each combination of votes is one row on the driver, so there are at most 3 ** 11 of them.
+# The histogram of vote combinations is collected, and this keeps it within 3 ** 11 rows.
 _MAX_LABELLERS = 11
 # Shares of words and characters say little about a text shorter than this, so all labellers abstain on it.
 _MIN_WORDS = 20
@@ -65,7 +65,7 @@ class LabelModel:
 
     @classmethod
     def estimate(cls, votes: np.ndarray, counts: np.ndarray, max_steps: int = 200) -> LabelModel:
-        """Fit to the distinct rows of `votes` and their `counts`, from the guess that one objection makes a text bad."""
+        """Fit to distinct rows of `votes` and their `counts`, from the guess that one objection makes a text bad."""
         cast = np.eye(3)[votes]
         is_good = np.all(votes != BAD, axis=1).astype(float)
         for _ in range(max_steps):

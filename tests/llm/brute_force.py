@@ -17,7 +17,7 @@ def words(text: str | None) -> list[str]:
 def simhash(text: str | None) -> int:
     tokens = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [tokens[i : i + 4] for i in range(max(len(tokens) - 3, 1))] if tokens else []
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(shingle).encode(), seed=42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes))
 
 

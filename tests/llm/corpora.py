@@ -19,7 +19,8 @@ INSULTS = ["zorkhead", "quaxxle", "jibbjowl"]
 def prose(seed: int, n_words: int = 120) -> str:
     rng, words = random.Random(seed), []
     for position in range(n_words):
-        word = rng.choice(_FUNCTION_WORDS) if rng.random() < 0.3 else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        is_common = rng.random() < 0.3
+        word = rng.choice(_FUNCTION_WORDS) if is_common else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
         words.append((word.capitalize() if position % 10 == 0 else word) + "." * (position % 10 == 9))
     return " ".join(words)
 

@@ -54,7 +54,8 @@ def test_surface_counts_equal_brute_force(documents, quality_rules):
     texts = [None, "", " \n \n", "a\n\na\n a\na\r\na", "é#*$%&|<>😀\N{NO-BREAK SPACE}\x1c\x0bx", "a " * 8, "a " * 9]
     texts += [prose(1, 19), prose(1, 20), *(f"{phrase} {prose(6, n)} {phrase}" for n in (69, 70)), *map(junk, range(3))]
     rows = in_id_order(quality_rules.judge(documents(texts)))
-    assert [tuple(row[name] for name in REPORTED_SIGNALS) for row in rows] == list(map(brute_force.surface_counts, texts))
+    counts = [tuple(row[name] for name in REPORTED_SIGNALS) for row in rows]
+    assert counts == list(map(brute_force.surface_counts, texts))
     assert [row.base_failed for row in rows[:11]] == [True] * 8 + [False, True, False]
     assert not any(row.kept and row.base_failed for row in rows)
 
@@ -68,7 +69,8 @@ def test_quality_model_rejects_junk_that_passes_the_hard_rules(documents, qualit
 
 
 def test_calibration_turns_overconfident_margins_into_frequencies(table, documents, quality_rules):
-    noisy = [(prose(n).encode(), n % 5 > 0) for n in range(200)] + [(junk(3 * n).encode(), n % 10 < 3) for n in range(200)]
+    noisy = [(prose(n).encode(), n % 5 > 0) for n in range(200)]
+    noisy += [(junk(3 * n).encode(), n % 10 < 3) for n in range(200)]
     scorer = quality_rules.scorer
     overconfident = replace(scorer, weights=9 * scorer.weights, intercept=9 * scorer.intercept)
     calibrated = overconfident.calibrated(table("content binary, label double", [(c, float(y)) for c, y in noisy]))

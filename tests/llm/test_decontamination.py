@@ -9,11 +9,12 @@ WALK = "{0} walks {2} {3} with {1} and then {0} rests {4} {5} while {1} runs ano
 QUESTION = WALK.format("Alice", "Bob", 3, "miles", 2, "hours", "Leeds")
 LONG_ITEM = prose(99, 60)
 SHORT_ITEM = "why do green owls hum softly"
-ITEMS = [(1, QUESTION), (1, QUESTION), (2, LONG_ITEM), (3, SHORT_ITEM), (4, "of the"), (5, None), (6, "1 2 3 4 5 6 7 8 9")]
+ITEMS = [(1, QUESTION), (1, QUESTION), (2, LONG_ITEM), (3, SHORT_ITEM)]
+ITEMS += [(4, "of the"), (5, None), (6, "1 2 3 4 5 6 7 8 9")]
 
 CASES = {
     "a copy": (QUESTION, [(1, False)]),
-    "other names, numbers and units": (WALK.format("Chen", "Zoë", "12.5", "km", "ten", "minutes", "Graz"), [(1, True)]),
+    "other names, numbers, units": (WALK.format("Chen", "Zoë", "12.5", "km", "ten", "minutes", "Graz"), [(1, True)]),
     "a repeated name that is not repeated": (
         "Chen walks 4 km with Dana and then Erin rests 9 days while Finn runs another 4 km to reach Graz before noon.",
         [],
@@ -34,7 +35,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def planted(documents):
-    return documents(f"{prose(n, 45)} {passage} so {prose(n + 20, 40)}" for n, (passage, _) in enumerate(CASES.values()))
+    return documents(f"{prose(n, 45)} {text} so {prose(n + 20, 40)}" for n, (text, _) in enumerate(CASES.values()))
 
 
 @pytest.fixture(scope="module")

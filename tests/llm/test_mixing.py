@@ -16,7 +16,8 @@ def corpus(table):
     """Enough documents in one source for a bucket of the first histogram to hold several."""
     rng = random.Random(0)
     sources = rng.choices(["hot", "Zed", "a", "é", "😀", None], [60, 10, 3, 15, 2, 10], k=9000)
-    return table(SOURCED, [*((n, "w " * rng.randrange(20), source) for n, source in enumerate(sources)), (-1, None, "void")])
+    rows = [(n, "w " * rng.randrange(20), source) for n, source in enumerate(sources)]
+    return table(SOURCED, [*rows, (-1, None, "void")])
 
 
 @pytest.fixture(scope="module")

@@ -20,7 +20,8 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def docs(folder) -> pd.DataFrame:
-    documents, labels = (pd.read_parquet(folder / f"{name}.parquet").set_index("doc_id") for name in ("documents", "labels"))
+    documents = pd.read_parquet(folder / "documents.parquet").set_index("doc_id")
+    labels = pd.read_parquet(folder / "labels.parquet").set_index("doc_id")
     items = pd.read_parquet(folder / "benchmark.parquet").text.str.upper()
     has_item = [any(item in text for item in items) for text in documents.text.str.upper()]
     return documents.assign(has_item=has_item).join(labels).sort_index()
@@ -31,8 +32,12 @@ def run(spark, folder):
     return cache(lambda query: query(spark, str(folder)).toPandas().set_index("doc_id").sort_index())
 
 
+def simhashes(docs: pd.DataFrame) -> dict[int, int]:
+    return {doc_id: brute_force.simhash(text) for doc_id, text in docs.text.items()}
+
+
 def test_near_duplicates(run, docs):
-    result, fingerprints = run(queries.simhash_near_duplicates), {n: brute_force.simhash(t) for n, t in docs.text.items()}
+    result, fingerprints = run(queries.simhash_near_duplicates), simhashes(docs)
     assert list(result.fingerprint) == [f"{value:016x}" for value in fingerprints.values()]
     assert result.component_id.to_dict() == brute_force.components(fingerprints)
 
@@ -57,9 +62,10 @@ def test_token_counts(run, docs, tokenizer_dir):
 
 def test_repeated_spans(spark, data_root):
     texts = pd.read_parquet(data_root / "sf0.001" / "documents.parquet").sort_values("doc_id")
+    results = brute_force.without_repeats(list(texts.text), 200)
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, (spans, kept) in zip(texts.doc_id, texts.text, brute_force.without_repeats(list(texts.text), 200))
+        for doc_id, text, (spans, kept) in zip(texts.doc_id, texts.text, results)
     ]
     assert sorted(queries.repeated_spans(spark, str(data_root / "sf0.001")).collect()) == expected
 
@@ -96,14 +102,14 @@ def test_secret_spans(run, docs):
 
 def test_license_notices(run, docs):
     result = run(queries.license_notices)
-    phrases = {"MIT": "MIT Lic", "Apache": "Apache Lic", "GPL-3": "GNU General", "NC-4": "BY-NC", "Rights": "All rights"}
+    phrases = {"MIT": "MIT Lic", "Apache": "Apache Lic", "GPL-3": "GNU Gen", "NC-4": "BY-NC", "Rights": "All rights"}
     for name, phrase in phrases.items():
         assert list(result.licenses.str.contains(name)) == list(docs.text.str.contains(phrase))
 
 
 def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(run, docs):
     good = docs[run(queries.quality_verdicts).kept]
-    leaders = set(brute_force.components({n: brute_force.simhash(text) for n, text in good.text.items()}).values())
+    leaders = set(brute_force.components(simhashes(good)).values())
     survivors = good[good.index.isin(leaders) & ~good.has_item]
     mixed = run(corpus_pipeline.run)
     assert set(mixed.index) <= set(survivors.index) and mixed.epoch.isin([1, 2]).all()
