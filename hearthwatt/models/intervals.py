@@ -65,7 +65,8 @@ def _widths(histograms: dict[dt.date, np.ndarray], level: float) -> dict[dt.date
     """The width for each date but the first, from the histograms of the errors on earlier dates."""
     dates, widths, quantile = sorted(histograms), {}, level
     for index, date in enumerate(dates[1:], 1):
-        recent = np.mean([histograms[day] for day in dates[max(0, index - _CALIBRATION_DATES) : index]], axis=0).cumsum()
+        earlier = dates[max(0, index - _CALIBRATION_DATES) : index]
+        recent = np.mean([histograms[day] for day in earlier], axis=0).cumsum()
         last_bin = int(recent.searchsorted(np.clip(quantile, 0, 1) * recent[-1]))
         widths[date] = _GROWTH ** (_LOWEST_BIN + last_bin)
         n_lacking = level * histograms[date].sum() - histograms[date][: last_bin + 1].sum()

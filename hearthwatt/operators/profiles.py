@@ -19,7 +19,7 @@ UNNAMED_TYPE = "Type"
 CELL = ("is_weekend", "slot")
 
 # What the readings of one slot of a day add to the sums behind a template. Missing power counts as a share of 0.
-_TERMS = {"share_sum": "watts / day_watts", "share_sq_sum": "squares / day_watts / day_watts", "step_sum": to_kwh("watts")}
+_TERMS = {"share_sum": "watts / day_watts", "share_sq_sum": "squares / pow(day_watts, 2)", "step_sum": to_kwh("watts")}
 
 # Each of those sums is kept in two parts; see `split_for_summing`.
 SUM_PARTS = {

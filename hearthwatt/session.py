@@ -25,8 +25,12 @@ V = TypeVar("V")
 # of 4 MB holds over a million timestamps to parse and leaves cores idle.
 _SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
 
-# A training run generates several hundred classes; with room for them all, repeated steps reuse compiled code.
-_SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training run generates several hundred classes; with room for them all, repeated steps reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 _MAX_CONCURRENT_JOBS = 8
 

@@ -99,7 +99,8 @@ class Snapshot:
     def _scan(self, table: Table, parts: list[str], shelves: set[str] | None = None) -> DataFrame:
         folders = [f"{self._folder}/{part}" for part in parts]
         if shelves is not None:
-            folders = [f"{part}/{name}" for part in folders for name in files.list_names(self.spark, part) if name in shelves]
+            present = {part: files.list_names(self.spark, part) for part in folders}
+            folders = [f"{part}/{name}" for part in folders for name in present[part] if name in shelves]
         if not folders:
             return small_table(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*folders)

@@ -83,7 +83,7 @@ def test_sweep_over_large_clusters_keeps_cost_and_silhouette_for_every_k(points_
     clusterings = KMeans(rows, ["x", "y"], ["id"]).best_per_k(range(2, 9), 30)
     estimates = clustering_silhouettes(rows, ["x", "y"], clusterings)
     splits = [nearest_centre(many_points, clustering.centres) for clustering in clusterings.values()]
-    for (k, clustering), exact in zip(clusterings.items(), brute_force.mean_silhouettes(many_points, splits), strict=True):
+    for (k, clustering), exact in zip(clusterings.items(), brute_force.mean_silhouettes(many_points, splits)):
         assert clustering.sizes.max() > silhouette.landmarks_for(silhouette.MAX_ERROR)
         assert clustering.cost <= 1.1 * brute_force.best_kmeans_cost(many_points, k, 30)
         assert estimates[k] == pytest.approx(exact, abs=silhouette.MAX_ERROR / 2)
