@@ -9,6 +9,7 @@ match, and equal segments are indexed once with their number of copies, so the w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.sql import named
+from hearthwatt.functions.sql import aliased, named
 from hearthwatt.llm.arrays import each_value, over_windows, starts_run, window_hashes
 from hearthwatt.llm.corpus import CONTENT
 from hearthwatt.llm.expressions import bound
@@ -50,24 +51,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
-    texts = docs.selectExpr("bigint(doc_id) AS major", "xxhash64(text) AS minor", f"{CONTENT} AS content", "1L AS copies")
-    anchor_sizes = sorted({max(1, min_bytes // 6), max(1, 2 * min_bytes // 3), min_bytes})
-    ranges = _repeated_ranges(texts, min_bytes, anchor_sizes, shard_bytes)
-
-    # Ranges are unions of equally long windows, so sorting them by start sorts them by end too.
-    firsts = "filter(r, (x, i) -> i = 0 OR x.start > r[i - 1].end)"
-    lasts = "filter(r, (x, i) -> i = size(r) - 1 OR x.end < r[i + 1].start)"
-    spans = ranges.groupBy(*_NAME).agg(*named(r="sort_array(collect_set(struct(start, end)))")).selectExpr(
-        "named_struct('doc_id', major, 'text_hash', minor) AS key",
-        f"zip_with({firsts}, {lasts}, (a, b) -> named_struct('start', a.start, 'end', b.end)) AS spans",
-    )
+    texts = docs.selectExpr(*aliased(major="bigint(doc_id)", minor="xxhash64(text)", content=CONTENT, copies="1L"))
+    # Each size leaves about the square root of the windows per segment that the size before it did.
+    anchor_sizes = sorted({max(1, min_bytes // 6), min_bytes + 1 - math.isqrt(min_bytes), min_bytes})
+    ranges = _merged(_repeated_ranges(texts, min_bytes, anchor_sizes, shard_bytes))
+    spans = ranges.selectExpr("named_struct('doc_id', major, 'text_hash', minor) AS key", "ranges AS spans")
 
     def results(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found.spans, F.array())
         kept = bound(F.expr(CONTENT), lambda content: _bytes_between(content, removed))
         return {"removed_spans": removed, "kept_bytes": kept}
 
-    return attach(docs, hashed_for_join(settle(spans)), results)
+    return attach(docs, hashed_for_join(spans), results)
 
 
 def _bytes_between(content: Column, spans: Column) -> Column:
@@ -76,6 +71,16 @@ def _bytes_between(content: Column, spans: Column) -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
+def _merged(ranges: DataFrame) -> DataFrame:
+    """One settled row per name, with its `ranges` in order and joined wherever they touch."""
+    # Ranges are unions of equally long windows, so sorting them by start sorts them by end too.
+    firsts = "filter(r, (x, i) -> i = 0 OR x.start > r[i - 1].end)"
+    lasts = "filter(r, (x, i) -> i = size(r) - 1 OR x.end < r[i + 1].start)"
+    joined = f"zip_with({firsts}, {lasts}, (a, b) -> named_struct('start', a.start, 'end', b.end)) AS ranges"
+    gathered = ranges.groupBy(*_NAME).agg(*named(r="sort_array(collect_set(struct(start, end)))"))
+    return settle(gathered.selectExpr(*_NAME, joined))
+
+
 def _repeated_ranges(strings: DataFrame, window: int, anchor_sizes: Sequence[int], shard_bytes: int) -> DataFrame:
     """The byte ranges (name, start, end) that repeated windows cover in `strings` (name, content, copies).
 
@@ -103,7 +108,7 @@ def _repeated_ranges(strings: DataFrame, window: int, anchor_sizes: Sequence[int
         if any_crowded:
             recut = pieces.where("crowded").selectExpr("anchor AS major", "digest AS minor", "content", "copies")
             found = found.union(_repeated_ranges(recut, window, longer_sizes, shard_bytes))
-        marked = settle(found.groupBy(*_NAME).agg(F.expr("collect_list(struct(start, end))")).toDF(*_SEGMENT, "ranges"))
+        marked = _merged(found).toDF(*_SEGMENT, "ranges")
 
     placed = salted_join(places, marked, _SEGMENT).selectExpr(*_NAME, "start", "explode(ranges) AS r")
     return placed.selectExpr(*_NAME, "start + r.start AS start", "start + r.end AS end")
