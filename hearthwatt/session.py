@@ -134,6 +134,7 @@ def task_count(df: DataFrame) -> int:
 def run_concurrently(spark: SparkSession, jobs: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run independent Spark jobs side by side, so that small ones do not wait for each other."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        inherit = inheritable_thread_target(spark)
-        running = {name: pool.submit(copy_context().run, inherit(job)) for name, job in jobs.items()}
+        # Each job needs a wrapper of its own: threads that share one also share, and overwrite, its job properties.
+        inheriting = {name: inheritable_thread_target(spark)(job) for name, job in jobs.items()}
+        running = {name: pool.submit(copy_context().run, job) for name, job in inheriting.items()}
         return {name: future.result() for name, future in running.items()}

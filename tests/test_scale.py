@@ -1,6 +1,8 @@
 """The ways of working that only large or skewed data would trigger, forced here with small limits."""
 
 import re
+from functools import partial
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,7 +15,7 @@ from hearthwatt.operators.joins import Lookup
 from hearthwatt.operators.ranking import with_position
 from hearthwatt.queries import inputs
 from hearthwatt.queries.catalog import QUERIES
-from hearthwatt.session import materialize, new_folder
+from hearthwatt.session import materialize, new_folder, run_concurrently
 from tests.support import STATEMENTS, as_frame, assert_same_rows
 
 
@@ -82,6 +84,17 @@ def test_templates_take_one_scan_and_join_only_days(spark, tables):
     assert plan.index("Join") < packing.start() < plan.index("horodate:string")
 
 
+def test_concurrent_jobs_do_not_share_their_job_properties(spark):
+    both_have_set = Barrier(2, timeout=60)
+
+    def own_value(value: str) -> str:
+        spark.sparkContext.setLocalProperty("owner", value)
+        both_have_set.wait()
+        return spark.sparkContext.getLocalProperty("owner")
+
+    assert run_concurrently(spark, {name: partial(own_value, name) for name in "ab"}) == {"a": "a", "b": "b"}
+
+
 def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     first, second = new_folder(spark, "test"), new_folder(spark, "test")
     assert first != second
