@@ -37,9 +37,8 @@ _ROWS_PER_PARTITION = 250_000
 # That keeps the cores busy without multiplying the partitions, and with them the histograms.
 _TREES_PER_GROVE = 25
 
-# Rows remember their nodes, which a lost executor recomputes from the checkpointed rows in one pass per level.
-_TUNING = {"maxBins": _MAX_BINS, "maxMemoryInMB": 48, "cacheNodeIds": True, "checkpointInterval": -1}
-_COLUMNS = {"featuresCol": "_bins", "labelCol": "_target"}
+# Few nodes are split per pass, which keeps each task's histograms small even when all groves grow at once.
+_TUNING = {"maxBins": _MAX_BINS, "maxMemoryInMB": 16, "featuresCol": "_bins", "labelCol": "_target"}
 
 Grove = RandomForestClassificationModel | RandomForestRegressionModel
 
@@ -109,7 +108,6 @@ def fit_classification_forest(
         probabilityCol="_probabilities",
         rawPredictionCol="_votes",
         predictionCol="_class",
-        **_COLUMNS,
         **_TUNING,
     )
     return Forest(edges, target_range, [estimator.fit(rows)])
@@ -129,7 +127,6 @@ def fit_regression_forest(
             # MLlib adds the partition's number to the seed, so the seeds of groves lie far apart.
             seed=settings.seed + (first_tree << 32),
             predictionCol=f"_mean_from_tree_{first_tree}",
-            **_COLUMNS,
             **_TUNING,
         )
         return estimator.fit(rows)

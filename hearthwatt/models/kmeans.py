@@ -86,7 +86,9 @@ class KMeans:
 
     def __init__(self, df: DataFrame, coordinates: Sequence[str], keys: Sequence[str], seed: int = DEFAULT_SEED):
         columns = aliased(point=point_of(coordinates), bits=draws.random_bits("kmeans", seed, *keys))
-        self.points = materialize(df.selectExpr(*columns))
+        points = materialize(df.selectExpr(*columns))
+        # Told that one partition is all there is, Spark leaves out the shuffle in every pass.
+        self.points = points.coalesce(1) if points.rdd.getNumPartitions() == 1 else points
 
     def best(self, k: int, n_starts: int) -> Clustering | None:
         """The cheapest split into k clusters, or into as many as there are distinct points; None without rows."""

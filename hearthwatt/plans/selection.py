@@ -120,20 +120,21 @@ def _select_classifiers(study: Study, candidates: Sequence[Candidate], n_folds:
     return [("classification", "f1", *row) for rows in folds.values() for row in rows]
 
 
-def _try_forecasters(
-    study: Study, series: DataFrame, cutoff: dt.date, until: dt.date, candidates: Sequence[Candidate]
-) -> _Trial:
-    """Segment and train on the days up to `cutoff`; then the error on the days after it, up to `until`."""
+def _period_rows(study: Study, series: DataFrame, cutoff: dt.date, until: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The days up to `cutoff`, and those after it up to `until`, with segments that are fitted on the former."""
     is_past = f"date <= {literal(cutoff)}"
     known = materialize(customer_features(study.daily.where(is_past)))
     segments = SegmentModel.fit(known, seed=study.seed).assign(known).select("id", "cluster_label")
     # A meter that first reports after the cutoff has no segment yet and counts as a primary residence.
     rows = series.where(f"date <= {literal(until)}").join(segments, "id", "left")
     rows = materialize(rows.fillna({"cluster_label": PRIMARY}))
-    train, test = rows.where(is_past), rows.where(f"NOT {is_past}")
+    return rows.where(is_past), rows.where(f"NOT {is_past}")
+
+
+def _try_forecasters(train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], seed: int) -> _Trial:
     errors = []
     for index, candidate in enumerate(candidates):
-        forecaster = forecasters.fit_forecaster(candidate.model, train, study.seed, **candidate.settings)
+        forecaster = forecasters.fit_forecaster(candidate.model, train, seed, **candidate.settings)
         test = forecaster.predict(test, f"prediction_{index}")
         errors.append(metrics.error_aggregates(f"prediction_{index} - daily_kwh")["rmse"])
     return _Trial(train.count(), *only_row(test, "count(*)", array_of(errors)))
@@ -143,10 +144,13 @@ def _select_forecasters(study: Study, candidates: Sequence[Candidate], fractions
     series = materialize(history.series_dataset(study.daily.repartition(task_count(study.daily), "id")))
     dates = history.distinct_dates(series)
     bounds = sorted({*(history.cutoff_date(dates, fraction) for fraction in fractions), dates[-1]}) if dates else []
-    periods = {period: partial(_try_forecasters, study, series, *period, candidates) for period in pairwise(bounds)}
+    periods = {period: partial(_period_rows, study, series, *period) for period in pairwise(bounds)}
+    # One forest keeps all cores busy, so the periods take turns and only one of them holds its trees in memory.
+    splits = run_concurrently(study.spark, periods).values()
+    trials = [_try_forecasters(train, test, candidates, study.seed) for train, test in splits]
     rows = []
     # Each period chooses the candidate that the next period then tests.
-    for fold, (validation, test) in enumerate(pairwise(run_concurrently(study.spark, periods).values()), 1):
+    for fold, (validation, test) in enumerate(pairwise(trials), 1):
         chosen = validation.scores.index(min(validation.scores))
         rows += _fold_rows(fold, candidates, validation.scores, chosen, test, test.scores[chosen])
     return [("forecasting", "rmse", *row) for row in rows]
