@@ -21,9 +21,13 @@ from hearthwatt.sources import files
 K = TypeVar("K")
 V = TypeVar("V")
 
-# Readings compress to about three bytes each, so Spark's default smallest split
-# of 4 MB holds over a million timestamps to parse and leaves cores idle.
-_SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+_SCAN_DEFAULTS = {
+    # Readings compress to about three bytes each, so Spark's default smallest split
+    # of 4 MB holds over a million timestamps to parse and leaves cores idle.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A day with three sums per slot is wider than the 100 fields up to which Spark compiles a stage as a whole.
+    "spark.sql.codegen.maxFields": "160",
+}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
