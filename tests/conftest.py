@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from pathlib import Path
 
@@ -22,7 +23,10 @@ def pytest_addoption(parser):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "6g",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
         # Short tests finish before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
@@ -31,7 +35,7 @@ def spark():
         # Neither UTC nor Paris, and with clock changes of its own: no result may depend on this.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -63,3 +67,10 @@ def queries_run_ahead(request):
     """Runs the queries that a test module lists as `RUN_AHEAD`, unless single tests were picked with -k."""
     if hasattr(request.module, "RUN_AHEAD") and not request.config.getoption("-k"):
         request.getfixturevalue("tables").run_ahead(request.module.RUN_AHEAD)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def fitted_models_are_released():
+    """MLlib's wrappers refer to themselves, so only a collection frees the forests that they hold in the JVM."""
+    yield
+    gc.collect()

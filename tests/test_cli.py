@@ -98,6 +98,16 @@ def test_refreshing_twice_gives_the_published_features(spark, site, output_of, t
     assert_same_rows(stored, output_of("report", "--table", "segment_meters").sort_values("id")[stored.columns])
 
 
+def test_updating_a_run_adds_a_new_meter_and_keeps_the_others(spark, site, tmp_path):
+    folder, landing = shutil.copytree(site / "run", tmp_path / "run"), tmp_path / "landing"
+    landing.mkdir()
+    (landing / "new.csv").write_text("id;horodate;valeur\n999;2025-01-01T12:00:00Z;4000\n")
+    run("update", "--source", landing, "--results", folder, "--output", tmp_path / "overview")
+    overview = as_frame(spark.read.parquet(str(tmp_path / "overview"))).set_index("id")
+    assert len(overview) == N_METERS + 1 and overview.total_kwh[999] == 2
+    assert list(overview.index[overview.forecast_kwh.isna()]) == [999]
+
+
 def test_a_second_run_on_a_cohort_replaces_every_table_of_the_first(spark, site, tmp_path):
     folder = shutil.copytree(site / "run", tmp_path / "run")
     run("train", "--readings", site / "exports", "--labels", site / "labels.csv", "--results", folder, "--per-class", 1)
