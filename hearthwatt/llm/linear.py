@@ -99,8 +99,8 @@ def training_examples(docs: DataFrame, labels: DataFrame, label: str, max_rows:
     return settle(texts.groupBy("content").agg(*named(label="avg(label)")))
 
 
-def fit_scorer(examples: DataFrame, features: Features, l2: float, max_steps: int, balanced: bool) -> LinearScorer:
-    """Logistic regression on `examples` (content, label); if `balanced`, with equal total weight for both classes.
+def fit_scorer(examples: DataFrame, features: Features, l2: float, max_steps: int) -> LinearScorer:
+    """Logistic regression on `examples` (content, label), with equal total weight for both classes.
 
     A label between 0 and 1 counts for both classes in proportion. Without a whole example's worth of each
     class, every text gets the smoothed share of label 1, which is one half if there are no examples.
@@ -113,9 +113,9 @@ def fit_scorer(examples: DataFrame, features: Features, l2: float, max_steps: in
     shares = _vectors(examples.coalesce(n_tasks), features).selectExpr(
         "features", "stack(2, 1D, label, 0D, 1 - label) AS (label, share)"
     )
-    class_size = f"if(label = 1, {literal(n_positive)}, {literal(n_negative)})" if balanced else "1"
+    class_size = f"if(label = 1, {literal(n_positive)}, {literal(n_negative)})"
     weighted = shares.where("share > 0.001").selectExpr("features", "label", f"share / {class_size} AS weight")
-    regression = LogisticRegression(regParam=l2, maxIter=max_steps, tol=1e-4, standardization=False, weightCol="weight")
+    regression = LogisticRegression(regParam=l2, maxIter=max_steps, tol=1e-6, standardization=False, weightCol="weight")
     model = regression.fit(weighted)
     return LinearScorer(features, model.coefficients.toArray(), model.intercept)
 

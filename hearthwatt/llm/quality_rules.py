@@ -35,7 +35,7 @@ class QualityRules:
         """
         examples = training_examples(docs, labels, "quality", max_rows)
         fitting, calibration = examples.where(f"NOT {_IS_FOR_CALIBRATION}"), examples.where(_IS_FOR_CALIBRATION)
-        return cls(fit_scorer(fitting, QUALITY_NGRAMS, l2, max_steps=25, balanced=True).calibrated(calibration))
+        return cls(fit_scorer(fitting, QUALITY_NGRAMS, l2, max_steps=25).calibrated(calibration))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the `REPORTED_SIGNALS`, base_failed (a hard rule rejects), quality_probability and kept.

@@ -121,7 +121,7 @@ class WeakQualityClassifier:
         patterns = np.array([votes for votes, _ in histogram], int).reshape(-1, len(labellers))
         model = LabelModel.estimate(patterns, np.array([count for _, count in histogram]))
         examples = training_examples(docs, voted, model.posterior_sql("votes"), max_rows)
-        return cls(model, fit_scorer(examples, QUALITY_NGRAMS, l2, max_steps=25, balanced=False))
+        return cls(model, fit_scorer(examples, QUALITY_NGRAMS, l2, max_steps=100))
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add quality_score (0 to 1) and kept. A null text, or one without words, scores 0."""
