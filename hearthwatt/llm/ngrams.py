@@ -50,4 +50,8 @@ class HashedNgrams:
         """The buckets in use and their shares of the text, so that a text's length does not sway a linear score."""
         ngrams = self.buckets(content)
         present, counts = value_counts(ngrams)
-        return present, np.minimum(1, counts / (_FULL_SHARE * max(len(ngrams), 1)))
+        values = np.minimum(1, counts / (_FULL_SHARE * max(len(ngrams), 1)))
+        # The few n-grams of a text that repeats itself have huge shares, which would drown the sign of its repeats.
+        is_repeat = present == self.size - 1
+        novelty = max(0, 1 - counts[is_repeat].sum() / max(len(content.split()), 1))
+        return present, np.where(is_repeat, values, novelty * values)
