@@ -4,8 +4,8 @@ Texts become tokens without case or punctuation, and a *template* in which each
 slot. Windows of the templates are hash-joined with those of the benchmark. Windows that line up with one item at
 one offset count only if their slots are consistent: where the item repeats a value the document repeats one too,
 and different names stay different. Any capitalised word is taken for a name, so the plain tokens are joined as
-well; that finds copies whose case was changed. Everything runs as Spark SQL, and no window of a document is
-shuffled unless it matches.
+well; that finds copies whose case was changed. Everything runs as Spark SQL in one pass over the texts, however
+large the benchmark is, and hardly any window of a document is shuffled unless it matches.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from hearthwatt.llm.frames import (
     attach,
     filter_by_key,
     hashed_for_join,
-    join_in_blocks,
+    join_in_one_pass,
     settle,
     sized_for_join,
 )
@@ -85,6 +85,7 @@ class Decontaminator:
     A document holds an item if consistent windows of `window` tokens cover `min_tokens` of the item's tokens
     or `min_share` of them. An item shorter than a window must match whole. One that is null or has fewer than
     `min_item_tokens` is too short to recognise and matches nothing. Repeated items count once.
+    Up to `max_broadcast_windows` windows of items are broadcast; more give the same result through a shuffle.
     """
 
     benchmark: DataFrame
@@ -92,6 +93,7 @@ class Decontaminator:
     min_tokens: int = 13
     min_share: float = 0.6
     min_item_tokens: int = 5
+    max_broadcast_windows: int = 250_000
 
     def flag(self, docs: DataFrame) -> DataFrame:
         """Add contaminated and leaks: the items held (item_id, share covered, reparameterised), in order.
@@ -116,8 +118,9 @@ class Decontaminator:
         widths = sorted(width for (width,) in index.select("item_width").distinct().collect()) or [self.window]
         renderings = _renderings(docs.selectExpr(f"{ROW_KEY} AS key", "text"), "key")
         probes = _windows(renderings, literal(widths), self.window)
-        matches = join_in_blocks(probes, index, "window").selectExpr(
-            "*", "at - item_at AS shift", "posexplode(slice(fillers, at + 1, width)) AS (i, found)"
+        carried = ["key", "is_template", "at", "slice(fillers, at + 1, width) AS fillers"]
+        matches = join_in_one_pass(probes, carried, index, "window", self.max_broadcast_windows).selectExpr(
+            "*", "at - item_at AS shift", "posexplode(fillers) AS (i, found)"
         )
         slot = "struct(item_shape[i] AS kind, item_fillers[i] AS original, found)"
         slots = f"collect_set({slot}) FILTER (WHERE item_shape[i] {_IS_SLOT})"

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwatt.functions.sql import named
 from hearthwatt.operators.joins import MAX_BROADCAST_ROWS
 from hearthwatt.session import materialize, scratch_folder
 
@@ -21,6 +22,9 @@ ROW_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(text))"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A sieve has at most 2 ** 20 blocks of four longs, or 32 MB. With ten million keys, about 0.1% of others pass.
+_SIEVE_BLOCK_BITS, _SIEVE_WORDS = 20, 4
+
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
@@ -105,7 +109,7 @@ def one_row_each(docs: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join the settled `rows` to a `table` of any size with one row per key, even if most rows share one key.
+    """Join the settled `rows` to a `table` of any size with few rows per key, even if most rows share one key.
 
     Each row is salted with the number of its partition, and a row of the table is copied once for each
     partition that asks for it. A task thus gets no more rows of one key than one partition held.
@@ -115,10 +119,37 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def sieved(probes: DataFrame, index: DataFrame, on: str) -> DataFrame:
+    """All `probes` whose 64-bit hash `on` occurs in `index`, and a few others. The probes are not shuffled.
+
+    The index is condensed to a split-block Bloom filter (Putze et al., 2007), whose size has a fixed bound.
+    """
+    block = f"shiftrightunsigned({on}, {64 - _SIEVE_BLOCK_BITS})"
+    bits = {f"sieve_word{n}": f"shiftleft(1L, int(shiftright({on}, {6 * n}) & 63))" for n in range(_SIEVE_WORDS)}
+    words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
+    sieve = index.groupBy(*named(sieve_block=block)).agg(*words)
+    passes = " AND ".join([f"sieve_block = {block}", *(f"({word} & {bit}) != 0" for word, bit in bits.items())])
+    return probes.join(F.broadcast(sieve), F.expr(passes)).drop(*sieve.columns)
+
+
+def join_in_one_pass(
+    probes: DataFrame, carried: Sequence[str], index: DataFrame, on: str, max_broadcast_rows: int
+) -> DataFrame:
+    """The expressions `carried` of each probe, beside each row of the settled `index` with its 64-bit hash `on`.
+
+    The index has fixed-width rows and is broadcast if it is counted as small. Otherwise only the probes that
+    pass its sieve are shuffled, with just what they carry, and salted.
+    """
+    if index.count() <= max_broadcast_rows:
+        return probes.join(F.broadcast(index), on).selectExpr(on, *carried, *index.drop(on).columns)
+    return salted_join(settle(sieved(probes, index, on).selectExpr(on, *carried)), index, [on])
+
+
 def join_in_blocks(probes: DataFrame, index: DataFrame, on: str, block_rows: int = 250_000) -> DataFrame:
     """Join `probes` to a settled `index` of fixed-width rows without ever shuffling the probes.
 
     The index is broadcast in blocks of about `block_rows`; each block costs one pass over the probes.
+    All blocks are held at once, so the caller must bound the index.
     """
     n_blocks = max(1, math.ceil(index.count() / block_rows))
     block = F.pmod(F.xxhash64(*index.columns), F.lit(n_blocks))

@@ -59,5 +59,10 @@ def test_filter_keeps_the_clean_documents(table, planted, flagged):
     assert kept == [row[:5] for row in flagged.values() if not row.contaminated]
 
 
+def test_a_benchmark_too_large_to_broadcast_finds_the_same_leaks(table, planted, flagged):
+    decontaminator = Decontaminator(table(BENCHMARK, ITEMS), max_broadcast_windows=0)
+    assert in_id_order(decontaminator.flag(planted)) == list(flagged.values())
+
+
 def test_an_empty_benchmark_contaminates_nothing(table, planted):
     assert Decontaminator(table(BENCHMARK, [])).filter(planted).count() == len(CASES)
