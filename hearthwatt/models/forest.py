@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.functions.sql import aliased, literal
-from hearthwatt.session import materialize, only_row, run_concurrently
+from hearthwatt.session import heap_per_task, materialize, only_row, run_concurrently
 
 # Bin edges lie at these quantiles, and in equal steps between a feature's extremes.
 _EDGE_QUANTILES = (*np.linspace(0, 1, 25)[1:-1], 0.985, 0.995)
@@ -33,12 +33,18 @@ _MAX_BINS = 46_340
 # Every partition costs a histogram per tree node, so a partition should hold many rows.
 _ROWS_PER_PARTITION = 250_000
 
-# A deep regression forest is grown as groves of this many trees side by side, each grove on all rows.
-# That keeps the cores busy without multiplying the partitions, and with them the histograms.
-_TREES_PER_GROVE = 25
+# With fewer partitions than this, a regression forest is grown as several groves side by side, each on all rows.
+# That keeps the cores busy without more histograms. Larger tables are fitted, and so cached, only once.
+_MIN_TASKS, _MIN_TREES_PER_GROVE = 8, 25
 
-# Few nodes are split per pass, which keeps each task's histograms small even when all groves grow at once.
-_TUNING = {"maxBins": _MAX_BINS, "maxMemoryInMB": 16, "featuresCol": "_bins", "labelCol": "_target"}
+# A pass over the rows splits as many nodes as have room for their histograms in this part of a task's heap.
+_PASS_SHARE_OF_HEAP = 1 / 8
+_MIN_PASS_MB, _MAX_PASS_MB = 16, 512
+
+# A classifier draws each node's features in the order of the passes, so their size must not depend on the cluster.
+_CLASSIFIER_PASS_MB = 32
+
+_INPUTS = {"maxBins": _MAX_BINS, "featuresCol": "_bins", "labelCol": "_target"}
 
 Grove = RandomForestClassificationModel | RandomForestRegressionModel
 
@@ -78,7 +84,8 @@ class Forest:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's impurity decrease, averaged over the trees."""
-        shares = np.mean([grove.featureImportances.toArray() for grove in self.groves], axis=0)
+        sizes = [grove.getNumTrees for grove in self.groves]
+        shares = np.average([grove.featureImportances.toArray() for grove in self.groves], axis=0, weights=sizes)
         return dict(zip(self.edges, shares.tolist(), strict=True))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
@@ -108,7 +115,8 @@ def fit_classification_forest(
         probabilityCol="_probabilities",
         rawPredictionCol="_votes",
         predictionCol="_class",
-        **_TUNING,
+        maxMemoryInMB=_CLASSIFIER_PASS_MB,
+        **_INPUTS,
     )
     return Forest(edges, target_range, [estimator.fit(rows)])
 
@@ -118,23 +126,38 @@ def fit_regression_forest(
 ) -> Forest:
     """Fit to `target` by squared error, with every feature eligible at every split. `keys` identify a row."""
     rows, edges, target_range = _binned_rows(train, features, target, keys, "1D")
+    grove_size = trees_per_grove(settings.n_trees, rows.rdd.getNumPartitions())
+    pass_mb = pass_megabytes(heap_per_task(train.sparkSession))
 
     def fit_grove(first_tree: int) -> Grove:
         estimator = RandomForestRegressor(
-            numTrees=min(_TREES_PER_GROVE, settings.n_trees - first_tree),
+            numTrees=min(grove_size, settings.n_trees - first_tree),
             maxDepth=settings.max_depth,
             featureSubsetStrategy="all",
             # MLlib adds the partition's number to the seed, so the seeds of groves lie far apart.
             seed=settings.seed + (first_tree << 32),
             predictionCol=f"_mean_from_tree_{first_tree}",
-            **_TUNING,
+            maxMemoryInMB=pass_mb,
+            # Rows remember their nodes, so the trees so far are neither sent to nor walked by every pass.
+            cacheNodeIds=True,
+            **_INPUTS,
         )
         return estimator.fit(rows)
 
-    fits = {first: partial(fit_grove, first) for first in range(0, settings.n_trees, _TREES_PER_GROVE)}
+    fits = {first: partial(fit_grove, first) for first in range(0, settings.n_trees, grove_size)}
     return Forest(edges, target_range, list(run_concurrently(train.sparkSession, fits).values()))
 
 
+def trees_per_grove(n_trees: int, n_partitions: int) -> int:
+    """How many trees are fitted together. It depends on the data alone, so every cluster grows the same forest."""
+    return max(math.ceil(n_trees / math.ceil(_MIN_TASKS / n_partitions)), _MIN_TREES_PER_GROVE)
+
+
+def pass_megabytes(task_heap_bytes: int) -> int:
+    """How much memory the histograms of one pass may take in each task."""
+    return min(max(int(task_heap_bytes * _PASS_SHARE_OF_HEAP) >> 20, _MIN_PASS_MB), _MAX_PASS_MB)
+
+
 def _binned_rows(
     train: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], weight: str
 ) -> tuple[DataFrame, dict[str, list[float]], list[float]]:

@@ -38,6 +38,9 @@ _SESSION_DEFAULTS = {
 
 _MAX_CONCURRENT_JOBS = 8
 
+# An executor whose cores are not configured may take all those of its machine.
+_ASSUMED_EXECUTOR_CORES = 8
+
 # The folders that `materialize` has written inside the innermost `released_checkpoints` block.
 _block_checkpoints: ContextVar[list[str] | None] = ContextVar("block_checkpoints", default=None)
 
@@ -58,6 +61,20 @@ def with_scan_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def heap_per_task(spark: SparkSession) -> int:
+    """The bytes of an executor's heap that fall to each of the tasks that it runs at once."""
+    context = spark.sparkContext
+    if _is_one_machine(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // context.defaultParallelism
+    settings = context._jsc.getConf()
+    n_tasks = settings.getInt("spark.executor.cores", _ASSUMED_EXECUTOR_CORES) // settings.getInt("spark.task.cpus", 1)
+    return settings.getSizeAsBytes("spark.executor.memory", "1g") // max(n_tasks, 1)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all machines of the cluster share, from `spark.checkpoint.dir`.
 
@@ -66,7 +83,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not _is_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="hearthwatt-")
     if not context.getCheckpointDir():

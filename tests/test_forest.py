@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from hearthwatt.models import forest as forests
 from hearthwatt.models.forest import ForestSettings, fit_classification_forest, fit_regression_forest
 from hearthwatt.models.predictors import load_predictor, save_predictor
-from hearthwatt.session import materialize
+from hearthwatt.session import heap_per_task, materialize
 from tests.brute_force import rmse
 from tests.support import as_frame
 
@@ -54,6 +55,23 @@ def test_forest_does_not_depend_on_the_layout_of_its_rows(planted, forest):
     assert held_out_predictions(other, planted).equals(held_out_predictions(forest, planted))
 
 
+def test_more_memory_takes_fewer_passes_to_the_same_forest(spark, planted, forest, monkeypatch):
+    scheduler, n_jobs = spark.sparkContext._jsc.sc().dagScheduler(), []
+    for megabytes in (1, 64):
+        monkeypatch.setattr(forests, "pass_megabytes", lambda _: megabytes)
+        first_job = scheduler.nextJobId()
+        other = fit_regression_forest(planted.where("id < 22000"), INPUTS, "y", ["id"], SETTINGS)
+        n_jobs.append(scheduler.nextJobId() - first_job)
+        assert held_out_predictions(other, planted).equals(held_out_predictions(forest, planted))
+    assert n_jobs[1] < n_jobs[0]
+
+
+def test_passes_follow_the_heap_and_a_large_table_is_fitted_once(spark):
+    assert [forests.pass_megabytes(megabytes << 20) for megabytes in (50, 800, 100_000)] == [16, 100, 512]
+    assert 50 << 20 < heap_per_task(spark) <= 3 << 30
+    assert [forests.trees_per_grove(200, n_parts) for n_parts in (1, 2, 4, 8, 5000)] == [25, 50, 100, 200, 200]
+
+
 def test_a_rare_faulty_meter_is_not_blurred_with_the_others(planted):
     rows = planted.selectExpr("id", "IF(id < 20, 1e4, a) AS a", "b", "noise", "IF(id < 20, 1e4, y) AS y")
     fitted = as_frame(fit_regression_forest(rows, INPUTS, "y", ["id"], SETTINGS).predict(rows, "prediction"))
