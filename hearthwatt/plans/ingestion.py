@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.functions.draws import random_bits, uniform
-from hearthwatt.functions.sql import literal
+from hearthwatt.functions.sql import literal, named, struct_of, with_columns
 from hearthwatt.functions.times import DAY_SECONDS
 from hearthwatt.operators.readings import localize_readings
 from hearthwatt.session import only_row
-from hearthwatt.sources import exports
-from hearthwatt.sources.export_lines import delivery_lines, read_deliveries
+from hearthwatt.sources import exports, files
+from hearthwatt.sources.export_lines import delivery_lines, file_location, read_deliveries
 from hearthwatt.sources.store import Batch, Store, Table
 
-APPLIED_FILES = Table("applied_files", "file_name string")
+# A file that came as a row of a table has only a name, and one that is not read whole has no digest.
+APPLIED_FILES = Table(
+    "applied_files", "file_name string, location string, length bigint, digest bigint, copy_of string"
+)
 READINGS = Table("readings", "file_name string, id bigint, horodate string, valeur double")
 QUARANTINE = Table("quarantine", "file_name string, line string, reason string")
 
@@ -40,17 +43,57 @@ def claim_new_files(batch: Batch, offered: DataFrame) -> DataFrame:
 
 
 def claim_new_lines(batch: Batch, paths: str | Sequence[str]) -> DataFrame:
-    """`claim_new_files` for the export files at `paths`. Returns the `parse_lines` of the new ones."""
-    new = claim_new_files(batch, read_deliveries(batch.spark, paths))
+    """Record the export files at `paths` that no earlier batch has applied, and return their `parse_lines`.
+
+    The store remembers where each file landed, so any folders may be offered, in any order and overlapping:
+
+    - A file at a known location was applied, whichever folder it is offered through.
+    - A file with the base name and content of one that landed outside the offered folder is that file, moved or
+      copied. If it is too large or too compressed to be compared, a `ValueError` stops the batch.
+    - Any other file is new. It is named by its path below the offered folder, or by its location if that is taken.
+    """
+    spark, paths = batch.spark, [paths] if isinstance(paths, str) else list(paths)
+    offered = with_columns(read_deliveries(spark, paths), location=file_location("path"))
+    if not batch.has(APPLIED_FILES):
+        batch.write(APPLIED_FILES, _described(offered))
+        return exports.parse_lines(delivery_lines(offered))
+
+    applied = batch.read(APPLIED_FILES)
+    from_tables = applied.where("location IS NULL")
+    unseen = offered.join(applied, "location", "left_anti").join(from_tables, "file_name", "left_anti")
     # This filter reaches the listing, so the bulk of the files that were loaded earlier is not even opened.
-    (oldest,) = only_row(new, "unix_micros(min(modificationTime))")
-    return exports.parse_lines(delivery_lines(new.where(f"modificationTime >= timestamp_micros({literal(oldest)})")))
+    (oldest,) = only_row(unseen, "unix_micros(min(modificationTime))")
+    is_recent = f"modificationTime >= timestamp_micros({literal(oldest)})"
+    compared = _compared(_described(unseen.where(is_recent)), applied, files.common_folder(spark, paths))
+    claimed = batch.write(APPLIED_FILES, compared)
+    if doubtful := claimed.where("copy_of IS NOT NULL AND digest IS NULL").first():
+        raise ValueError(
+            f"{doubtful.location} has the name and size of {doubtful.copy_of}, which is already loaded. "
+            "If it is the same file, leave it out. If not, rename it or offer a folder that holds both places."
+        )
+    new = claimed.where("copy_of IS NULL").select("location", "file_name")
+    return exports.parse_lines(delivery_lines(offered.where(is_recent).drop("file_name").join(new, "location")))
+
+
+def _described(delivered: DataFrame) -> DataFrame:
+    digest = "IF(is_whole, xxhash64(content), NULL) AS digest"
+    return delivered.selectExpr("file_name", "location", "length", digest).dropDuplicates(["location"])
+
+
+def _compared(described: DataFrame, applied: DataFrame, folder: str) -> DataFrame:
+    """Add the file outside `folder` that each seems to be a `copy_of`, and replace the names that are taken."""
+    likeness = struct_of(base_name="substring_index(location, '/', -1)", length="length", digest="digest")
+    outside = applied.where(f"NOT startswith(location, {literal(f'{folder}/')})")
+    originals = outside.groupBy(*named(likeness=likeness)).agg(*named(copy_of="min(location)"))
+    taken = applied.selectExpr("file_name", "true AS is_taken").distinct()
+    matched = with_columns(described, likeness=likeness).join(originals, "likeness", "left")
+    return with_columns(matched.join(taken, "file_name", "left"), file_name="IF(is_taken, location, file_name)")
 
 
 def ingest_folder(store: Store, paths: str | Sequence[str]) -> None:
     """Add the export files at `paths` that are new to `READINGS`, and their bad lines to `QUARANTINE`.
 
-    A file is known by its path below the landing folder, so give a store the same `paths` every time.
+    Each file is loaded once, whichever folders are offered; `claim_new_lines` tells how files are recognised.
     """
     with store.batch() as batch:
         parsed = claim_new_lines(batch, paths)

@@ -1,6 +1,8 @@
 """Stored tables: upserts, repeats and stops. All file contents are made up for the tests."""
 
 import datetime as dt
+import gzip
+import shutil
 
 import pytest
 
@@ -71,6 +73,46 @@ def test_equal_names_in_two_subfolders_are_two_files(spark, tmp_path):
     assert sorted(loaded.collect()) == [("day1/export.csv", 0), ("day2/export.csv", 1)]
 
 
+def land_days(landing, n_days: int) -> None:
+    """A folder per day, each with an export of the same name and size."""
+    for day in range(1, n_days + 1):
+        (landing / f"day{day}").mkdir(parents=True)
+        (landing / f"day{day}" / "export.csv").write_text(f"id;horodate;valeur\n{day};t;5\n")
+
+
+@pytest.mark.parametrize("offers", [["day1", "day2", "."], [".", "day2", "day3/export.csv"]])
+def test_overlapping_folders_load_each_file_once(spark, tmp_path, offers):
+    land_days(tmp_path / "land 100%", 3)
+    store = Store(spark, str(tmp_path / "store"))
+    for offer in offers:
+        ingestion.ingest_folder(store, str(tmp_path / "land 100%" / offer))
+    loaded = as_frame(store.read(ingestion.READINGS))
+    assert sorted(loaded.id) == [1, 2, 3] and loaded.file_name.is_unique
+
+
+def test_a_copied_landing_folder_adds_only_what_is_new_in_it(spark, tmp_path):
+    land_days(tmp_path / "land", 2)
+    store = Store(spark, str(tmp_path / "store"))
+    ingestion.ingest_folder(store, str(tmp_path / "land"))
+    copy = shutil.copytree(tmp_path / "land", tmp_path / "archive" / "2025")
+    shutil.copy(copy / "day1" / "export.csv", copy / "day1" / "resent.csv")
+    ingestion.ingest_folder(store, str(tmp_path / "archive"))
+    assert sorted(as_frame(store.read(ingestion.READINGS)).id) == [1, 1, 2]
+
+
+def test_a_possible_copy_that_cannot_be_compared_is_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    for day in (1, 2):
+        (tmp_path / "land" / str(day)).mkdir(parents=True)
+        content = gzip.compress(f"id;horodate;valeur\n{day};t;5\n".encode())
+        (tmp_path / "land" / str(day) / "export.csv.gz").write_bytes(content)
+    ingestion.ingest_folder(store, str(tmp_path / "land" / "1"))
+    with pytest.raises(ValueError, match="2/export.csv.gz has the name and size of .*1/export.csv.gz"):
+        ingestion.ingest_folder(store, str(tmp_path / "land" / "2"))
+    ingestion.ingest_folder(store, str(tmp_path / "land"))
+    assert sorted(as_frame(store.read(ingestion.READINGS)).id) == [1, 2] and store.n_batches() == 2
+
+
 @pytest.mark.parametrize("query", [ingest_reading_files, stream_ingest_files])
 def test_file_names_of_any_length_are_kept(spark, tmp_path, query):
     names = ["é" * 45 + ".csv", "é" * 45 + ".txt", "ü/" * 3000, "é" * 38 + ".csv", "_names", "a/b.csv", ""]
