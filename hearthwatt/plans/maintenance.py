@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.domain import METER_FEATURES, SEASONS
+from hearthwatt.functions import calendar
 from hearthwatt.functions.sql import named, with_columns
 from hearthwatt.operators import features, profiles
 from hearthwatt.operators.readings import add_day_totals, day_totals, localize_readings
 from hearthwatt.operators.slots import DAY_COLUMNS, SLOT_COLUMNS, add_slot_days
 from hearthwatt.plans.ingestion import claim_new_files, claim_new_lines
-from hearthwatt.session import materialize
+from hearthwatt.session import materialize, small_table
 from hearthwatt.sources.exports import accepted_readings, readings_in
 from hearthwatt.sources.results import TABLE_SCHEMAS
 from hearthwatt.sources.store import BY_WEEK, Batch, Layout, Store, Table
@@ -43,6 +44,9 @@ FEATURES = Table(
     keys=("id",),
 )
 
+# The seasons in which any meter of `FEATURES` has a day.
+KNOWN_SEASONS = Table("known_seasons", "season string")
+
 
 def add_to_days(batch: Batch, table: Table, arrived: DataFrame, **extras: str) -> DataFrame:
     """Add `day_totals` to a stored daily table and return the new rows of the days that changed."""
@@ -111,17 +115,31 @@ def _apply_readings(batch: Batch, readings: DataFrame) -> None:
         upsert_features(batch, batch.read(DAILY, matching=changed.select("id").distinct()), is_refreshed=True)
 
 
+def _known_seasons(batch: Batch) -> frozenset[str]:
+    return frozenset(season for (season,) in batch.read(KNOWN_SEASONS).collect())
+
+
+def opens_season(batch: Batch, days: DataFrame) -> bool:
+    """Whether any of the days lies in a season that the stored features have not seen, which changes all of them."""
+    seasons = days.selectExpr(calendar.season("date")).distinct()
+    return not _known_seasons(batch).issuperset(season for (season,) in seasons.collect())
+
+
 def upsert_features(batch: Batch, days: DataFrame, is_refreshed: bool) -> DataFrame:
-    """Recompute the features of the meters whose days, all of them, are given. Returns the rows that changed."""
+    """Recompute the features of the meters whose days, all of them, are given. Returns the rows that changed.
+
+    The stored features are read only if the days open a season.
+    """
     statistics = materialize(features.meter_statistics(days)).withColumn("is_refreshed", F.lit(is_refreshed))
-    observed = features.seasons_observed(statistics)
-    if batch.has(FEATURES):
-        stored = batch.read(FEATURES).select(*statistics.columns)
-        observed_before = features.seasons_observed(stored)
-        if observed - observed_before:
+    known = _known_seasons(batch)
+    observed = known | features.seasons_observed(statistics)
+    if observed != known:
+        if batch.has(FEATURES):
             # The first day of a season turns that season's ratio from 0 into undefined for everyone else.
-            statistics = statistics.unionByName(stored.join(statistics, "id", "left_anti"))
-        observed |= observed_before
+            others = batch.read(FEATURES).select(*statistics.columns).join(statistics, "id", "left_anti")
+            statistics = materialize(statistics.unionByName(others))
+            observed = features.seasons_observed(statistics)
+        batch.write(KNOWN_SEASONS, small_table(batch.spark, zip(observed - known), KNOWN_SEASONS.schema))
     return batch.write(FEATURES, features.complete_features(statistics, observed))
 
 

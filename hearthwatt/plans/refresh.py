@@ -25,6 +25,7 @@ from hearthwatt.plans.maintenance import (
     add_to_templates,
     current_features,
     current_templates,
+    opens_season,
     upsert_features,
 )
 from hearthwatt.plans.scoring import SavedModels
@@ -45,7 +46,7 @@ FORECASTS = Table("forecasts", "id bigint, date date, lag_7 double, model string
 def refresh_and_publish(spark: SparkSession, new_files: str | Sequence[str], run_folder: str) -> dict[str, DataFrame]:
     """Fold the export files that are new at `new_files` into a finished run, and return its `published_tables`.
 
-    Only the meters that the files touch are recomputed. Rejected lines go to quarantine.
+    Only the meters that the files touch are recomputed, from one read of their days. Rejected lines go to quarantine.
     """
     results = Results(spark, run_folder)
     results.read_all()
@@ -68,8 +69,9 @@ def _store_of(results: Results) -> Store:
 
 def _publish(batch: Batch, arrived: DataFrame, labels: DataFrame, models: SavedModels, is_refreshed: bool) -> None:
     changed = add_to_templates(batch, arrived, customer_types(labels))
-    features = upsert_features(batch, batch.read(SLOT_DAYS, matching=changed.select("id").distinct()), is_refreshed)
-    days = materialize(batch.read(SLOT_DAYS, matching=features.select("id")).select("id", "date", "daily_kwh"))
+    touched = None if opens_season(batch, changed) else changed.select("id").distinct()
+    days = materialize(batch.read(SLOT_DAYS, matching=touched).select("id", "date", "daily_kwh"))
+    features = upsert_features(batch, days, is_refreshed)
     rows = {
         ENERGY_POOL: profiles.energy_pool(changed, labels),
         METER_LABELS: models.score_meters(features),

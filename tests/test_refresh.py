@@ -13,6 +13,7 @@ from hearthwatt.sources import exports, files
 from hearthwatt.sources.export_lines import READING_COLUMNS, content_lines
 from hearthwatt.sources.landing import unpack_files
 from hearthwatt.sources.results import TABLE_SCHEMAS, Results
+from hearthwatt.sources.store import Batch
 from hearthwatt.sources.tables import read_input
 from tests.support import assert_same_rows
 
@@ -65,7 +66,16 @@ def test_tables_follow_each_delivery_through_a_stop_and_a_repeated_offer(spark,
         patch.setattr(files, "create_atomically", stop)
         deliver("second", second)
     assert_as_from_scratch(refresh.published_tables(results), first)
+
+    reads, read = [], Batch.read
+
+    def noted(batch, table, matching=None):
+        reads.append((table.name, matching and matching.columns))
+        return read(batch, table, matching)
+
+    monkeypatch.setattr(Batch, "read", noted)
     assert_as_from_scratch(deliver("both", contents), contents)
+    assert [keys for name, keys in reads if name in ("slot_days", "features")] == [["id", "date"], ["id"]]
 
 
 def test_a_run_that_lacks_a_table_or_a_model_is_refused(spark, tmp_path):
