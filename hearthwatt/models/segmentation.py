@@ -17,7 +17,7 @@ from hearthwatt.functions.vectors import euclidean_distance, nearest_row
 from hearthwatt.models import kmeans
 from hearthwatt.models.passes import as_matrix, nearest_centre, point_of
 from hearthwatt.models.scaling import Scaler
-from hearthwatt.models.silhouette import MAX_ERROR, estimate_silhouettes
+from hearthwatt.models.silhouette import MAX_ERROR, estimate_silhouettes, exact_split_silhouettes
 from hearthwatt.session import materialize, only_row, small_table
 from hearthwatt.sources import files
 
@@ -63,6 +63,11 @@ class SegmentModel:
         label = f"{literal(self.cluster_labels)}[cluster]"
         return with_columns(clustered, cluster_label=label, cluster_label_name=label_name(label))
 
+    def with_ties_to_primary(self) -> SegmentModel:
+        """The same segments, numbered so that a meter exactly between two of them is a primary residence."""
+        order = np.argsort(self.cluster_labels, kind="stable")
+        return SegmentModel(self.scaler, [self.centres[n] for n in order], [self.cluster_labels[n] for n in order])
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.scaler.save(spark, folder)
         clusters = {"centres": self.centres, "cluster_labels": self.cluster_labels}
@@ -83,11 +88,19 @@ def name_clusters(centres: DataFrame, cluster: str) -> DataFrame:
 
 
 def silhouette_sweep(
-    scaled: DataFrame, ks: Sequence[int] = SWEEP_KS, n_starts: int = SWEEP_STARTS, seed: int = DEFAULT_SEED
+    scaled: DataFrame,
+    ks: Sequence[int] = SWEEP_KS,
+    n_starts: int = SWEEP_STARTS,
+    seed: int = DEFAULT_SEED,
+    exact: bool = False,
 ) -> DataFrame:
-    """For each k below the number of distinct meters: sizes, cost and silhouette of its best clustering."""
+    """For each k below the number of distinct meters: sizes, cost and silhouette of its best clustering.
+
+    The silhouettes are estimated within `MAX_ERROR`, in time linear in the meters. With `exact`, every distance
+    is computed instead, once for all k.
+    """
     clusterings = kmeans.KMeans(scaled, METER_FEATURES, ["id"], seed).best_per_k(ks, n_starts)
-    scores = clustering_silhouettes(scaled, METER_FEATURES, clusterings, seed=seed)
+    scores = clustering_silhouettes(scaled, METER_FEATURES, clusterings, 0 if exact else MAX_ERROR, seed)
     rows = [
         (k, int(clustering.sizes.sum()), sorted(clustering.sizes.tolist(), reverse=True), clustering.cost, scores[k])
         for k, clustering in clusterings.items()
@@ -103,9 +116,13 @@ def clustering_silhouettes(
     max_error: float = MAX_ERROR,
     seed: int = DEFAULT_SEED,
 ) -> dict[int, float]:
-    """The mean silhouette of each clustering of the same meters, within `max_error`."""
+    """The mean silhouette of each clustering of the same meters, within `max_error`; exact if that is 0."""
     if not clusterings:
         return {}
+    if not max_error:
+        splits = [nearest_row(point_of(columns), found.centres) for found in clusterings.values()]
+        means = exact_split_silhouettes(meters, splits, columns).groupBy("split").avg("silhouette")
+        return {list(clusterings)[split]: score for split, score in means.collect()}
     assignments = ", ".join(f"{k}, {nearest_row('point', found.centres)}" for k, found in clusterings.items())
     points = meters.selectExpr("id", *aliased(point=point_of(columns)))
     members = points.selectExpr("*", f"stack({len(clusterings)}, {assignments}) AS (split, own)")

@@ -12,7 +12,7 @@ from hearthwatt.models.linear import LinearModel
 from hearthwatt.models.passes import nearest_centre
 from hearthwatt.models.predictors import Baseline, load_predictor, save_predictor
 from hearthwatt.models.scaling import Scaler
-from hearthwatt.models.segmentation import SegmentModel, clustering_silhouettes, refine_labels
+from hearthwatt.models.segmentation import SegmentModel, clustering_silhouettes, refine_labels, silhouette_sweep
 from hearthwatt.session import materialize
 from tests import brute_force
 from tests.support import as_frame
@@ -82,11 +82,29 @@ def test_sweep_over_large_clusters_keeps_cost_and_silhouette_for_every_k(points_
     rows = points_table([0] * len(many_points), many_points)
     clusterings = KMeans(rows, ["x", "y"], ["id"]).best_per_k(range(2, 9), 30)
     estimates = clustering_silhouettes(rows, ["x", "y"], clusterings)
+    from_all_distances = clustering_silhouettes(rows, ["x", "y"], clusterings, max_error=0)
     splits = [nearest_centre(many_points, clustering.centres) for clustering in clusterings.values()]
     for (k, clustering), exact in zip(clusterings.items(), brute_force.mean_silhouettes(many_points, splits)):
         assert clustering.sizes.max() > silhouette.landmarks_for(silhouette.MAX_ERROR)
         assert clustering.cost <= 1.1 * brute_force.best_kmeans_cost(many_points, k, 30)
         assert estimates[k] == pytest.approx(exact, abs=silhouette.MAX_ERROR / 2)
+        assert from_all_distances[k] == pytest.approx(exact, abs=1e-9)
+
+
+def test_exact_sweep_over_clusters_too_large_to_be_their_own_landmarks(table):
+    kinds = np.repeat([0, 1], [4000, 300])
+    points = np.random.default_rng(3).standard_t(5, (len(kinds), len(METER_FEATURES))) + 9 * kinds[:, None]
+    schema = ", ".join(["id bigint", *(f"{name} double" for name in METER_FEATURES)])
+    meters = materialize(table(schema, [(n, *point) for n, point in enumerate(points)]))
+    (row,) = silhouette_sweep(meters, ks=[2], n_starts=10, exact=True).collect()
+    assert row.cluster_sizes == [4000, 300] and 4000 > 2 * silhouette.landmarks_for(silhouette.MAX_ERROR)
+    assert row.silhouette_score == pytest.approx(brute_force.silhouettes(points, kinds).mean(), abs=1e-10)
+
+
+def test_a_meter_between_two_segments_can_be_made_a_primary_residence(table):
+    model = SegmentModel(Scaler({"x": 0.0}, {"x": 1.0}), centres=[[-1.0], [1.0]], cluster_labels=[1, 0])
+    meters = table("id bigint, x double", [(0, -0.5), (1, 0.0), (2, 0.5)])
+    assert list(as_frame(model.with_ties_to_primary().assign(meters)).cluster_label) == [1, 0, 0]
 
 
 def test_silhouette_by_hand(points_table):
@@ -110,7 +128,7 @@ def test_estimated_silhouette_with_heavy_tails_and_copies(points_table, max_erro
 
 
 def test_six_hundred_groups_are_estimated_in_blocks_by_the_same_method(points_table, monkeypatch):
-    monkeypatch.delattr(silhouette, "exact_silhouettes")
+    monkeypatch.delattr(silhouette, "exact_split_silhouettes")
     rng = np.random.default_rng(6)
     kinds = np.concatenate([np.arange(600), rng.integers(600, size=1000), np.zeros(4000, int)])
     points = rng.normal(np.column_stack(np.divmod(kinds, 25)), 0.3)
