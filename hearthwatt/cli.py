@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.domain import DEFAULT_SEED, LABEL_NAMES
 from hearthwatt.models.classifiers import top_features
+from hearthwatt.models.neighbours import N_NEIGHBOURS, NeighbourSearch, similar_meters
+from hearthwatt.models.segmentation import silhouette_sweep
 from hearthwatt.operators import synthesis
 from hearthwatt.operators.readings import localize_readings
 from hearthwatt.operators.sampling import COHORT_PER_CLASS, balanced_cohort
-from hearthwatt.plans import ingestion, maintenance, refresh, reports, scoring, training
+from hearthwatt.plans import backfill, ingestion, maintenance, promotion, refresh, reports, scoring, training
 from hearthwatt.plans.cohort import CohortExport
 from hearthwatt.plans.study import Study
 from hearthwatt.queries.catalog import QUERIES
@@ -22,7 +24,7 @@ from hearthwatt.sources.exports import read_readings
 from hearthwatt.sources.label_file import read_labels
 from hearthwatt.sources.results import TABLE_SCHEMAS, Results
 from hearthwatt.sources.store import Store
-from hearthwatt.sources.tables import INPUT_SCHEMAS, replace_table
+from hearthwatt.sources.tables import INPUT_SCHEMAS, read_input, replace_table
 from hearthwatt.streaming import curves, days, exports, fleet, runner, templates
 
 _SHOWN_ROWS = 50
@@ -34,6 +36,7 @@ _SHARED_OPTIONS = {
     "readings": {"nargs": "+", "help": "export files of readings, or folders of them"},
     "labels": {"help": "the comma-separated label file"},
     "results": {"help": "the folder of a training run"},
+    "service": {"help": "the folder that records which run is in service"},
     "source": {"help": "the folder in which new files arrive"},
     "store": {"help": "the folder of the stored tables"},
     "data": {"help": "the folder of the input tables"},
@@ -120,6 +123,42 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(refresh.meter_overview(Results(spark, args.results)), args.output)
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train again with the new files added, and put that run in service if it is no worse than the live one."""
+    readings, labels = read_readings(spark, args.readings), read_labels(spark, args.labels)
+    service = promotion.Service(spark, args.service)
+    _deliver(promotion.retrain_and_promote(readings, labels, args.source, service), args.output)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folder of the run in service, after putting another one there if asked to."""
+    service = promotion.Service(spark, args.service)
+    if args.appoint:
+        service.appoint(Results(spark, args.appoint))
+    print(service.live().folder)
+
+
+def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cluster the meters for every k from 2 to 8, and score each result by its silhouette."""
+    study = Study(localize_readings(read_readings(spark, args.readings)), keep_days=False)
+    _deliver(silhouette_sweep(study.scaled, seed=args.seed, exact=args.exact), args.output)
+
+
+def _peers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find every meter's most similar meters by behaviour."""
+    study = Study(localize_readings(read_readings(spark, args.readings)), keep_days=False)
+    search = NeighbourSearch(args.count, args.recall, seed=args.seed)
+    _deliver(similar_meters(study.features, read_labels(spark, args.labels), search), args.output)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every meter's features and segment as of each month's end, and show when segments changed."""
+    readings = read_input(spark, args.data, "meter_readings")
+    model_folder = _finished_run(spark, args).segments_folder if args.results else None
+    months = backfill.backfill_segment_history(readings, Store(spark, args.store), model_folder, args.seed)
+    _deliver(months.where("is_changed").select("month", "id", "cluster_label"), args.output)
+
+
 def _export_cohort(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the raw readings of a balanced cohort in groups of meters, or finish such an export."""
     cohort = balanced_cohort(read_labels(spark, args.labels), args.per_class, args.seed)
@@ -185,6 +224,18 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "source", "store")
     command("refresh", _refresh, "source", "store")
     update = command("update", _update, "source", "results")
+    retrain = command("retrain", _retrain, "readings", "labels", "source", "service")
+    live = command("live", _live, "service")
+    live.add_argument("--appoint", metavar="RESULTS", help="a finished run to put in service without a test")
+
+    sweep = command("sweep", _sweep, "readings")
+    sweep.add_argument("--exact", action="store_true", help="compute every distance instead of estimating within 0.01")
+    peers = command("peers", _peers, "readings", "labels")
+    peers.add_argument("--count", type=int, default=N_NEIGHBOURS, help="peers per meter")
+    peers.add_argument("--recall", type=float, default=NeighbourSearch.recall, help="share of true peers; 1 is exact")
+    months = command("backfill", _backfill, "data", "store")
+    months.add_argument("--results", help="label with the segments of this run instead of fitting them")
+
     export = command("export-cohort", _export_cohort, "readings", "labels", "folder")
     export.add_argument("--per-class", type=int, default=COHORT_PER_CLASS, help="meters of each kind")
 
@@ -198,9 +249,9 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
 
-    for seeded in (train, generate, export):
+    for seeded in (train, generate, export, sweep, peers, months):
         seeded.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for tabular in (report, score, forecast, generate, update, query):
+    for tabular in (report, score, forecast, generate, update, retrain, sweep, peers, months, query):
         tabular.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
     return parser
 

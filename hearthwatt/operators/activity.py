@@ -7,6 +7,8 @@ counts as empty.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hearthwatt.functions.sql import aliased, literal, named, with_columns
@@ -43,23 +45,24 @@ def activity_threshold(daily: DataFrame, quantile: float = ACTIVITY_QUANTILE) ->
     return daily.groupBy("id").agg(*named(th_pdl=_threshold(quantile)))
 
 
-def active_days(daily: DataFrame, quantile: float = ACTIVITY_QUANTILE) -> DataFrame:
-    """Add the meter's threshold `th_pdl` and `is_active_day`, true if the day reaches it."""
-    with_threshold = with_columns(daily, th_pdl=f"{_threshold(quantile)} OVER (PARTITION BY id)")
+def active_days(daily: DataFrame, quantile: float = ACTIVITY_QUANTILE, by: Sequence[str] = ("id",)) -> DataFrame:
+    """Add the threshold `th_pdl` of the series that `by` names, and `is_active_day`, true if the day reaches it."""
+    with_threshold = with_columns(daily, th_pdl=f"{_threshold(quantile)} OVER (PARTITION BY {', '.join(by)})")
     return with_columns(with_threshold, is_active_day="coalesce(daily_kwh >= th_pdl, false)")
 
 
-def with_streaks(flagged: DataFrame) -> DataFrame:
+def with_streaks(flagged: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
     """Add `streak_start` (a date), `streak_day` (counted from 1) and `is_last_day` to `active_days`."""
+    in_order = f"PARTITION BY {', '.join(by)} ORDER BY date"
 
     def at_streak_start(column: str) -> str:
-        return f"max(IF(_starts_streak, {column}, NULL)) OVER ({IN_DATE_ORDER} ROWS UNBOUNDED PRECEDING)"
+        return f"max(IF(_starts_streak, {column}, NULL)) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
 
     marked = with_columns(
         flagged,
-        _day_no=f"bigint(row_number() OVER ({IN_DATE_ORDER}))",
-        _starts_streak=f"is_active_day IS DISTINCT FROM lag(is_active_day) OVER ({IN_DATE_ORDER})",
-        is_last_day=f"lead(date) OVER ({IN_DATE_ORDER}) IS NULL",
+        _day_no=f"bigint(row_number() OVER ({in_order}))",
+        _starts_streak=f"is_active_day IS DISTINCT FROM lag(is_active_day) OVER ({in_order})",
+        is_last_day=f"lead(date) OVER ({in_order}) IS NULL",
     )
     streak_day = f"_day_no - {at_streak_start('_day_no')} + 1"
     streaks = with_columns(marked, streak_start=at_streak_start("date"), streak_day=streak_day)

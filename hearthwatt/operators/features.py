@@ -102,10 +102,10 @@ def sanitize_features(df: DataFrame, columns: Sequence[str] = METER_FEATURES) ->
     return with_columns(df, **{name: finite_or(name, "0D") for name in columns})
 
 
-def meter_statistics(daily: DataFrame) -> DataFrame:
-    """All that a meter's own days say about it, in a single shuffle by meter."""
+def meter_statistics(daily: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
+    """All that a meter's own days say about it, in one shuffle. More columns in `by` tell its versions apart."""
     aggregates = ACTIVITY_AGGREGATES | STREAK_AGGREGATES | _LEVEL_AGGREGATES | _WEEK_AGGREGATES | _SEASON_AGGREGATES
-    return with_streaks(active_days(daily)).groupBy("id").agg(*named(**aggregates))
+    return with_streaks(active_days(daily, by=by), by).groupBy(*by).agg(*named(**aggregates))
 
 
 def complete_features(statistics: DataFrame, observed: Collection[str]) -> DataFrame:

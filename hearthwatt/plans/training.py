@@ -120,7 +120,7 @@ def publish_study(study: Study, results: Results, inputs: dict | None = None) ->
         "generation": publish_generator,
     }
     summary = run_concurrently(study.spark, {part: partial(stage, study, results) for part, stage in stages.items()})
-    results.finish({**summary, "inputs": inputs})
+    results.finish({**summary, "inputs": inputs, "seed": study.seed})
 
 
 def cohort_of(results: Results) -> CohortExport:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthwatt.domain import METER_FEATURES
 from hearthwatt.functions.sql import named, with_columns
 from hearthwatt.functions.values import is_known_label, label_name
-from hearthwatt.models import segmentation, silhouette
+from hearthwatt.models import neighbours, segmentation, silhouette
 from hearthwatt.operators.features import mean_features
 from hearthwatt.operators.labels import with_labels
+from hearthwatt.plans import backfill
 from hearthwatt.plans.training import publish_segments
 from hearthwatt.queries import inputs
 from hearthwatt.queries.behaviour import CUSTOMER_FEATURES_SQL
@@ -54,9 +55,9 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.study(spark, data_dir, keep_days=False).projection
 
 
-def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_sweep(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """The best clustering for each k from 2 to 8 and its silhouette, to judge the choice of two segments."""
-    return segmentation.silhouette_sweep(inputs.unlabelled_study(spark, data_dir, keep_days=False).scaled)
+    return segmentation.silhouette_sweep(inputs.unlabelled_study(spark, data_dir, keep_days=False).scaled, exact=exact)
 
 
 def _scaled_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,17 @@ def refine_supplied_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.refine_labels(_scaled_with_labels(spark, data_dir))
 
 
+def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every home's ten most similar homes by behaviour, as peers against which to judge its label and consumption."""
+    study = inputs.study(spark, data_dir, keep_days=False)
+    return neighbours.similar_meters(study.features, study.labels)
+
+
+def backfill_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every meter's features and segment as they were known at each month's end, and when its segment changed."""
+    return backfill.backfill_segment_history(inputs.readings(spark, data_dir), inputs.new_store(spark))
+
+
 def name_supplied_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of each supplied household group in original units; the one most like second homes is named 'RS'."""
     meters = inputs.study(spark, data_dir, keep_days=False).labelled_features

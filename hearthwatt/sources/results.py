@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from hearthwatt.domain import METER_FEATURES
+from hearthwatt.domain import DEFAULT_SEED, METER_FEATURES
 from hearthwatt.functions.sql import with_columns
 from hearthwatt.operators.labels import LABEL_SCHEMA
 from hearthwatt.operators.metrics import SCORES
@@ -144,6 +144,11 @@ class Results:
         self.require_complete()
         return files.read_json(self.spark, self.summary_path)["run_id"]
 
+    def seed(self) -> int:
+        """The seed of the run's random draws, with which its holdout can be drawn again."""
+        self.require_complete()
+        return files.read_json(self.spark, self.summary_path).get("seed", DEFAULT_SEED)
+
     def summary(self) -> DataFrame:
         """The summary of a complete run, as one nested row."""
         self.require_complete()

@@ -108,6 +108,28 @@ def test_updating_a_run_adds_a_new_meter_and_keeps_the_others(spark, site, tmp_p
     assert list(overview.index[overview.forecast_kwh.isna()]) == [999]
 
 
+def test_sweep_and_peers_from_export_files(site, output_of, tmp_path):
+    run("sweep", "--readings", site / "exports", "--exact", "--output", tmp_path / "sweep")
+    published = output_of("report", "--table", "silhouette_sweep")
+    assert_same_rows(*(rows.sort_values("k") for rows in (pd.read_parquet(tmp_path / "sweep"), published)))
+    given = ["--readings", site / "exports", "--labels", site / "labels.csv"]
+    run("peers", *given, "--count", 2, "--output", tmp_path / "peers")
+    assert len(pd.read_parquet(tmp_path / "peers")) == 2 * N_METERS
+
+
+def test_a_retrained_run_that_is_as_good_goes_in_service(site, tmp_path, capsys):
+    service, landing = ["--service", tmp_path / "service"], tmp_path / "landing"
+    landing.mkdir()
+    (landing / "new.csv").write_text("id;horodate;valeur\n0;2025-05-01T12:00:00Z;\n")
+    run("live", *service, "--appoint", site / "run")
+    given = ["--readings", site / "exports", "--labels", site / "labels.csv", "--source", landing]
+    run("retrain", *given, *service, "--output", tmp_path / "decision")
+    run("live", *service)
+    decision = pd.read_parquet(tmp_path / "decision").set_index("run")
+    assert decision.is_live.to_dict() == {"current": False, "candidate": True}
+    assert capsys.readouterr().out.splitlines() == [str(site / "run"), decision.folder["candidate"]]
+
+
 def test_a_second_run_on_a_cohort_replaces_every_table_of_the_first(spark, site, tmp_path):
     folder = shutil.copytree(site / "run", tmp_path / "run")
     run("train", "--readings", site / "exports", "--labels", site / "labels.csv", "--results", folder, "--per-class", 1)
