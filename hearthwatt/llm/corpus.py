@@ -36,3 +36,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation items that must stay out of training data: item_id, text."""
     return spark.read.parquet(input_path(data_dir, "benchmark"))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors and their classes: vec_id, embedding, label."""
+    return spark.read.parquet(input_path(data_dir, "embeddings"))

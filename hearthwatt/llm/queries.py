@@ -7,17 +7,23 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatt.llm import repeats, secret_scan, simhash, toxicity
-from hearthwatt.llm.corpus import CONTENT, read_benchmark, read_documents, read_labels
+from hearthwatt.functions.sql import literal, named
+from hearthwatt.llm import repeats, secret_scan, simhash, spelling, toxicity
+from hearthwatt.llm.bpe import BpeCodec
+from hearthwatt.llm.corpus import CONTENT, read_benchmark, read_documents, read_embeddings, read_labels
 from hearthwatt.llm.decontamination import Decontaminator
+from hearthwatt.llm.frames import settle
 from hearthwatt.llm.licenses import LicenseScanner
 from hearthwatt.llm.mixing import MixPlan, repeating_weights
 from hearthwatt.llm.quality_rules import REPORTED_SIGNALS, QualityRules
 from hearthwatt.llm.token_counts import TokenCountCache, Tokenizer
+from hearthwatt.llm.vector_codes import Codebooks
 from hearthwatt.llm.weak_quality import WeakQualityClassifier
+from hearthwatt.operators.joins import Lookup
 from hearthwatt.session import new_folder
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
+WORD_VOCABULARY_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
 MIX_BUDGET = 1.5
 
@@ -116,3 +122,68 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(license_matches)) AS n_notices",
         "coalesce(array_max(license_matches.containment), 0D) AS containment",
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as a code of 16 bytes, with its error, that of its label, and the codebooks' digest."""
+    vectors = read_embeddings(spark, data_dir)
+    codebooks = Codebooks.fit(vectors)
+    # As a struct, the null label is a key like any other.
+    encoded = codebooks.encode(vectors).selectExpr("vec_id", "code", "error", "struct(label) AS class")
+    coded = settle(encoded).where("code IS NOT NULL")
+    classes = Lookup(coded.groupBy("class").agg(*named(n="count(*)", label_error="try_sum(error)")), ["class"], "n")
+    return classes.join(coded).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"{literal(codebooks.digest)} AS codebooks_sha256"
+    )
+
+
+_ASSIGNED_SQL = """
+assigned{round} AS (
+    SELECT vec_id, part, min((distance, entry))[2] AS entry, min(distance) AS distance
+    FROM (
+        SELECT vec_id, part, entry, sum((value - centre) * (value - centre)) AS distance
+        FROM components JOIN codebooks{round} USING (part, place) GROUP BY ALL)
+    GROUP BY ALL
+)"""
+_MOVED_SQL = """
+codebooks{next} AS (
+    SELECT part, place, entry, coalesce(mean, centre) AS centre
+    FROM codebooks{round} LEFT JOIN (
+        SELECT part, place, entry, floor(sum(value) / count(*))::BIGINT AS mean
+        FROM assigned{round} JOIN components USING (vec_id, part) GROUP BY ALL) USING (part, place, entry)
+)"""
+VECTOR_CODES_SQL = f"""
+WITH usable AS (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS number
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = nullif(len(embedding), 0)
+),
+components AS (
+    SELECT vec_id, place, place * 16 // len(embedding) AS part, floor(256 * embedding[place + 1])::BIGINT AS value
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM usable)
+),
+codebooks0 AS (
+    SELECT part, place, number AS entry, value AS centre FROM components JOIN usable USING (vec_id) WHERE number < 64
+),
+{",".join(f"{_ASSIGNED_SQL},{_MOVED_SQL}".format(round=number, next=number + 1) for number in range(2))},
+{_ASSIGNED_SQL.format(round=2)}
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, place)) FROM codebooks2) AS codebooks_sha256
+FROM usable JOIN (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM assigned2 GROUP BY vec_id) USING (vec_id)
+"""
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
+    codec = BpeCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY_FILE))
+    encoded = codec.encode(read_documents(spark, data_dir).select("doc_id", "text"))
+    decoded = codec.decode(encoded.selectExpr("doc_id", "token_ids", "sha2(packed_ids, 256) AS ids_sha256"))
+    return decoded.selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long, recurring word of the documents with the far more common spelling that is one edit away, if any."""
+    return spelling.group_variants(spelling.count_words(spelling.lower_case_words(read_documents(spark, data_dir))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from itertools import groupby
 
 import numpy as np
@@ -86,3 +87,49 @@ def mix_targets(sizes: dict[str | None, int], budget: float = 1.5) -> dict[str |
         if not over:
             return shares | capped
         capped |= over
+
+
+def product_codes(vectors: np.ndarray, n_parts: int, n_entries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codebooks after two rounds from the first vectors, then each vector's code and error, from all distances."""
+    codebooks, codes, errors = [], [], 0
+    for parts in np.hsplit(np.floor(256 * vectors.astype(float)).astype(np.int64), n_parts):
+        entries = parts[:n_entries].copy()
+        for is_last in (False, False, True):
+            distances = ((parts[:, None] - entries) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            for entry in () if is_last else set(nearest):
+                entries[entry] = parts[nearest == entry].sum(axis=0) // (nearest == entry).sum()
+        codebooks.append(entries)
+        codes.append(nearest)
+        errors += distances.min(axis=1)
+    return np.array(codebooks), np.transpose(codes), errors
+
+
+def one_edit_apart(word: str, other: str) -> bool:
+    shorter, longer = sorted([word, other], key=len)
+    if len(shorter) == len(longer):
+        return sum(a != b for a, b in zip(word, other)) == 1
+    return len(longer) == len(shorter) + 1 and any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
+
+
+def spelling_groups(counts: dict[str, int]) -> list[tuple]:
+    """Word, form, root, n, n_near and form_n in the order of the words, from trying every edit of every word."""
+    letters, near, forms = {"", *"".join(counts)}, {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:i], word[i + skip :]) for i in range(len(word) + 1) for skip in (0, 1)]
+        near[word] = {head + letter + tail for head, tail in cuts for letter in letters} - {word} & counts.keys()
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if counts.get(best, 0) >= 10 * n else None
+
+    def root(word: str) -> str:
+        return word if forms[word] is None else root(forms[word])
+
+    return [(w, forms[w], root(w), counts[w], len(near[w]), counts.get(forms[w])) for w in sorted(counts)]
+
+
+def latin_words(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+
+
+def recurring_long_words(occurrences: Iterable[str]) -> dict[str, int]:
+    return {word: n for word, n in Counter(occurrences).items() if len(word) >= 7 and n >= 2}
