@@ -5,10 +5,8 @@ Such a table names a document by a `key` column. Texts stay where they are for a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A sieve has at most 2 ** 20 blocks of four longs, or 32 MB. With ten million keys, about 0.1% of others pass.
 _SIEVE_BLOCK_BITS, _SIEVE_WORDS = 20, 4
+_KEYS_PER_SIEVE_BLOCK = 20
+
+_ROWS_PER_SALT, _MAX_SALT, _MAX_SALTED_KEYS = 512, 65_535, 100_000
 
 
 @contextmanager
@@ -112,24 +113,54 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """Join the settled `rows` to a `table` of any size with few rows per key, even if most rows share one key.
 
     Each row is salted with the number of its partition, and a row of the table is copied once for each
-    partition that asks for it. A task thus gets no more rows of one key than one partition held.
+    partition that asks for it. A task thus gets no more rows of one key than one partition held. That does not help
+    rows that are already partitioned by the key; those need `spread_join`.
     """
     salted = rows.withColumn("salt", F.spark_partition_id())
     copies = salted.select(*on, "salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
-def sieved(probes: DataFrame, index: DataFrame, on: str) -> DataFrame:
+def spread_join(rows: DataFrame, table: DataFrame, counts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the stored `rows` to a `table` with few rows per key, dealing each hot key out however the rows lie.
+
+    `counts` has the key's columns and its `n_rows`. A row's salt is a hash of the row, modulo the number of tasks
+    that its key needs. Only so many keys are salted that their list can be broadcast; no other holds a large share.
+    """
+    on = counts.drop("n_rows").columns
+    hottest = counts.where(f"n_rows > {_ROWS_PER_SALT}").orderBy(F.desc("n_rows")).limit(_MAX_SALTED_KEYS)
+    hot = F.broadcast(settle(hottest.selectExpr(*on, f"least(n_rows DIV {_ROWS_PER_SALT}, {_MAX_SALT}) AS last_salt")))
+    if hot.isEmpty():
+        return rows.join(hashed_for_join(table), on, how)
+    last_salt = F.coalesce("last_salt", F.lit(0))
+    # The partition's number also parts rows that are equal in all columns.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), last_salt + 1)
+    salted = rows.join(hot, on, "left").withColumn("salt", salt).drop("last_salt")
+    copies = table.join(hot, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(hashed_for_join(copies.drop("last_salt")), [*on, "salt"], how).drop("salt")
+
+
+def sieved(
+    probes: DataFrame, index: DataFrame, on: str, block_bits: int = _SIEVE_BLOCK_BITS, **summaries: str
+) -> DataFrame:
     """All `probes` whose 64-bit hash `on` occurs in `index`, and a few others. The probes are not shuffled.
 
     The index is condensed to a split-block Bloom filter (Putze et al., 2007), whose size has a fixed bound.
+    A probe that passes gets the `summaries`: aggregates over the index's rows in its block, its matches among them.
     """
-    block = f"shiftrightunsigned({on}, {64 - _SIEVE_BLOCK_BITS})"
+    block = f"shiftrightunsigned({on}, {64 - block_bits})"
     bits = {f"sieve_word{n}": f"shiftleft(1L, int(shiftright({on}, {6 * n}) & 63))" for n in range(_SIEVE_WORDS)}
     words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
-    sieve = index.groupBy(*named(sieve_block=block)).agg(*words)
+    sieve = index.groupBy(*named(sieve_block=block)).agg(*words, *named(**summaries))
     passes = " AND ".join([f"sieve_block = {block}", *(f"({word} & {bit}) != 0" for word, bit in bits.items())])
-    return probes.join(F.broadcast(sieve), F.expr(passes)).drop(*sieve.columns)
+    return probes.join(F.broadcast(sieve), F.expr(passes)).drop("sieve_block", *bits)
+
+
+def join_wanted(texts: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Join bulky `texts` to the settled table `wanted`, shuffling hardly any that it does not name."""
+    block_bits = min(max(1, (wanted.count() // _KEYS_PER_SIEVE_BLOCK).bit_length()), _SIEVE_BLOCK_BITS)
+    probes, index = (side.withColumn("wanted_hash", F.xxhash64(on)) for side in (texts, wanted))
+    return sieved(probes, index, "wanted_hash", block_bits).drop("wanted_hash").join(hashed_for_join(wanted), on)
 
 
 def join_in_one_pass(
@@ -143,14 +174,3 @@ def join_in_one_pass(
     if index.count() <= max_broadcast_rows:
         return probes.join(F.broadcast(index), on).selectExpr(on, *carried, *index.drop(on).columns)
     return salted_join(settle(sieved(probes, index, on).selectExpr(on, *carried)), index, [on])
-
-
-def join_in_blocks(probes: DataFrame, index: DataFrame, on: str, block_rows: int = 250_000) -> DataFrame:
-    """Join `probes` to a settled `index` of fixed-width rows without ever shuffling the probes.
-
-    The index is broadcast in blocks of about `block_rows`; each block costs one pass over the probes.
-    All blocks are held at once, so the caller must bound the index.
-    """
-    n_blocks = max(1, math.ceil(index.count() / block_rows))
-    block = F.pmod(F.xxhash64(*index.columns), F.lit(n_blocks))
-    return reduce(DataFrame.union, (probes.join(F.broadcast(index.where(block == n)), on) for n in range(n_blocks)))

@@ -1,35 +1,96 @@
 """The usual wordings by which a text declares its license, by SPDX identifier.
 
-They are the standard headers and opening clauses of the licenses, and the one-line statements in common use.
+They are the standard headers and opening clauses of the licenses, the short statement that something is licensed,
+released or the like "under" one, and SPDX tags. An identifier without a version, such as GPL, names a family.
 """
 
 from __future__ import annotations
 
-_SHORT_NAMES = {
-    "MIT": ["the MIT License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "ISC": ["the ISC License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
+
+class Notice(NamedTuple):
+    """A `wording` that declares `license`.
+
+    Related licenses differ in a word or two, so those words must be present exactly. A passage without the phrase
+    `name` is not this notice at all, and one without the phrase `version` declares no more than the `family`.
+    """
+
+    license: str
+    wording: str
+    name: str = ""
+    version: str = ""
+    family: str = ""
+
+
+_CC_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
+
+# For each family, its versions and its names, in which {} stands for the version.
+_FAMILIES = {
+    "Apache": ("1.0 1.1 2.0", ["the Apache License {}", "the Apache Software License {}", "the Apache {} License"]),
+    "GPL": ("1.0 2.0 3.0", ["the GNU General Public License {}", "the GNU GPL {}", "the GPL {}"]),
+    "LGPL": (
+        "2.0 2.1 3.0",
+        [
+            "the GNU Lesser General Public License {}",
+            "the GNU Library General Public License {}",
+            "the GNU LGPL {}",
+            "the LGPL {}",
+        ],
+    ),
+    "AGPL": ("3.0", ["the GNU Affero General Public License {}", "the GNU AGPL {}", "the AGPL {}"]),
+    "GFDL": ("1.1 1.2 1.3", ["the GNU Free Documentation License {}"]),
+    "MPL": ("1.0 1.1 2.0", ["the Mozilla Public License {}"]),
+    "EPL": ("1.0 2.0", ["the Eclipse Public License {}"]),
+    "EUPL": ("1.0 1.1 1.2", ["the European Union Public License {}", "the EUPL {}"]),
+    "CDDL": ("1.0 1.1", ["the Common Development and Distribution License {}"]),
+    "Artistic": ("1.0 2.0", ["the Artistic License {}"]),
+    "BSL": ("1.0", ["the Boost Software License {}"]),
+    "OFL": ("1.0 1.1", ["the SIL Open Font License {}"]),
+    "ODbL": ("1.0", ["the Open Database License {}"]),
+    "CC0": ("1.0", ["the CC0 {}"]),
+    "CC-BY": (_CC_VERSIONS, ["a Creative Commons Attribution {}"]),
+    "CC-BY-SA": (_CC_VERSIONS, ["a Creative Commons Attribution-ShareAlike {}"]),
+    "CC-BY-ND": (_CC_VERSIONS, [f"a Creative Commons Attribution-NoDeriv{end} {{}}" for end in ("atives", "s")]),
+    "CC-BY-NC": (_CC_VERSIONS, ["a Creative Commons Attribution-NonCommercial {}"]),
+    "CC-BY-NC-SA": (_CC_VERSIONS, ["a Creative Commons Attribution-NonCommercial-ShareAlike {}"]),
+    "CC-BY-NC-ND": (
+        _CC_VERSIONS,
+        [f"a Creative Commons Attribution-NonCommercial-NoDeriv{end} {{}}" for end in ("atives", "s")],
+    ),
 }
-_STATEMENTS = ["Licensed under {}", "Released under {}", "Distributed under {}", "Available under {}"]
+_UNVERSIONED = "MIT MIT-0 ISC 0BSD BSD-2-Clause BSD-3-Clause BSD-4-Clause Zlib PostgreSQL Unlicense WTFPL".split()
 
 _GNU_HEADER = """
-    is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published
+    is free software: you can redistribute it and/or modify it under the terms of the {} as published
     by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+_GNU_NAMES = {
+    "GPL-1.0": "GNU General Public License",
+    "GPL-2.0": "GNU General Public License",
+    "GPL-3.0": "GNU General Public License",
+    "LGPL-2.0": "GNU Library General Public License",
+    "LGPL-2.1": "GNU Lesser General Public License",
+    "LGPL-3.0": "GNU Lesser General Public License",
+    "AGPL-3.0": "GNU Affero General Public License",
+}
+
+_MIT_CLAUSE = """
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including
+    without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+    copies of the Software"""
+_APACHE_HEADER = """
+    Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    compliance with the License. You may obtain a copy of the License at"""
+_MOZILLA_HEADER = """
+    This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+    was not distributed with this file, You can obtain one at"""
+_ISC_GRANT = """
+    Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted"""
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies."
 
 _BSD_CLAUSES = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that
@@ -37,40 +98,50 @@ _BSD_CLAUSES = """
     this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
     above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
     materials provided with the distribution."""
-
-_BSD_THIRD_CLAUSE = """
+_BSD_ENDORSEMENT_CLAUSE = """
     3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
     products derived from this software without specific prior written permission."""
+_BSD_ADVERTISING_CLAUSE = """
+    3. All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by"""
+
+
+def _headers() -> Iterator[Notice]:
+    yield Notice("MIT", _MIT_CLAUSE)
+    yield Notice("Apache-2.0", _APACHE_HEADER, "Apache License", "Apache License 2.0", "Apache")
+    yield Notice("MPL-2.0", _MOZILLA_HEADER, "Mozilla Public License", "Mozilla Public License 2.0", "MPL")
+    yield Notice("0BSD", _ISC_GRANT)
+    yield Notice("ISC", _ISC_GRANT + _ISC_CONDITION, "copyright notice")
+    yield Notice("BSD-2-Clause", _BSD_CLAUSES)
+    yield Notice("BSD-3-Clause", _BSD_CLAUSES + _BSD_ENDORSEMENT_CLAUSE, "endorse or promote")
+    yield Notice("BSD-4-Clause", _BSD_CLAUSES + _BSD_ADVERTISING_CLAUSE, "advertising materials")
+    for identifier, name in _GNU_NAMES.items():
+        family, version = identifier.split("-")
+        yield Notice(identifier, _GNU_HEADER.format(name, version), name, f"{version} of the License", family)
+    yield Notice("Unlicense", "This is free and unencumbered software released into the public domain.")
+    yield Notice("LicenseRef-All-Rights-Reserved", "All rights reserved.")
+
+
+def _wordings(identifier: str, names: list[str]) -> Iterator[tuple[str, str]]:
+    """Each way of declaring a license in short, beside the name in it."""
+    yield f"SPDX-License-Identifier: {identifier}", f"Identifier: {identifier}"
+    yield f"under {identifier}", identifier
+    for article, name in (name.split(maxsplit=1) for name in names):
+        yield from ((f"under {word} {name}", name) for word in sorted({article, "the"}))
+
+
+def _statements() -> Iterator[Notice]:
+    for identifier in _UNVERSIONED:
+        yield from (Notice(identifier, *wording) for wording in _wordings(identifier, [f"the {identifier} License"]))
+    yield Notice("BSD", "under the BSD License", family="BSD")
+    yield Notice("NOASSERTION", "SPDX-License-Identifier:", family="NOASSERTION")
+    for family, (versions, names) in _FAMILIES.items():
+        for wording, name in _wordings(f"{family}-{{}}", names):
+            stem = name.partition("{}")[0]
+            yield Notice(family, wording.format(""), stem, family=family)
+            for version in versions.split():
+                yield Notice(f"{family}-{version}", wording.format(version), stem, stem + version, family)
 
-_HEADERS = {
-    "MIT": """
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software""",
-    "Apache-2.0": """
-        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License. You may obtain a copy of the License at""",
-    "BSD-2-Clause": _BSD_CLAUSES,
-    "BSD-3-Clause": _BSD_CLAUSES + _BSD_THIRD_CLAUSE,
-    "ISC": """
-        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "MPL-2.0": """
-        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
-        was not distributed with this file, You can obtain one at""",
-    "GPL-2.0": _GNU_HEADER.format("General Public", "2"),
-    "GPL-3.0": _GNU_HEADER.format("General Public", "3"),
-    "LGPL-2.1": _GNU_HEADER.format("Lesser General Public", "2.1"),
-    "LGPL-3.0": _GNU_HEADER.format("Lesser General Public", "3"),
-    "AGPL-3.0": _GNU_HEADER.format("Affero General Public", "3"),
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
-}
 
-# Pairs of a license and one wording of its notice.
-NOTICES = (
-    *_HEADERS.items(),
-    *((spdx, form.format(name)) for spdx, names in _SHORT_NAMES.items() for name in names for form in _STATEMENTS),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _SHORT_NAMES),
-)
+# Two words, as in "under MIT", say too little.
+NOTICES = (*_headers(), *(notice for notice in _statements() if len(re.findall(r"[\w.]+", notice.wording)) > 2))

@@ -3,7 +3,9 @@
 Texts become three-word shingles. A window of a document is a candidate for a notice if one of its bands equals
 that band of any window of the notice. A short notice fills only part of a window and so resembles it less; each
 notice therefore gets the most selective band shape that still finds it with the wanted probability (Zhu et al.,
-2016). Everything runs as Spark SQL in one pass, and only the surroundings of candidates are shuffled.
+2016). Containment cannot tell one version or relative of a license from another, so the words that do are verified
+too. Everything runs as Spark SQL. The texts are shingled and banded in one pass, however large the catalogue is,
+and only those with a candidate are shuffled and verified.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.sql import literal, named
+from hearthwatt.functions.sql import aliased, literal, named
 from hearthwatt.llm.corpus import TEXT
-from hearthwatt.llm.frames import ROW_KEY, attach, hashed_for_join, join_in_blocks, settle
-from hearthwatt.llm.license_notices import NOTICES
+from hearthwatt.llm.frames import ROW_KEY, attach, hashed_for_join, join_in_one_pass, join_wanted, settle
+from hearthwatt.llm.license_notices import NOTICES, Notice
 from hearthwatt.session import small_table
 
-# A word, or a number such as a version.
-_TOKEN = r"[\p{L}\p{N}]+(?:\.[0-9]+){0,3}"
+# Group 1 is a word or a number. What stands around it is skipped, so "3", "version 3.0" and "v3" are one word.
+_FILLER = r"the\W++terms\W++of\W++|v(?:ersion)?+\W*+(?=[0-9])"
+_WORD = r"[al]?gpl(?=v?[0-9])|[\p{L}\p{N}]++(?:\.(?:[0-9]++\.){0,2}[1-9][0-9]*+)?"
+_TOKEN = rf"(?:{_FILLER})?({_WORD})(?:\.0(?![0-9])){{0,3}}"
 
 # Windows of a document hold this many shingles and overlap by half.
 WINDOW, STRIDE = 4, 2
@@ -60,12 +64,20 @@ def bands_for(jaccard: float, min_recall: float) -> Bands:
     return bands
 
 
+def _words(text: str) -> str:
+    """Case, punctuation, line breaks and the spelling of a version do not count."""
+    return f"regexp_extract_all(replace(lower({text}), 'licenc', 'licens'), {literal(_TOKEN)}, 1)"
+
+
+def _phrase(words: str) -> str:
+    """The words as a text that is contained in another such text only if they are all there, in a row."""
+    return f"concat_ws(' ', '', {words}, '')"
+
+
 def _shingled(texts: DataFrame) -> DataFrame:
-    """`text` replaced by the hashes of its shingles, in order. Case, punctuation and line breaks do not count."""
-    others = texts.drop("text").columns
-    words = f"regexp_extract_all(replace(lower({TEXT}), 'licenc', 'licens'), {literal(_TOKEN)}, 0)"
+    """`text` replaced by its `words` and the hashes of its `shingles`, in order."""
     shingles = "transform(slice(words, 3, size(words)), (last, i) -> xxhash64(words[i], words[i + 1], last))"
-    return texts.selectExpr(*others, f"{words} AS words").selectExpr(*others, f"{shingles} AS shingles")
+    return texts.selectExpr("*", f"{_words(TEXT)} AS words").drop("text").selectExpr("*", f"{shingles} AS shingles")
 
 
 def _band_numbers(bands: Bands) -> list[int]:
@@ -89,18 +101,24 @@ def _band_keys(shingled: DataFrame, stride: int, numbers: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LicenseScanner:
-    """Finds the `notices` (license, wording of three words or more) of which a passage contains `min_containment`
-    of the shingles. Such a passage is retrieved with a probability of at least `min_recall`."""
+    """Finds the `notices` of which a passage contains `min_containment` of the shingles, and the name.
 
-    notices: Sequence[tuple[str, str]] = NOTICES
+    A notice is a `Notice` or just a pair of a license and a wording, of three words or more. Such a passage is
+    retrieved with a probability of at least `min_recall`. Up to `max_broadcast_keys` band keys are broadcast;
+    more give the same result through a shuffle.
+    """
+
+    notices: Sequence[Notice | tuple[str, str]] = NOTICES
     min_containment: float = 0.8
     min_recall: float = 0.999
+    max_broadcast_keys: int = 500_000
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add license_matches: (word, license, containment) for each notice, by the word at which it begins.
 
-        Of notices that match in the same place, the one with the most shingles present wins, then the more
-        complete one, then the first by name. Null and empty texts have no matches.
+        Where the version is missing or unknown, the license is its family. Of notices that match in the same place,
+        one with its version wins, then the one with the most shingles present, then the more complete one.
+        Licenses that are still tied are all given. Null and empty texts have no matches.
         """
         listed = "sort_array(collect_list(struct(word, license, containment)))"
         found = self.matches(docs).groupBy("key").agg(*named(matches=listed))
@@ -109,50 +127,71 @@ class LicenseScanner:
     def matches(self, docs: DataFrame) -> DataFrame:
         """One row per notice in a document: key, word, license, containment."""
         templates, numbers = self._templates(docs.sparkSession)
-        index = _band_keys(templates, 1, "numbers").selectExpr("band_key", "notice", "at AS offset", "span").distinct()
-        probes = _band_keys(_shingled(docs.selectExpr(f"{ROW_KEY} AS key", "text")), STRIDE, literal(numbers))
-
-        # A copy with insertions is longer than its notice, so the passage reaches beyond it on both sides.
-        slack = f"int({literal(1 - self.min_containment)} * span)"
-        first = f"greatest(start - {slack}, 0)"
-        collisions = join_in_blocks(probes, settle(index), "band_key").selectExpr("*", "at - offset AS start")
-        passage = f"slice(shingles, {first} + 1, start + span + {slack} + {WINDOW} - {first})"
-        candidates = collisions.selectExpr("key", "notice", f"{first} AS first", f"{passage} AS passage").distinct()
-
-        wordings = F.broadcast(templates.selectExpr("notice", "license", "span", "array_distinct(shingles) AS wording"))
-        compared = candidates.join(wordings, "notice").selectExpr("*", "array_intersect(wording, passage) AS shared")
-        verified = compared.selectExpr(
+        texts = docs.selectExpr(f"{ROW_KEY} AS key", "text")
+        holders = _shingled(join_wanted(texts, settle(self._candidates(texts, templates, numbers)), "key"))
+        passages = holders.selectExpr("*", "inline_outer(places)").selectExpr(
+            "key",
+            "notice",
+            "first",
+            *aliased(passage="slice(shingles, first + 1, length)", said=_phrase("slice(words, first + 1, length + 2)")),
+        )
+        wordings = F.broadcast(templates.drop("shingles", "numbers"))
+        compared = passages.join(wordings, "notice").where("contains(said, name)")
+        verified = compared.selectExpr("*", "array_intersect(wording, passage) AS shared").selectExpr(
             "key",
-            "license",
-            "span",
+            "if(contains(said, version), license, family) AS license",
+            "contains(said, version) AND license != family AS is_exact",
             "int(first + array_position(passage, get(shared, 0)) - 1) AS word",
             "size(shared) AS n_shared",
             "size(shared) / size(wording) AS containment",
         )
-        return _best_per_place(verified.where(F.col("containment") >= self.min_containment))
+        return _best_per_place(verified.where(F.col("containment") >= self.min_containment).distinct())
+
+    def _candidates(self, texts: DataFrame, templates: DataFrame, numbers: list[int]) -> DataFrame:
+        """For each `key`, the `places` (notice, first, length) at which bands suggest a notice, in shingles."""
+        described = ["band_key", "notice", "at AS offset", "size(shingles) AS span", "size(wording) AS n_distinct"]
+        index = settle(_band_keys(templates, 1, "numbers").selectExpr(*described).distinct())
+        probes = _band_keys(_shingled(texts), STRIDE, literal(numbers))
+        carried = ["key", "at", "size(shingles) AS n_shingles"]
+        collisions = join_in_one_pass(probes, carried, index, "band_key", self.max_broadcast_keys)
+
+        # A copy with insertions is longer than its notice, so the passage reaches beyond it on both sides.
+        # Starts within that slack share one passage, which keeps the work on a long notice linear in the text.
+        slack = f"int({literal(1 - self.min_containment)} * span)"
+        start = f"at - offset - pmod(at - offset, {slack} + 1)"
+        first = f"greatest({start} - {slack}, 0)"
+        length = f"{start} + span + 2 * {slack} + {WINDOW} - {first}"
+        possible = collisions.where(f"n_shingles / n_distinct >= {literal(self.min_containment)}")
+        places = possible.selectExpr("key", "notice", *aliased(first=first, length=length)).distinct()
+        return places.groupBy("key").agg(*named(places="collect_list(struct(notice, first, length))"))
 
     def _templates(self, spark: SparkSession) -> tuple[DataFrame, list[int]]:
         """The shingled notices, each with the `numbers` of its bands, and all numbers in use."""
-        if sum(len(wording) for _, wording in self.notices) > _MAX_CATALOGUE_CHARS:
+        notices = [Notice(*notice) for notice in self.notices]
+        if sum(len(part) for notice in notices for part in notice) > _MAX_CATALOGUE_CHARS:
             raise ValueError(f"The notices are broadcast, so they may hold {_MAX_CATALOGUE_CHARS} characters at most.")
-        rows = [(number, *notice) for number, notice in enumerate(self.notices)]
-        shingled = _shingled(small_table(spark, rows, "notice int, license string, text string")).collect()
+        given = "notice int, license string, text string, name string, version string, family string"
+        catalogue = small_table(spark, [(number, *notice) for number, notice in enumerate(notices)], given)
+        phrases = (_phrase(_words(column)) for column in ("name", "version"))
+        shingled = _shingled(catalogue).selectExpr("notice", "license", "family", *phrases, "shingles").collect()
         if not shingled or not all(row.shingles for row in shingled):
             raise ValueError("Give at least one notice, and three words or more in each.")
         bands = [bands_for(least_jaccard(len(row.shingles), self.min_containment), self.min_recall) for row in shingled]
         templates = small_table(
             spark,
-            [(*row, len(row.shingles), _band_numbers(own)) for row, own in zip(shingled, bands)],
-            "notice int, license string, shingles array<bigint>, span int, numbers array<int>",
+            [(*row, list(dict.fromkeys(row.shingles)), _band_numbers(own)) for row, own in zip(shingled, bands)],
+            "notice int, license string, family string, name string, version string, "
+            "shingles array<bigint>, wording array<bigint>, numbers array<int>",
         )
         return templates, sorted({number for own in bands for number in _band_numbers(own)})
 
 
 def _best_per_place(verified: DataFrame) -> DataFrame:
-    in_order = "PARTITION BY key ORDER BY word, span, license, n_shared ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    in_order = "PARTITION BY key ORDER BY word, license, n_shared, containment ROWS BETWEEN UNBOUNDED PRECEDING AND"
     opens_place = f"coalesce(word >= max(word + n_shared) OVER ({in_order} 1 PRECEDING), true)"
     places = verified.selectExpr("*", f"{opens_place} AS opens").selectExpr(
         "*", f"count_if(opens) OVER ({in_order} CURRENT ROW) AS place"
     )
-    best = "min_by(struct(word, license, containment), struct(-n_shared, -containment, license, word))"
-    return places.groupBy("key", "place").agg(*named(best=best)).select("key", "best.*")
+    rank = "rank() OVER (PARTITION BY key, place ORDER BY is_exact DESC, n_shared DESC, containment DESC) AS rank"
+    best = places.selectExpr("*", rank).where("rank = 1").groupBy("key", "place", "license", "containment")
+    return best.agg(*named(word="min(word)")).select("key", "word", "license", "containment")
