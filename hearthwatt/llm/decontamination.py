@@ -1,11 +1,13 @@
 """Finding benchmark items in a corpus, also when their numbers, names and units were exchanged.
 
-Texts become tokens without case or punctuation, and a *template* in which each number, name and unit is a typed
-slot. Windows of the templates are hash-joined with those of the benchmark. Windows that line up with one item at
-one offset count only if their slots are consistent: where the item repeats a value the document repeats one too,
-and different names stay different. Any capitalised word is taken for a name, so the plain tokens are joined as
-well; that finds copies whose case was changed. Everything runs as Spark SQL in one pass over the texts, however
-large the benchmark is, and hardly any window of a document is shuffled unless it matches.
+Documents and items become `templates`, and their windows are hash-joined, each distinct one once. Passages that line
+up with one item at one offset count only if their slots are consistent: where the item repeats a value the document
+repeats one too, and different names stay different.
+
+Wording that many items share, such as an instruction, says nothing of any of them. An item is therefore recognised by
+its *own* tokens, which lie in no such wording. Items without any, say many instances of one question, form classes
+that must match whole. A passage of a document thus meets a few items at most, however large the benchmark is.
+Everything runs as Spark SQL in one pass over the texts, and hardly any window is shuffled unless it matches.
 """
 
 from __future__ import annotations
@@ -15,76 +17,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.sql import literal, named
-from hearthwatt.llm.corpus import TEXT
+from hearthwatt.functions.sql import aliased, literal, named, struct_of, with_columns
+from hearthwatt.llm import templates
 from hearthwatt.llm.frames import (
     ROW_KEY,
     attach,
     filter_by_key,
     hashed_for_join,
-    join_in_one_pass,
+    salted_join,
     settle,
+    sieved,
     sized_for_join,
 )
+from hearthwatt.llm.templates import NAME, VERBATIM, is_slot
+from hearthwatt.session import only_row
 
-# A word, a number, or a character that stands alone: a sign for a unit, or Chinese or Japanese script.
-_TOKEN = r"[\p{L}\p{M}&&[^\u3040-\u9FFF]]+|[0-9]+(?:[.,][0-9]+){0,6}|[%$€£¥°\u3040-\u9FFF]"
-
-# English number words, and common units of money, length, mass, volume, time and energy in the singular.
-_NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-""".upper().split()
-_UNITS = """
-    % $ € £ ¥ ° percent dollar euro pound cent yen degree
-    mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre
-    inch inches foot feet ft yard mile mph
-    mg g kg milligram gram kilogram ton tonne ounce oz lb
-    ml l milliliter millilitre liter litre gallon pint cup
-    second minute hour day week month year
-    watt kilowatt kw kwh volt joule calorie
-""".upper().split()
-
-# In a template, these stand for the slots and every other token for its hash.
-_NUMBER, _UNIT, _NAME = 1, 2, 3
-_IS_SLOT = f"BETWEEN {_NUMBER} AND {_NAME}"
-
-
-def _one_of(words: list[str]) -> str:
-    return f"IN ({', '.join(map(literal, words))})"
-
-
-def _renderings(texts: DataFrame, name: str) -> DataFrame:
-    """Two rows per text: its template and its plain tokens as `shape`, with each token's hash in `fillers`."""
-    slot_or_hash = f"""CASE
-        WHEN ascii(folded) BETWEEN 48 AND 57 OR folded {_one_of(_NUMBER_WORDS)} THEN {_NUMBER}L
-        WHEN folded {_one_of([*_UNITS, *(f"{unit}S" for unit in _UNITS)])} THEN {_UNIT}L
-        WHEN token != folded AND ascii(token) = ascii(folded) THEN {_NAME}L
-        ELSE xxhash64(folded) END"""
-    tokens = texts.selectExpr(name, f"regexp_extract_all({TEXT}, {literal(_TOKEN)}, 0) AS tokens")
-    hashed = tokens.selectExpr("*", "transform(tokens, token -> upper(token)) AS folded_tokens").selectExpr(
-        name,
-        f"zip_with(tokens, folded_tokens, (token, folded) -> {slot_or_hash}) AS template",
-        "transform(folded_tokens, folded -> xxhash64(trim(TRAILING 'S' FROM folded))) AS fillers",
-    )
-    return hashed.selectExpr(name, "fillers", "posexplode(array(fillers, template)) AS (is_template, shape)")
-
-
-def _windows(renderings: DataFrame, widths: str, max_width: int) -> DataFrame:
-    """Add `width`, `at` and the hash `window` for every run of tokens that has one of the `widths`."""
-    sized = renderings.selectExpr("*", f"explode({widths}) AS width").where("width <= size(shape)")
-    placed = sized.selectExpr("*", "explode(sequence(0, size(shape) - width)) AS at")
-    tokens = ", ".join(f"if(width > {i}, shape[at + {i}], NULL)" for i in range(max_width))
-    return placed.selectExpr("*", f"xxhash64(is_template, {tokens}) AS window")
+# A passage is `reach` fixed words from the one numbered `at`, with the slots before each of them.
+_FIRST_TOKEN = "if(at = 0, 0, fixed[at - 1] + 1)"
+_SHAPE = "xxhash64(window, parts.symbol)"
+# A slot at the very end may run on into a document's next sentence, so only its type counts.
+_SLOTS = f"filter(parts, (part, i) -> {is_slot('part.symbol')} AND i < size(parts) - 1)"
 
 
 @dataclass(frozen=True)
 class Decontaminator:
-    """Searches for the items of `benchmark` (item_id, text).
+    """Searches for the items of `benchmark` (item_id, text). Repeated items count once.
 
-    A document holds an item if consistent windows of `window` tokens cover `min_tokens` of the item's tokens
-    or `min_share` of them. An item shorter than a window must match whole. One that is null or has fewer than
-    `min_item_tokens` is too short to recognise and matches nothing. Repeated items count once.
+    A document holds an item if consistent windows of `window` fixed words cover `min_tokens` of the item's own
+    tokens, or `min_share` of them. Wording is shared if more than `max_sharing` items have it. An item with fewer
+    fixed words is one window; `searches` tells how each item is looked for.
     Up to `max_broadcast_windows` windows of items are broadcast; more give the same result through a shuffle.
     """
 
@@ -93,15 +54,16 @@ class Decontaminator:
     min_tokens: int = 13
     min_share: float = 0.6
     min_item_tokens: int = 5
+    max_sharing: int = 3
     max_broadcast_windows: int = 250_000
 
     def flag(self, docs: DataFrame) -> DataFrame:
-        """Add contaminated and leaks: the items held (item_id, share covered, reparameterised), in order.
+        """Add contaminated and leaks: the items held (item_id, share, reparameterised, n_items), in order.
 
         Null and empty texts are clean.
         """
         leaks = self.leaks(docs).groupBy("key")
-        found = leaks.agg(*named(leaks="sort_array(collect_list(struct(item_id, share, reparameterised)))"))
+        found = leaks.agg(*named(leaks="sort_array(collect_list(struct(item_id, share, reparameterised, n_items)))"))
 
         def results(row: Column) -> dict[str, Column]:
             return {"contaminated": row.isNotNull(), "leaks": F.coalesce(row.leaks, F.array())}
@@ -112,43 +74,125 @@ class Decontaminator:
         """The rows of `docs` that hold no item, unchanged."""
         return filter_by_key(docs, sized_for_join(settle(self.leaks(docs).select("key").distinct())), keep=False)
 
+    def searches(self) -> DataFrame:
+        """Each distinct item's `item_id` and how it is `searched`.
+
+        - 'template': also with other values in its slots.
+        - 'verbatim': only as it is, because with under `window` parts or half as many fixed words it is too generic.
+        - 'whole text': only as all of a document, because under `min_item_tokens` tokens also occur by chance.
+        - null: not at all, because it has no token.
+        """
+        items = templates.coded(self.benchmark.select("item_id", "text").distinct())
+        rendered = templates.with_parts(templates.renderings(items), "codes")
+        how = f"CASE WHEN {self._is_tiny} THEN 'whole text' WHEN {self._is_telling} THEN 'template' ELSE 'verbatim' END"
+        searched = rendered.where(f"rendering = {templates.CASELESS}").selectExpr("item_id", f"{how} AS searched")
+        return searched.union(items.where("size(codes) = 0").selectExpr("item_id", "NULL"))
+
     def leaks(self, docs: DataFrame) -> DataFrame:
-        """One row per document and item that it holds: key, item_id, share, reparameterised."""
-        index = self._item_windows()
-        widths = sorted(width for (width,) in index.select("item_width").distinct().collect()) or [self.window]
-        renderings = _renderings(docs.selectExpr(f"{ROW_KEY} AS key", "text"), "key")
-        probes = _windows(renderings, literal(widths), self.window)
-        carried = ["key", "is_template", "at", "slice(fillers, at + 1, width) AS fillers"]
-        matches = join_in_one_pass(probes, carried, index, "window", self.max_broadcast_windows).selectExpr(
-            "*", "at - item_at AS shift", "posexplode(fillers) AS (i, found)"
+        """One row per document and item that it holds: key, item_id, share, reparameterised, n_items.
+
+        `share` is the covered part of the item's own tokens. `n_items` counts the items that match just as this one.
+        """
+        binding = struct_of(kind="a.symbol", original="a.whole", last="b.last", whole="b.whole", new="a.last != b.last")
+        matches = with_columns(self.matches(docs), bindings=f"zip_with(item_slots, slots, (a, b) -> {binding})")
+        alignments = matches.groupBy("key", "item", "rendering", *named(shift="at - item_at")).agg(
+            *named(spans="collect_set(own)", bindings="array_distinct(flatten(collect_set(bindings)))")
         )
-        slot = "struct(item_shape[i] AS kind, item_fillers[i] AS original, found)"
-        slots = f"collect_set({slot}) FILTER (WHERE item_shape[i] {_IS_SLOT})"
-        alignments = matches.groupBy("key", "item", "is_template", "shift").agg(
-            *named(covered="collect_set(item_at + i)", slots=slots)
+
+        def determines(bindings: str, given: str, implied: str) -> str:
+            n_distinct = f"size(array_distinct(transform({bindings}, b -> xxhash64(b.kind, {{}}))))".format
+            return f"{n_distinct(f'b.{given}')} = {n_distinct(f'b.{given}, b.{implied}')}"
+
+        # A name is known again by its last word, since a capitalised word before it may have joined the slot.
+        consistent = alignments.where(determines("bindings", "original", "last")).where(
+            determines(f"filter(bindings, name -> name.kind = {NAME})", "whole", "original")
         )
-        names = f"filter(slots, slot -> slot.kind = {_NAME})"
-        consistent = alignments.where(
-            "size(array_distinct(arrays_zip(slots.kind, slots.original))) = size(slots)"
-            f" AND size(array_distinct({names}.found)) = size({names})"
+        covered = "flatten(transform(flatten(collect_list(spans)), span -> sequence(span.first, span.stop - 1)))"
+        coverage = (
+            consistent.repartition("key")
+            .groupBy("key", "item", "rendering")
+            .agg(*named(n=f"size(array_distinct({covered}))", changed="bool_or(array_contains(bindings.new, true))"))
         )
-        tokens = consistent.selectExpr(
-            "key", "item", "exists(slots, slot -> slot.original != slot.found) AS changed", "explode(covered) AS token"
+        held = coverage.where(f"n >= least({self.min_tokens}, {literal(self.min_share)} * item.n_own)")
+        return held.groupBy("key", "item.item_id").agg(
+            *named(share="max(n / item.n_own)", reparameterised="bool_or(changed)", n_items="max(item.n_items)")
+        )
+
+    def matches(self, docs: DataFrame) -> DataFrame:
+        """One row for each passage of a document and each item or class that it is evidence of."""
+        passages = self._evidence(self._item_passages())
+        # A passage with many slots takes the room of several windows.
+        room = f"coalesce(sum(1 + size(slots) DIV {self.window}), 0)"
+        widths, n_windows = only_row(passages, "collect_set(width) FILTER (WHERE NOT is_tiny)", room)
+
+        def joined(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+            is_small = n_windows <= self.max_broadcast_windows
+            return rows.join(F.broadcast(table), on) if is_small else salted_join(settle(rows), table, [on])
+
+        rendered = templates.renderings(templates.coded(docs.selectExpr(f"{ROW_KEY} AS key", "text")))
+        probes = self._windows(rendered, f"if({self._is_tiny}, array(size(fixed)), {literal(sorted(widths))})")
+        stop = "coalesce(get(fixed, at + reach), size(codes))"
+        stretches = sieved(probes, passages, "window", reach="max(reach)").selectExpr(
+            "key", "rendering", "at", "window", f"slice(codes, {_FIRST_TOKEN} + 1, {stop} - {_FIRST_TOKEN}) AS tokens"
         )
-        coverage = tokens.groupBy("key", "item").agg(*named(n="size(collect_set(token))", changed="bool_or(changed)"))
-        held = coverage.where(f"n >= least({self.min_tokens}, {literal(self.min_share)} * item.n_tokens)")
-        return held.selectExpr("key", "item.item_id", "n / item.n_tokens AS share", "changed AS reparameterised")
-
-    def _item_windows(self) -> DataFrame:
-        """The benchmark's windows. One that is mostly slots would match any table of figures, and is left out."""
-        items = _renderings(self.benchmark.select("item_id", "text").distinct(), "item_id")
-        long_enough = items.where(f"size(shape) >= {self.min_item_tokens}")
-        windows = _windows(long_enough, f"array(least({self.window}, size(shape)))", self.window).selectExpr(
-            "window",
-            "struct(item_id, size(shape) AS n_tokens) AS item",
-            "width AS item_width",
-            "at AS item_at",
-            "slice(shape, at + 1, width) AS item_shape",
-            "slice(fillers, at + 1, width) AS item_fillers",
+        openings = passages.selectExpr("window", "lead AS item_lead", "n_parts").distinct()
+        opened = templates.with_parts(joined(stretches, openings, "window"), "tokens")
+        cut = with_columns(opened, parts="slice(parts, greatest(lead - item_lead, 0) + 1, n_parts)")
+        shaped = cut.selectExpr("key", "rendering", "at", *aliased(shape=_SHAPE, slots=_SLOTS))
+        wanted = passages.selectExpr("shape", "item", "own", "at AS item_at", "slots AS item_slots")
+        return joined(shaped, wanted, "shape")
+
+    @property
+    def _is_tiny(self) -> str:
+        return f"size(codes) < {self.min_item_tokens}"
+
+    @property
+    def _is_telling(self) -> str:
+        return f"size(parts) >= {self.window} AND 2 * size(fixed) >= {self.window}"
+
+    def _windows(self, rendered: DataFrame, widths: str) -> DataFrame:
+        return templates.windows(rendered, widths, self.window, scope=self._is_tiny)
+
+    def _item_passages(self) -> DataFrame:
+        """Every window of every rendering of the distinct items as a passage, and each rendering as a whole one."""
+        texts = templates.coded(self.benchmark.select("item_id", "text").distinct())
+        items = texts.groupBy("codes").agg(*named(item_id="min(item_id)", n_items="count(*)"))
+        rendered = templates.with_parts(templates.renderings(items), "codes")
+        width = f"if(rendering = {VERBATIM} OR {self._is_telling}, array(least({self.window}, size(fixed))), NULL)"
+        versions = with_columns(rendered, version="xxhash64(rendering, codes)", is_tiny=self._is_tiny)
+        windows = self._windows(versions, width)
+        both = windows.selectExpr("*", "explode(if(at = 0, array(false, true), array(false))) AS is_whole")
+        reached = with_columns(both, reach="if(is_whole, size(fixed), width)", first=_FIRST_TOKEN)
+        # The last passage takes the slots after its last word too.
+        ended = with_columns(reached, stop="if(at + reach = size(fixed), size(codes), fixed[at + reach - 1] + 1)")
+        # As a generator, the slice is taken before each row would be copied together with its whole item.
+        sliced = ended.selectExpr("*", "explode(array(slice(codes, first + 1, stop - first))) AS tokens")
+        parted = templates.with_parts(sliced.drop("codes", "fixed", "parts", "lead"), "tokens")
+        return settle(with_columns(parted, shape=_SHAPE, slots=_SLOTS, n_parts="size(parts)").drop("tokens", "parts"))
+
+    def _evidence(self, passages: DataFrame) -> DataFrame:
+        """The passages that are searched for, each with its `item` and the span of `own` tokens that it covers."""
+        holders = passages.where("NOT is_whole").groupBy("shape").agg(*named(n_holders="count(DISTINCT version)"))
+        marked = salted_join(passages, holders.where(f"n_holders > {self.max_sharing}"), ["shape"], "left")
+
+        # Shared windows take the start of a later window that they overlap, and the end of an earlier one.
+        shared = "if(NOT is_whole AND n_holders IS NOT NULL, {}, NULL)".format
+        in_order = "PARTITION BY version ORDER BY"
+        trimmed = with_columns(
+            marked,
+            first=f"greatest(first, max({shared('stop')}) OVER ({in_order} at))",
+            stop=f"least(stop, min({shared('first')}) OVER ({in_order} at DESC))",
+            is_repeat=f"shape <=> lag(shape) OVER ({in_order} is_whole, shape, at)",
         )
-        return settle(windows.where(f"2 * size(filter(item_shape, token -> token {_IS_SLOT})) <= item_width"))
+        kept = trimmed.where("is_whole OR first < stop AND NOT is_repeat")
+        added = f"if(is_whole, 0, stop - greatest(first, lag(stop) OVER ({in_order} is_whole, at)))"
+        counted = with_columns(with_columns(kept, added=added), n_own="sum(added) OVER (PARTITION BY version)")
+
+        # A class is represented by its item with the most different values, which asks least of a document's slots.
+        fields = "item_id, version, n_own, first, stop, at, slots, window, width, reach, lead, n_parts, is_tiny"
+        loosest = f"min_by(struct({fields}), struct(-size(array_distinct(slots.whole)), item_id, version))"
+        classes = counted.where("is_whole = (n_own = 0)").groupBy("shape", *named(owner="if(is_whole, NULL, version)"))
+        chosen = classes.agg(*named(passage=loosest, n_items="sum(n_items)")).select("shape", "n_items", "passage.*")
+        item = struct_of(item_id="item_id", version="version", n_items="n_items", n_own="greatest(n_own, 1)")
+        own = struct_of(first="if(n_own = 0, 0, first)", stop="if(n_own = 0, 1, stop)")
+        return settle(with_columns(chosen, item=item, own=own))

@@ -3,6 +3,7 @@
 import pytest
 
 from hearthwatt.llm.decontamination import Decontaminator
+from tests.llm import word_problems
 from tests.llm.corpora import BENCHMARK, in_id_order, prose
 
 WALK = "{0} walks {2} {3} with {1} and then {0} rests {4} {5} while {1} runs another {2} {3} to reach {6} before noon."
@@ -12,6 +13,10 @@ SHORT_ITEM = "why do green owls hum softly"
 ITEMS = [(1, QUESTION), (1, QUESTION), (2, LONG_ITEM), (3, SHORT_ITEM)]
 ITEMS += [(4, "of the"), (5, None), (6, "1 2 3 4 5 6 7 8 9")]
 
+CLIPS = "{0} sold clips to {1} of {2} friends in {3}, and then {4} sold half as many in {5}. How many did {0} sell?"
+WEIGHTS = "{0} has {1} {4} and {2} has {3} {4}. How many {4} do {0} and {2} have?"
+ITEMS += [(7, CLIPS.format("Natalia", 48, "her", "April", "she", "May")), (8, WEIGHTS.format("Tom", 3, "Ann", 5, "kg"))]
+
 CASES = {
     "a copy": (QUESTION, [(1, False)]),
     "other names, numbers, units": (WALK.format("Chen", "Zoë", "12.5", "km", "ten", "minutes", "Graz"), [(1, True)]),
@@ -30,6 +35,11 @@ CASES = {
     "other figures than an item of figures": ("11 12 13 14 15 16 17 18 19", []),
     "two items": (f"{QUESTION} {LONG_ITEM} {QUESTION}", [(1, False), (2, False)]),
     "nothing": ("of the", []),
+    "a question that is mostly slots": (WEIGHTS.format("Joe", 7, "Eve", 9, "lb"), [(8, True)]),
+    "that question in mixed units": (WEIGHTS.format("Joe", 7, "Eve", 9, "lb").replace("lb", "km", 1), []),
+    "slots of several words": (CLIPS.format("Mary Ann", "twenty-five", "her", "June", "she", "July"), [(7, True)]),
+    "other values in lower case": (CLIPS.format("Omar", 9, "his", "June", "he", "July").lower(), [(7, True)]),
+    "the figures of an item of figures": ("1, 2, 3, 4, 5, 6, 7, 8, 9", [(6, False)]),
 }
 
 
@@ -66,3 +76,35 @@ def test_a_benchmark_too_large_to_broadcast_finds_the_same_leaks(table, planted,
 
 def test_an_empty_benchmark_contaminates_nothing(table, planted):
     assert Decontaminator(table(BENCHMARK, [])).filter(planted).count() == len(CASES)
+
+
+def test_how_each_item_is_searched_and_a_tiny_one_only_as_a_whole_text(table, documents):
+    decontaminator = Decontaminator(table(BENCHMARK, ITEMS))
+    expected = dict.fromkeys([1, 2, 7, 8], "template") | {3: "verbatim", 6: "verbatim", 4: "whole text", 5: None}
+    assert dict(decontaminator.searches().collect()) == expected
+    kept = decontaminator.filter(documents(["Of the!", "of the owl", "of"]))
+    assert [row.text for row in in_id_order(kept)] == ["of the owl", "of"]
+
+
+def test_shared_wording_alone_is_no_leak_and_never_meets_all_its_items(table, documents):
+    instruction = "Read the following question with care and then answer it with the letter of the best option given."
+    sums = "What is the sum of {} and {}?"
+    questions = [*(prose(n, 12) for n in range(300)), *(sums.format(n, n + 1) for n in range(300))]
+    decontaminator = Decontaminator(table(BENCHMARK, enumerate(f"{instruction} {text}" for text in questions)))
+    innocent = [f"{prose(n + 400, 30)} {instruction} Nothing {prose(n + 500, 30)}" for n in range(20)]
+    assert decontaminator.matches(documents(innocent)).isEmpty()
+
+    leaking = [f"{instruction} {text}" for text in (questions[7], sums.format(5000, 17))]
+    leaks = [row.leaks for row in in_id_order(decontaminator.flag(documents(leaking)))]
+    assert leaks == [[(7, 1, False, 1)], [(300, 1, True, 300)]]
+
+
+def test_word_problems_are_found_as_plain_python_finds_them(table, documents):
+    items, planted = word_problems.benchmark_and_documents(n_problems=120)
+    texts = [text for _, _, text in planted]
+    rows = in_id_order(Decontaminator(table(BENCHMARK, enumerate(items))).flag(documents(texts)))
+    held = [{leak.item_id for leak in row.leaks} for row in rows]
+    assert held == word_problems.items_held(items, texts)
+    caught = word_problems.share_caught(planted, held)
+    assert caught.pop("unrelated") == 0 and caught.pop("copy") == 1 and caught.pop("other names in lower case") > 0.3
+    assert min(caught.values()) >= 0.9
