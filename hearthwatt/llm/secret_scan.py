@@ -25,6 +25,8 @@ class SecretRule:
     """The leftmost non-overlapping matches of a Java `pattern` whose `group` has `min_length` characters or more.
 
     The pattern must not match the empty string. A match that is too short still uses up its characters.
+    If something must follow an unbounded run, the pattern must not be able to start inside that run; a lookbehind
+    sees to that. Otherwise the run is read again from every start, in time that grows with its square.
     """
 
     kind: str
@@ -34,6 +36,7 @@ class SecretRule:
 
 
 # Three generic shapes of credentials, then publicly documented formats of keys and tokens.
+# Each takes time linear in the text.
 RULES = (
     SecretRule(
         "assign",
@@ -50,7 +53,7 @@ RULES = (
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
     SecretRule("stripe", r"[sr]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"),
     SecretRule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
 )
 

@@ -1,4 +1,7 @@
-"""An inverted index of trigrams, and the Boolean queries that regular expressions imply for it (Cox, 2012)."""
+"""An inverted index of trigrams, and the Boolean queries that regular expressions imply for it (Cox, 2012).
+
+Patterns are read by the parser inside Python's `re`, which is private: run the tests after upgrading Python.
+"""
 
 from __future__ import annotations
 
