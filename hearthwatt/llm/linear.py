@@ -25,6 +25,7 @@ from hearthwatt.session import only_row
 _VECTORS_PER_BATCH = 256
 _SPARSE = 0
 _MIN_CALIBRATION_ROWS = 5
+_SOLVER = {"maxIter": 100, "tol": 1e-6, "standardization": False}
 
 
 class Features(Protocol):
@@ -90,16 +91,20 @@ def _fit_sigmoid(margins: np.ndarray, targets: np.ndarray) -> tuple[float, float
 def training_examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The texts (content, label) of the `max_rows` labelled ids with the smallest hashes.
 
-    Labels lie between 0 and 1; other values and null ids are ignored. Copies of a text count once,
-    with their mean label, so that no large group of copies can dominate a fit.
+    Labels lie between 0 and 1; other values and null ids are ignored. So is an id that names several different
+    texts, since nothing tells which of them was judged. Copies of a text count once, with their mean label,
+    so that no large group of copies can dominate a fit.
     """
     usable = labels.selectExpr("doc_id", f"double({label}) AS label").where("label BETWEEN 0 AND 1").dropna()
     drawn = settle(usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows).distinct())
     texts = docs.selectExpr("doc_id", f"{CONTENT} AS content").join(sized_for_join(drawn), "doc_id")
-    return settle(texts.groupBy("content").agg(*named(label="avg(label)")))
+    per_id = texts.groupBy("doc_id").agg(
+        *named(content="min(content)", is_clear="min(xxhash64(content)) = max(xxhash64(content))", label="avg(label)")
+    )
+    return settle(per_id.where("is_clear").groupBy("content").agg(*named(label="avg(label)")))
 
 
-def fit_scorer(examples: DataFrame, features: Features, l2: float, max_steps: int) -> LinearScorer:
+def fit_scorer(examples: DataFrame, features: Features, l2: float) -> LinearScorer:
     """Logistic regression on `examples` (content, label), with equal total weight for both classes.
 
     A label between 0 and 1 counts for both classes in proportion. Without a whole example's worth of each
@@ -115,8 +120,7 @@ def fit_scorer(examples: DataFrame, features: Features, l2: float, max_steps: in
     )
     class_size = f"if(label = 1, {literal(n_positive)}, {literal(n_negative)})"
     weighted = shares.where("share > 0.001").selectExpr("features", "label", f"share / {class_size} AS weight")
-    regression = LogisticRegression(regParam=l2, maxIter=max_steps, tol=1e-6, standardization=False, weightCol="weight")
-    model = regression.fit(weighted)
+    model = LogisticRegression(regParam=l2, weightCol="weight", **_SOLVER).fit(weighted)
     return LinearScorer(features, model.coefficients.toArray(), model.intercept)
 
 

@@ -31,16 +31,17 @@ class QualityRules:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, l2: float = 1e-4) -> QualityRules:
         """Learn `labels` (doc_id, quality) from at most `max_rows` labelled texts; a fifth of them calibrates.
 
-        Null labels are ignored. Without any label, only the hard rules reject.
+        Labels are ignored that are null, or whose id is null or names several different texts.
+        Without any label, only the hard rules reject.
         """
         examples = training_examples(docs, labels, "quality", max_rows)
         fitting, calibration = examples.where(f"NOT {_IS_FOR_CALIBRATION}"), examples.where(_IS_FOR_CALIBRATION)
-        return cls(fit_scorer(fitting, QUALITY_NGRAMS, l2, max_steps=25).calibrated(calibration))
+        return cls(fit_scorer(fitting, QUALITY_NGRAMS, l2).calibrated(calibration))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the `REPORTED_SIGNALS`, base_failed (a hard rule rejects), quality_probability and kept.
 
-        Null and empty texts have no words, so they fail.
+        Null and empty texts have no words, so they fail. A probability equal to the threshold passes.
         """
         name = unused_name(docs, "signals")
         measured = docs.withColumn(name, text_signals()).withColumns({s: F.col(name)[s] for s in REPORTED_SIGNALS})

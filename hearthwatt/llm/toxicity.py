@@ -60,24 +60,29 @@ class RatioScaledNgrams:
         return indices, _rates(counts, len(ngrams), _MAX_RATE) * self.ratios[indices]
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_features: int = 8192, l2: float = 1e-3
-) -> LinearScorer:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, l2: float = 1e-3) -> LinearScorer:
     """Learn `labels` (doc_id, toxic) from the texts of at most `max_rows` labelled documents.
 
-    Null labels are ignored. With one class or none, all texts get the smoothed share of toxic examples.
+    Labels are ignored that are null, or whose id is null or names several different texts.
+    With one class or none, all texts get the smoothed share of toxic examples.
     """
     examples = training_examples(docs, labels, "toxic", max_rows)
-    return fit_scorer(examples, log_count_ratios(examples, max_features), l2, max_steps=40)
+    return fit_scorer(examples, log_count_ratios(examples), l2)
 
 
 def score_toxicity(docs: DataFrame, scorer: LinearScorer, threshold: float = 0.7) -> DataFrame:
-    """Add toxicity (0 to 1, from the text alone) and is_toxic. Null and empty texts score as harmless ones do."""
+    """Add toxicity (0 to 1, from the text alone) and is_toxic, which a score equal to the threshold makes true.
+
+    Null and empty texts score as harmless ones do.
+    """
     return docs.withColumn("toxicity", scorer.probability()).withColumn("is_toxic", F.col("toxicity") >= threshold)
 
 
-def log_count_ratios(examples: DataFrame, max_features: int) -> RatioScaledNgrams:
-    """The n-grams that lean most clearly to label 1 in `examples` (content, label), with their ratios."""
+def log_count_ratios(examples: DataFrame) -> RatioScaledNgrams:
+    """All n-grams that lean significantly to label 1 in `examples` (content, label), with their ratios.
+
+    The number of hash buckets bounds how many are collected.
+    """
     counts = settle(_class_counts(examples))
     all_toxic, all_clean = only_row(counts, "sum(toxic)", "sum(clean)")
     if not (all_toxic and all_clean):
@@ -91,8 +96,7 @@ def log_count_ratios(examples: DataFrame, max_features: int) -> RatioScaledNgram
         f"ln(toxic / {p} + 1) - ln(clean / {q} + 1) AS ratio",
         f"2 * ({surprise('toxic', p)} + {surprise('clean', q)}) AS g",
     )
-    best = scored.where(f"ratio > 0 AND g >= {_SIGNIFICANT}").orderBy(F.desc(F.round("g", 6)), "bucket")
-    chosen = best.limit(max_features).toArrow().sort_by("bucket")
+    chosen = scored.where(f"ratio > 0 AND g >= {_SIGNIFICANT}").drop("g").toArrow().sort_by("bucket")
     return RatioScaledNgrams(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.sql import array_of, literal
-from hearthwatt.llm.corpus import WORD_PATTERN
-from hearthwatt.llm.frames import settle
-from hearthwatt.llm.linear import LinearScorer, fit_scorer, training_examples
+from hearthwatt.llm.corpus import CONTENT, WORD_PATTERN
+from hearthwatt.llm.frames import settle, sized_for_join
+from hearthwatt.llm.linear import LinearScorer, fit_scorer
 from hearthwatt.llm.quality_rules import QUALITY_NGRAMS
 from hearthwatt.llm.signals import text_signals
 
@@ -28,6 +28,9 @@ _MAX_LABELLERS = 11
 # Shares of words and characters say little about a text shorter than this, so all labellers abstain on it.
 _MIN_WORDS = 20
 
+# Votes follow from a text alone, so they are keyed by it.
+_TEXT_HASH = f"xxhash64({CONTENT}) AS text_hash"
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -112,18 +115,27 @@ class WeakQualityClassifier:
     def fit(
         cls, docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, max_rows: int = 10_000, l2: float = 1e-4
     ) -> WeakQualityClassifier:
-        """Estimate the labellers from the votes on all `docs`, and fit the scorer to `max_rows` posterior labels."""
+        """Estimate the labellers from the votes on all `docs`, and fit the scorer to `max_rows` posterior labels.
+
+        Those belong to the distinct texts with the smallest hashes. Ids play no part, so they may be null or repeated.
+        """
         if not 0 < len(labellers) <= _MAX_LABELLERS:
             raise ValueError(f"Give between 1 and {_MAX_LABELLERS} labellers.")
-        signals = docs.select("doc_id", text_signals().alias("signals")).select("doc_id", "signals.*")
-        voted = settle(signals.selectExpr("doc_id", f"{array_of(labeller.vote for labeller in labellers)} AS votes"))
+        signals = docs.select(F.expr(_TEXT_HASH), text_signals().alias("signals")).select("text_hash", "signals.*")
+        voted = settle(signals.selectExpr("text_hash", f"{array_of(labeller.vote for labeller in labellers)} AS votes"))
         histogram = sorted(voted.groupBy("votes").count().collect())
         patterns = np.array([votes for votes, _ in histogram], int).reshape(-1, len(labellers))
         model = LabelModel.estimate(patterns, np.array([count for _, count in histogram]))
-        examples = training_examples(docs, voted, model.posterior_sql("votes"), max_rows)
-        return cls(model, fit_scorer(examples, QUALITY_NGRAMS, l2, max_steps=100))
+        drawn = voted.distinct().orderBy("text_hash").limit(max_rows)
+        labelled = sized_for_join(settle(drawn.selectExpr("text_hash", f"{model.posterior_sql('votes')} AS label")))
+        texts = docs.selectExpr(_TEXT_HASH, f"{CONTENT} AS content").join(labelled, "text_hash")
+        examples = settle(texts.select("content", "label").distinct())
+        return cls(model, fit_scorer(examples, QUALITY_NGRAMS, l2))
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add quality_score (0 to 1) and kept. A null text, or one without words, scores 0."""
+        """Add quality_score (0 to 1) and kept, which a score equal to the threshold makes true.
+
+        A null text, or one without words, scores 0.
+        """
         score = F.when(F.col("text").rlike(WORD_PATTERN), self.scorer.probability()).otherwise(0.0)
         return docs.withColumn("quality_score", score).withColumn("kept", F.col("quality_score") >= threshold)

@@ -10,8 +10,8 @@ from hearthwatt.llm import toxicity
 from hearthwatt.llm.linear import training_examples
 from hearthwatt.llm.quality_rules import REPORTED_SIGNALS, QualityRules
 from hearthwatt.llm.weak_quality import ABSTAIN, LabelModel, WeakQualityClassifier
-from tests.llm import brute_force
-from tests.llm.corpora import INSULTS, LABELS, in_id_order, insulting, junk, prose
+from tests.llm import brute_force, plain_classifiers
+from tests.llm.corpora import DOCUMENTS, INSULTS, LABELS, in_id_order, insulting, junk, prose
 
 UNSEEN = range(1000, 1030)
 
@@ -28,12 +28,25 @@ def test_toxicity_is_recognised_in_unseen_texts_of_any_length(documents, toxicit
 def test_log_count_ratios_by_hand(table):
     # " ab " and " cd " have three n-grams each, so the classes hold a quarter and three quarters of all.
     examples = table("content binary, label double", [(b"ab", 1)] * 10 + [(b"cd", 0)] * 30)
-    features = toxicity.log_count_ratios(examples, max_features=100)
+    features = toxicity.log_count_ratios(examples)
     assert_allclose(features.ratios, [np.log(10 / 0.25 + 1)] * 3)
     assert_allclose(features.vector(b"AB  cd ab")[1], 2 * features.ratios)
     assert_allclose(features.vector(b"ab " * 50)[1], 3 * features.ratios)
 
 
+def test_every_significant_ngram_becomes_a_feature(table):
+    rng = np.random.default_rng(0)
+    insults = [" ".join(map("".join, rng.choice(list("abcdefghijklm"), (100, 8)))).encode() for _ in range(8)]
+    rows = [(text, 1) for text in insults] * 12 + [(text.hex().encode(), 0) for text in insults] * 40
+    assert toxicity.log_count_ratios(table("content binary, label double", rows)).size > 12_000
+
+
+def test_an_id_of_several_texts_teaches_nothing_but_repeated_rows_do(table):
+    docs = table("doc_id bigint, text string", [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, None), (None, "d")])
+    labels = table(LABELS, [(1, 0, 1), (2, 0, 1), (2, 0, 1), (3, 0, 0), (None, 0, 1)])
+    assert sorted(training_examples(docs, labels, "toxic", 50).collect()) == [(b"", 0), (b"c", 1)]
+
+
 def test_the_training_sample_is_bounded_repeatable_and_counts_copies_once(table, documents, labelled_corpus):
     docs, labels = labelled_corpus
     one, other = (sorted(training_examples(d, labels, "toxic", 50).collect()) for d in (docs, docs.repartition(3)))
@@ -106,3 +119,45 @@ def test_weak_labels_teach_to_keep_prose_of_any_length_and_to_drop_junk(document
 def test_weak_labels_keep_a_corpus_that_is_all_clean_and_cope_with_none(documents):
     for docs in (documents(map(prose, range(60))), documents([])):
         assert WeakQualityClassifier.fit(docs).classify(docs).where("NOT kept").isEmpty()
+
+
+def test_null_and_repeated_ids_do_not_change_what_weak_labels_teach(table, documents, labelled_corpus, weak_classifier):
+    rows = [(row.doc_id % 2 or None, *row[1:]) for row in labelled_corpus[0].collect()]
+    unseen = documents([*map(prose, UNSEEN), *map(junk, UNSEEN)])
+    classifiers = weak_classifier, WeakQualityClassifier.fit(table(DOCUMENTS, rows))
+    expected, scores = ([row.quality_score for row in in_id_order(own.classify(unseen))] for own in classifiers)
+    assert_allclose(scores, expected, atol=1e-3)
+
+
+@pytest.fixture(scope="module")
+def exam() -> list[str]:
+    """Unseen texts, with mixtures on which the models are unsure."""
+    mixtures = [f"{prose(n, 8 * (n % 30))} {' '.join(junk(n).split()[:40])} {INSULTS[n % 3]}" for n in UNSEEN]
+    return [*map(prose, UNSEEN), *map(junk, UNSEEN), *map(insulting, UNSEEN), *mixtures]
+
+
+@pytest.fixture(scope="module")
+def labelled_texts(labelled_corpus) -> list:
+    docs, labels = labelled_corpus
+    return docs.join(labels.dropna(), "doc_id").collect()
+
+
+def test_toxicity_scores_equal_those_of_plain_numpy(documents, toxicity_scorer, labelled_texts, exam):
+    scores = [row.toxicity for row in in_id_order(toxicity.score_toxicity(documents(exam), toxicity_scorer))]
+    expected = plain_classifiers.toxicity({row.text: row.toxic for row in labelled_texts}, exam)
+    assert_allclose(scores, expected, atol=0.01)
+    assert toxicity.score_toxicity(documents(exam[:1]), toxicity_scorer, threshold=scores[0]).first().is_toxic
+
+
+def test_quality_probabilities_equal_those_of_plain_numpy(documents, quality_rules, labelled_texts, exam):
+    scores = [row.quality_probability for row in in_id_order(quality_rules.judge(documents(exam)))]
+    expected = plain_classifiers.calibrated_quality({row.text: row.quality for row in labelled_texts}, exam)
+    assert_allclose(scores, expected, atol=0.01)
+    assert replace(quality_rules, min_probability=scores[0]).judge(documents(exam[:1])).first().kept
+
+
+def test_weak_label_scores_equal_those_of_plain_numpy(documents, weak_classifier, labelled_corpus, exam):
+    scores = [row.quality_score for row in in_id_order(weak_classifier.classify(documents(exam)))]
+    expected = plain_classifiers.weak_quality([row.text for row in labelled_corpus[0].collect()], exam)
+    assert_allclose(scores, expected, atol=0.01)
+    assert weak_classifier.classify(documents(exam[:1]), threshold=scores[0]).first().kept
