@@ -1,6 +1,7 @@
-"""Preparing a text corpus for training language models: filtering, deduplication, scans and mixing.
+"""Preparing a text corpus for training language models: filtering, deduplication, scans, mixing and encoding.
 
-Operators take a table with an integer `doc_id` and a `text`, and return its rows with more columns. For all of them:
+Operators on documents take a table with an integer `doc_id` and a `text`, and return its rows with more columns.
+Unless one says otherwise:
 
 - Every input row gives one output row, in no particular order. An empty table gives an empty table.
 - A null text counts as an empty one. Texts are always read whole.

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.sql import literal, named
@@ -47,7 +47,10 @@ def _draw(seed: int) -> str:
 
 @dataclass(frozen=True)
 class MixPlan:
-    """`thresholds` has one row per budget and source: source_size, target, whole epochs and the hash threshold."""
+    """`thresholds` has one row per budget and source: source_size, target, whole epochs and the hash threshold.
+
+    Repeated rows share their hash. Where the threshold falls among them, `n_tied` tells how many of them are taken.
+    """
 
     thresholds: DataFrame
     budgets: tuple[float, ...]
@@ -68,7 +71,7 @@ class MixPlan:
 
         `size` is a SQL expression for a document's tokens. Sources share a budget by weight, but none gives more
         than `max_epochs` times its size; what it cannot give is shared among the others. A source then misses
-        its target by at most half a document, where repeated rows count as one document. Null is a source too.
+        its target by at most half a document. Null is a source too.
         """
         rows = settle(docs.selectExpr("source", f"{_ORIGIN} AS origin", f"{_draw(seed)} AS draw", f"{size} AS size"))
         sizes = rows.groupBy("source", "origin").agg(*named(source_size="coalesce(sum(size), 0)"))
@@ -79,28 +82,47 @@ class MixPlan:
         return cls(settle(thresholds), budgets, size, seed)
 
     def assign(self, docs: DataFrame, budget: float) -> DataFrame:
-        """Add size, source_size, target (of the source) and copies: how often the mix takes the row."""
+        """Add size, source_size, target (of the source) and copies: how often the mix takes the row.
+
+        Repeated rows get the same number, unless their source's target is met in the midst of them.
+        """
         if budget not in self.budgets:
             raise ValueError(f"The plan has the budgets {self.budgets}, not {budget}.")
         key, name = unused_name(docs, "origin"), unused_name(docs, "plan")
         plans = self.thresholds.where(F.col("budget") == budget).select(
-            F.col("origin").alias(key), F.struct("source_size", "target", "epochs", "threshold").alias(name)
+            F.col("origin").alias(key), F.struct("source_size", "target", "epochs", "threshold", "n_tied").alias(name)
         )
-        plan = F.col(name)
+        plan, draw, turn = F.col(name), F.expr(_draw(self.seed)), unused_name(docs, "turn")
+        planned = docs.join(sized_for_join(plans), F.expr(_ORIGIN) == F.col(key), "left")
+        once_more = draw < plan.threshold
+        if not plans.where(plan.n_tied > 0).isEmpty():
+            is_tied = draw.eqNullSafe(plan.threshold)
+            tied = _numbered(planned.where(is_tied), key, turn)
+            planned = planned.where(~is_tied).unionByName(tied, allowMissingColumns=True)
+            once_more = F.coalesce(F.col(turn) <= plan.n_tied, once_more)
         added = {
             "size": F.expr(self.size),
             "source_size": plan.source_size,
             "target": plan.target,
-            "copies": F.coalesce(plan.epochs + (F.expr(_draw(self.seed)) < plan.threshold).cast("int"), F.lit(0)),
+            "copies": F.coalesce(plan.epochs + once_more.cast("int"), F.lit(0)),
         }
-        planned = docs.join(sized_for_join(plans), F.expr(_ORIGIN) == F.col(key), "left")
-        return planned.withColumns(added).drop(key, name)
+        return planned.withColumns(added).drop(key, name, turn)
 
     def mix(self, docs: DataFrame, budget: float) -> DataFrame:
         """The rows of `assign` as often as they are taken, with their `epoch` from 1 on."""
         return self.assign(docs, budget).where("copies > 0").withColumn("epoch", F.expr("explode(sequence(1, copies))"))
 
 
+def _numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Number the rows of each group from 1. A task numbers no more of a group than one partition held."""
+    part = unused_name(rows, "partition")
+    placed = settle(rows.withColumn(part, F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(group).orderBy(part)) - F.col("count")
+    offsets = placed.groupBy(group, part).count().select(group, part, before.alias(name))
+    within = F.row_number().over(Window.partitionBy(group, part).orderBy(part))
+    return placed.join(offsets, [group, part]).withColumn(name, F.col(name) + within).drop(part)
+
+
 def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not exhausted make up the budget."""
     most, rate = f"{max_epochs} * source_size", 0.0
@@ -132,11 +154,12 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
         inside = placed.join(undecided, ["origin", "bucket"])
         finer = named(bucket=f"shiftright(draw, {shift - _BUCKET_BITS})")
         histogram = inside.groupBy("budget", "origin", "lacking", *finer).agg(
-            *named(words="sum(size)", lowest="min(draw)", highest="max(draw)")
+            *named(words="sum(size)", n_rows="count(*)", lowest="min(draw)", highest="max(draw)")
         )
         before = "sum(words) OVER (PARTITION BY budget, origin ORDER BY bucket) - words"
         reached = histogram.withColumn("lacking", F.expr(f"lacking - ({before})"))
         boundaries = settle(reached.where("lacking >= 0 AND lacking < words"))
         if boundaries.where("lowest < highest").isEmpty():
             break
-    return boundaries.selectExpr("budget", "origin", "lowest + int(2 * lacking >= words) AS threshold")
+    wanted = boundaries.selectExpr("*", "bigint(rint(n_rows * lacking / words)) AS n")
+    return wanted.selectExpr("budget", "origin", "lowest + n DIV n_rows AS threshold", "n % n_rows AS n_tied")

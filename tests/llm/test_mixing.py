@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from hearthwatt.llm.frames import settle
 from hearthwatt.llm.mixing import MixPlan, fixed_weights, repeating_weights
 from tests.llm import brute_force
 
@@ -62,3 +63,11 @@ def test_fixed_weights_leave_out_unnamed_sources_and_sizes_may_be_given(table):
     assert dict(plan.mix(docs, 0.5).groupBy("source").sum("size").collect()) == {"a": 50, None: 100}
     with pytest.raises(ValueError, match="budgets"):
         plan.assign(docs, 0.7)
+
+
+def test_a_target_among_repeated_rows_takes_as_many_of_them_as_it_needs(table):
+    rows = [(1, "w " * 10, "a")] * 1000 + [(None, "w " * 10, None)] * 1000
+    docs = settle(table(SOURCED, rows).repartition(6))
+    plan = MixPlan.fit(docs, fixed_weights({"a": 1, None: 4}), [0.3, 1.5], max_epochs=2)
+    taken = [dict(plan.mix(docs, budget).groupBy("source").sum("size").collect()) for budget in (0.3, 1.5)]
+    assert taken == [{"a": 1200, None: 4800}, {"a": 10_000, None: 20_000}]
