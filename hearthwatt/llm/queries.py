@@ -20,7 +20,7 @@ from hearthwatt.llm.token_counts import TokenCountCache, Tokenizer
 from hearthwatt.llm.vector_codes import Codebooks
 from hearthwatt.llm.weak_quality import WeakQualityClassifier
 from hearthwatt.operators.joins import Lookup
-from hearthwatt.session import new_folder
+from hearthwatt.session import new_folder, only_row
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_VOCABULARY_FILE = "word_bpe_49k.json"
@@ -43,15 +43,20 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, which ones, and how much of the most complete one."""
-    flagged = Decontaminator(read_benchmark(spark, data_dir)).flag(read_documents(spark, data_dir))
-    return flagged.selectExpr(
+    """Whether each document holds a benchmark item, which ones, and how much of the most complete one.
+
+    `n_short_items` counts the items that are too short to be recognised within a longer text.
+    """
+    decontaminator = Decontaminator(read_benchmark(spark, data_dir))
+    (n_short,) = only_row(decontaminator.searches(), "count_if(searched IS NULL OR searched = 'whole text')")
+    return decontaminator.flag(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "contaminated",
         "bigint(size(leaks)) AS n_items",
         "coalesce(array_max(leaks.share), 0D) AS max_share",
         "exists(leaks, leak -> leak.reparameterised) AS reparameterised",
         "array_join(cast(leaks.item_id AS array<string>), ',') AS items",
+        f"{n_short}L AS n_short_items",
     )
 
 
@@ -63,10 +68,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "toxicity AS score", "int(is_toxic) AS predicted")
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's bytes and tokens, and whether it overflows the context. Each run fills a cache of its own."""
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_folder: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows the context.
+
+    Runs that share a `cache_folder` encode only texts that none of them has seen. Without it, a new cache is filled.
+    """
     tokenizer = Tokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    cache = TokenCountCache(new_folder(spark, "token-counts"), tokenizer)
+    cache = TokenCountCache(cache_folder or new_folder(spark, "token-counts"), tokenizer)
     counted = cache.count_tokens(read_documents(spark, data_dir))
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
@@ -114,7 +124,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document declares, and how complete its best notice is."""
+    """The licenses that each document declares, and how complete its best notice is.
+
+    A license without a version, such as GPL, means that the text gives none or an unknown one.
+    """
     scanned = LicenseScanner().scan(read_documents(spark, data_dir))
     return scanned.selectExpr(
         "doc_id",

@@ -9,8 +9,6 @@ from importlib.metadata import version
 from pathlib import Path
 
 import pyarrow as pa
-import sentencepiece
-import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.functions.sql import aliased, named
@@ -51,8 +49,12 @@ class Tokenizer:
     def counter(self) -> Callable[[bytes], int]:
         """Counts the tokens of a whole text, without begin or end tokens, truncation or padding."""
         if self.library == "sentencepiece":
+            import sentencepiece
+
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.vocabulary)
             return lambda content: len(processor.encode(content))
+        import tokenizers
+
         encoder = tokenizers.Tokenizer.from_buffer(self.vocabulary)
         encoder.no_truncation()
         encoder.no_padding()

@@ -2,10 +2,12 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from functools import cache
 
 import pandas as pd
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from hearthwatt.llm import queries
@@ -58,6 +60,17 @@ def test_token_counts(run, docs, tokenizer_dir):
     result = run(queries.token_counts)
     assert list(result.n_bytes) == [len(text.encode()) for text in docs.text]
     assert (result.over_limit == (result.n_tokens > 4096)).all() and result.over_limit.any()
+    library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_dir / queries.VOCABULARY_FILE))
+    assert list(result.n_tokens) == list(map(len, library.encode(list(docs.text))))
+
+
+def test_token_counts_from_a_shared_cache_encode_nothing_twice(spark, data_root, tokenizer_dir, tmp_path, monkeypatch):
+    def counts() -> list:
+        return sorted(queries.token_counts(spark, str(data_root / "sf0.001"), cache_folder=str(tmp_path)).collect())
+
+    first = counts()
+    monkeypatch.delattr(queries.TokenCountCache, "_encode")
+    assert counts() == first
 
 
 def test_repeated_spans(spark, data_root):
@@ -132,4 +145,14 @@ def test_stages_on_odd_rows_and_on_none(spark, table, labelled_corpus, tmp_path)
         kept = stage(spark, odd, str(tmp_path))
         assert kept.dtypes == odd.dtypes and len(kept.collect()) == n_kept
         assert stage(spark, odd.limit(0), str(tmp_path)).collect() == []
-    assert mix(spark, odd, str(tmp_path)).collect() and mix(spark, odd.limit(0), str(tmp_path)).collect() == []
+    assert mix(spark, odd.limit(0), str(tmp_path)).collect() == []
+
+    # The small sources are exhausted after two epochs, and the very long text is nearer its target once than twice.
+    mixed = mix(spark, odd, str(tmp_path))
+    assert mixed.columns == [*odd.columns, "source_size", "target", "copies", "epoch"]
+    expected = [
+        (*(row.asDict() | {"size": len(brute_force.words(row.text))}).values(), epoch)
+        for row in odd.collect()
+        for epoch in ([1] if row.doc_id == 9 else [1, 2])
+    ]
+    assert Counter(mixed.drop("source_size", "target", "copies").collect()) == Counter(expected)
