@@ -1,7 +1,8 @@
 """From raw documents to a training mix: quality, near duplicates, benchmark leaks, secrets, source weights.
 
 Every stage takes (spark, docs, data_dir) and sees all that the stage before it kept. Empty tables pass through
-all stages, and so do columns that a stage does not know.
+all stages, and so do columns that a stage does not name. Every stage reads each text to its end, however long.
+Ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -38,7 +39,10 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each row as often as the mix takes it, with its epoch. Null is a source of its own."""
+    """Give each row as often as the mix takes it. Null is a source of its own, and repeated rows each count.
+
+    Adds size (words), source_size, target, copies and epoch, in place of any columns that have those names.
+    """
     return production_mix(docs).mix(docs, MIX_BUDGET)
 
 
