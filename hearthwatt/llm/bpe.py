@@ -1,40 +1,39 @@
 """Byte-pair encoding and decoding as joins: words to their ids, and ids to their pieces.
 
 No merge crosses the end of a word, so Spark splits the texts, each distinct word is encoded once, and its ids are
-joined back by position. The frequent words are broadcast, and only occurrences of the others are shuffled.
-Rows that a broadcast join has kept in order are put together again within their task, so no token is ever
-shuffled as a row of its own.
+joined back by position. Rare words meet their ids in a shuffle. The frequent words and the pieces are broadcast and
+hash-joined to whole Arrow batches, so that their occurrences, which are nearly all, never become rows.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthwatt.functions.sql import named
-from hearthwatt.llm.arrays import each_value
+from hearthwatt.llm.arrays import each_value, starts_run
 from hearthwatt.llm.corpus import TEXT
 from hearthwatt.llm.frames import ROW_KEY, attach, hashed_for_join, scratch_table, settle, unused_name
-from hearthwatt.session import small_table
 
-# Words end before white space, and plain letters also before punctuation, which spares the table its variants.
 # A vocabulary that encodes white space finds it at the start of the next word.
-_BARE_WORD = r"[A-Za-z]++(?![^\s.,;:!?])|\S++"
-_SPACED_WORD = rf"(?U)\s*+(?:{_BARE_WORD})|\s++"
+_SPACED_WORD = r"(?U)\s*+\S++|\s++"
 
-# About the room that a row of the word table takes in a broadcast.
-_ENTRY_BYTES = "64 + octet_length(word) + 4 * size(ids)"
+# The room that a word takes in the broadcast, and its count rounded down to three significant bits.
+_ENTRY_BYTES = "8 + octet_length(word) + 4 * size(ids)"
+_LEVEL = "n & shiftleft(-1L, greatest(length(bin(n)) - 3, 0))"
+
+_ITEMS_AT_ONCE = 1 << 18
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others in order from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -59,7 +58,7 @@ class BpeCodec:
     """
 
     definition: bytes = field(repr=False)
-    max_broadcast_bytes: int = 32 << 20
+    max_broadcast_bytes: int = 24 << 20
 
     @classmethod
     def from_file(cls, path: str | Path, **options) -> BpeCodec:
@@ -94,132 +93,136 @@ class BpeCodec:
         counts = docs.select(F.explode(self._words()).alias("word")).groupBy("word").agg(*named(n="count(*)"))
         return counts.withColumn("ids", encode_words("word"))
 
-    def piece_table(self, spark: SparkSession) -> DataFrame:
+    def piece_table(self) -> pa.Table:
         """Every `id` of the vocabulary, and the bytes of its `piece` as they appear in a decoded text."""
-        added = self._tokenizer.get_added_tokens_decoder()
+        added, ids = self._tokenizer.get_added_tokens_decoder(), self._tokenizer.get_vocab()
 
-        def spelt(token: str, number: int) -> bytes:
-            is_literal = number in added or not self._keeps_spaces
+        def spelt(token: str) -> bytes:
+            is_literal = ids[token] in added or not self._keeps_spaces
             return token.encode() if is_literal else token.translate(_STAND_INS).encode("latin-1")
 
-        pieces = [(number, spelt(token, number)) for token, number in self._tokenizer.get_vocab().items()]
-        return small_table(spark, pieces, "id int, piece binary")
+        return pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": list(map(spelt, ids))})
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add token_ids, and the same as packed_ids: little-endian 32-bit integers, as training loaders read them.
 
         Null and empty texts have no tokens, and invalid UTF-8 counts as replacement characters.
+        A text is shuffled only if the caller keeps it; its words travel as their ranks.
         """
-        rare = unused_name(docs, "rare")
         with scratch_table(self.word_table(docs), "words") as table:
-            min_count = self._least_broadcast_count(table)
-            frequent = F.broadcast(settle(table.where(f"n >= {min_count}").selectExpr("word AS item", "ids AS value")))
-            if min_count > 1:
-                found = settle(self._rare_ids(docs, frequent, table.where(f"n < {min_count}")))
-                prepared = attach(docs, hashed_for_join(found), lambda row: {rare: row})
-            else:
-                prepared = docs.withColumn(rare, F.lit(None).cast("struct<sizes: array<int>, ids: array<int>>"))
+            is_frequent = F.col("n") >= self._least_broadcast_count(table)
+            by_rank = table.where(is_frequent).toArrow().sort_by([("n", "descending")]).select(["word", "ids"])
+            frequent = docs.sparkSession.sparkContext.broadcast(by_rank)
+            matched = _matched_words(self._words(), frequent)
+            rare_ids = _rare_ids(docs, matched.rare_words, table.where(~is_frequent))
+
+        name = unused_name(docs, "ranks")
 
-        def concatenate(rows: pa.StructArray, words: pa.ListArray) -> list[pa.Array]:
-            ids = _flattened(_filled(words, rows.field(rare).drop_null()))
-            return [ids, _packed(ids)]
+        def results(rare: Column) -> dict[str, Column]:
+            ids = _ids_by_position(F.struct(F.col(name), rare.sizes, rare.ids), frequent)
+            return {"token_ids": ids.listed, "packed_ids": ids.packed}
 
-        joined = _spread(prepared, self._words()).join(frequent, "item", "left")
-        return _gathered(joined, concatenate, "token_ids array<int>, packed_ids binary").drop(rare)
+        return attach(docs.withColumn(name, matched.ranks), hashed_for_join(rare_ids), results).drop(name)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add decoded: the text of `token_ids`, special tokens included.
 
         Null and unknown ids are skipped, and a null or empty list gives an empty text.
         """
-        separator = b"" if self._keeps_spaces else b" "
+        pieces, separator = self.piece_table(), b"" if self._keeps_spaces else b" "
 
-        def concatenate(_: pa.StructArray, pieces: pa.ListArray) -> list[pa.Array]:
-            return [pc.binary_join(pieces, separator)]
+        @F.arrow_udf("binary")
+        def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for texts in _slices(batch, _lengths(batch)):
+                    rows = pc.index_in(texts.flatten(), pieces["id"])
+                    n_known = _offsets(rows.is_valid().to_numpy(zero_copy_only=False))
+                    found = pieces["piece"].take(rows.drop_null()).combine_chunks()
+                    yield pc.binary_join(pa.ListArray.from_arrays(n_known[_offsets(_lengths(texts))], found), separator)
 
-        # The pieces are no larger than the definition, which every encoding task holds anyway.
-        pieces = F.broadcast(self.piece_table(encoded.sparkSession).toDF("item", "value"))
-        joined = _spread(encoded, F.col("token_ids")).join(pieces, "item", "left")
-        gathered = _gathered(joined.where("row IS NOT NULL OR value IS NOT NULL"), concatenate, "decoded binary")
-        return gathered.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+        return encoded.withColumn("decoded", F.make_valid_utf8(join_pieces("token_ids").cast("string")))
 
     def _words(self) -> Column:
-        pattern = _SPACED_WORD if self._keeps_spaces else _BARE_WORD
-        return F.regexp_extract_all(F.make_valid_utf8(F.expr(TEXT)), F.lit(pattern), 0)
+        text = F.make_valid_utf8(F.expr(TEXT))
+        if self._keeps_spaces:
+            return F.regexp_extract_all(text, F.lit(_SPACED_WORD), 0)
+        # Splitting at a single character needs no regular expression. Rarer white space is left to the tokenizer.
+        return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
 
     def _least_broadcast_count(self, table: DataFrame) -> int:
         """The words that occur at least this often fit the broadcast.
 
-        So no shuffled word is a hot key: a whole broadcast's worth of other words is at least half as frequent.
+        So no shuffled word is a hot key: a whole broadcast's worth of other words is nearly as frequent or more.
         """
-        levels = table.groupBy(*named(level="length(bin(n))")).agg(*named(n_bytes=f"sum({_ENTRY_BYTES})"))
+        levels = table.groupBy(*named(level=_LEVEL)).agg(*named(n_bytes=f"sum({_ENTRY_BYTES})"))
         sizes = dict(sorted(levels.collect(), reverse=True))
         totals = zip(sizes, accumulate(sizes.values()), strict=True)
-        return 2 ** next((level for level, total in totals if total > self.max_broadcast_bytes), 0)
-
-    def _rare_ids(self, docs: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
-        """Per `key`, the `ids` of the text's rare words one after the other by position, and the words' `sizes`."""
-        keyed = docs.select(F.inline(F.array(F.struct(F.expr(ROW_KEY).alias("key"), self._words().alias("words")))))
-        placed = keyed.selectExpr("key", "posexplode_outer(words) AS (position, item)")
-        missing = placed.join(frequent, "item", "left_anti").withColumnRenamed("item", "word")
-        found = missing.join(hashed_for_join(rare), "word")
-        in_order = found.groupBy("key").agg(*named(ids="sort_array(collect_set(struct(position, ids))).ids"))
-        return in_order.selectExpr("key", "transform(ids, own -> size(own)) AS sizes", "flatten(ids) AS ids")
-
-
-def _spread(rows: DataFrame, items: Column) -> DataFrame:
-    """For each of the rows a head that carries it as `row`, followed by one row per `item` of its array."""
-    halves = rows.select(F.stack(F.lit(2), F.struct("*"), F.lit(None), F.lit(None), items).alias("row", "items"))
-    return halves.where("row IS NOT NULL OR size(items) > 0").selectExpr("row", "explode_outer(items) AS item")
-
-
-def _gathered(
-    joined: DataFrame, combine: Callable[[pa.StructArray, pa.ListArray], list[pa.Array]], added: str
-) -> DataFrame:
-    """Undo `_spread` once every item has a `value`: the rows, with the `added` columns `combine(rows, values)`."""
-    fields = StructType.fromDDL(added)
-    names = ["row", *fields.names]
-
-    def combined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        is_head = np.concatenate([batch["row"].is_valid().to_numpy(zero_copy_only=False) for batch in batches])
-        rows = pa.concat_arrays([batch["row"].drop_null() for batch in batches])
-        values = pa.concat_arrays([batch["value"] for batch in batches]).filter(~is_head)
-        offsets = np.append(np.flatnonzero(is_head) - np.arange(len(rows)), len(values)).astype(np.int32)
-        return pa.record_batch([rows, *combine(rows, pa.ListArray.from_arrays(offsets, values))], names)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The items of the last row of a batch may go on in the next one, so that row waits."""
-        waiting = []
+        return min((level for level, total in totals if total <= self.max_broadcast_bytes), default=2**63 - 1)
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
+
+
+def _slices(batch: pa.Array, n_items: np.ndarray) -> Iterator[pa.Array]:
+    """The batch in stretches of about `_ITEMS_AT_ONCE` items, or of one longer text, to keep working arrays small."""
+    starts = np.flatnonzero(starts_run(n_items.cumsum() // _ITEMS_AT_ONCE))
+    return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
+def _matched_words(words: Column, frequent: Broadcast) -> Column:
+    """The `ranks` of a text's words among the frequent ones, from 1, and the `rare_words`, whose rank is 0.
+
+    The ranks are laid out byte by byte, all low bytes first, which a shuffle compresses to half the text's size.
+    """
+
+    @F.arrow_udf("ranks binary, rare_words array<string>")
+    def match_words(texts: pa.Array) -> pa.Array:
+        words, offsets = texts.flatten(), _offsets(_lengths(texts))
+        ranks = (pc.index_in(words, frequent.value["word"]).fill_null(-1).to_numpy() + 1).astype("<i4", copy=False)
+        planes, is_rare = ranks.view(np.uint8).reshape(-1, 4).T, ranks == 0
+        packed = pa.array((planes[:, start:stop].tobytes() for start, stop in pairwise(offsets)), pa.binary())
+        rare = pa.ListArray.from_arrays(_offsets(is_rare)[offsets], words.filter(is_rare))
+        return pa.StructArray.from_arrays([packed, rare], ["ranks", "rare_words"])
+
+    return match_words(words)
+
+
+def _rare_ids(docs: DataFrame, rare_words: Column, table: DataFrame) -> DataFrame:
+    """Per `key`, the `ids` of the text's rare words one after the other by position, and the words' `sizes`."""
+    placed = docs.select(F.expr(ROW_KEY).alias("key"), rare_words.alias("words"))
+    occurrences = placed.selectExpr("key", "posexplode_outer(words) AS (position, word)")
+    joined = occurrences.join(hashed_for_join(table), "word").select("key", "position", "ids")
+    with scratch_table(joined, "rare-words") as found:
+        gathered = named(ids="sort_array(collect_set(struct(position, ids))).ids")
+        in_order = found.repartition("key").groupBy("key").agg(*gathered)
+        return settle(in_order.selectExpr("key", "transform(ids, own -> size(own)) AS sizes", "flatten(ids) AS ids"))
+
+
+def _ids_by_position(words: Column, frequent: Broadcast) -> Column:
+    """A text's ids, `listed` and `packed`, from a struct of its words' ranks and its rare words' sizes and ids."""
+
+    @F.arrow_udf("listed array<int>, packed binary")
+    def place_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = frequent.value["ids"].combine_chunks()
         for batch in batches:
-            if len(heads := pc.indices_nonzero(batch["row"].is_valid())):
-                last_head = heads[-1].as_py()
-                if waiting or last_head:
-                    yield combined([*waiting, batch[:last_head]])
-                waiting, batch = [], batch[last_head:]
-            waiting.append(batch)
-        if waiting:
-            yield combined(waiting)
-
-    carried = joined.schema["row"]
-    rows = joined.select("row", "value").mapInArrow(gather, StructType([carried, *fields]))
-    kept = [F.col("row")[name].alias(name) for name in carried.dataType.names if name.lower() not in fields.names]
-    return rows.select(*kept, *fields.names)
-
-
-def _filled(words: pa.ListArray, rare: pa.StructArray) -> pa.ListArray:
-    """Lists of words' ids in which the positions that the broadcast left null have the `rare` words' ids, in turn."""
-    known = words.values
-    sizes, ids = (pc.list_flatten(part) for part in rare.flatten())
-    others = pa.ListArray.from_arrays(np.append(0, sizes.to_numpy().cumsum()).astype(np.int32), ids, known.type)
-    sources = np.arange(len(known))
-    sources[known.is_null().to_numpy(zero_copy_only=False)] = len(known) + np.arange(len(others))
-    return pa.ListArray.from_arrays(words.offsets, pa.concat_arrays([known, others]).take(sources))
-
-
-def _flattened(nested: pa.ListArray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(nested.values.offsets.take(nested.offsets), nested.values.values)
-
-
-def _packed(ids: pa.ListArray) -> pa.BinaryArray:
-    buffers = [None, pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy().astype("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+            packed_ranks, sizes, rare_ids = batch.flatten()
+            rare = pa.ListArray.from_arrays(_offsets(sizes.flatten().to_numpy()), rare_ids.flatten(), known.type)
+            table, next_rare = pa.concat_arrays([known, rare]), len(known)
+            for texts in _slices(packed_ranks, pc.binary_length(packed_ranks).to_numpy() // 4):
+                planes = [np.frombuffer(own, np.uint8).reshape(4, -1) for own in each_value(texts)]
+                rows = np.hstack(planes).T.copy().view("<i4").ravel() - 1
+                holes = np.flatnonzero(rows < 0)
+                rows[holes], next_rare = next_rare + np.arange(len(holes)), next_rare + len(holes)
+                found = table.take(rows)
+                offsets = found.offsets.to_numpy()[_offsets(np.array([own.shape[1] for own in planes]))]
+                buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(found.values.to_numpy().astype("<u4"))]
+                packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+                listed = pa.ListArray.from_arrays(offsets, found.values)
+                yield pa.StructArray.from_arrays([listed, packed], ["listed", "packed"])
+
+    return place_ids(words)
