@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions.sql import literal, named
 from hearthwatt.llm.arrays import scramble, starts_run
+from hearthwatt.llm.frames import unused_name
 from hearthwatt.models.passes import as_matrix
 from hearthwatt.sources import files
 
 _MAX_ENTRIES = 256
 _CACHE_BYTES = 32 << 20
 _CELLS_AT_ONCE = 512
+_RESULTS = ["code", "error"]
 
 
 class CellCache:
@@ -147,10 +149,11 @@ class Codebooks:
                     indices, distances = np.stack(list(map(CellCache.nearest, caches, parts)), axis=2)
                     codes[is_usable], errors[is_usable] = indices, distances.sum(axis=1)
                 fields = [pa.array(list(map(bytes, codes)), pa.binary()), errors]
-                yield pa.StructArray.from_arrays(fields, ["code", "error"], mask=pa.array(~is_usable))
+                yield pa.StructArray.from_arrays(fields, _RESULTS, mask=pa.array(~is_usable))
 
         found = nearest_entries(F.when(F.expr(_is_usable(n_parts * width, self.scale)), F.col("embedding")))
-        return vectors.withColumns({"code": found.code, "error": found.error})
+        name = unused_name(vectors, "found")
+        return vectors.withColumn(name, found).withColumns({own: F.col(name)[own] for own in _RESULTS}).drop(name)
 
     def decode(self, coded: DataFrame) -> DataFrame:
         """Add approximation: the vector that `code` stands for, in the original units. Null if there is no code."""
