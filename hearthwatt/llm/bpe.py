@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.sql import named
@@ -33,7 +33,9 @@ _SPACED_WORD = r"(?U)\s*+\S++|\s++"
 _ENTRY_BYTES = "8 + octet_length(word) + 4 * size(ids)"
 _LEVEL = "n & shiftleft(-1L, greatest(length(bin(n)) - 3, 0))"
 
-_ITEMS_AT_ONCE = 1 << 18
+# Working arrays are several times as large as a batch of words or ids, so batches are kept small.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_ITEMS_AT_ONCE = 1 << 17
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others in order from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -49,12 +51,18 @@ def _load(definition: bytes):
     return tokenizer
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 @dataclass(frozen=True)
 class BpeCodec:
     """The `definition` of a tokenizer whose merges stay within words, as the tokenizers library saves it.
 
     Results are the library's for whole texts, without added special tokens, truncation or padding.
     The most frequent words are broadcast as far as they fit `max_broadcast_bytes`; this changes no result.
+    Unless the session limits the bytes of an Arrow batch, encoding and decoding set that limit to 8 MB.
     """
 
     definition: bytes = field(repr=False)
@@ -109,6 +117,7 @@ class BpeCodec:
         Null and empty texts have no tokens, and invalid UTF-8 counts as replacement characters.
         A text is shuffled only if the caller keeps it; its words travel as their ranks.
         """
+        _prefer_small_batches(docs.sparkSession)
         with scratch_table(self.word_table(docs), "words") as table:
             is_frequent = F.col("n") >= self._least_broadcast_count(table)
             by_rank = table.where(is_frequent).toArrow().sort_by([("n", "descending")]).select(["word", "ids"])
@@ -116,19 +125,21 @@ class BpeCodec:
             matched = _matched_words(self._words(), frequent)
             rare_ids = _rare_ids(docs, matched.rare_words, table.where(~is_frequent))
 
-        name = unused_name(docs, "ranks")
+        name = unused_name(docs, "words")
+        own = F.col(name)
 
-        def results(rare: Column) -> dict[str, Column]:
-            ids = _ids_by_position(F.struct(F.col(name), rare.sizes, rare.ids), frequent)
-            return {"token_ids": ids.listed, "packed_ids": ids.packed}
+        def placed(rare: Column) -> dict[str, Column]:
+            return {name: _ids_by_position(F.struct(own, rare.sizes, rare.ids), frequent)}
 
-        return attach(docs.withColumn(name, matched.ranks), hashed_for_join(rare_ids), results).drop(name)
+        joined = attach(docs.withColumn(name, matched.ranks), hashed_for_join(rare_ids), placed)
+        return joined.withColumns({"token_ids": own.listed, "packed_ids": own.packed}).drop(name)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add decoded: the text of `token_ids`, special tokens included.
 
         Null and unknown ids are skipped, and a null or empty list gives an empty text.
         """
+        _prefer_small_batches(encoded.sparkSession)
         pieces, separator = self.piece_table(), b"" if self._keeps_spaces else b" "
 
         @F.arrow_udf("binary")
@@ -174,6 +185,15 @@ def _slices(batch: pa.Array, n_items: np.ndarray) -> Iterator[pa.Array]:
     return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
 
+def _ranks(words: pa.Array, by_rank: pa.ChunkedArray) -> np.ndarray:
+    """A hash join that is built on the distinct words of the batch, which are the smaller side."""
+    coded = words.dictionary_encode()
+    places = pc.index_in(by_rank, coded.dictionary).fill_null(-1).to_numpy()
+    ranks, found = np.zeros(len(coded.dictionary), "<i4"), np.flatnonzero(places >= 0)
+    ranks[places[found]] = found + 1
+    return ranks[coded.indices.to_numpy()]
+
+
 def _matched_words(words: Column, frequent: Broadcast) -> Column:
     """The `ranks` of a text's words among the frequent ones, from 1, and the `rare_words`, whose rank is 0.
 
@@ -183,7 +203,7 @@ def _matched_words(words: Column, frequent: Broadcast) -> Column:
     @F.arrow_udf("ranks binary, rare_words array<string>")
     def match_words(texts: pa.Array) -> pa.Array:
         words, offsets = texts.flatten(), _offsets(_lengths(texts))
-        ranks = (pc.index_in(words, frequent.value["word"]).fill_null(-1).to_numpy() + 1).astype("<i4", copy=False)
+        ranks = _ranks(words, frequent.value["word"])
         planes, is_rare = ranks.view(np.uint8).reshape(-1, 4).T, ranks == 0
         packed = pa.array((planes[:, start:stop].tobytes() for start, stop in pairwise(offsets)), pa.binary())
         rare = pa.ListArray.from_arrays(_offsets(is_rare)[offsets], words.filter(is_rare))
