@@ -10,13 +10,14 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from hearthwatt.functions.sql import literal, named
+from hearthwatt.functions.sql import aliased, literal, named
 from hearthwatt.llm.arrays import each_value
 from hearthwatt.llm.corpus import CONTENT
 from hearthwatt.llm.frames import settle, sized_for_join
@@ -120,10 +121,22 @@ def fit_scorer(examples: DataFrame, features: Features, l2: float) -> LinearScor
     )
     class_size = f"if(label = 1, {literal(n_positive)}, {literal(n_negative)})"
     weighted = shares.where("share > 0.001").selectExpr("features", "label", f"share / {class_size} AS weight")
-    model = LogisticRegression(regParam=l2, weightCol="weight", **_SOLVER).fit(weighted)
+    regression = LogisticRegression(regParam=l2, weightCol="weight", **_SOLVER)
+    model = regression.fit(weighted.union(_ballast(examples.sparkSession, features.size)))
     return LinearScorer(features, model.coefficients.toArray(), model.intercept)
 
 
+def _ballast(spark: SparkSession, n_features: int) -> DataFrame:
+    """Two opposite rows, so far out that they give every feature a deviation near 1, and too light to move a fit.
+
+    MLlib divides each feature by its deviation even when told not to standardise, and adjusts its penalty instead.
+    The penalties of rare and common n-grams would then lie so far apart that hundreds of steps do not converge.
+    """
+    far_out = array_to_vector(F.expr(f"array_repeat((2 * id - 1) * 1e12, {n_features})"))
+    rows = spark.range(2, numPartitions=1).withColumn("features", far_out)
+    return rows.selectExpr("features", *aliased(label="double(id)", weight="1e-24"))
+
+
 def _vectors(examples: DataFrame, features: Features) -> DataFrame:
     vector_type = to_arrow_type(VectorUDT())
 

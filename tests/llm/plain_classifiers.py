@@ -31,7 +31,7 @@ def _logistic_margins(inputs: np.ndarray, ones: np.ndarray, zeros: np.ndarray, l
 
 
 def _balanced_margins(inputs: np.ndarray, labels: np.ndarray, l2: float, asked: np.ndarray) -> np.ndarray:
-    return _logistic_margins(inputs, labels / labels.sum(), (1 - labels) / (1 - labels).sum(), l2, asked)
+    return _logistic_margins(inputs, labels / labels.sum() / 2, (1 - labels) / (1 - labels).sum() / 2, l2, asked)
 
 
 def toxicity(examples: dict[str, int], texts: list[str]) -> np.ndarray:
