@@ -86,13 +86,13 @@ def renderings(texts: DataFrame) -> DataFrame:
 def windows(rendered: DataFrame, widths: str, max_width: int, scope: str) -> DataFrame:
     """Add `width`, `at` and the hash `window` for every run of fixed words that has one of the `widths`.
 
-    The hash covers the words, the types of the slots that follow them within the window, and the expression `scope`.
+    The hash covers the words and the expression `scope`. The slots between them are compared only where it
+    matches, which keeps the code that runs for every token small enough for the JVM to compile.
     """
     sized = rendered.selectExpr("*", f"explode({widths}) AS width").where("width BETWEEN 1 AND size(fixed)")
     placed = sized.selectExpr("*", "explode(sequence(0, size(fixed) - width)) AS at")
-    words = [f"if(width > {i}, codes[fixed[at + {i}]] | {_KIND_BITS}, NULL)" for i in range(max_width)]
-    followers = [f"if(width > {i + 1}, {_symbol(f'codes[fixed[at + {i}] + 1]')}, NULL)" for i in range(max_width - 1)]
-    return placed.selectExpr("*", f"xxhash64(rendering, {scope}, {', '.join([*words, *followers])}) AS window")
+    words = (f"get(codes, get(fixed, at + least({i}, width - 1))) | {_KIND_BITS}" for i in range(max_width))
+    return placed.selectExpr("*", f"xxhash64(rendering, {scope}, {', '.join(words)}) AS window")
 
 
 def with_parts(stretches: DataFrame, tokens: str) -> DataFrame:
