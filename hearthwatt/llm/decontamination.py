@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions.sql import aliased, literal, named, struct_of, with_columns
 from hearthwatt.llm import templates
+from hearthwatt.llm.corpus import TEXT
 from hearthwatt.llm.frames import (
     ROW_KEY,
     attach,
@@ -88,6 +89,11 @@ class Decontaminator:
         searched = rendered.where(f"rendering = {templates.CASELESS}").selectExpr("item_id", f"{how} AS searched")
         return searched.union(items.where("size(codes) = 0").selectExpr("item_id", "NULL"))
 
+    def short_items(self) -> DataFrame:
+        """The distinct items (item_id, text) that have too few tokens to be recognised within a longer text."""
+        n_tokens = f"regexp_count({TEXT}, {literal(templates.TOKEN)})"
+        return self.benchmark.select("item_id", "text").where(f"{n_tokens} < {self.min_item_tokens}").distinct()
+
     def leaks(self, docs: DataFrame) -> DataFrame:
         """One row per document and item that it holds: key, item_id, share, reparameterised, n_items.
 

@@ -20,7 +20,7 @@ from hearthwatt.llm.token_counts import TokenCountCache, Tokenizer
 from hearthwatt.llm.vector_codes import Codebooks
 from hearthwatt.llm.weak_quality import WeakQualityClassifier
 from hearthwatt.operators.joins import Lookup
-from hearthwatt.session import new_folder, only_row
+from hearthwatt.session import new_folder
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_VOCABULARY_FILE = "word_bpe_49k.json"
@@ -48,7 +48,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     `n_short_items` counts the items that are too short to be recognised within a longer text.
     """
     decontaminator = Decontaminator(read_benchmark(spark, data_dir))
-    (n_short,) = only_row(decontaminator.searches(), "count_if(searched IS NULL OR searched = 'whole text')")
     return decontaminator.flag(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "contaminated",
@@ -56,7 +55,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(array_max(leaks.share), 0D) AS max_share",
         "exists(leaks, leak -> leak.reparameterised) AS reparameterised",
         "array_join(cast(leaks.item_id AS array<string>), ',') AS items",
-        f"{n_short}L AS n_short_items",
+        f"{decontaminator.short_items().count()}L AS n_short_items",
     )
 
 

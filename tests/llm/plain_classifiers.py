@@ -38,7 +38,8 @@ def toxicity(examples: dict[str, int], texts: list[str]) -> np.ndarray:
     ngrams, labels = HashedNgrams((3, 4, 5), bits=21, fold_case=True), np.array(list(examples.values()))
     buckets = [ngrams.buckets(text.encode()) for text in [*examples, *texts]]
     seen = np.unique(np.concatenate(buckets))
-    rates = np.array([np.bincount(seen.searchsorted(own), None, len(seen)) / max(1, len(own) / 3000) for own in buckets])
+    counts = np.array([np.bincount(seen.searchsorted(own), minlength=len(seen)) for own in buckets])
+    rates = counts / np.maximum(1, counts.sum(axis=1, keepdims=True) / 3000)
     observed = np.array([labels, 1 - labels]) @ rates[: len(labels)].clip(max=1)
     shares = observed.sum(axis=1, keepdims=True) / observed.sum()
     ratios = np.subtract(*np.log(observed / shares + 1))

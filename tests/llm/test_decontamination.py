@@ -82,6 +82,7 @@ def test_how_each_item_is_searched_and_a_tiny_one_only_as_a_whole_text(table, do
     decontaminator = Decontaminator(table(BENCHMARK, ITEMS))
     expected = dict.fromkeys([1, 2, 7, 8], "template") | {3: "verbatim", 6: "verbatim", 4: "whole text", 5: None}
     assert dict(decontaminator.searches().collect()) == expected
+    assert sorted(decontaminator.short_items().collect()) == [(4, "of the"), (5, None)]
     kept = decontaminator.filter(documents(["Of the!", "of the owl", "of"]))
     assert [row.text for row in in_id_order(kept)] == ["of the owl", "of"]
 

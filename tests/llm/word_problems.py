@@ -24,7 +24,11 @@ _STATEMENTS = [
     "A shop near the harbour VERB GOODS for ${n} and GOODS for ${n}.",
     "After {n} days, {a} VERB {n}% of the GOODS.",
 ]
-_QUESTIONS = ["How many {unit} of GOODS do {a} and {b} have?", "How much GOODS is left for {b}?", "Who VERB more GOODS?"]
+_QUESTIONS = [
+    "How many {unit} of GOODS do {a} and {b} have?",
+    "How much GOODS is left for {b}?",
+    "Who VERB more GOODS?",
+]
 
 
 def _problem(rng: random.Random) -> str:
