@@ -163,7 +163,8 @@ class NeighbourSearch:
 
         def blocked(rows: DataFrame, **blocks: str):
             placed = with_columns(rows.join(F.broadcast(cells), "cell"), **blocks).select("id", "point", *meeting)
-            return placed.repartition(n_tasks, *meeting).groupBy(*meeting)
+            # Both sides descend from the same meters, and Spark can tell their columns apart only if they are new.
+            return placed.toDF(*placed.columns).repartition(n_tasks, *meeting).groupBy(*meeting)
 
         one, every = "pmod(xxhash64(id), {})".format, "explode(sequence(0L, {} - 1))".format
         seeker_blocks = blocked(visits, seeker_block=one("n_seeker_blocks"), member_block=every("n_member_blocks"))
