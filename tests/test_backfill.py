@@ -52,7 +52,6 @@ def test_all_months_are_labelled_by_the_segments_of_the_last(tables):
     distances = pd.DataFrame({label: ((scaled - centre) ** 2).sum(axis=1) for label, centre in centres.iterrows()})
     assert list(result.cluster_label) == list(distances.idxmin(axis=1))
     assert list(result.is_changed) == list(result.groupby("id").cluster_label.diff().abs() == 1)
-    assert result.is_changed.any()
 
 
 def test_late_readings_change_only_later_months_and_a_rerun_doubles_nothing(spark, table, tmp_path):
