@@ -56,6 +56,12 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and each would keep the most that it ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 @dataclass(frozen=True)
 class BpeCodec:
     """The `definition` of a tokenizer whose merges stay within words, as the tokenizers library saves it.
@@ -97,6 +103,8 @@ class BpeCodec:
             for words in batches:
                 ids = (tokenizer.encode(word, add_special_tokens=False).ids for word in each_value(words))
                 yield pa.array(ids, pa.list_(pa.int32()))
+            del tokenizer
+            _release_memory()
 
         counts = docs.select(F.explode(self._words()).alias("word")).groupBy("word").agg(*named(n="count(*)"))
         return counts.withColumn("ids", encode_words("word"))
@@ -150,6 +158,7 @@ class BpeCodec:
                     n_known = _offsets(rows.is_valid().to_numpy(zero_copy_only=False))
                     found = pieces["piece"].take(rows.drop_null()).combine_chunks()
                     yield pc.binary_join(pa.ListArray.from_arrays(n_known[_offsets(_lengths(texts))], found), separator)
+                _release_memory()
 
         return encoded.withColumn("decoded", F.make_valid_utf8(join_pieces("token_ids").cast("string")))
 
@@ -207,6 +216,7 @@ def _matched_words(words: Column, frequent: Broadcast) -> Column:
         planes, is_rare = ranks.view(np.uint8).reshape(-1, 4).T, ranks == 0
         packed = pa.array((planes[:, start:stop].tobytes() for start, stop in pairwise(offsets)), pa.binary())
         rare = pa.ListArray.from_arrays(_offsets(is_rare)[offsets], words.filter(is_rare))
+        _release_memory()
         return pa.StructArray.from_arrays([packed, rare], ["ranks", "rare_words"])
 
     return match_words(words)
@@ -244,5 +254,6 @@ def _ids_by_position(words: Column, frequent: Broadcast) -> Column:
                 packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
                 listed = pa.ListArray.from_arrays(offsets, found.values)
                 yield pa.StructArray.from_arrays([listed, packed], ["listed", "packed"])
+            _release_memory()
 
     return place_ids(words)
