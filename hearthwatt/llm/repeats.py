@@ -22,7 +22,7 @@ from hearthwatt.functions.sql import aliased, named
 from hearthwatt.llm.arrays import each_value, over_windows, starts_run, window_hashes
 from hearthwatt.llm.corpus import CONTENT
 from hearthwatt.llm.expressions import bound
-from hearthwatt.llm.frames import attach, hashed_for_join, salted_join, scratch_table, settle
+from hearthwatt.llm.frames import attach, hashed_for_join, join_wanted, salted_join, scratch_table, settle, spread_join
 from hearthwatt.llm.run_length_index import RunLengthIndex
 from hearthwatt.session import only_row
 
@@ -90,7 +90,8 @@ def _repeated_ranges(strings: DataFrame, window: int, anchor_sizes: Sequence[int
     anchor_size, *longer_sizes = anchor_sizes
     places = _shared_segments(strings, window, anchor_size)
     first_place = "min(struct(major, minor, start, length))"
-    distinct = settle(places.groupBy(*_SEGMENT).agg(*named(copies="sum(copies)", place=first_place)))
+    distinct = settle(places.groupBy(*_SEGMENT).agg(*named(copies="sum(copies)", n_rows="count(*)", place=first_place)))
+    n_places = distinct.select(*_SEGMENT, "n_rows")
     sizes = distinct.groupBy("anchor").agg(*named(n_bytes="sum(place.length)"))
     n_bytes, most_bytes = only_row(sizes, "coalesce(sum(n_bytes), 0)", "coalesce(max(n_bytes), 0)")
 
@@ -107,10 +108,10 @@ def _repeated_ranges(strings: DataFrame, window: int, anchor_sizes: Sequence[int
         found = _long_matches(pieces.where("NOT crowded"), window, n_bytes // shard_bytes + 1)
         if any_crowded:
             recut = pieces.where("crowded").selectExpr("anchor AS major", "digest AS minor", "content", "copies")
-            found = found.union(_repeated_ranges(recut, window, longer_sizes, shard_bytes))
+            found = found.union(settle(_repeated_ranges(recut, window, longer_sizes, shard_bytes)))
         marked = _merged(found).toDF(*_SEGMENT, "ranges")
 
-    placed = salted_join(places, marked, _SEGMENT).selectExpr(*_NAME, "start", "explode(ranges) AS r")
+    placed = spread_join(places, marked, n_places).selectExpr(*_NAME, "start", "explode(ranges) AS r")
     return placed.selectExpr(*_NAME, "start + r.start AS start", "start + r.end AS end")
 
 
@@ -131,9 +132,9 @@ def _shared_segments(strings: DataFrame, window: int, anchor_size: int) -> DataF
                 )
 
     with scratch_table(strings.mapInArrow(cut, _SEGMENTS), "segments") as segments:
-        shared = segments.groupBy("anchor").agg(*named(n="sum(copies * hits)")).where("n > 1").select("anchor")
-        # Both sides are plain shuffles, so adaptive execution splits the rows of a hot anchor.
-        return settle(segments.drop("hits").join(hashed_for_join(settle(shared)), "anchor", "left_semi"))
+        anchors = segments.groupBy("anchor").agg(*named(n="sum(copies * hits)", n_rows="count(*)"))
+        shared = settle(anchors.where("n > 1").drop("n"))
+        return settle(spread_join(segments.drop("hits"), shared.select("anchor"), shared, "left_semi"))
 
 
 def cut_segments(content: bytes, window: int, anchor_size: int) -> np.ndarray:
@@ -166,7 +167,7 @@ def _with_content(distinct: DataFrame, strings: DataFrame) -> DataFrame:
         F.collect_list(F.struct(*fields, "place.start", "place.length")).alias("wanted")
     )
     named_strings = strings.selectExpr("struct(major, minor) AS name", "content")
-    holders = named_strings.join(hashed_for_join(settle(wanted)), "name")
+    holders = join_wanted(named_strings, settle(wanted), "name")
 
     def pieces(content: Column) -> Column:
         return F.transform("wanted", lambda w: w.withField("content", F.substring(content, w.start + 1, w.length)))

@@ -82,6 +82,11 @@ def test_a_line_that_all_documents_share_is_split_by_longer_anchors(documents, m
     assert anchor_sizes == [5, 26, 30]
 
 
+def test_thousands_of_copies_are_spread_and_all_lose_their_text(documents):
+    texts = [prose(1, 45)] * 2000 + [f"{prose(2, 30)} {prose(1, 45)}", prose(3, 60)]
+    assert_equals_brute_force(documents(texts).repartition(4), texts, 200)
+
+
 def test_windows_need_a_length(documents):
     with pytest.raises(ValueError, match="min_bytes"):
         repeats.remove_repeats(documents([]), 0)
