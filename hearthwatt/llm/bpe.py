@@ -2,7 +2,7 @@
 
 No merge crosses the end of a word, so Spark splits the texts, each distinct word is encoded once, and its ids are
 joined back by position. Rare words meet their ids in a shuffle. The frequent words and the pieces are broadcast and
-hash-joined to whole Arrow batches, so that their occurrences, which are nearly all, never become rows.
+joined to whole Arrow batches, so that their occurrences, which are nearly all, never become rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from hearthwatt.functions.sql import named
 from hearthwatt.llm.arrays import each_value, starts_run
@@ -28,6 +29,8 @@ from hearthwatt.llm.frames import ROW_KEY, attach, hashed_for_join, scratch_tabl
 
 # A vocabulary that encodes white space finds it at the start of the next word.
 _SPACED_WORD = r"(?U)\s*+\S++|\s++"
+# No valid UTF-8 holds this byte, so it can stand between such words.
+_NO_CHARACTER = b"\xff"
 
 # The room that a word takes in the broadcast, and its count rounded down to three significant bits.
 _ENTRY_BYTES = "8 + octet_length(word) + 4 * size(ids)"
@@ -123,14 +126,14 @@ class BpeCodec:
         """Add token_ids, and the same as packed_ids: little-endian 32-bit integers, as training loaders read them.
 
         Null and empty texts have no tokens, and invalid UTF-8 counts as replacement characters.
-        A text is shuffled only if the caller keeps it; its words travel as their ranks.
+        A text is shuffled, and its ids are listed, only if the caller keeps that column; words travel as their ranks.
         """
         _prefer_small_batches(docs.sparkSession)
         with scratch_table(self.word_table(docs), "words") as table:
             is_frequent = F.col("n") >= self._least_broadcast_count(table)
             by_rank = table.where(is_frequent).toArrow().sort_by([("n", "descending")]).select(["word", "ids"])
             frequent = docs.sparkSession.sparkContext.broadcast(by_rank)
-            matched = _matched_words(self._words(), frequent)
+            matched = _matched_words(*self._delimited_words(), frequent)
             rare_ids = _rare_ids(docs, matched.rare_words, table.where(~is_frequent))
 
         name = unused_name(docs, "words")
@@ -140,34 +143,41 @@ class BpeCodec:
             return {name: _ids_by_position(F.struct(own, rare.sizes, rare.ids), frequent)}
 
         joined = attach(docs.withColumn(name, matched.ranks), hashed_for_join(rare_ids), placed)
-        return joined.withColumns({"token_ids": own.listed, "packed_ids": own.packed}).drop(name)
+        return joined.withColumns({"token_ids": _listed_ids(own.packed), "packed_ids": own.packed}).drop(name)
 
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """Add decoded: the text of `token_ids`, special tokens included.
+    def decode(self, encoded: DataFrame, ids: str = "token_ids") -> DataFrame:
+        """Add decoded: the text of the listed or packed `ids`, special tokens included. Packed ones are faster.
 
-        Null and unknown ids are skipped, and a null or empty list gives an empty text.
+        Null and unknown ids are skipped, and so are bytes after the last whole id. No ids give an empty text.
         """
         _prefer_small_batches(encoded.sparkSession)
-        pieces, separator = self.piece_table(), b"" if self._keeps_spaces else b" "
+        table, separator = self.piece_table(), b"" if self._keeps_spaces else b" "
+        is_packed = isinstance(encoded.schema[ids].dataType, BinaryType)
 
         @F.arrow_udf("binary")
         def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            pieces = _pieces_by_id(table, separator)
             for batch in batches:
-                for texts in _slices(batch, _lengths(batch)):
-                    rows = pc.index_in(texts.flatten(), pieces["id"])
-                    n_known = _offsets(rows.is_valid().to_numpy(zero_copy_only=False))
-                    found = pieces["piece"].take(rows.drop_null()).combine_chunks()
-                    yield pc.binary_join(pa.ListArray.from_arrays(n_known[_offsets(_lengths(texts))], found), separator)
+                lists = _unpacked(batch) if is_packed else batch
+                for texts in _slices(lists, _lengths(lists)):
+                    rows = np.clip(texts.flatten().fill_null(-1).to_numpy(), -1, len(pieces) - 2) + 1
+                    joined = _concatenated(pieces.take(rows), _offsets(_lengths(texts)))
+                    yield pc.binary_replace_slice(joined, 0, len(separator), b"")
                 _release_memory()
 
-        return encoded.withColumn("decoded", F.make_valid_utf8(join_pieces("token_ids").cast("string")))
+        return encoded.withColumn("decoded", F.make_valid_utf8(join_pieces(encoded[ids]).cast("string")))
 
     def _words(self) -> Column:
-        text = F.make_valid_utf8(F.expr(TEXT))
         if self._keeps_spaces:
-            return F.regexp_extract_all(text, F.lit(_SPACED_WORD), 0)
-        # Splitting at a single character needs no regular expression. Rarer white space is left to the tokenizer.
-        return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+            return F.regexp_extract_all(_valid_text(), F.lit(_SPACED_WORD), 0)
+        return F.split(_on_one_line(), " ")
+
+    def _delimited_words(self) -> tuple[Column, bytes]:
+        """The `_words` as one value with a delimiter between them, which reaches Arrow far faster than a list."""
+        if self._keeps_spaces:
+            delimiter = F.lit(_NO_CHARACTER).cast("string")
+            return F.call_function("array_join", self._words(), delimiter).cast("binary"), _NO_CHARACTER
+        return _on_one_line().cast("binary"), b" "
 
     def _least_broadcast_count(self, table: DataFrame) -> int:
         """The words that occur at least this often fit the broadcast.
@@ -180,6 +190,15 @@ class BpeCodec:
         return min((level for level, total in totals if total <= self.max_broadcast_bytes), default=2**63 - 1)
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.expr(TEXT))
+
+
+def _on_one_line() -> Column:
+    """Splitting at a single character needs no regular expression. Rarer white space is left to the tokenizer."""
+    return F.replace(_valid_text(), F.lit("\n"), F.lit(" "))
+
+
 def _lengths(lists: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
@@ -194,6 +213,32 @@ def _slices(batch: pa.Array, n_items: np.ndarray) -> Iterator[pa.Array]:
     return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
 
+def _concatenated(values: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
+    """One value for each stretch of `values` between two `offsets`. No byte is copied."""
+    _, starts, content = values.buffers()
+    bounds = np.frombuffer(starts, np.int32)[values.offset + offsets]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), content])
+
+
+def _unpacked(packed: pa.BinaryArray) -> pa.ListArray:
+    ids = [np.frombuffer(own, "<i4", len(own) // 4) for own in each_value(packed.fill_null(b""))]
+    return pa.ListArray.from_arrays(_offsets(np.array([len(own) for own in ids])), np.concatenate(ids))
+
+
+def _listed_ids(packed: Column) -> Column:
+    @F.arrow_udf("array<int>")
+    def list_ids(texts: pa.Array) -> pa.Array:
+        return _unpacked(texts)
+
+    return list_ids(packed)
+
+
+def _pieces_by_id(table: pa.Table, separator: bytes) -> pa.BinaryArray:
+    """The piece of id n at place n + 1, behind a separator. Both ends and the gaps, for unknown ids, are empty."""
+    pieces = dict(zip(table["id"].to_pylist(), table["piece"].to_pylist(), strict=True))
+    return pa.array([separator + pieces[n] if n in pieces else b"" for n in range(-1, max(pieces) + 2)])
+
+
 def _ranks(words: pa.Array, by_rank: pa.ChunkedArray) -> np.ndarray:
     """A hash join that is built on the distinct words of the batch, which are the smaller side."""
     coded = words.dictionary_encode()
@@ -203,7 +248,7 @@ def _ranks(words: pa.Array, by_rank: pa.ChunkedArray) -> np.ndarray:
     return ranks[coded.indices.to_numpy()]
 
 
-def _matched_words(words: Column, frequent: Broadcast) -> Column:
+def _matched_words(delimited: Column, delimiter: bytes, frequent: Broadcast) -> Column:
     """The `ranks` of a text's words among the frequent ones, from 1, and the `rare_words`, whose rank is 0.
 
     The ranks are laid out byte by byte, all low bytes first, which a shuffle compresses to half the text's size.
@@ -211,15 +256,17 @@ def _matched_words(words: Column, frequent: Broadcast) -> Column:
 
     @F.arrow_udf("ranks binary, rare_words array<string>")
     def match_words(texts: pa.Array) -> pa.Array:
-        words, offsets = texts.flatten(), _offsets(_lengths(texts))
-        ranks = _ranks(words, frequent.value["word"])
-        planes, is_rare = ranks.view(np.uint8).reshape(-1, 4).T, ranks == 0
-        packed = pa.array((planes[:, start:stop].tobytes() for start, stop in pairwise(offsets)), pa.binary())
+        lists = pc.split_pattern(texts, delimiter)
+        words, offsets = lists.flatten().view(pa.string()), _offsets(_lengths(lists))
+        ranks, is_word = _ranks(words, frequent.value["word"]), pc.binary_length(words).to_numpy() > 0
+        planes, is_rare = ranks[is_word].view(np.uint8).reshape(-1, 4).T, is_word & (ranks == 0)
+        bounds = pairwise(_offsets(is_word)[offsets])
+        packed = pa.array((planes[:, start:stop].tobytes() for start, stop in bounds), pa.binary())
         rare = pa.ListArray.from_arrays(_offsets(is_rare)[offsets], words.filter(is_rare))
         _release_memory()
         return pa.StructArray.from_arrays([packed, rare], ["ranks", "rare_words"])
 
-    return match_words(words)
+    return match_words(delimited)
 
 
 def _rare_ids(docs: DataFrame, rare_words: Column, table: DataFrame) -> DataFrame:
@@ -234,9 +281,12 @@ def _rare_ids(docs: DataFrame, rare_words: Column, table: DataFrame) -> DataFram
 
 
 def _ids_by_position(words: Column, frequent: Broadcast) -> Column:
-    """A text's ids, `listed` and `packed`, from a struct of its words' ranks and its rare words' sizes and ids."""
+    """A text's `packed` ids, from a struct of its words' ranks and its rare words' sizes and ids.
+
+    They come as a field, since Spark would run this function anew for each function that it is directly passed to.
+    """
 
-    @F.arrow_udf("listed array<int>, packed binary")
+    @F.arrow_udf("struct<packed: binary>")
     def place_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = frequent.value["ids"].combine_chunks()
         for batch in batches:
@@ -252,8 +302,7 @@ def _ids_by_position(words: Column, frequent: Broadcast) -> Column:
                 offsets = found.offsets.to_numpy()[_offsets(np.array([own.shape[1] for own in planes]))]
                 buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(found.values.to_numpy().astype("<u4"))]
                 packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-                listed = pa.ListArray.from_arrays(offsets, found.values)
-                yield pa.StructArray.from_arrays([listed, packed], ["listed", "packed"])
+                yield pa.StructArray.from_arrays([packed], ["packed"])
             _release_memory()
 
     return place_ids(words)

@@ -190,9 +190,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     codec = BpeCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY_FILE))
     encoded = codec.encode(read_documents(spark, data_dir).select("doc_id", "text"))
-    decoded = codec.decode(encoded.selectExpr("doc_id", "token_ids", "sha2(packed_ids, 256) AS ids_sha256"))
-    return decoded.selectExpr(
-        "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return codec.decode(encoded, "packed_ids").selectExpr(
+        "doc_id",
+        "octet_length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
