@@ -37,7 +37,7 @@ _ENTRY_BYTES = "8 + octet_length(word) + 4 * size(ids)"
 _LEVEL = "n & shiftleft(-1L, greatest(length(bin(n)) - 3, 0))"
 
 # Working arrays are several times as large as a batch of words or ids, so batches are kept small.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _ITEMS_AT_ONCE = 1 << 17
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others in order from U+0100 on.
@@ -65,13 +65,33 @@ def _release_memory() -> None:
         pool.release_unused()
 
 
+@dataclass(frozen=True)
+class _PieceJoin:
+    """`by_id` has the piece of id n at place n + 1, behind the `separator`. Its ends and its gaps are empty."""
+
+    by_id: pa.BinaryArray
+    separator: bytes
+
+    @classmethod
+    def from_table(cls, table: pa.Table, separator: bytes) -> _PieceJoin:
+        pieces = dict(zip(table["id"].to_pylist(), table["piece"].to_pylist(), strict=True))
+        by_id = [separator + pieces[n] if n in pieces else b"" for n in range(-1, max(pieces) + 2)]
+        return cls(pa.array(by_id), separator)
+
+    def joined_to(self, texts: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids spells."""
+        rows = np.clip(texts.flatten().fill_null(-1).to_numpy(), -1, len(self.by_id) - 2) + 1
+        spelt = _concatenated(self.by_id.take(rows), _offsets(_lengths(texts)))
+        return pc.binary_replace_slice(spelt, 0, len(self.separator), b"")
+
+
 @dataclass(frozen=True)
 class BpeCodec:
     """The `definition` of a tokenizer whose merges stay within words, as the tokenizers library saves it.
 
     Results are the library's for whole texts, without added special tokens, truncation or padding.
     The most frequent words are broadcast as far as they fit `max_broadcast_bytes`; this changes no result.
-    Unless the session limits the bytes of an Arrow batch, encoding and decoding set that limit to 8 MB.
+    Unless the session limits the bytes of an Arrow batch, encoding and decoding set that limit to 4 MB.
     """
 
     definition: bytes = field(repr=False)
@@ -128,22 +148,11 @@ class BpeCodec:
         Null and empty texts have no tokens, and invalid UTF-8 counts as replacement characters.
         A text is shuffled, and its ids are listed, only if the caller keeps that column; words travel as their ranks.
         """
-        _prefer_small_batches(docs.sparkSession)
-        with scratch_table(self.word_table(docs), "words") as table:
-            is_frequent = F.col("n") >= self._least_broadcast_count(table)
-            by_rank = table.where(is_frequent).toArrow().sort_by([("n", "descending")]).select(["word", "ids"])
-            frequent = docs.sparkSession.sparkContext.broadcast(by_rank)
-            matched = _matched_words(*self._delimited_words(), frequent)
-            rare_ids = _rare_ids(docs, matched.rare_words, table.where(~is_frequent))
-
-        name = unused_name(docs, "words")
-        own = F.col(name)
+        return self._encode(docs)
 
-        def placed(rare: Column) -> dict[str, Column]:
-            return {name: _ids_by_position(F.struct(own, rare.sizes, rare.ids), frequent)}
-
-        joined = attach(docs.withColumn(name, matched.ranks), hashed_for_join(rare_ids), placed)
-        return joined.withColumns({"token_ids": _listed_ids(own.packed), "packed_ids": own.packed}).drop(name)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as `decode(encode(docs))`, with one Python worker per task instead of two."""
+        return self._encode(docs, self._piece_join())
 
     def decode(self, encoded: DataFrame, ids: str = "token_ids") -> DataFrame:
         """Add decoded: the text of the listed or packed `ids`, special tokens included. Packed ones are faster.
@@ -151,21 +160,39 @@ class BpeCodec:
         Null and unknown ids are skipped, and so are bytes after the last whole id. No ids give an empty text.
         """
         _prefer_small_batches(encoded.sparkSession)
-        table, separator = self.piece_table(), b"" if self._keeps_spaces else b" "
-        is_packed = isinstance(encoded.schema[ids].dataType, BinaryType)
+        pieces, is_packed = self._piece_join(), isinstance(encoded.schema[ids].dataType, BinaryType)
 
         @F.arrow_udf("binary")
         def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces = _pieces_by_id(table, separator)
             for batch in batches:
                 lists = _unpacked(batch) if is_packed else batch
-                for texts in _slices(lists, _lengths(lists)):
-                    rows = np.clip(texts.flatten().fill_null(-1).to_numpy(), -1, len(pieces) - 2) + 1
-                    joined = _concatenated(pieces.take(rows), _offsets(_lengths(texts)))
-                    yield pc.binary_replace_slice(joined, 0, len(separator), b"")
+                yield from map(pieces.joined_to, _slices(lists, _lengths(lists)))
                 _release_memory()
 
-        return encoded.withColumn("decoded", F.make_valid_utf8(join_pieces(encoded[ids]).cast("string")))
+        return encoded.withColumn("decoded", _as_text(join_pieces(encoded[ids])))
+
+    def _piece_join(self) -> _PieceJoin:
+        return _PieceJoin.from_table(self.piece_table(), b"" if self._keeps_spaces else b" ")
+
+    def _encode(self, docs: DataFrame, pieces: _PieceJoin | None = None) -> DataFrame:
+        _prefer_small_batches(docs.sparkSession)
+        with scratch_table(self.word_table(docs), "words") as table:
+            is_frequent = F.col("n") >= self._least_broadcast_count(table)
+            by_rank = table.where(is_frequent).toArrow().sort_by([("n", "descending")]).select(["word", "ids"])
+            frequent = docs.sparkSession.sparkContext.broadcast(by_rank)
+            matched = _matched_words(*self._delimited_words(), frequent)
+            rare_ids = _rare_ids(docs, matched.rare_words, table.where(~is_frequent))
+
+        name = unused_name(docs, "words")
+        own = F.col(name)
+
+        def placed(rare: Column) -> dict[str, Column]:
+            return {name: _ids_by_position(F.struct(own, rare.sizes, rare.ids), frequent, pieces)}
+
+        joined = attach(docs.withColumn(name, matched.ranks), hashed_for_join(rare_ids), placed)
+        decoded = {"decoded": _as_text(own.decoded)} if pieces else {}
+        added = {"token_ids": _listed_ids(own.packed), "packed_ids": own.packed, **decoded}
+        return joined.withColumns(added).drop(name)
 
     def _words(self) -> Column:
         if self._keeps_spaces:
@@ -194,6 +221,10 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(F.expr(TEXT))
 
 
+def _as_text(content: Column) -> Column:
+    return F.make_valid_utf8(content.cast("string"))
+
+
 def _on_one_line() -> Column:
     """Splitting at a single character needs no regular expression. Rarer white space is left to the tokenizer."""
     return F.replace(_valid_text(), F.lit("\n"), F.lit(" "))
@@ -233,12 +264,6 @@ def _listed_ids(packed: Column) -> Column:
     return list_ids(packed)
 
 
-def _pieces_by_id(table: pa.Table, separator: bytes) -> pa.BinaryArray:
-    """The piece of id n at place n + 1, behind a separator. Both ends and the gaps, for unknown ids, are empty."""
-    pieces = dict(zip(table["id"].to_pylist(), table["piece"].to_pylist(), strict=True))
-    return pa.array([separator + pieces[n] if n in pieces else b"" for n in range(-1, max(pieces) + 2)])
-
-
 def _ranks(words: pa.Array, by_rank: pa.ChunkedArray) -> np.ndarray:
     """A hash join that is built on the distinct words of the batch, which are the smaller side."""
     coded = words.dictionary_encode()
@@ -280,13 +305,13 @@ def _rare_ids(docs: DataFrame, rare_words: Column, table: DataFrame) -> DataFram
         return settle(in_order.selectExpr("key", "transform(ids, own -> size(own)) AS sizes", "flatten(ids) AS ids"))
 
 
-def _ids_by_position(words: Column, frequent: Broadcast) -> Column:
+def _ids_by_position(words: Column, frequent: Broadcast, pieces: _PieceJoin | None) -> Column:
     """A text's `packed` ids, from a struct of its words' ranks and its rare words' sizes and ids.
 
-    They come as a field, since Spark would run this function anew for each function that it is directly passed to.
+    With `pieces`, the ids are also `decoded`.
     """
 
-    @F.arrow_udf("struct<packed: binary>")
+    @F.arrow_udf("packed binary, decoded binary")
     def place_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = frequent.value["ids"].combine_chunks()
         for batch in batches:
@@ -302,7 +327,10 @@ def _ids_by_position(words: Column, frequent: Broadcast) -> Column:
                 offsets = found.offsets.to_numpy()[_offsets(np.array([own.shape[1] for own in planes]))]
                 buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(found.values.to_numpy().astype("<u4"))]
                 packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-                yield pa.StructArray.from_arrays([packed], ["packed"])
+                listed = pa.ListArray.from_arrays(offsets, found.values)
+                decoded = pieces.joined_to(listed) if pieces else pa.nulls(len(texts), pa.binary())
+                yield pa.StructArray.from_arrays([packed, decoded], ["packed", "decoded"])
+            del table
             _release_memory()
 
     return place_ids(words)

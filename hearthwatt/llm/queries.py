@@ -189,8 +189,7 @@ FROM usable JOIN (
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     codec = BpeCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY_FILE))
-    encoded = codec.encode(read_documents(spark, data_dir).select("doc_id", "text"))
-    return codec.decode(encoded, "packed_ids").selectExpr(
+    return codec.round_trip(read_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
         "doc_id",
         "octet_length(packed_ids) DIV 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
