@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,22 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+class SplitText(bytes):
+    """The bytes of a text, which are split into words and hashed only once, however many features need that."""
+
+    @classmethod
+    def of(cls, content: bytes) -> SplitText:
+        return content if isinstance(content, cls) else cls(content)
+
+    @cached_property
+    def words(self) -> list[bytes]:
+        return self.split()
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return word_hashes(self.words)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 32- or 64-bit values one to one onto values that look random."""
     mixed = values + 1

@@ -46,22 +46,23 @@ class LinearScorer:
     weights: np.ndarray
     intercept: float
 
+    def margin_of(self, content: bytes) -> float:
+        """The log-odds of label 1 for one text."""
+        indices, values = self.features.vector(content)
+        return float(self.weights[indices] @ values) + self.intercept
+
     def margin(self, content: str = CONTENT) -> Column:
         """The log-odds of label 1 for the bytes that the expression gives."""
 
-        def of_text(text: bytes) -> float:
-            indices, values = self.features.vector(text)
-            return float(self.weights[indices] @ values) + self.intercept
-
         @F.arrow_udf("double")
         def linear_margin(contents: pa.Array) -> pa.Array:
-            return pa.array(map(of_text, each_value(contents)), pa.float64())
+            return pa.array(map(self.margin_of, each_value(contents)), pa.float64())
 
         return linear_margin(F.expr(content))
 
     def probability(self) -> Column:
         """The probability of label 1 for `text`."""
-        return 1 / (1 + F.exp(-self.margin()))
+        return sigmoid(self.margin())
 
     def calibrated(self, examples: DataFrame) -> LinearScorer:
         """This scorer rescaled by Platt's method (1999) on a bounded sample that it was not fitted on.
@@ -78,6 +79,10 @@ class LinearScorer:
         return replace(self, weights=slope * self.weights, intercept=slope * self.intercept + offset)
 
 
+def sigmoid(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
 def _fit_sigmoid(margins: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
     """Slope and offset by Newton's method, which from zero approaches them without overshooting."""
     inputs = np.column_stack([margins, np.ones_like(margins)])

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hearthwatt.llm.arrays import value_counts, window_hashes, word_hashes
+from hearthwatt.llm.arrays import SplitText, value_counts, window_hashes
 
 # Every repeat of a phrase of this many words counts under one shared hash, whichever words it is made of.
 _PHRASE_WORDS, _REPEAT_HASH = 5, np.uint32(2**32 - 1)
@@ -35,12 +35,12 @@ class HashedNgrams:
         """The bucket of every n-gram of the text, repeats included."""
         if self.fold_case:
             content = content.decode(errors="replace").lower().encode()
-        words = content.split()
-        spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
+        text = SplitText.of(content)
+        spaced = b" ".join([b"", *text.words, b""]).decode(errors="replace")
         characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
         hashes = [window_hashes(characters, size) for size in self.char_sizes]
         if self.word_sizes:
-            hashed_words = word_hashes(words).astype(np.uint32)
+            hashed_words = text.hashes.astype(np.uint32)
             hashes += [window_hashes(hashed_words, size) for size in self.word_sizes]
             phrases = np.sort(window_hashes(hashed_words, _PHRASE_WORDS))
             hashes.append(np.full(np.count_nonzero(phrases[1:] == phrases[:-1]), _REPEAT_HASH))
@@ -48,10 +48,11 @@ class HashedNgrams:
 
     def vector(self, content: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The buckets in use and their shares of the text, so that a text's length does not sway a linear score."""
-        ngrams = self.buckets(content)
+        text = SplitText.of(content)
+        ngrams = self.buckets(text)
         present, counts = value_counts(ngrams)
         values = np.minimum(1, counts / (_FULL_SHARE * max(len(ngrams), 1)))
         # The few n-grams of a text that repeats itself have huge shares, which would drown the sign of its repeats.
         is_repeat = present == self.size - 1
-        novelty = max(0, 1 - counts[is_repeat].sum() / max(len(content.split()), 1))
+        novelty = max(0, 1 - counts[is_repeat].sum() / max(len(text.words), 1))
         return present, np.where(is_repeat, values, novelty * values)

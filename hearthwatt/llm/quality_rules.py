@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from hearthwatt.llm.arrays import SplitText, each_value
+from hearthwatt.llm.corpus import CONTENT
 from hearthwatt.llm.frames import unused_name
-from hearthwatt.llm.linear import LinearScorer, fit_scorer, training_examples
+from hearthwatt.llm.linear import LinearScorer, fit_scorer, sigmoid, training_examples
 from hearthwatt.llm.ngrams import HashedNgrams
-from hearthwatt.llm.signals import text_signals
+from hearthwatt.llm.signals import Signals, measure
 
 QUALITY_NGRAMS = HashedNgrams(char_sizes=(3,), word_sizes=(1, 2), bits=15)
 REPORTED_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -44,14 +48,27 @@ class QualityRules:
         Null and empty texts have no words, so they fail. A probability equal to the threshold passes.
         """
         name = unused_name(docs, "signals")
-        measured = docs.withColumn(name, text_signals()).withColumns({s: F.col(name)[s] for s in REPORTED_SIGNALS})
+        found = F.col(name)
+        measured = docs.withColumn(name, self._measures()).withColumns({s: found[s] for s in REPORTED_SIGNALS})
         failed = f"n_words < {self.min_words} OR 100 * n_repeat_words > {self.max_repeat_percent} * n_words"
         return (
-            measured.drop(name)
-            .withColumns({"base_failed": F.expr(failed), "quality_probability": self.scorer.probability()})
+            measured.withColumns({"base_failed": F.expr(failed), "quality_probability": sigmoid(found.margin)})
+            .drop(name)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= self.min_probability))
         )
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The kept rows of `docs`, unchanged."""
         return self.judge(docs.select("text", F.struct("*").alias("row"))).where("kept").select("row.*")
+
+    def _measures(self) -> Column:
+        """The `Signals` of `text` and the scorer's `margin` as one struct, so that both share the text's words."""
+        scorer = self.scorer
+        fields = pa.struct({**dict.fromkeys(Signals._fields, pa.int64()), "margin": pa.float64()})
+
+        @F.arrow_udf(from_arrow_type(fields))
+        def signals_and_margin(contents: pa.Array) -> pa.Array:
+            texts = map(SplitText, each_value(contents))
+            return pa.array(((*measure(text), scorer.margin_of(text)) for text in texts), fields)
+
+        return signals_and_margin(F.expr(CONTENT))

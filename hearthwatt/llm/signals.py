@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthwatt.llm.arrays import each_value, over_windows, value_counts, window_hashes, word_hashes
+from hearthwatt.llm.arrays import SplitText, each_value, over_windows, value_counts, window_hashes
 from hearthwatt.llm.corpus import CONTENT
 
 REPEAT_WINDOW = 8
@@ -62,8 +62,8 @@ class Signals(NamedTuple):
 
 
 def measure(content: bytes) -> Signals:
-    words = content.split()
-    hashes = word_hashes(words)
+    text = SplitText.of(content)
+    words, hashes = text.words, text.hashes
     lines = [line for line in content.split(b"\n") if line.strip()]
     return Signals(
         *(_BYTE_CLASSES @ np.bincount(np.frombuffer(content, np.uint8), minlength=256)).tolist(),
