@@ -22,8 +22,9 @@ from hearthwatt.functions.sql import aliased, named
 from hearthwatt.llm.arrays import each_value, over_windows, starts_run, window_hashes
 from hearthwatt.llm.corpus import CONTENT
 from hearthwatt.llm.expressions import bound
-from hearthwatt.llm.frames import attach, hashed_for_join, join_wanted, salted_join, scratch_table, settle, spread_join
+from hearthwatt.llm.frames import attach, hashed_for_join, join_wanted, scratch_table, settle, spread_join
 from hearthwatt.llm.run_length_index import RunLengthIndex
+from hearthwatt.operators.joins import Lookup
 from hearthwatt.session import only_row
 
 # Texts are cut in blocks of this many windows, so that memory does not depend on their length.
@@ -97,8 +98,8 @@ def _repeated_ranges(strings: DataFrame, window: int, anchor_sizes: Sequence[int
 
     any_crowded = bool(longer_sizes) and most_bytes > 2 * shard_bytes
     if any_crowded:
-        crowded = sizes.where(F.col("n_bytes") > 2 * shard_bytes)
-        distinct = salted_join(distinct, crowded, ["anchor"], "left").withColumn("crowded", F.isnotnull("n_bytes"))
+        crowded = Lookup(sizes.where(F.col("n_bytes") > 2 * shard_bytes), ["anchor"])
+        distinct = crowded.join(distinct, "left").withColumn("crowded", F.isnotnull("n_bytes"))
     else:
         distinct = distinct.withColumn("crowded", F.lit(False))
 

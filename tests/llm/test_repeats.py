@@ -1,6 +1,7 @@
 """The run-length index and the removal of repeats against searching every window."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from hearthwatt.llm import repeats
 from hearthwatt.llm.run_length_index import RunLengthIndex
+from hearthwatt.operators.joins import Lookup
 from tests.llm import brute_force
 from tests.llm.corpora import in_id_order, prose
 
@@ -68,7 +70,8 @@ def test_removal_equals_brute_force(documents):
     assert_equals_brute_force(documents(texts), texts, 200)
 
 
-def test_a_line_that_all_documents_share_is_split_by_longer_anchors(documents, monkeypatch):
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_rows": 0, "rows_per_salt": 20}], ids=["broadcast", "salted"])
+def test_a_line_that_all_documents_share_is_split_by_longer_anchors(documents, monkeypatch, limits):
     rng, anchor_sizes, shared_segments = random.Random(1), [], repeats._shared_segments
 
     def noted(strings, window, anchor_size):
@@ -76,6 +79,7 @@ def test_a_line_that_all_documents_share_is_split_by_longer_anchors(documents, m
         return shared_segments(strings, window, anchor_size)
 
     monkeypatch.setattr(repeats, "_shared_segments", noted)
+    monkeypatch.setattr(repeats, "Lookup", partial(Lookup, **limits))
     line = "the very same old boring line"
     texts = ["".join([*rng.choices("abc", k=20), line, *rng.choices("abc", k=20)]) for _ in range(150)]
     assert_equals_brute_force(documents(texts), texts, 30, shard_bytes=500)
