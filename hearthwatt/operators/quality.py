@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthwatt.domain import LOCAL_ZONE
 from hearthwatt.functions import times
-from hearthwatt.functions.sql import aliased, literal, named, with_columns
+from hearthwatt.functions.sql import aliased, array_of, literal, named, numbered_items, with_columns
 from hearthwatt.functions.values import to_kwh
 from hearthwatt.operators.activity import IN_DATE_ORDER
 from hearthwatt.operators.readings import localize_readings, parse_readings
@@ -16,19 +16,41 @@ MIN_COVERAGE = 0.8
 _INSTANTS_PER_GROUP = 16
 
 
+def _in_stretches(parsed: DataFrame) -> DataFrame:
+    """Split `ts` into a `stretch` of 16 half hours, its half hour's `place` there, and its `phase` within that."""
+    half_hour = times.half_hour_number("ts")
+    return with_columns(
+        parsed,
+        place=f"int(pmod({half_hour}, {_INSTANTS_PER_GROUP}))",
+        stretch=f"floor({half_hour} / {_INSTANTS_PER_GROUP})",
+        phase=times.micros_past_half_hour("ts"),
+    )
+
+
+def _last_deliveries(condition: str = "true") -> list[str]:
+    """An aggregate per place of a stretch: its last delivery that meets the condition. Greater power wins ties."""
+    last = "max(struct(received_at, watts))"
+    return [f"{last} FILTER (WHERE place = {place} AND {condition})" for place in range(_INSTANTS_PER_GROUP)]
+
+
+def latest_readings(localized: DataFrame) -> DataFrame:
+    """Per `id` and `ts`, the `received_at` and `watts` of the last delivery. Missing power loses a tie.
+
+    Instants are shuffled and sorted in groups of 16, as in `meter_data_quality`.
+    """
+    groups = _in_stretches(localized).groupBy("id", "stretch", "phase").agg(*named(last=array_of(_last_deliveries())))
+    places = groups.selectExpr("*", numbered_items("last", "place", "winner")).where("winner IS NOT NULL")
+    micros = f"(stretch * {_INSTANTS_PER_GROUP} + place) * {times.SLOT_SECONDS * times.MICROS} + phase"
+    return places.selectExpr("id", f"timestamp_micros({micros}) AS ts", "winner.*")
+
+
 def meter_data_quality(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per meter: counts of invalid times, missing power, repeats, conflicts and late deliveries.
 
     Repeats and conflicts need the rows of each instant together. A group holds 16 instants that lie half
     an hour apart, which shuffles far fewer rows and still spreads a flooding meter over all tasks.
     """
-    half_hour = times.half_hour_number("ts")
-    placed = with_columns(
-        parse_readings(readings),
-        place=f"int(pmod({half_hour}, {_INSTANTS_PER_GROUP}))",
-        stretch=f"floor({half_hour} / {_INSTANTS_PER_GROUP})",
-        phase=times.micros_past_half_hour("ts"),
-    )
+    placed = _in_stretches(parse_readings(readings))
     conflicts = [
         f"IF(min(watts) FILTER (WHERE place = {place}) < max(watts) FILTER (WHERE place = {place}), 1L, 0L)"
         for place in range(_INSTANTS_PER_GROUP)

@@ -12,6 +12,7 @@ from hearthwatt.domain import DEFAULT_SEED
 from hearthwatt.functions.draws import random_bits, uniform
 from hearthwatt.functions.sql import literal, named, struct_of, with_columns
 from hearthwatt.functions.times import DAY_SECONDS
+from hearthwatt.operators.quality import latest_readings
 from hearthwatt.operators.readings import localize_readings
 from hearthwatt.session import only_row
 from hearthwatt.sources import exports, files
@@ -103,10 +104,9 @@ def ingest_folder(store: Store, paths: str | Sequence[str]) -> None:
 
 def upsert_latest_readings(store: Store, readings: DataFrame) -> None:
     """Keep in `LATEST_READINGS` the last delivered value per meter and instant, in whatever order batches come."""
-    valid = localize_readings(readings).withColumn("valeur", F.col("watts"))
-    winners = valid.groupBy(*LATEST_READINGS.keys).agg(F.max(F.struct(*LATEST_READINGS.precedence)).alias("winner"))
+    winners = latest_readings(localize_readings(readings))
     with store.batch() as batch:
-        batch.write(LATEST_READINGS, winners.select(*LATEST_READINGS.keys, "winner.*"))
+        batch.write(LATEST_READINGS, winners.withColumnRenamed("watts", "valeur"))
 
 
 def delivery_periods(readings: DataFrame, n_periods: int) -> list[DataFrame]:
