@@ -104,17 +104,19 @@ def corrected_daily_consumption(
     `measured_kwh` takes the last delivered finite value of each half hour. `corrected_kwh` scales it up
     to the whole day, and is null if less than `min_coverage` of the day was measured.
     """
-    latest = "max(IF(watts IS NULL, NULL, struct(received_at, watts))).watts"
-    half_hours = (
-        localize_readings(readings, zone)
-        .groupBy("id", "date", *named(half_hour=times.half_hour_number("ts")))
-        .agg(*named(delivered="sum(watts)", latest=latest))
+    latest = [f"({delivery}).watts" for delivery in _last_deliveries("watts IS NOT NULL")]
+    # Half hours are settled 16 to a row, so both shuffles move a few rows per day instead of one per half hour.
+    per_stretch = named(
+        delivered="sum(watts)",
+        measured=" + ".join(f"coalesce({watts}, 0)" for watts in latest),
+        n_measured=" + ".join(f"int({watts} IS NOT NULL)" for watts in latest),
     )
-    days = half_hours.groupBy("id", "date").agg(
+    stretches = _in_stretches(localize_readings(readings, zone)).groupBy("id", "date", "stretch").agg(*per_stretch)
+    days = stretches.groupBy("id", "date").agg(
         *named(
             daily_kwh=to_kwh("coalesce(sum(delivered), 0)"),
-            measured_kwh=to_kwh("coalesce(sum(latest), 0)"),
-            coverage=f"count(latest) / {times.half_hours_in_day('date', zone)}",
+            measured_kwh=to_kwh("coalesce(sum(measured), 0)"),
+            coverage=f"sum(n_measured) / {times.half_hours_in_day('date', zone)}",
         )
     )
     corrected = f"IF(coverage >= {literal(min_coverage)}, try_divide(measured_kwh, coverage), NULL)"

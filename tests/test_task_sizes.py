@@ -75,3 +75,9 @@ def test_latest_readings_keep_odd_instants_apart(table):
     schema = "id bigint, horodate string, valeur double, received_at timestamp"
     latest = quality.latest_readings(localize_readings(table(schema, losers + winners)))
     assert_same_rows(latest, localize_readings(table(schema, winners)).select(*latest.columns))
+
+
+def test_corrected_days_shuffle_a_few_rows_per_day(spark):
+    days = quality.corrected_daily_consumption(whole_days(spark, 10))
+    assert 0 < rows_shuffled(spark, days.collect) <= 8 * 40
+    assert [(day.coverage, day.corrected_kwh - day.daily_kwh) for day in days.collect()] == [(1, 0)] * 40
