@@ -7,6 +7,7 @@ import pytest
 from hearthwatt import session
 from hearthwatt.operators import quality
 from hearthwatt.operators.readings import localize_readings
+from hearthwatt.operators.slots import slot_days
 from hearthwatt.queries import inputs
 from tests.support import assert_same_rows
 
@@ -81,3 +82,8 @@ def test_corrected_days_shuffle_a_few_rows_per_day(spark):
     days = quality.corrected_daily_consumption(whole_days(spark, 10))
     assert 0 < rows_shuffled(spark, days.collect) <= 8 * 40
     assert [(day.coverage, day.corrected_kwh - day.daily_kwh) for day in days.collect()] == [(1, 0)] * 40
+
+
+def test_days_of_many_readings_are_packed_by_more_tasks_than_the_session_asks_for(small_tasks, tmp_path):
+    days = slot_days(localize_readings(stored_readings(small_tasks, tmp_path, 60)))
+    assert days.rdd.getNumPartitions() > 2 * int(small_tasks.conf.get("spark.sql.shuffle.partitions"))
