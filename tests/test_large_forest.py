@@ -79,3 +79,13 @@ def test_every_tree_draws_from_all_rows_and_a_saved_forest_answers_alike(spark,
 def test_forest_does_not_depend_on_the_layout_of_its_rows(planted, forest):
     other = forests.fit_regression_forest(planted.repartition(5, "b"), INPUTS, "y", ["id"], SETTINGS)
     assert np.array_equal(other.trees.means, forest.trees.means)
+
+
+def test_a_large_classifier_weighs_its_classes_and_draws_features_per_node(planted):
+    rows = planted.selectExpr("*", "int(a > 0 AND id % 5 = 0) AS is_rare")
+    settings, weight = ForestSettings(30, 1), "(1D + 8 * is_rare) / 3"
+    balanced = forests.fit_classification_forest(rows, INPUTS, "is_rare", ["id"], settings, weight)
+    assert 10 < (balanced.trees.features[:, 1] == INPUTS.index("a")).sum() < 30
+    fitted = as_frame(balanced.predict(rows, "prediction"))
+    assert np.average(fitted.prediction, weights=1 + 8 * fitted.is_rare) == pytest.approx(0.5, abs=0.02)
+    assert fitted.prediction[fitted.a < -0.1].max() < 0.5 < fitted.prediction[fitted.a > 0.1].min()
