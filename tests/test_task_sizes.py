@@ -7,7 +7,7 @@ import pytest
 from hearthwatt import session
 from hearthwatt.operators import quality
 from hearthwatt.operators.readings import localize_readings
-from hearthwatt.operators.slots import slot_days
+from hearthwatt.operators.slots import add_slot_days, slot_days
 from hearthwatt.queries import inputs
 from tests.support import assert_same_rows
 
@@ -87,3 +87,13 @@ def test_corrected_days_shuffle_a_few_rows_per_day(spark):
 def test_days_of_many_readings_are_packed_by_more_tasks_than_the_session_asks_for(small_tasks, tmp_path):
     days = slot_days(localize_readings(stored_readings(small_tasks, tmp_path, 60)))
     assert days.rdd.getNumPartitions() > 2 * int(small_tasks.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_days_of_new_dates_join_the_stored_ones_without_a_shuffle(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    localized = localize_readings(whole_days(own, 50))
+    earlier = localized.where("id = 3 AND date = '2025-01-01' AND slot < 9")
+    arrived, stored = (session.materialize(slot_days(readings)) for readings in (localized, earlier))
+    assert 0 < rows_shuffled(own, lambda: add_slot_days(arrived, stored).collect()) < 60
+    assert_same_rows(add_slot_days(arrived, stored), slot_days(localized.union(earlier)))
