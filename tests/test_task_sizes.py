@@ -1,12 +1,13 @@
 """How much one task holds and how many rows are shuffled. All readings are made up for the tests."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 
 from hearthwatt import session
-from hearthwatt.operators import quality
-from hearthwatt.operators.readings import localize_readings
+from hearthwatt.operators import profiles, quality
+from hearthwatt.operators.readings import day_totals, localize_readings
 from hearthwatt.operators.slots import add_slot_days, slot_days
 from hearthwatt.queries import inputs
 from tests.support import assert_same_rows
@@ -97,3 +98,12 @@ def test_days_of_new_dates_join_the_stored_ones_without_a_shuffle(spark):
     arrived, stored = (session.materialize(slot_days(readings)) for readings in (localized, earlier))
     assert 0 < rows_shuffled(own, lambda: add_slot_days(arrived, stored).collect()) < 60
     assert_same_rows(add_slot_days(arrived, stored), slot_days(localized.union(earlier)))
+
+
+def test_shares_shuffle_days_and_not_readings_when_the_days_are_too_many_to_broadcast(spark, table, monkeypatch):
+    monkeypatch.setattr(profiles, "Lookup", partial(profiles.Lookup, max_broadcast_rows=0))
+    localized = localize_readings(whole_days(spark, 10))
+    shares = profiles.reading_shares(localized, day_totals(localized), table("id bigint, customer_type int", [(3, 1)]))
+    assert 0 < rows_shuffled(spark, shares.collect) < 1920 / 10
+    columns = ["id", "date", "slot", "step_kwh"]
+    assert_same_rows(shares.select(*columns), localized.select(*columns))
