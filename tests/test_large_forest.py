@@ -89,3 +89,10 @@ def test_a_large_classifier_weighs_its_classes_and_draws_features_per_node(plant
     fitted = as_frame(balanced.predict(rows, "prediction"))
     assert np.average(fitted.prediction, weights=1 + 8 * fitted.is_rare) == pytest.approx(0.5, abs=0.02)
     assert fitted.prediction[fitted.a < -0.1].max() < 0.5 < fitted.prediction[fitted.a > 0.1].min()
+
+
+def test_a_block_holds_like_rows_of_all_partitions(spark):
+    chunk = trees._ROWS_PER_CHUNK
+    columns = [f"id DIV {chunk} % 2 AS a", "1D AS _target", "1D AS _weight"]
+    chunks = trees._blocks(spark.range(8 * chunk, numPartitions=4).selectExpr(*columns), ["a"], n_blocks=2).collect()
+    assert [(row.block, row.part, set(row.bins)) for row in chunks] == [(a, n, {a}) for a in (0, 1) for n in range(4)]
