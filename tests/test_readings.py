@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import re
+from itertools import combinations, product
 
 from hearthwatt.operators.quality import day_completeness
 from hearthwatt.operators.readings import daily_consumption, localize_readings, parse_readings
@@ -41,6 +42,22 @@ def test_every_small_corruption_of_a_time_is_judged_like_a_strict_parser(table):
     assert dict(parsed.collect()) == {text: strictly_parsed(text) for text in texts}
 
 
+def test_common_times_need_no_lookup_per_field_and_are_still_read_strictly(spark, table, capsys):
+    parse_readings(spark.range(1).selectExpr("id", "string(id) AS horodate", "0D AS valeur")).explain()
+    assert "INSET" not in capsys.readouterr().out
+
+    # A made-up time with any two characters of its date and clock replaced.
+    time = "2024-02-29T23:59:00+01:00"
+    texts = {
+        time[:first] + one + time[first + 1 : second] + other + time[second + 1 :]
+        for first, second in combinations(range(16), 2)
+        for one, other in product("0346 T:+-.Z", repeat=2)
+    }
+    rows = table(RAW, [(1, text, 0.0) for text in texts]).repartition(2)
+    parsed = parse_readings(rows).selectExpr("horodate", "unix_micros(ts)")
+    assert dict(parsed.collect()) == {text: strictly_parsed(text) for text in texts}
+
+
 def test_text_without_an_offset_is_utc_whatever_the_session_zone(table):
     (row,) = localize_readings(table(RAW, [(1, "2024-01-05T23:30:00", 1000.0), (1, None, 5.0)])).collect()
     assert (row.local_ts, row.date) == (dt.datetime(2024, 1, 6, 0, 30), dt.date(2024, 1, 6))
