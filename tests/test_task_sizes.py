@@ -7,6 +7,7 @@ import pytest
 
 from hearthwatt import session
 from hearthwatt.operators import profiles, quality
+from hearthwatt.operators.labels import supplied_labels
 from hearthwatt.operators.readings import day_totals, localize_readings
 from hearthwatt.operators.slots import add_slot_days, slot_days
 from hearthwatt.queries import inputs
@@ -107,3 +108,9 @@ def test_shares_shuffle_days_and_not_readings_when_the_days_are_too_many_to_broa
     assert 0 < rows_shuffled(spark, shares.collect) < 1920 / 10
     columns = ["id", "date", "slot", "step_kwh"]
     assert_same_rows(shares.select(*columns), localized.select(*columns))
+
+
+def test_shape_match_shuffles_days_and_not_their_slots(spark, table):
+    days = session.materialize(slot_days(localize_readings(whole_days(spark, 10))).repartition(8))
+    labels = supplied_labels(table("id bigint, label int, cluster int", [(0, 0, 0), (1, 1, 0)]))
+    assert 0 < rows_shuffled(spark, lambda: profiles.meter_shape_match(days, labels).collect()) < 1920 / 5
