@@ -114,3 +114,21 @@ def test_shape_match_shuffles_days_and_not_their_slots(spark, table):
     days = session.materialize(slot_days(localize_readings(whole_days(spark, 10))).repartition(8))
     labels = supplied_labels(table("id bigint, label int, cluster int", [(0, 0, 0), (1, 1, 0)]))
     assert 0 < rows_shuffled(spark, lambda: profiles.meter_shape_match(days, labels).collect()) < 1920 / 5
+
+
+def test_more_days_are_not_merged_into_larger_tasks_after_their_shuffle(small_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_MERGED_BYTES_PER_TASK", 4000, raising=False)
+    small_tasks.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    days = slot_days(localize_readings(stored_readings(small_tasks, tmp_path, 90)))
+    assert days.rdd.getNumPartitions() > 3 * small_tasks.sparkContext.defaultParallelism
+
+
+def test_a_merged_size_is_set_only_for_many_readings_and_never_overruled(spark):
+    own, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.spread_readings(own, 1 << 20)
+    assert own.conf.get(setting, None) is None
+    session.spread_readings(own, 1 << 30)
+    assert own.conf.get(setting, None) == str(16 << 20)
+    own.conf.set(setting, "200m")
+    session.spread_readings(own, 1 << 31)
+    assert own.conf.get(setting) == "200m"
