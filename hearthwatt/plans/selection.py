@@ -9,7 +9,7 @@ the candidate that was chosen without it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import partial
@@ -23,6 +23,8 @@ from hearthwatt.domain import PRIMARY
 from hearthwatt.functions.sql import array_of, literal, named, with_columns
 from hearthwatt.functions.values import is_known_label
 from hearthwatt.models import classifiers, forecasters
+from hearthwatt.models.forest import LargeForest
+from hearthwatt.models.predictors import Predictor
 from hearthwatt.models.segmentation import SegmentModel
 from hearthwatt.operators import history, metrics
 from hearthwatt.operators.features import customer_features
@@ -41,6 +43,15 @@ class Candidate:
     def describe_settings(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in self.settings.items())
 
+    @property
+    def depth(self) -> int:
+        """The `max_depth` that the settings ask for, or 0."""
+        return self.settings.get("max_depth", 0)
+
+    def is_shallower_form_of(self, other: Candidate) -> bool:
+        deepened = Candidate(self.model, {**self.settings, "max_depth": other.depth})
+        return 0 < self.depth < other.depth and deepened == other
+
 
 CLASSIFIER_CANDIDATES = (
     Candidate(classifiers.LOGISTIC, {"inverse_penalty": 1.0}),
@@ -82,6 +93,19 @@ def _fold_rows(
     ]
 
 
+def _fit_candidates(fit: Callable[..., Predictor], candidates: Sequence[Candidate]) -> list[Predictor]:
+    """Each candidate's model from `fit(model, **settings)`.
+
+    A large forest grows level by level, so it already holds every forest that differs from it only by a lower depth.
+    """
+    fitted: dict[int, Predictor] = {}
+    for index, candidate in sorted(enumerate(candidates), key=lambda numbered: -numbered[1].depth):
+        deeper = (model for other, model in fitted.items() if candidate.is_shallower_form_of(candidates[other]))
+        grown = next((model for model in deeper if isinstance(model, LargeForest)), None)
+        fitted[index] = grown.pruned(candidate.depth) if grown else fit(candidate.model, **candidate.settings)
+    return [fitted[index] for index in range(len(candidates))]
+
+
 def _try_classifiers(
     meters: DataFrame, held_out: Sequence[int], candidates: Sequence[Candidate], seed: int
 ) -> dict[int, _Trial]:
@@ -90,8 +114,8 @@ def _try_classifiers(
     train, test = meters.where(f"NOT {is_held_out}"), meters.where(is_held_out).where(is_known_label("reference_label"))
     trainer = classifiers.Trainer(SegmentModel.fit(train, seed=seed).assign(train), "cluster_label", seed)
     scores = []
-    for index, candidate in enumerate(candidates):
-        test = trainer.fit(candidate.model, **candidate.settings).predict(test, f"probability_{index}")
+    for index, classifier in enumerate(_fit_candidates(trainer.fit, candidates)):
+        test = classifier.predict(test, f"probability_{index}")
         counts = metrics.confusion_counts("reference_label", classifiers.predicted_class(f"probability_{index}"))
         scores.append(metrics.scores_of(**counts)["f1"])
     per_fold = test.groupBy("fold").agg(*named(n_test="count(*)", f1s=array_of(scores))).collect()
@@ -132,9 +156,8 @@ def _period_rows(study: Study, series: DataFrame, cutoff: dt.date, until: dt.dat
 
 
 def _try_forecasters(train: DataFrame, test: DataFrame, candidates: Sequence[Candidate], seed: int) -> _Trial:
-    errors = []
-    for index, candidate in enumerate(candidates):
-        forecaster = forecasters.fit_forecaster(candidate.model, train, seed, **candidate.settings)
+    fit, errors = partial(forecasters.fit_forecaster, train=train, seed=seed), []
+    for index, forecaster in enumerate(_fit_candidates(fit, candidates)):
         test = forecaster.predict(test, f"prediction_{index}")
         errors.append(metrics.error_aggregates(f"prediction_{index} - daily_kwh")["rmse"])
     return _Trial(train.count(), *only_row(test, "count(*)", array_of(errors)))

@@ -7,6 +7,7 @@ from hearthwatt.models import forest as forests
 from hearthwatt.models import trees
 from hearthwatt.models.forest import ForestSettings
 from hearthwatt.models.predictors import load_predictor, save_predictor
+from hearthwatt.plans import selection
 from hearthwatt.session import materialize
 from tests.brute_force import rmse
 from tests.support import as_frame
@@ -96,3 +97,26 @@ def test_a_block_holds_like_rows_of_all_partitions(spark):
     columns = [f"id DIV {chunk} % 2 AS a", "1D AS _target", "1D AS _weight"]
     chunks = trees._blocks(spark.range(8 * chunk, numPartitions=4).selectExpr(*columns), ["a"], n_blocks=2).collect()
     assert [(row.block, row.part, set(row.bins)) for row in chunks] == [(a, n, {a}) for a in (0, 1) for n in range(4)]
+
+
+def test_candidates_that_differ_only_in_depth_are_grown_once(planted):
+    asked = []
+
+    def fit(model, max_depth, n_trees=4):
+        asked.append((max_depth, n_trees))
+        return forests.fit_regression_forest(planted, INPUTS, "y", ["id"], ForestSettings(n_trees, max_depth))
+
+    settings = [{"max_depth": 2}, {"max_depth": 4}, {"max_depth": 1, "n_trees": 2}]
+    models = selection._fit_candidates(fit, [selection.Candidate("forest", own) for own in settings])
+    assert asked == [(4, 4), (1, 2)] and [model.trees.n_leaves for model in models] == [4, 16, 2]
+    for name, expected in vars(fit("forest", 2).trees).items():
+        assert getattr(models[0].trees, name) == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_classifier_too_large_for_one_task_is_spread_by_its_trees(planted, monkeypatch):
+    monkeypatch.setattr(forests, "_ROWS_PER_PARTITION", 250_000)
+    rows = planted.selectExpr("*", "int(a > 0) AS side")
+    spread = forests.fit_classification_forest(rows, INPUTS, "side", ["id"], ForestSettings(500, 2), "1D")
+    assert spread.trees.weights.sum(axis=1) == pytest.approx([18_000] * 500, rel=0.04)
+    fitted = as_frame(spread.predict(rows, "prediction"))
+    assert ((fitted.prediction > 0.5) == fitted.side).mean() > 0.98
