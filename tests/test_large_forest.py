@@ -120,3 +120,21 @@ def test_a_classifier_too_large_for_one_task_is_spread_by_its_trees(planted, mon
     assert spread.trees.weights.sum(axis=1) == pytest.approx([18_000] * 500, rel=0.04)
     fitted = as_frame(spread.predict(rows, "prediction"))
     assert ((fitted.prediction > 0.5) == fitted.side).mean() > 0.98
+
+
+@pytest.mark.parametrize("n_nodes, sizes", [(1, [2, 3]), (500, [1, 1, 3])])
+def test_features_added_up_together_give_the_sums_of_each(n_nodes, sizes):
+    rng = np.random.default_rng(3)
+    day = rng.integers(0, 7, 16_000)
+    bins = np.array([*rng.integers(0, 20, (2, 16_000)), day > 4, 3 * day, day % 4], np.uint8)
+    nodes, terms = rng.integers(0, n_nodes, 16_000), 1 + 1j * rng.integers(-9, 9, 16_000)
+    bundles, found = trees._bundles(np.split(bins, [10, 9000], axis=1), 20, n_nodes), []
+    assert [len(bundle.bins) for bundle in bundles] == sizes
+    for bundle in bundles:
+        joint = np.zeros((n_nodes, bundle.n_codes), complex)
+        np.add.at(joint, (nodes, np.concatenate(bundle.codes)), terms)
+        found.extend(bundle.per_feature(joint.ravel(), 20))
+    for line, sums in zip(bins, found, strict=True):
+        expected = np.zeros((n_nodes, 20), complex)
+        np.add.at(expected, (nodes, line), terms)
+        assert np.array_equal(sums, expected.ravel())
