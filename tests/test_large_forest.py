@@ -138,3 +138,17 @@ def test_features_added_up_together_give_the_sums_of_each(n_nodes, sizes):
         expected = np.zeros((n_nodes, 20), complex)
         np.add.at(expected, (nodes, line), terms)
         assert np.array_equal(sums, expected.ravel())
+
+
+@pytest.mark.parametrize("depth, n_rows", [(0, 5), (3, 0), (7, 1), (8, 1003), (12, 1003)])
+def test_rows_parted_as_bit_sets_reach_the_leaves_of_a_plain_walk(depth, n_rows):
+    rng, shape = np.random.default_rng(4), (3, 1 << depth)
+    features, thresholds = rng.integers(0, 30, shape, np.uint8), rng.choice(np.uint8([3, 4, 5] * 5 + [255]), shape)
+    grown = trees.Trees(features, thresholds, np.zeros(shape), np.zeros(shape), np.zeros((3, 30)))
+    bins, rows = rng.integers(0, 10, (30, n_rows), np.uint8), np.arange(0, n_rows, 2)
+    above = trees._RowSets(bins)
+    for tree in range(3):
+        nodes = np.ones(len(rows), int)
+        for _ in range(depth):
+            nodes = 2 * nodes + (bins[features[tree, nodes], rows] > thresholds[tree, nodes])
+        assert np.array_equal(grown.leaves(tree, bins, rows, above), nodes - grown.n_leaves)
