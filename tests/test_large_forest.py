@@ -152,3 +152,11 @@ def test_rows_parted_as_bit_sets_reach_the_leaves_of_a_plain_walk(depth, n_rows)
         for _ in range(depth):
             nodes = 2 * nodes + (bins[features[tree, nodes], rows] > thresholds[tree, nodes])
         assert np.array_equal(grown.leaves(tree, bins, rows, above), nodes - grown.n_leaves)
+
+
+def test_two_sort_keys_order_rows_like_their_thirteen_bins(table):
+    features = [f"f{number}" for number in range(13)]
+    bins = np.random.default_rng(5).choice([0.0, 1.0, 254.0], (3000, 13)).tolist()
+    rows = table(", ".join(f"{forests._bin_column(feature)} double" for feature in features), bins)
+    keys = forests._bin_order(features)
+    assert len(keys) == 2 and [list(row) for row in rows.orderBy(*keys).collect()] == sorted(bins)
