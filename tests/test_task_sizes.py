@@ -132,3 +132,12 @@ def test_a_merged_size_is_set_only_for_many_readings_and_never_overruled(spark):
     own.conf.set(setting, "200m")
     session.spread_readings(own, 1 << 31)
     assert own.conf.get(setting) == "200m"
+
+
+@pytest.mark.parametrize("switch", ["enabled", "coalescePartitions.enabled"])
+def test_shuffles_of_readings_also_get_more_tasks_where_spark_does_not_merge_them(small_tasks, tmp_path, switch):
+    small_tasks.conf.set(f"spark.sql.adaptive.{switch}", "false")
+    asked_for = int(small_tasks.conf.get("spark.sql.shuffle.partitions"))
+    report = quality.meter_data_quality(stored_readings(small_tasks, tmp_path, 60))
+    assert report.rdd.getNumPartitions() > 2 * asked_for
+    assert [meter.n_rows for meter in report.collect()] == [192] * 60
