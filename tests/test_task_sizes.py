@@ -141,3 +141,12 @@ def test_shuffles_of_readings_also_get_more_tasks_where_spark_does_not_merge_the
     report = quality.meter_data_quality(stored_readings(small_tasks, tmp_path, 60))
     assert report.rdd.getNumPartitions() > 2 * asked_for
     assert [meter.n_rows for meter in report.collect()] == [192] * 60
+
+
+def test_templates_do_not_shuffle_days_to_find_their_types(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    days = session.materialize(slot_days(localize_readings(whole_days(own, 200))).coalesce(1))
+    types = own.range(200).selectExpr("id", "IF(id < 150, 1, NULL) AS customer_type")
+    assert 0 < rows_shuffled(own, lambda: profiles.profile_templates(days, types).collect()) < 800 / 4
+    assert [cell.n_obs for cell in profiles.profile_templates(days, types).where("is_weekend").collect()] == [150] * 48
