@@ -10,11 +10,19 @@ from hearthwatt.sources.store import Store
 from hearthwatt.sources.tables import INPUT_SCHEMAS
 from hearthwatt.streaming import curves
 from tests.support import assert_same_rows
-from tests.test_task_sizes import rows_shuffled
+from tests.test_task_sizes import largest_task, rows_shuffled
 
 POOL_DAYS = 20_000
 
 
+def test_more_requested_days_give_more_tasks_and_not_larger_ones(spark):
+    fields = ["0 AS customer_type", "DATE '2026-01-01' AS start_date", "100 AS n_days", "id AS random_state"]
+    requests = [spark.range(n_requests).selectExpr("id AS curve_id", *fields) for n_requests in (5000, 20_000)]
+    small, large = map(synthesis.request_days, requests)
+    assert largest_task(large) <= 1.5 * largest_task(small)
+    assert large.count() == 100 * 20_000
+
+
 @pytest.fixture(scope="module")
 def generators(spark):
     """The same generator twice: with a pool that is broadcast, and with one that counts as too large for that."""
