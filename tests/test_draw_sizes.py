@@ -44,3 +44,9 @@ def test_only_a_large_batch_of_requests_shuffles_the_pool(spark, table, generato
     with store.batch() as batch:
         assert 0 < rows_shuffled(spark, lambda: curves.curves_update(large)(batch, requests)) < most_shuffled
     assert_same_rows(store.read(curves.CURVES), small.curves(requests), tolerance=0)
+
+
+def test_checking_a_generator_does_not_shuffle_its_pool(spark, generators):
+    small, large = generators
+    assert 0 < rows_shuffled(spark, lambda: large.metrics().collect()) < POOL_DAYS / 20
+    assert_same_rows(large.metrics(), small.metrics())
