@@ -36,9 +36,10 @@ def _last_deliveries(condition: str = "true") -> list[str]:
 def latest_readings(localized: DataFrame) -> DataFrame:
     """Per `id` and `ts`, the `received_at` and `watts` of the last delivery. Missing power loses a tie.
 
-    Instants are shuffled and sorted in groups of 16, as in `meter_data_quality`.
+    Instants are shuffled and sorted in groups of 16, as in `meter_data_quality`. The `stretch` leads the sort,
+    so each task gives its rows day by day.
     """
-    groups = _in_stretches(localized).groupBy("id", "stretch", "phase").agg(*named(last=array_of(_last_deliveries())))
+    groups = _in_stretches(localized).groupBy("stretch", "id", "phase").agg(*named(last=array_of(_last_deliveries())))
     places = groups.selectExpr("*", numbered_items("last", "place", "winner")).where("winner IS NOT NULL")
     micros = f"(stretch * {_INSTANTS_PER_GROUP} + place) * {times.SLOT_SECONDS * times.MICROS} + phase"
     return places.selectExpr("id", f"timestamp_micros({micros}) AS ts", "winner.*")

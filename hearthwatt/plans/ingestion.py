@@ -33,6 +33,7 @@ LATEST_READINGS = Table(
     keys=("id", "ts"),
     precedence=("received_at", "valeur"),
     day_number=f"(unix_seconds(ts) DIV {DAY_SECONDS})",
+    indexed_by_day=True,
 )
 
 

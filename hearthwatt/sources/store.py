@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,9 @@ from hearthwatt.sources import files
 # A table with more folders than this has its newer ones merged, which keeps reading cheap.
 MAX_PARTS = 12
 
+# A filter of many more ranges than this is too long to be compiled, so scattered days are listed one by one.
+_MAX_DAY_RANGES = 32
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -54,6 +57,8 @@ class Table:
     day_number: str = ""
     """An expression for the day that the keys lie in. Days that only one batch wrote are read without a shuffle."""
     layout: Layout | None = None
+    indexed_by_day: bool = False
+    """Each row also stores its `day_number`. Scans then skip the days they do not need, if rows come in day order."""
 
 
 def _wanted_shelves(table: Table, matching: DataFrame | None) -> tuple[set[str] | None, str]:
@@ -77,6 +82,16 @@ def _winners(table: Table, versions: DataFrame, columns: list[str]) -> DataFrame
     return greatest.select(*table.keys, "winner.*").select(*columns)
 
 
+def _is_day_among(days: set[int]) -> str:
+    """A filter on the stored `_day`. Parquet skips pages by ranges, also negated ones, but hardly by a long list."""
+    firsts = sorted(day for day in days if day - 1 not in days)
+    lasts = sorted(day for day in days if day + 1 not in days)
+    if len(firsts) > _MAX_DAY_RANGES:
+        return f"_day IN ({', '.join(map(str, sorted(days)))})"
+    ranges = [f"_day >= {first} AND _day <= {last}" for first, last in zip(firsts, lasts, strict=True)]
+    return " OR ".join(ranges) or "false"
+
+
 class Snapshot:
     """The tables of a store as of one batch."""
 
@@ -117,9 +132,10 @@ class Snapshot:
 
         if not table.keys or len(parts) == 1:
             return narrowed(self._scan(table, parts, shelves))
-        scans = [self._scan(table, [part], shelves) for part in parts]
+        stored = replace(table, schema=f"{table.schema}, _day int") if table.indexed_by_day else table
+        scans = [self._scan(stored, [part], shelves) for part in parts]
         versions = reduce(DataFrame.union, [scan.selectExpr("*", f"{n} AS _version") for n, scan in enumerate(scans)])
-        versions, columns = narrowed(versions), scans[0].columns
+        versions, columns = narrowed(versions), scans[0].drop("_day").columns
         if matching is not None or not table.day_number:
             return _winners(table, versions, columns)
 
@@ -127,7 +143,13 @@ class Snapshot:
         days = versions.groupBy(*named(day=table.day_number)).agg(*named(is_revised="min(_version) < max(_version)"))
         revised = [str(row.day) for row in days.where("is_revised").collect()]
         is_revised = f"{table.day_number} IN ({', '.join(revised)})" if revised else "false"
-        unrevised = versions.where(f"NOT ({is_revised})").select(*columns)
+        is_unrevised = f"NOT ({is_revised})"
+        if table.indexed_by_day:
+            # These filters only spare reading. A part from before its table was indexed has no `_day`.
+            in_ranges = _is_day_among(set(map(int, revised)))
+            is_revised += f" AND (_day IS NULL OR {in_ranges})"
+            is_unrevised += f" AND (_day IS NULL OR NOT ({in_ranges}))"
+        unrevised = versions.where(is_unrevised).select(*columns)
         return _winners(table, versions.where(is_revised), columns).union(unrevised)
 
 
@@ -151,6 +173,8 @@ class Batch(Snapshot):
     def _write_part(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/{self._number:08d}-{uuid.uuid4().hex[:8]}"
         rows, shelves = rows.to(StructType.fromDDL(table.schema)), []
+        if table.indexed_by_day:
+            rows = with_columns(rows, _day=f"int({table.day_number})")
         if table.layout:
             # In key order, Parquet's statistics let a later batch skip rows within a shelf too.
             shelved = with_columns(rows, shelf=table.layout.shelf).hint("rebalance", "shelf")

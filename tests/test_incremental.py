@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import shutil
+from dataclasses import replace
 
 import pytest
 
@@ -133,6 +134,34 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, table, tmp_path):
     assert sorted(latest.collect()) == [(1, None), (2, -5), (3, 2)]
 
 
+@pytest.mark.parametrize("n_unindexed", [0, 1, 5])
+def test_odd_deliveries_give_the_same_latest_readings_with_and_without_an_index(
+    spark, table, tmp_path, monkeypatch, n_unindexed
+):
+    early, late = (dt.datetime(2025, 1, day, tzinfo=UTC) for day in (8, 9))
+    dates = ["1969-12-30", "1969-12-31", "2025-01-01", "2025-01-02", "2025-01-03", "2025-01-04"]
+    times = [f"{date}T12:00:00Z" for date in dates]
+    first = [(meter, time, 1.0, early) for meter in (1, None) for time in times]
+    revisions = [(meter, time, None, late) for meter, time, *_ in first if time != times[4]]
+    invalid = [(1, None, 2.0, late), (1, "", 2.0, late)]
+    store, declared = Store(spark, str(tmp_path), max_parts=3), ingestion.LATEST_READINGS
+    for number, rows in enumerate([first * 2, [], revisions, invalid, [(1, times[2], 9.0, None)]]):
+        monkeypatch.setattr(ingestion, "LATEST_READINGS", replace(declared, indexed_by_day=number >= n_unindexed))
+        ingestion.upsert_latest_readings(store, table(INPUT_SCHEMAS["meter_readings"], rows))
+    winners = revisions + [row for row in first if row[1] == times[4]]
+    expected = [(meter, dt.datetime.fromisoformat(time), *rest) for meter, time, *rest in winners]
+    assert_same_rows(store.read(declared), table(declared.schema, expected))
+
+
+def test_thousands_of_scattered_days_may_be_revised(spark, tmp_path):
+    days = Table("days", "day bigint, value int", keys=("day",), day_number="day", indexed_by_day=True)
+    store = Store(spark, str(tmp_path))
+    for step in (1, 2):
+        with store.batch() as batch:
+            batch.write(days, spark.range(0, 6000, step, 1).selectExpr("id AS day", f"{step} AS value"))
+    assert sorted(store.read(days).collect()) == [(day, 2 - day % 2) for day in range(6000)]
+
+
 def test_refreshes_touch_only_affected_meters_unless_a_season_is_new(spark, table, tmp_path):
     rows = [(meter, f"2025-01-{day:02}T12:00:00Z", 1000.0 * day * meter) for meter in (1, 2) for day in range(1, 8)]
     store = Store(spark, str(tmp_path))

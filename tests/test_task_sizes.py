@@ -10,7 +10,9 @@ from hearthwatt.operators import profiles, quality
 from hearthwatt.operators.labels import supplied_labels
 from hearthwatt.operators.readings import day_totals, localize_readings
 from hearthwatt.operators.slots import add_slot_days, slot_days
+from hearthwatt.plans import ingestion
 from hearthwatt.queries import inputs
+from hearthwatt.sources.store import Store
 from tests.support import assert_same_rows
 
 
@@ -25,15 +27,20 @@ def whole_days(spark, n_meters: int):
     )
 
 
-def rows_shuffled(spark, work) -> int:
-    """How many rows the stages of `work()` write to shuffles."""
+def stages_of(spark, work) -> list:
+    """The counters of the stages that `work()` runs."""
     context = spark.sparkContext._jsc.sc()
     first_job, tracker = context.dagScheduler().nextJobId(), spark.sparkContext.statusTracker()
     work()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().nextJobId()))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark, work) -> int:
+    """How many rows the stages of `work()` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
 
 
 @pytest.fixture
@@ -80,6 +87,16 @@ def test_latest_readings_keep_odd_instants_apart(table):
     assert_same_rows(latest, localize_readings(table(schema, winners)).select(*latest.columns))
 
 
+def test_revised_and_unrevised_latest_readings_together_take_about_one_pass(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("parquet.page.row.count.limit", 100)
+    store, readings = Store(own, str(tmp_path)), whole_days(own, 100)
+    for delivery in (readings, readings.where("id = 3 AND horodate LIKE '2025-01-02 12%'")):
+        ingestion.upsert_latest_readings(store, delivery)
+    stages = stages_of(own, store.read(ingestion.LATEST_READINGS).toArrow)
+    assert 19_200 <= sum(stage.inputRecords() for stage in stages) < 1.2 * 19_200
+
+
 def test_corrected_days_shuffle_a_few_rows_per_day(spark):
     days = quality.corrected_daily_consumption(whole_days(spark, 10))
     assert 0 < rows_shuffled(spark, days.collect) <= 8 * 40
