@@ -12,7 +12,7 @@ from hearthwatt.functions import calendar
 from hearthwatt.functions.sql import named, with_columns
 from hearthwatt.operators import features, profiles
 from hearthwatt.operators.readings import add_day_totals, day_totals, localize_readings
-from hearthwatt.operators.slots import DAY_COLUMNS, SLOT_COLUMNS, add_slot_days
+from hearthwatt.operators.slots import DAY_COLUMNS, SLOT_COLUMNS, add_slot_days, with_implied_sums, without_implied_sums
 from hearthwatt.plans.ingestion import claim_new_files, claim_new_lines
 from hearthwatt.session import materialize, small_table
 from hearthwatt.sources.exports import accepted_readings, readings_in
@@ -27,6 +27,8 @@ def day_totals_table(extra_columns: str, name: str = "daily", layout: Layout = B
 
 
 DAILY = day_totals_table("n_from_files bigint")
+
+# These days are shuffled when they are filed and when they are looked up, so they may be `without_implied_sums`.
 SLOT_DAYS = day_totals_table(SLOT_COLUMNS, "slot_days")
 
 # Templates with their running sums. A cell whose days all stopped being positive stays, with `n_obs` 0.
@@ -57,19 +59,26 @@ def add_to_days(batch: Batch, table: Table, arrived: DataFrame, **extras: str) -
     return batch.write(table, add_day_totals(stored.unionByName(arrived), **extras))
 
 
-def add_to_templates(batch: Batch, arrived: DataFrame, types: DataFrame) -> DataFrame:
+def _write_slot_days(batch: Batch, days: DataFrame, lean: bool) -> DataFrame:
+    if not lean:
+        return batch.write(SLOT_DAYS, days)
+    return with_implied_sums(batch.write(SLOT_DAYS, without_implied_sums(days)))
+
+
+def add_to_templates(batch: Batch, arrived: DataFrame, types: DataFrame, lean: bool = False) -> DataFrame:
     """Add `slot_days` to `SLOT_DAYS` and `TEMPLATES`, and return the new rows of the days that changed.
 
     A share is relative to its day's total, so a late reading changes the shares of that whole day. The day is
     taken out of the running sums as it was and put in again as it is now. Other days are not even read.
+    With `lean`, days are stored `without_implied_sums`.
     """
     if batch.has(SLOT_DAYS):
         arrived = materialize(arrived)
-        before = materialize(batch.read(SLOT_DAYS, matching=arrived.select("id", "date")))
-        changed = batch.write(SLOT_DAYS, add_slot_days(arrived, before))
+        before = materialize(with_implied_sums(batch.read(SLOT_DAYS, matching=arrived.select("id", "date"))))
+        changed = _write_slot_days(batch, add_slot_days(arrived, before), lean)
         terms = with_columns(changed, sign="1").union(with_columns(before, sign="-1"))
     else:
-        changed = batch.write(SLOT_DAYS, arrived)
+        changed = _write_slot_days(batch, arrived, lean)
         terms = with_columns(changed, sign="1")
     change = profiles.template_sums(terms, types, "customer_type", "sign")
     running = named(**{name: f"sum({name})" for name in (*profiles.SUM_PARTS, "n_obs")})

@@ -15,4 +15,4 @@ from hearthwatt.streaming.runner import Update
 def templates_update(labels: DataFrame) -> Update:
     """An update that folds readings into `maintenance.SLOT_DAYS` and `maintenance.TEMPLATES`."""
     types = materialize(customer_types(labels))
-    return lambda batch, readings: add_to_templates(batch, slot_days(localize_readings(readings)), types)
+    return lambda batch, readings: add_to_templates(batch, slot_days(localize_readings(readings)), types, lean=True)

@@ -13,6 +13,7 @@ from hearthwatt.operators.slots import add_slot_days, slot_days
 from hearthwatt.plans import ingestion
 from hearthwatt.queries import inputs
 from hearthwatt.sources.store import Store
+from hearthwatt.streaming.templates import templates_update
 from tests.support import assert_same_rows
 
 
@@ -108,6 +109,17 @@ def test_days_of_many_readings_are_packed_by_more_tasks_than_the_session_asks_fo
     assert days.rdd.getNumPartitions() > 2 * int(small_tasks.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_filing_days_shuffles_far_fewer_bytes_than_packing_them(spark, table, tmp_path):
+    def bytes_shuffled(work) -> int:
+        return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
+
+    readings = whole_days(spark, 500)
+    update = templates_update(supplied_labels(table("id bigint, label int, cluster int", [(0, 0, 0)])))
+    packing = bytes_shuffled(slot_days(localize_readings(readings)).toArrow)
+    with Store(spark, str(tmp_path)).batch() as batch:
+        assert bytes_shuffled(lambda: update(batch, readings)) - packing < 0.75 * packing
+
+
 def test_days_of_new_dates_join_the_stored_ones_without_a_shuffle(spark):
     own = spark.newSession()
     own.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
